@@ -97,7 +97,9 @@ def _learn_places(texts: DataFrame) -> DataFrame:
     def most_used(column: str) -> Column:
         return F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(-F.col("uses"), column))).alias(column)
 
-    return usages.groupBy("key").agg(most_used("spelling"), most_used("lies_in"), (F.sum("votes") > 0).alias("is_region"))
+    return usages.groupBy("key").agg(
+        most_used("spelling"), most_used("lies_in"), (F.sum("votes") > 0).alias("is_region")
+    )
 
 
 def _remote_scope() -> Column:

@@ -1,6 +1,7 @@
 -- uses: posting_role_bridge
 WITH grid AS (
-    SELECT DISTINCT unnest((SELECT list(DISTINCT snapshot_date) FROM silver_jobs)) AS snapshot_date, role FROM role_patterns
+    SELECT DISTINCT unnest((SELECT list(DISTINCT snapshot_date) FROM silver_jobs)) AS snapshot_date, role
+    FROM role_patterns
 ), history AS (
     SELECT snapshot_date, role, count(job_id) AS job_count
     FROM grid LEFT JOIN posting_role_bridge USING (snapshot_date, role) GROUP BY ALL

@@ -15,4 +15,5 @@ WITH texts AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY word) AS holding FROM hits)
     GROUP BY ALL
 )
-SELECT (row_number() OVER (ORDER BY round(score, 9) DESC, job_id))::INTEGER AS place, * FROM scored ORDER BY place LIMIT 50
+SELECT (row_number() OVER (ORDER BY round(score, 9) DESC, job_id))::INTEGER AS place, *
+FROM scored ORDER BY place LIMIT 50

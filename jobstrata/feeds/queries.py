@@ -77,7 +77,7 @@ def html_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replay_raw_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each posting's department and employment type, recovered from its stored original."""
-    return originals.replay_fields(across_cores(load_table(spark, sf_dir, "bronze_postings")))
+    return originals.replay_fields(load_table(spark, sf_dir, "bronze_postings"))
 
 
 def salary_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:

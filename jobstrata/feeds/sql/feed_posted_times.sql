@@ -5,7 +5,8 @@ WITH chosen AS (
                WHEN source = 'lever' THEN '$.createdAt'
                WHEN source = 'arbeitnow' THEN '$.created_at'
                WHEN source = 'ashby' THEN '$.publishedAt'
-               WHEN json_type(posting, '$.updated_at') = 'VARCHAR' AND (posting ->> '$.updated_at') <> '' THEN '$.updated_at'
+               WHEN json_type(posting, '$.updated_at') = 'VARCHAR' AND (posting ->> '$.updated_at') <> ''
+               THEN '$.updated_at'
                ELSE '$.first_published' END) AS sent,
            CASE source WHEN 'lever' THEN 1000 WHEN 'arbeitnow' THEN 1000000 END AS micros_per_tick
     FROM feed_entries
@@ -21,12 +22,14 @@ WITH chosen AS (
 ), parts AS (
     SELECT *, regexp_extract(
         text,
-        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d)(?:(:[0-5]\d)(?:\.(\d+))?)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d)(?:(:[0-5]\d)(?:\.(\d+))?)?'
+            || '(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$',
         ['day', 'minute', 'second', 'fraction', 'zone']) AS part
     FROM texts
 ), clocks AS (
     SELECT *, replace(part.zone, 'Z', '+00:00') AS zone,
-           replace(part.day || 'T' || coalesce(nullif(part.minute, ''), '00:00') || coalesce(nullif(part.second, ''), ':00')
+           replace(part.day || 'T' || coalesce(nullif(part.minute, ''), '00:00')
+                   || coalesce(nullif(part.second, ''), ':00')
                    || '.' || rpad(part.fraction, 6, '0'), '.000000', '') AS clock
     FROM parts
 ), checked AS (

@@ -1,11 +1,17 @@
 """Cleaning, folding and splitting text."""
 
 import html
+import string
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spelled out because Java matches a list of characters faster than the ranges a-z0-9.
+ALPHANUMERIC = string.ascii_lowercase + string.digits
+ANY_SCRIPT = r"\p{L}\p{Nd}"
+
 # Unicode white space, no-break spaces and the ASCII separator controls included.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
@@ -28,21 +34,21 @@ def strip_space(text: Column | str) -> Column:
 
 def key_form(text: Column | str) -> Column:
     """Lower-case ASCII letters and digits, with one space for each run of anything else."""
-    return _fold(text, "a-z0-9")
+    return _fold(text, ALPHANUMERIC)
 
 
 def unicode_key_form(text: Column | str, keep: str = "") -> Column:
     """Like `key_form`, but keeping the letters and digits of every script and the signs in `keep`."""
-    return _fold(text, r"\p{L}\p{Nd}" + keep)
+    return _fold(text, ANY_SCRIPT + keep)
 
 
 def _fold(text: Column | str, alphabet: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"[^{alphabet}]+", " "))
 
 
-def words(text: Column | str) -> Column:
-    """The runs of ASCII letters and digits in the lower-cased text; null has none."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit("[a-z0-9]+"), 0)
+def words(text: Column | str, alphabet: str = ALPHANUMERIC) -> Column:
+    """The runs of letters and digits in the lower-cased text; null has none."""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{alphabet}]+"), 0)
 
 
 def phrases(folded: Column | str, length: int) -> Column:
@@ -67,14 +73,17 @@ def percent_encode(text: Column | str) -> Column:
 def html_to_text(markup: Column | str) -> Column:
     """Plain text of HTML that may itself be entity-encoded; null gives ''.
 
-    Entities are decoded once and before tags are dropped, because some feeds escape their whole
-    markup. Spark has no HTML5 entity decoder, so that step alone runs in Python on Arrow batches.
+    Entities are decoded once and before tags are dropped, because some feeds escape their whole markup.
+    Spark has no HTML5 entity decoder, so this runs on Arrow batches. Once there, Arrow's linear-time
+    kernels also drop tags and white space several times faster than Java's regular expressions would.
     """
 
     @F.arrow_udf("string")
-    def decode_entities(batch: pa.Array) -> pa.Array:
-        return pa.array([html.unescape(text) for text in batch.to_pylist()], batch.type)
-
-    # Python refuses numbers of thousands of digits; eight digits are already beyond Unicode.
-    decodable = F.regexp_replace(or_empty(markup), r"&#(?=\d{9})0*(\d{1,8})\d*", "&#$1")
-    return F.trim(F.regexp_replace(decode_entities(decodable), rf"(?:<[^>]++>|{_SPACE})++", " "))
+    def plain_text(batch: pa.Array) -> pa.Array:
+        # Python refuses numbers of thousands of digits; eight digits are already beyond Unicode.
+        decodable = pc.replace_substring_regex(batch, r"&#0*(\d{1,8})\d*", r"&#\1")
+        decoded = pa.array(map(html.unescape, decodable.to_pylist()), batch.type)
+        untagged = pc.utf8_trim_whitespace(pc.replace_substring_regex(decoded, "<[^>]+>", " "))
+        return pc.binary_join(pc.utf8_split_whitespace(untagged), pa.scalar(" ", batch.type))
+
+    return plain_text(or_empty(markup))

@@ -47,6 +47,7 @@ def merge_landings(current: KeyedTable, bronze: DataFrame) -> None:
     is_stored, has_landed = F.col("old.as_of").isNotNull(), F.col("new.last_landed").isNotNull()
     affected = joined.where(has_landed | F.col("old.is_active"))
     if current.last_commit() > 0:
+        # Without new landings, what an earlier merge found to be active still stands.
         affected = affected.where(F.col("newest_landing").isNotNull())
     current.upsert(
         affected.select(

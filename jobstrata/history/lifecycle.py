@@ -20,7 +20,7 @@ def posting_lifecycle(bronze: DataFrame) -> DataFrame:
     postings = sightings.groupBy(*POSTING).agg(
         F.min("landing_date").alias("first_seen"),
         F.max("landing_date").alias("last_seen"),
-        F.count_distinct("landing_date").alias("runs_seen"),
+        F.size(F.collect_set("landing_date")).cast("bigint").alias("runs_seen"),
     )
     first_run, last_run = (F.array_position("runs", F.col(day)) for day in ("first_seen", "last_seen"))
     closed_on = F.get("runs", last_run.cast("int"))

@@ -59,5 +59,13 @@ def bronze_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archive_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct Bronze record once with all its landing dates, from a written and checked archive."""
-    archive = retention.archive_bronze(Lake.temporary(spark), load_table(spark, sf_dir, "bronze_postings"), "bronze")
-    return retention.archive_listing(archive)
+    return retention.archive_listing(_archive(spark, sf_dir))
+
+
+def restore_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze as it comes back out of its archive, as needed to backfill days that have expired."""
+    return retention.restore_records(_archive(spark, sf_dir))
+
+
+def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return retention.archive_bronze(Lake.temporary(spark), load_table(spark, sf_dir, "bronze_postings"), "bronze")

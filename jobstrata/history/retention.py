@@ -67,9 +67,15 @@ def restore_records(archive: DataFrame) -> DataFrame:
 
 
 def archive_bronze(lake: Lake, bronze: DataFrame, name: str) -> DataFrame:
-    """Write the compacted records to `archive/<name>` by source, check them, and return them as read back."""
-    stored = lake.save(f"archive/{name}", compact_records(bronze), partition_by=("source",)).fillna({"source": ""})
-    archived, expected = stored.select(F.inline("landings")).agg(F.sum("copies")).first()[0] or 0, bronze.count()
+    """Write the compacted records to `archive/<name>` by source, check them, and return them as read back.
+
+    An archive may be the only copy of expired records, so an existing one is never replaced.
+    """
+    records, path = compact_records(bronze), lake.path(f"archive/{name}")
+    records.write.partitionBy("source").parquet(path)
+    stored = lake.spark.read.schema(records.schema).parquet(path).fillna({"source": ""})
+    archived = stored.select(F.inline("landings")).agg(F.sum("copies")).first()[0] or 0
+    expected = bronze.count()
     if archived != expected:
         raise ArchiveMismatch(f"archive {name} accounts for {archived} records instead of {expected}")
     return stored

@@ -5,6 +5,7 @@ WITH calendar AS (
 )
 SELECT source, calendar_date, count(*) FILTER (first_seen = calendar_date) AS opened,
        count(*) FILTER (closed_on = calendar_date) AS closed,
-       count(*) FILTER (first_seen <= calendar_date AND (closed_on IS NULL OR closed_on > calendar_date)) AS open_postings
+       count(*) FILTER (first_seen <= calendar_date AND (closed_on IS NULL OR closed_on > calendar_date))
+           AS open_postings
 FROM calendar JOIN posting_lifecycle USING (source)
 GROUP BY ALL

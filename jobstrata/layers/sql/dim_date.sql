@@ -4,7 +4,8 @@ WITH dated AS (
            timezone('UTC', first_seen_at)::DATE AS seen
     FROM latest_fact_rows
 ), calendar AS (
-    SELECT unnest(generate_series(min(least(posted, seen)), max(greatest(posted, seen)), INTERVAL 1 DAY))::DATE AS date_key
+    SELECT unnest(generate_series(min(least(posted, seen)), max(greatest(posted, seen)), INTERVAL 1 DAY))::DATE
+           AS date_key
     FROM dated
 )
 SELECT date_key, isoyear(date_key)::INTEGER AS iso_year, week(date_key)::INTEGER AS iso_week,

@@ -13,9 +13,11 @@ SELECT file_path, line_no,
        CASE WHEN record IS NOT NULL
             THEN regexp_full_match(record ->> 'remote', '\s*(t|true|y|yes|1)\s*', 'i') IS TRUE END AS is_remote,
        record ->> 'apply_url' AS apply_url,
-       CASE WHEN regexp_full_match(posted, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?')
+       CASE WHEN regexp_full_match(posted,
+                '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?')
             THEN CASE WHEN regexp_matches(posted, '(Z|[+-]\d\d:\d\d)$')
-                      THEN timezone('UTC', try_cast(regexp_replace(posted, '^(.{16})([Z+-])', '\1:00\2') AS TIMESTAMPTZ))
+                      THEN timezone('UTC',
+                          try_cast(regexp_replace(posted, '^(.{16})([Z+-])', '\1:00\2') AS TIMESTAMPTZ))
                       ELSE try_cast(posted AS TIMESTAMP) END END AS posted_at,
        record ->> 'description' AS description
 FROM parsed

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.text import key_form
 from jobstrata.operators.components import connected_components
-from jobstrata.operators.joins import salted_join
+from jobstrata.operators.joins import fan_out_join, salted_join
 from jobstrata.operators.similar_texts import PHRASE_WORDS, similar_texts
 from jobstrata.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def near_duplicate_pairs(jobs: DataFrame) -> DataFrame:
     repeated = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
     matches = materialize(similar_texts(texts).union(repeated))
     halves = salted_join(copies.toDF("a", "text_a"), matches, ["text_a"], spread_by=["a"])
-    pairs = salted_join(halves, copies.toDF("b", "text_b"), ["text_b"], spread_by=["a"])
+    pairs = fan_out_join(halves, copies.toDF("b", "text_b"), ["text_b"], spread_by=["a"])
     return pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("job_id_a"), F.greatest("a", "b").alias("job_id_b"), "similarity"
     )

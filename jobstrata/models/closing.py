@@ -36,5 +36,6 @@ def predict_early_close(bronze: DataFrame, days: int = 14) -> DataFrame:
     tokens = F.concat(
         word_tokens("title"), value_tokens("source", "board_token", "remote", "department", "employment_type")
     )
-    examples = with_features(described, tokens, 2**15).select(*POSTING, "first_seen", "closed_early", "held_out", "features")
+    examples = with_features(described, tokens, 2**15)
+    examples = examples.select(*POSTING, "first_seen", "closed_early", "held_out", "features")
     return with_probability(examples, label="closed_early", name="risk", regularization=0.001)

@@ -4,7 +4,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.functions.text import phrases, unicode_key_form
+from jobstrata.functions.text import ANY_SCRIPT, unicode_key_form, words
 from jobstrata.operators.ranking import first_per_key
 
 
@@ -24,9 +24,9 @@ def is_held_out(job_id: Column | str) -> Column:
     return F.substring(job_id, -1, 1).isin("0", "1", "2", "3")
 
 
-def word_tokens(column: str, length: int = 1) -> Column:
-    """The distinct sequences of `length` words in a column, in any script, tagged with the column's name."""
-    return F.transform(phrases(unicode_key_form(column), length), lambda token: F.concat(F.lit(f"{column}:"), token))
+def word_tokens(column: str) -> Column:
+    """The distinct words of a column, in any script, tagged with the column's name."""
+    return F.transform(F.array_distinct(words(column, ANY_SCRIPT)), lambda word: F.concat(F.lit(f"{column}:"), word))
 
 
 def value_tokens(*columns: str) -> Column:

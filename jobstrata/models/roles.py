@@ -3,13 +3,17 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.models.features import is_held_out, latest_labels, latest_rows, with_features, word_tokens
+from jobstrata.functions.text import ANY_SCRIPT, words
+from jobstrata.models.features import is_held_out, latest_labels, latest_rows, word_tokens
 from jobstrata.sources.scratch import materialize
 
+# A description is mostly about the employer, so unweighted it would drown what the title says of the role.
+TITLE_WEIGHT = 3
+
 
 def classify_roles(silver: DataFrame, role_labels: DataFrame) -> DataFrame:
     """A `predicted_role` for every posting, also where no title pattern fits, beside its hand `label`.
@@ -17,31 +21,41 @@ def classify_roles(silver: DataFrame, role_labels: DataFrame) -> DataFrame:
     Multinomial naive Bayes trains in one aggregation and shrugs off a few wrong labels. It learns from
     the labelled postings that are not `held_out`; with none, the prediction is null.
     """
-    labelled = _wording(silver, 2**18).join(latest_labels(role_labels), "job_id", "left")
+    labelled = _wording(silver).join(latest_labels(role_labels), "job_id", "left")
     postings = materialize(labelled.withColumn("held_out", is_held_out("job_id")))
     training = postings.where(F.col("label").isNotNull() & ~F.col("held_out"))
     predicted = F.lit(None).cast("string")
     if not training.isEmpty():
-        roles = StringIndexer(inputCol="label", outputCol="role_number", stringOrderType="alphabetAsc").fit(training)
-        model = NaiveBayes(labelCol="role_number", smoothing=0.01).fit(roles.transform(training))
+        steps = [
+            StringIndexer(inputCol="label", outputCol="role_number", handleInvalid="keep"),
+            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**16),
+            NaiveBayes(labelCol="role_number", smoothing=0.2),
+        ]
+        model = Pipeline(stages=steps).fit(training)
         postings = model.transform(postings)
-        predicted = F.get(F.lit(roles.labels), F.col("prediction").cast("int"))
+        predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
     return postings.select("job_id", "label", "held_out", predicted.alias("predicted_role"))
 
 
 def discover_families(silver: DataFrame, families: int = 20, seed: int = 7) -> DataFrame:
-    """A `family` number for every posting, by k-means on unit-length TF-IDF vectors of its wording alone."""
-    postings = materialize(_wording(silver, 2**14))
+    """A `family` number for every posting, by k-means on unit-length TF-IDF vectors of its wording alone.
+
+    Words of less than 1% of the postings are left out: they name companies and products, not families.
+    """
+    postings = materialize(_wording(silver))
     if postings.isEmpty():
         return postings.select("job_id", F.lit(0).alias("family"))
     steps = [
-        IDF(inputCol="features", outputCol="weighted", minDocFreq=3),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", predictionCol="family", k=families, maxIter=15, seed=seed),
+        CountVectorizer(inputCol="tokens", outputCol="counts", minDF=0.01, vocabSize=2**13),
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(predictionCol="family", k=families, maxIter=10, seed=seed),
     ]
     return Pipeline(stages=steps).fit(postings).transform(postings).select("job_id", "family")
 
 
-def _wording(silver: DataFrame, size: int) -> DataFrame:
-    tokens = F.concat(*(word_tokens(text, length) for text in ("title", "description") for length in (1, 2)))
-    return with_features(latest_rows(silver), tokens, size).select("job_id", "features")
+def _wording(silver: DataFrame) -> DataFrame:
+    """Each posting's `tokens`. One token is always there, so that a vocabulary is never empty."""
+    title = F.flatten(F.array_repeat(word_tokens("title"), TITLE_WEIGHT))
+    tokens = F.concat(title, F.array_distinct(words("description", ANY_SCRIPT)), F.lit(["posting:"]))
+    return latest_rows(silver).select("job_id", tokens.alias("tokens"))

@@ -1,7 +1,8 @@
-"""Joining many rows to one row per key, when a single key may hold a large share of the rows.
+"""Joins for when a single key may hold a large share of the rows.
 
-Adaptive execution splits skewed partitions only where both sides come straight from a shuffle. It
-does not help in the common case of joining rows back to an aggregate of themselves.
+Adaptive execution splits skewed partitions only where both sides come straight from a shuffle, so it
+does not help in the common case of joining rows back to an aggregate of themselves. The joins here
+also rule out automatic broadcasts, because Spark's size estimates ignore what `explode` adds.
 """
 
 from collections.abc import Sequence
@@ -22,9 +23,18 @@ def salted_join(
     A table row is copied only to the salts at which its key occurs, so rare keys cost one copy and
     a hot key costs at most `SALTS`. `rows` is read twice: materialize it if it is costly.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted, copies = _with_salts(rows, table, keys, spread_by)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner `salted_join` whose output is far larger than its input.
+
+    Adaptive execution sizes tasks by their input and would fold such a join into a few. This keeps them all.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted, copies = (side.repartition(tasks, *keys, "_salt") for side in _with_salts(rows, table, keys, spread_by))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def lookup_join(
@@ -36,3 +46,10 @@ def lookup_join(
         return salted_join(rows, table, keys, spread_by, how)
     measured = rows.sparkSession.createDataFrame(head, table.schema)
     return rows.join(F.broadcast(measured), list(keys), how)
+
+
+def _with_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    return salted, salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))

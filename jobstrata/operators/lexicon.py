@@ -1,20 +1,23 @@
 """Looking for a list of labelled phrases in text, without comparing rows with each other."""
 
 import json
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobstrata.functions.text import ALPHANUMERIC
 from jobstrata.operators.joins import salted_join
 
 INLINE_ENTRIES = 2_000
 INLINE_CHARACTERS = 200_000
 
 # What may not touch a phrase that has to stand as whole words: 'c' is not found in 'c++' or 'c#'.
-_WORD_CHARACTER = "[a-z0-9+#]"
+_WORD_CHARACTER = f"[{ALPHANUMERIC}+#]"
 _ENTRIES = "array<struct<label: string, phrase: string>>"
+_PROBES = "array<struct<entry: struct<label: string, phrase: string>, anchor: string, regex: string>>"
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class Lexicon:
 
     def per_label(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """One row per input row and label found, with the label in `name`."""
-        return self.with_labels(rows, text, "_labels").select(*rows.columns, each("_labels").alias(name))
+        return self.with_labels(rows, text, "_labels").select(*rows.columns, _each("_labels").alias(name))
 
     def per_match(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Like `per_label`, but once per matching phrase. This form also takes streams."""
@@ -72,17 +75,21 @@ class Lexicon:
         return self._joined_matches(rows, text).select(*rows.columns, F.col("label").alias(name))
 
     def _inline_matches(self, text: str) -> Column:
-        listed = json.dumps([{"label": label, "phrase": phrase} for label, phrase in self.entries])
-        entries = F.from_json(F.lit(listed), _ENTRIES)
+        if self.whole_words:
+            return _once(F.lower(text), self._standing_alone)
+        entries = _constant([{"label": label, "phrase": phrase} for label, phrase in self.entries], _ENTRIES)
+        return _once(F.lower(text), lambda lowered: F.filter(entries, lambda e: lowered.contains(e["phrase"])))
 
-        def found_in(lowered: Column) -> Column:
-            found = F.filter(entries, lambda entry: lowered.contains(entry["phrase"]))
-            if not self.whole_words:
-                return found
-            return F.filter(found, lambda entry: F.regexp_like(lowered, _standing_alone(entry["phrase"])))
+    def _standing_alone(self, lowered: Column) -> Column:
+        """Split the text once, and search it only for the longer phrases whose longest word it has."""
+        probes = _constant([_probe(*entry) for entry in self.entries], _PROBES)
 
-        # Passing the text through a one-element array lower-cases it once instead of once per entry.
-        return F.transform(F.array(F.lower(text)), found_in)[0]
+        def found_among(anchors: Column) -> Column:
+            possible = F.filter(probes, lambda p: (p["anchor"] == "") | F.array_contains(anchors, p["anchor"]))
+            return F.filter(possible, lambda p: p["regex"].isNull() | F.regexp_like(lowered, p["regex"]))["entry"]
+
+        words = F.regexp_extract_all(lowered, F.lit(f"{_WORD_CHARACTER}+"), 0)
+        return _once(F.array_intersect(words, probes["anchor"]), found_among)
 
     def _joined_matches(self, rows: DataFrame, text: str) -> DataFrame:
         """Each text offers a substring once, among hundreds of others, so no join key can dominate."""
@@ -98,10 +105,10 @@ class Lexicon:
 
         offered = F.array_distinct(F.flatten(F.transform(F.lit(lengths), substrings)))
         candidates = rows.withColumn("_lowered", F.lower(text)).withColumn("phrase", F.explode(offered))
-        return candidates.drop("_lowered").join(self.entries, "phrase")
+        return candidates.drop("_lowered").join(self.entries.hint("merge"), "phrase")
 
 
-def each(array: str) -> Column:
+def _each(array: str) -> Column:
     """`explode` that computes its array only once.
 
     Exploding a bare column makes Spark add a non-empty filter that repeats the column's expression.
@@ -109,10 +116,21 @@ def each(array: str) -> Column:
     return F.explode(F.concat(array))
 
 
-def _standing_alone(phrase: Column) -> Column:
-    """A regular expression for the phrase as whole words. Leading with the literal lets the search skip ahead."""
-    literal = F.concat(F.lit(r"\Q"), F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    return F.concat(literal, F.lit(f"(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}"), literal, F.lit(")"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once per row. Used directly inside an array function, it would be computed per element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _constant(items: list[dict], schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(items)), schema)
+
+
+def _probe(label: str, phrase: str) -> dict:
+    """How to find a phrase as whole words: by its longest word and, unless that is all of it, a pattern."""
+    anchor = max(re.findall(f"{_WORD_CHARACTER}+", phrase), key=len, default="")
+    literal = re.escape(phrase)
+    regex = f"{literal}(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{literal})"
+    return {"entry": {"label": label, "phrase": phrase}, "anchor": anchor, "regex": None if anchor == phrase else regex}
 
 
 def _has_word_edges(text: Column, start: Column, length: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.functions.sets import jaccard, non_empty_subsets
-from jobstrata.operators.joins import salted_join
+from jobstrata.operators.joins import fan_out_join, salted_join
 from jobstrata.operators.ranking import top_per_key
 from jobstrata.sources.scratch import materialize
 
@@ -67,12 +67,12 @@ def _meet_at_subsets(askers: DataFrame, offers: DataFrame, count: int) -> DataFr
     listed = offers.withColumn("subset", F.explode(non_empty_subsets("offered")))
     smallest = _shortlist(listed, ["subset"], [F.size("offered"), "neighbour"], count).drop("place")
     probes = askers.withColumn("subset", F.explode(non_empty_subsets("members")))
-    met = salted_join(probes, smallest, ["subset"], spread_by=["members"])
+    met = fan_out_join(probes, smallest, ["subset"], spread_by=["members"])
     return met.where(F.size(F.array_intersect("members", "offered")) == F.size("subset")).drop("subset")
 
 
 def _meet_at_members(many: DataFrame, many_set: str, wide: DataFrame, wide_set: str) -> DataFrame:
     """A pair is kept only at its first common member, so it comes up once."""
     left, right = many.withColumn("member", F.explode(many_set)), wide.withColumn("member", F.explode(wide_set))
-    met = salted_join(left, right, ["member"], spread_by=[many_set])
+    met = fan_out_join(left, right, ["member"], spread_by=[many_set])
     return met.where(F.col("member") == F.array_min(F.array_intersect(many_set, wide_set))).drop("member")

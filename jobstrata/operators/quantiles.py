@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from jobstrata.sources.scratch import materialize
+
 # Values are banded by their logarithm, each band being a ten-thousandth wider than the one below.
 _BANDS_PER_E_FOLD = 10_000
 
@@ -17,7 +19,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     """
     band = F.floor(F.ln(value) * _BANDS_PER_E_FOLD)
     values = rows.groupBy(*keys, value).agg(F.count("*").alias("weight")).withColumn("band", band)
-    values = values.dropna(subset=[*keys, "band"])
+    values = materialize(values).dropna()
 
     group = Window.partitionBy(*keys)
     bands = values.groupBy(*keys, "band").agg(F.sum("weight").alias("weight"))

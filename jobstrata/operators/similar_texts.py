@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.sets import jaccard
 from jobstrata.functions.text import phrases
-from jobstrata.operators.joins import salted_join
+from jobstrata.operators.joins import fan_out_join, salted_join
 from jobstrata.operators.ranking import top_per_key
 from jobstrata.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataF
     small = buckets.where(~is_crowded).withColumn("text_a", F.explode("members"))
     candidates = small.select("text_a", F.explode("members").alias("text_b"))
     if not buckets.where(is_crowded).isEmpty():
-        crowd = entries.join(buckets.where(is_crowded), "bucket", "left_semi")
+        crowd = entries.join(buckets.where(is_crowded), "bucket", "left_semi").select("text_id").distinct()
         candidates = candidates.unionByName(_sharing_a_rare_phrase(texts.join(crowd, "text_id", "left_semi")))
     return _verified(candidates.where(F.col("text_a") < F.col("text_b")).distinct(), texts)
 
@@ -75,13 +75,14 @@ def _sharing_a_rare_phrase(texts: DataFrame) -> DataFrame:
     size, place = F.count("*").over(text), F.row_number().over(text.orderBy("count", "phrase"))
     prefixes = counted.withColumn("in_prefix", (size - place + 1) / size >= MIN_SIMILARITY)
     shared = materialize(prefixes.where(F.col("in_prefix") & (F.col("count") > 1)).select("phrase", "text_id"))
-    pairs = salted_join(shared.toDF("phrase", "text_a"), shared.toDF("phrase", "text_b"), ["phrase"], ["text_a"])
+    pairs = fan_out_join(shared.toDF("phrase", "text_a"), shared.toDF("phrase", "text_b"), ["phrase"], ["text_a"])
     return pairs.drop("phrase")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     for side in "ab":
-        candidates = candidates.join(texts.select("text_id", "text").toDF(f"text_{side}", side), f"text_{side}")
+        wording = texts.select("text_id", "text").toDF(f"text_{side}", side)
+        candidates = candidates.join(wording.hint("merge"), f"text_{side}")
     sets = F.array(F.struct(*(phrases(side, PHRASE_WORDS).alias(side) for side in "ab")))
 
     # Filtering inside the generator keeps Spark from computing the similarity once more as a join condition.

@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 class NothingToLand(RuntimeError):
     """No board gave any posting, which points to an outage rather than to an empty market."""
 
+    def __init__(self, failed_pages: DataFrame):
+        super().__init__("no board gave any posting; nothing was written")
+        self.failed_pages = failed_pages
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -50,7 +54,7 @@ def land_bronze(lake: Lake, boards: DataFrame, pages: DataFrame, limit: int | No
     for source, failure, count in failed.groupBy("source", "failure").count().collect():
         log.warning("%s: %d pages failed with %s; their fetches are dropped", source, count, failure)
     if drop_failed_fetches(outcomes, outcomes).where(F.col("postings") > 0).isEmpty():
-        raise NothingToLand("no board gave any posting; nothing was written")
+        raise NothingToLand(failed)
 
     lake.bronze.write(normalize_postings(sound_pages))
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from jobstrata.feeds.registry import on_chosen_boards, select_boards
 from jobstrata.layers.bronze import retention_window
+from jobstrata.layers.dimensions import company_dimension, date_dimension
 from jobstrata.layers.gold import build_demand, build_fact
 from jobstrata.layers.roles import BUILT_IN_ROLES
 from jobstrata.layers.silver import build_silver
 from jobstrata.operators.lexicon import Lexicon
+from jobstrata.operators.ranking import latest
 from jobstrata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -59,3 +61,10 @@ def publish_gold(
     """Write both marts for the given snapshots. Other snapshots are not touched."""
     publish_fact(lake, dates, boards)
     publish_demand(lake, dates, roles)
+
+
+def publish_dimensions(lake: Lake) -> None:
+    """Replace the company and date dimensions with ones that cover the keys of all fact snapshots."""
+    fact = lake.fact.read()
+    lake.save("gold/dim_company", company_dimension(fact, now=latest(fact, "snapshot_date")))
+    lake.save("gold/dim_date", date_dimension(fact))

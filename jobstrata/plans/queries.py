@@ -2,12 +2,15 @@
 
 import uuid
 from contextlib import suppress
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobstrata.feeds.fetch import fetch_pages
 from jobstrata.feeds.normalize import normalize_postings
+from jobstrata.feeds.registry import select_boards
+from jobstrata.feeds.transport import SavedResponses
 from jobstrata.functions.times import run_time_on
 from jobstrata.layers.gold import build_fact
 from jobstrata.plans import landing
@@ -17,7 +20,8 @@ from jobstrata.plans.publish import publish_demand, publish_fact, publish_gold,
 from jobstrata.plans.refresh import RefreshFailed, Run, refresh, restart
 from jobstrata.sources.catalog import register_marts
 from jobstrata.sources.lake import DEMAND_TABLE, FACT_TABLE, Lake
-from jobstrata.sources.tables import load_table
+from jobstrata.sources.scratch import materialize
+from jobstrata.sources.tables import across_cores, load_table
 
 
 def land_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,6 +31,14 @@ def land_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.bronze.read()
 
 
+def fetch_and_land(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The postings per board of one whole fetch and landing, page cap included, on the newest saved responses."""
+    boards, saved = load_table(spark, sf_dir, "boards"), SavedResponses(load_table(spark, sf_dir, "feed_pages"))
+    pages = materialize(fetch_pages(select_boards(boards), saved))
+    counts = landing.land_bronze(Lake.temporary(spark), boards, pages).counts
+    return counts.where(F.col("level") == "board").select("source", "token", "postings")
+
+
 def reland_same_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What Bronze holds per board after each day is landed twice: up to noon UTC, then the rest."""
     lake = Lake.temporary(spark)
@@ -40,8 +52,8 @@ def reland_same_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Silver snapshot of all Bronze records, dated by the latest landing."""
     lake = _bronze_lake(spark, sf_dir)
-    for day in lake.bronze.landing_dates()[-1:]:
-        publish_silver(lake, day, run_time_on(day))
+    day = _run_date(lake)
+    publish_silver(lake, day, run_time_on(day))
     return lake.silver.read()
 
 
@@ -63,7 +75,7 @@ def silver_to_gold_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand that a refresh on the latest landing date publishes, with the sizes of its Silver and fact."""
     lake, database = _bronze_lake(spark, sf_dir), _new_database()
-    run = _refresh_on(lake, database, max(lake.bronze.landing_dates(), default=date.min))
+    run = _refresh_on(lake, database, _run_date(lake))
     return spark.table(f"{database}.{DEMAND_TABLE}").select(
         "snapshot_date",
         "role",
@@ -77,7 +89,7 @@ def feeds_to_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings per source after new feed pages are landed into an existing lake and it is refreshed."""
     lake, database = _bronze_lake(spark, sf_dir), _new_database()
     landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), load_table(spark, sf_dir, "feed_pages"))
-    _refresh_on(lake, database, max(lake.bronze.landing_dates(), default=date.min))
+    _refresh_on(lake, database, _run_date(lake))
     published = spark.sql(
         f"""SELECT snapshot_date, source, count(*) AS postings, count_if(is_remote) AS remote_postings
             FROM {database}.{FACT_TABLE} GROUP BY snapshot_date, source"""
@@ -142,13 +154,13 @@ def backfill_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _bronze_lake(spark: SparkSession, sf_dir: str) -> Lake:
     lake = Lake.temporary(spark)
-    lake.bronze.import_history(load_table(spark, sf_dir, "bronze_postings"))
+    lake.bronze.write(across_cores(load_table(spark, sf_dir, "bronze_postings"), "source", "landing_date"))
     return lake
 
 
 def _silver_lake(spark: SparkSession, sf_dir: str) -> Lake:
     lake = Lake.temporary(spark)
-    lake.silver.write(load_table(spark, sf_dir, "silver_jobs"))
+    lake.silver.write(across_cores(load_table(spark, sf_dir, "silver_jobs"), "snapshot_date"))
     return lake
 
 
@@ -156,6 +168,10 @@ def _new_database() -> str:
     return f"jobstrata_{uuid.uuid4().hex}"
 
 
+def _run_date(lake: Lake) -> date:
+    return max(lake.bronze.landing_dates(), default=datetime.now(UTC).date())
+
+
 def _refresh_on(lake: Lake, database: str, day: date) -> Run:
     return refresh(lake, database, day, run_time_on(day))
 

@@ -61,7 +61,10 @@ def refresh(
 
 
 def restart(lake: Lake, roles: Lexicon = BUILT_IN_ROLES) -> Run:
-    """Finish the most recent refresh with its own date and time, skipping the stages it completed."""
+    """Finish the most recent refresh with its own date and time, skipping the stages it completed.
+
+    The journal does not keep a taxonomy, so pass the `roles` that the stopped run had.
+    """
     run = last_run(lake)
     if run is None:
         raise LookupError(f"no refresh has been started in {lake.root}")

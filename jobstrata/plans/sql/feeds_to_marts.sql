@@ -5,7 +5,8 @@ WITH records AS (
 ), silver AS (
     SELECT *, greatest((SELECT max(landing_date) FROM records), (SELECT max(landing_date) FROM bronze_postings))
               AS snapshot_date,
-           [trim(regexp_replace(lower(coalesce(text, '')), '[^a-z0-9]+', ' ', 'g')) FOR text IN [company, title, location]]
+           [trim(regexp_replace(lower(coalesce(text, '')), '[^a-z0-9]+', ' ', 'g'))
+            FOR text IN [company, title, location]]
               AS content
     FROM records
     WHERE landing_date >= snapshot_date - 29

@@ -3,7 +3,8 @@ WITH starts AS (SELECT source, board_token, min(landing_date) AS first_landed FR
 runs AS (SELECT DISTINCT landing_date FROM board_sightings),
 volumes AS (
     SELECT source, board_token, landing_date, count(source_job_id) AS postings
-    FROM starts JOIN runs ON landing_date >= first_landed LEFT JOIN board_sightings USING (source, board_token, landing_date)
+    FROM starts JOIN runs ON landing_date >= first_landed
+    LEFT JOIN board_sightings USING (source, board_token, landing_date)
     GROUP BY ALL
 )
 SELECT *, (median(postings) OVER recent)::BIGINT AS usual

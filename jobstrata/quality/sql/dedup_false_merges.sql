@@ -3,7 +3,8 @@ WITH spelled AS (
                FOR text IN [company, title, location]] AS variant
     FROM silver_jobs WHERE is_active
 ), compared AS (
-    SELECT *, variant <> first(variant) OVER (PARTITION BY snapshot_date, dedup_hash ORDER BY job_id) AS differs FROM spelled
+    SELECT *, variant <> first(variant) OVER (PARTITION BY snapshot_date, dedup_hash ORDER BY job_id) AS differs
+    FROM spelled
 )
 SELECT snapshot_date, dedup_hash, count(*) AS postings, count(DISTINCT variant) AS variants,
        min(job_id) AS kept_job_id, count(*) FILTER (differs) AS wrongly_dropped

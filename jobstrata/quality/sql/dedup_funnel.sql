@@ -6,7 +6,8 @@ WITH silver AS (
 ), fates (source, fate) AS (
     SELECT source, 'no id' FROM bronze_postings WHERE coalesce(source_job_id, '') = ''
     UNION ALL SELECT source, 'superseded' FROM keyed_records WHERE preference > 1
-    UNION ALL SELECT source, CASE WHEN job_id = kept_id THEN 'kept' WHEN source = kept_source THEN 'same' ELSE 'other' END
+    UNION ALL
+    SELECT source, CASE WHEN job_id = kept_id THEN 'kept' WHEN source = kept_source THEN 'same' ELSE 'other' END
     FROM silver
 )
 SELECT source, count(*) AS bronze_rows, count(*) FILTER (fate = 'no id') AS missing_id,

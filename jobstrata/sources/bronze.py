@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobstrata import schemas
 from jobstrata.functions.text import or_empty
+from jobstrata.operators.joins import lookup_join
 from jobstrata.sources import files
+from jobstrata.sources.scratch import materialize
 
 _FOLDER_COLUMNS = ("source", "date")
 
@@ -39,6 +41,21 @@ class BronzeStore:
             }
         ).select(*schemas.RECORD_FIELDS, "landing_date")
 
+    def read_lines(self) -> DataFrame:
+        """Every unparsed `line` with its `file_path` and its `line_no`, counted from 1.
+
+        A task reads its blocks in order, so a running id orders the lines of each block. Adding the lines
+        of the file's earlier blocks numbers a file of any size without shuffling its text.
+        """
+        block = ["file_path", "file_block_start"]
+        scan = self.spark.read.text(self.path).select(F.col("value").alias("line"), *(f"_metadata.{c}" for c in block))
+        lines = materialize(scan.select(*block, "line", F.monotonically_increasing_id().alias("id")))
+        blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+        through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+        shifts = blocks.select(*block, (through - F.col("last_id")).alias("shift"))
+        numbered = lookup_join(lines, shifts, block, spread_by=["id"])
+        return numbered.select("file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
     def write(self, records: DataFrame) -> None:
         """Replace each (source, landing date) folder that `records` has rows for; leave the others."""
         if self._is_streamed():
@@ -46,10 +63,6 @@ class BronzeStore:
         writer = _as_lines(records).write.partitionBy(*_FOLDER_COLUMNS)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
 
-    def import_history(self, records: DataFrame) -> None:
-        """`write` for records of many dates in no order, regrouped so that folders get few, full files."""
-        self.write(records.hint("rebalance", "source", "landing_date"))
-
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records exactly once."""
         if files.names_in(self.spark, self.path) and not self._is_streamed():

@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from jobstrata import schemas
 from jobstrata.sources import files
-from jobstrata.sources.lake import Lake
+from jobstrata.sources.lake import DEMAND_TABLE, FACT_TABLE, Lake
 
 log = logging.getLogger(__name__)
 
+_DECLARED = {FACT_TABLE: schemas.FACT, DEMAND_TABLE: schemas.DEMAND}
+
 
 @dataclass
 class CatalogChanges:
@@ -60,9 +63,12 @@ class _Mart:
         snapshots = files.partition_dates(self.spark, self.path, "snapshot_date")
         stored = self._stored_columns(snapshots)
         if is_new:
-            if not stored:
+            if self.name in _DECLARED:
+                self._create(_DECLARED[self.name], "PARTITIONED BY (snapshot_date)")
+            elif stored:
+                self._create(stored.toDDL(), "PARTITIONED BY (snapshot_date date)" if snapshots else "")
+            else:
                 return
-            self._create(stored, partitioned=bool(snapshots))
             changes.new_tables.append(self.name)
 
         known = {column.lower() for column in self.spark.table(self.table).columns}
@@ -80,12 +86,9 @@ class _Mart:
         samples = [sample for folder in folders if (sample := files.any_parquet_file(self.spark, folder))]
         return self.spark.read.parquet(*samples, mergeSchema=True).schema if samples else StructType()
 
-    def _create(self, columns: StructType, partitioned: bool) -> None:
-        layout = "PARTITIONED BY (snapshot_date date)" if partitioned else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.table} ({columns.toDDL()}) USING parquet {layout} LOCATION {{path}}",
-            path=self.path,
-        )
+    def _create(self, columns: str, layout: str) -> None:
+        statement = f"CREATE TABLE {self.table} ({columns}) USING parquet {layout} LOCATION {{path}}"
+        self.spark.sql(statement, path=self.path)
 
     def _add_snapshots(self, snapshots: list[date], changes: CatalogChanges) -> None:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()

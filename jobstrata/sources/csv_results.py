@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobstrata.sources import files
+
 # RFC 4180 quoting, outer spaces kept, and instants in UTC to the microsecond.
 _DIALECT = {
     "header": "true",
@@ -17,11 +19,21 @@ _DIALECT = {
 }
 
 
-def export_result(result: DataFrame, path: str) -> None:
-    """Write a result to a folder, replacing an earlier export. CSV does not tell '' from null."""
-    result.write.mode("overwrite").options(**_DIALECT, quoteAll="true").csv(path)
+def export_result(result: DataFrame, folder: str) -> str:
+    """Write a result as the next `export=N` of a results folder and return its path.
+
+    Earlier exports stay for whoever is still reading them. CSV does not tell '' from null.
+    """
+    last = max(map(int, files.partition_values(result.sparkSession, folder, "export")), default=0)
+    path = f"{folder}/export={last + 1}"
+    result.write.options(**_DIALECT, **files.MARK_COMPLETE, quoteAll="true").csv(path)
+    return path
 
 
-def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export back. Values may span lines, so each file is read by one task."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST").csv(path)
+def read_result(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The newest complete export of a results folder. Values may span lines, so files are not split."""
+    newest = next(files.complete_writes(spark, folder, "export"), None)
+    if newest is None:
+        raise FileNotFoundError(f"{folder} holds no complete export")
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    return reader.csv(f"{folder}/export={newest}")

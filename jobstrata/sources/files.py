@@ -1,11 +1,15 @@
 """Folder listings and small files on whatever storage Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+# Writer options that `complete_writes` relies on, whatever the cluster's defaults are.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,6 +52,13 @@ def partition_dates(spark: SparkSession, folder: str, column: str) -> list[date]
     return days
 
 
+def complete_writes(spark: SparkSession, folder: str, column: str, after: int = -1) -> Iterator[int]:
+    """The numbers above `after` of the `column=N` subfolders that Spark finished writing, newest first."""
+    for number in sorted(map(int, partition_values(spark, folder, column)), reverse=True):
+        if number > after and exists(spark, f"{folder}/{column}={number}/_SUCCESS"):
+            yield number
+
+
 def any_parquet_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one Parquet file that lies directly in a folder, if there is one."""
     storage, location = _locate(spark, folder)

@@ -1,6 +1,5 @@
 """Upserts on plain Parquet folders."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobstrata.operators.ranking import first_per_key
 from jobstrata.schemas import column_names
 from jobstrata.sources import files
+from jobstrata.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class KeyedTable:
         """The newest row of every key. The base is not shuffled while the changes are small."""
         base, changes = self._live_commits()
         if base < 0:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         rows = self._scan("base", [base])
         if changes:
             changed = self._scan("changes", changes)
@@ -57,14 +57,8 @@ class KeyedTable:
 
     def _live_commits(self) -> tuple[int, list[int]]:
         """The newest complete base, or -1, and the complete changes after it."""
-        base = next(self._complete("base", after=-1), -1)
-        return base, list(self._complete("changes", after=base))
-
-    def _complete(self, kind: str, after: int) -> Iterator[int]:
-        numbers = map(int, files.partition_values(self.spark, f"{self.path}/{kind}", "commit"))
-        for number in sorted(numbers, reverse=True):
-            if number > after and files.exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS"):
-                yield number
+        base = next(files.complete_writes(self.spark, f"{self.path}/base", "commit"), -1)
+        return base, list(files.complete_writes(self.spark, f"{self.path}/changes", "commit", after=base))
 
     def _folder(self, kind: str, commit: int) -> str:
         return f"{self.path}/{kind}/commit={commit}"
@@ -74,6 +68,6 @@ class KeyedTable:
         return reader.parquet(*(self._folder(kind, commit) for commit in commits))
 
     def _write(self, kind: str, commit: int, rows: DataFrame) -> None:
-        writer = rows.select(*column_names(self.schema)).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.select(*column_names(self.schema)).write.mode("overwrite")
+        writer = writer.options(**files.MARK_COMPLETE, partitionOverwriteMode="static")
         writer.parquet(self._folder(kind, commit), partitionBy=list(self.partition_by) or None)

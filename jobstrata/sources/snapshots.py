@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobstrata.sources import files
+from jobstrata.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -23,16 +23,26 @@ class SnapshotTable:
         return files.partition_dates(self.spark, self.path, "snapshot_date")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The given snapshots, or all of them."""
-        table = self.spark.read.schema(self.schema).parquet(self.path)
-        return table if dates is None else table.where(F.col("snapshot_date").isin(list(dates)))
+        """The given snapshots, which must exist, or all of them. Only their own folders are listed."""
+        folders = self._folders(self.dates() if dates is None else dates)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def latest(self) -> DataFrame:
+        """The newest snapshot that has any rows, found without reading the older ones."""
+        for day in reversed(self.dates()):
+            snapshot = self.read([day])
+            if not snapshot.isEmpty():
+                return snapshot
+        raise LookupError(f"{self.path} holds no rows")
 
     def write(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace the snapshots that occur in `rows`, leaving the files of all others alone.
 
         Any of `dates` that `rows` has nothing for is emptied, so that a rerun leaves no stale rows.
         """
-        folders = [f"{self.path}/snapshot_date={day}" for day in dates]
+        folders = self._folders(dates)
         before = [files.any_parquet_file(self.spark, folder) for folder in folders]
         writer = rows.write.partitionBy("snapshot_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -41,3 +51,6 @@ class SnapshotTable:
         for folder, old_file in zip(folders, before):
             if files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder):
                 rows.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(folder)
+
+    def _folders(self, dates: Collection[date]) -> list[str]:
+        return [f"{self.path}/snapshot_date={day}" for day in sorted(set(dates))]

@@ -11,10 +11,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def across_cores(scan: DataFrame) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def across_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan

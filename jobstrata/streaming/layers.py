@@ -55,5 +55,6 @@ def maintain_fact(lake: Lake, silver: DataFrame) -> DataStreamWriter:
     """Upsert into `live_fact`, replacing a representative whenever a smaller id shows up."""
     table = live_fact(lake)
     listing = F.struct("job_id", "source", "company", "title", "location", "is_remote")
-    jobs = silver.where("is_active").groupBy(*table.keys).agg(F.min(listing).alias("kept"), F.count("*").alias("listings"))
+    active = silver.where("is_active")
+    jobs = active.groupBy(*table.keys).agg(F.min(listing).alias("kept"), F.count("*").alias("listings"))
     return upsert_into(table, jobs.select(*table.keys, "kept.*", "listings"))

@@ -1,9 +1,7 @@
 """Named queries that replay a whole table through a streaming job and return what the job has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobstrata.feeds.formats import AGGREGATOR
 from jobstrata.layers.roles import role_taxonomy
 from jobstrata.plans.inventory import bronze_inventory
 from jobstrata.sources.lake import Lake
@@ -64,11 +62,8 @@ def stream_listing_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_aggregator_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Jobs seen both on the aggregator and on a company board within three days."""
-    lake, on_aggregator = Lake.temporary(spark), F.col("source") == AGGREGATOR
-    replay(
-        _records(spark, sf_dir),
-        lambda bronze: sightings.match_aggregator(lake, bronze.where(on_aggregator), bronze.where(~on_aggregator)),
-    )
+    lake = Lake.temporary(spark)
+    replay(_records(spark, sf_dir), lambda bronze: sightings.match_aggregator(lake, bronze))
     return sightings.aggregator_matches(lake).read()
 
 

@@ -36,6 +36,9 @@ def replay(table: DataFrame, job: Callable[[DataFrame], Writers], deliveries: in
     dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
     writers = job(spark.readStream.schema(table.schema).parquet(f"{folder}/arrived/*"))
-    for delivery in files.partition_values(spark, f"{folder}/pending", "delivery"):
+    pending = files.partition_values(spark, f"{folder}/pending", "delivery")
+    if not pending:
+        run_available(writers)
+    for delivery in pending:
         files.move(spark, f"{folder}/pending/delivery={delivery}", f"{folder}/arrived/{delivery}")
         run_available(writers)

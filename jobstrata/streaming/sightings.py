@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobstrata.feeds.formats import AGGREGATOR
 from jobstrata.functions.keys import POSTING, dedup_hash, has_id, job_id
 from jobstrata.operators.joins import salted_join
 from jobstrata.sources.keyed_table import KeyedTable
@@ -37,27 +38,29 @@ def track_spells(lake: Lake, bronze: DataFrame, max_gap_days: int = 7) -> DataSt
 def aggregator_matches(lake: Lake) -> KeyedTable:
     """The aggregator's postings whose job was also seen on a company board of `other_source`."""
     schema = "job_id string, dedup_hash string, other_source string"
-    return KeyedTable(lake.spark, lake.path("live/aggregator_matches"), schema, ("job_id", "dedup_hash", "other_source"))
+    keys = ("job_id", "dedup_hash", "other_source")
+    return KeyedTable(lake.spark, lake.path("live/aggregator_matches"), schema, keys)
 
 
-def match_aggregator(lake: Lake, aggregator: DataFrame, boards: DataFrame, max_days: int = 3) -> DataStreamWriter:
-    """Join two streams of records on their content, at most `max_days` apart, into `aggregator_matches`.
+def match_aggregator(lake: Lake, bronze: DataFrame, max_days: int = 3) -> DataStreamWriter:
+    """Join the aggregator's stream with the boards' on content, at most `max_days` apart, into `aggregator_matches`.
 
     Each batch stores its distinct sightings, then pairs the new ones of either side with all of the other.
     Board sightings are kept per source and day, not per posting, so copies of a job multiply nothing.
     """
 
-    def sightings(records: DataFrame, identity: Column) -> DataFrame:
-        return records.where(has_id()).select(dedup_hash().alias("dedup_hash"), "landing_date", identity)
+    def sightings(side: Column, identity: Column) -> DataFrame:
+        return bronze.where(side & has_id()).select(dedup_hash().alias("dedup_hash"), "landing_date", identity)
 
-    both = sightings(aggregator, job_id().alias("job_id")).unionByName(
-        sightings(boards, F.col("source").alias("other_source")), allowMissingColumns=True
-    )
+    aggregator = sightings(F.col("source") == AGGREGATOR, job_id().alias("job_id"))
+    boards = sightings(F.col("source") != AGGREGATOR, F.col("source").alias("other_source"))
+    both = aggregator.unionByName(boards, allowMissingColumns=True)
 
     def new_matches(batch: DataFrame, number: int) -> DataFrame:
         numbered = batch.distinct().withColumn("batch", F.lit(number).cast("bigint"))
         seen = lake.save("live/sightings", numbered, partition_by=("batch",))
         touched = seen.join(seen.where(F.col("batch") == number).select("dedup_hash"), "dedup_hash", "left_semi")
+        touched = lake.save("live/touched_sightings", touched)
         on_boards = (
             touched.where(F.col("other_source").isNotNull())
             .groupBy("dedup_hash", "other_source")
@@ -93,4 +96,5 @@ def _merge_spells(spans: DataFrame, max_gap_days: int) -> DataFrame:
             F.sum("sightings").alias("sightings"),
         )
     )
-    return spells.groupBy(*POSTING).agg(F.collect_list(F.struct("spell_start", "spell_end", "sightings")).alias("spells"))
+    spell = F.struct("spell_start", "spell_end", "sightings")
+    return spells.groupBy(*POSTING).agg(F.collect_list(spell).alias("spells"))

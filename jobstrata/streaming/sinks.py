@@ -33,8 +33,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], carry: Seque
     """Each key once, in the micro-batch that first shows it, with `arrived_at` and one row's `carry` columns.
 
     This is `dropDuplicates` written as an aggregation for update mode. Unlike that, it combines rows
-    before the shuffle, so a key that floods a batch does not flood one task.
+    before the shuffle, so a key that floods a batch does not flood one task. Batches are told apart by
+    their start time, which the checkpoint keeps for replays; the clock must not run backwards between them.
     """
-    stamped = stream.withColumn("arrived_at", F.current_timestamp())
-    earliest = stamped.groupBy(*keys).agg(F.min(F.struct("arrived_at", *carry)).alias("first"))
-    return earliest.where(F.col("first.arrived_at") == F.current_timestamp()).select("*", "first.*").drop("first")
+    batch_time = F.current_timestamp()
+    carried = (F.min(F.struct(*carry))[column].alias(column) for column in carry)
+    stamped = stream.withColumn("arrived_at", batch_time)
+    earliest = stamped.groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"), *carried)
+    return earliest.where(F.col("arrived_at") == batch_time)
