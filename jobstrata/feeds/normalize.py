@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from jobstrata.feeds.formats import AGGREGATOR, board_token, feed_field
 from jobstrata.feeds.pages import explode_postings
 from jobstrata.functions.json_values import json_integer, json_string, json_true
+from jobstrata.functions.keys import has_id
 from jobstrata.functions.text import first_non_empty, html_to_text, looks_remote, or_empty
 from jobstrata.functions.times import epoch_to_text, normalize_iso, parse_timestamp, utc_date
 
 # The columns that tell where in the saved pages a record came from.
 ORIGIN = ("fetch_id", "page", "position")
 
+# The common fields that make a record, and how each is read.
+_READERS = {
+    **dict.fromkeys(("company", "title", "location", "plain_text", "html", "url", "other_url"), json_string),
+    **dict.fromkeys(("work_mode", "remote_hint", "other_remote_hint", "updated", "published"), json_string),
+    "epoch_millis": json_integer,
+    "epoch_seconds": json_integer,
+    "remote_flag": json_true,
+}
+
 
 def normalize_postings(pages: DataFrame) -> DataFrame:
     """One Bronze record per posting that has an id, with its origin and `landing_date`. Repeats stay.
@@ -19,27 +29,34 @@ def normalize_postings(pages: DataFrame) -> DataFrame:
     Pages of all sources go through one scan without a shuffle. Only the columns that a caller goes on to
     use are computed.
     """
-    postings = explode_postings(pages).where(F.col("source_job_id").isNotNull())
-    postings = postings.withColumns({"board_token": board_token("token"), "posted": _posted_as_sent()})
+    # The generator acts as a filter on the id; Spark would compute the id a second time for a real one.
+    postings = (
+        explode_postings(pages.withColumnRenamed("company", "registry_name"))
+        .withColumn("source_job_id", F.explode(F.when(has_id(), F.array("source_job_id"))))
+        .withColumns({field: feed_field("posting", field) for field in _READERS})
+        .withColumns({field: reader(field) for field, reader in _READERS.items()})
+        .withColumns({"board_token": board_token("token"), "posted": _posted_as_sent()})
+    )
 
     # The aggregator's registry entry names the aggregator, not the hiring company.
-    company_hint = F.when(F.col("source") != AGGREGATOR, F.col("company"))
+    company_hint = F.when(F.col("source") != AGGREGATOR, F.col("registry_name"))
     remote = (
-        json_true(feed_field("posting", "remote_flag"))
-        | F.lower(_text("work_mode")).eqNullSafe("remote")
-        | looks_remote(_text("remote_hint"), _text("other_remote_hint"))
+        F.col("remote_flag")
+        | F.lower("work_mode").eqNullSafe("remote")
+        | looks_remote("remote_hint", "other_remote_hint")
     )
+    markup = F.when(or_empty("plain_text") == "", F.col("html"))
     return postings.select(
         *ORIGIN,
         "source",
         "board_token",
         "source_job_id",
-        first_non_empty(_text("company"), company_hint, "board_token").alias("company"),
-        or_empty(_text("title")).alias("title"),
-        _text("location").alias("location"),
+        first_non_empty("company", company_hint, "board_token").alias("company"),
+        or_empty("title").alias("title"),
+        "location",
         remote.alias("remote"),
-        first_non_empty(_text("plain_text"), html_to_text(_text("html"))).alias("description"),
-        first_non_empty(_text("url"), _text("other_url")).alias("apply_url"),
+        first_non_empty("plain_text", html_to_text(markup)).alias("description"),
+        first_non_empty("url", "other_url").alias("apply_url"),
         normalize_iso("posted").alias("posted_at"),
         F.to_json("posting").alias("raw_json"),
         utc_date("fetched_at").alias("landing_date"),
@@ -53,17 +70,11 @@ def posted_times(pages: DataFrame) -> DataFrame:
     )
 
 
-def _text(field: str) -> Column:
-    return json_string(feed_field("posting", field))
-
-
 def _posted_as_sent() -> Column:
     """The field is chosen before it is validated, so a garbled update time hides the publication time."""
-    return first_non_empty(
-        _text("updated"),
-        F.coalesce(
-            _text("published"),
-            epoch_to_text(json_integer(feed_field("posting", "epoch_millis")), ticks_per_second=1_000),
-            epoch_to_text(json_integer(feed_field("posting", "epoch_seconds")), ticks_per_second=1),
-        ),
+    return F.coalesce(
+        F.nullif("updated", F.lit("")),
+        "published",
+        epoch_to_text(F.col("epoch_millis"), ticks_per_second=1_000),
+        epoch_to_text(F.col("epoch_seconds"), ticks_per_second=1),
     )

@@ -33,7 +33,7 @@ def explode_postings(pages: DataFrame) -> DataFrame:
     """One row per entry of every page: its `position`, the `posting` itself and its id, if it has one."""
     carried = [column for column in pages.columns if column not in ("payload", "error")]
     entries = with_body(pages).select(*carried, F.posexplode(posting_array()).alias("position", "posting"))
-    return entries.withColumn("source_job_id", json_id(feed_field("posting", "id")))
+    return entries.withColumn("id", feed_field("posting", "id")).withColumn("source_job_id", json_id("id")).drop("id")
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def landing_report(outcomes: DataFrame) -> DataFrame:
     totals = per_board.groupingSets(levels, *levels[0]).agg(
         F.sum("postings").alias("postings"),
         F.count("*").alias("boards"),
-        F.count_distinct("source").alias("sources"),
+        F.size(F.collect_set("source")).cast("bigint").alias("sources"),
     )
     level = F.when(F.col("source").isNull(), "total").when(F.col("token").isNull(), "source").otherwise("board")
     return totals.select(

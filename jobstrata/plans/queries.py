@@ -27,7 +27,7 @@ from jobstrata.sources.tables import across_cores, load_table
 def land_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Bronze records that the registered boards' saved responses give."""
     lake = Lake.temporary(spark)
-    landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), load_table(spark, sf_dir, "feed_pages"))
+    landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), _pages(spark, sf_dir))
     return lake.bronze.read()
 
 
@@ -42,7 +42,7 @@ def fetch_and_land(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reland_same_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What Bronze holds per board after each day is landed twice: up to noon UTC, then the rest."""
     lake = Lake.temporary(spark)
-    pages, _ = landing.screen_pages(load_table(spark, sf_dir, "boards"), load_table(spark, sf_dir, "feed_pages"))
+    pages, _ = landing.screen_pages(load_table(spark, sf_dir, "boards"), _pages(spark, sf_dir))
     before_noon = F.pmod(F.unix_seconds("fetched_at"), F.lit(24 * 3_600)) < 12 * 3_600
     for run in (before_noon, ~before_noon):
         lake.bronze.write(normalize_postings(pages.where(run)))
@@ -88,7 +88,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feeds_to_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings per source after new feed pages are landed into an existing lake and it is refreshed."""
     lake, database = _bronze_lake(spark, sf_dir), _new_database()
-    landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), load_table(spark, sf_dir, "feed_pages"))
+    landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), _pages(spark, sf_dir))
     _refresh_on(lake, database, _run_date(lake))
     published = spark.sql(
         f"""SELECT snapshot_date, source, count(*) AS postings, count_if(is_remote) AS remote_postings
@@ -152,6 +152,10 @@ def backfill_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return across_cores(load_table(spark, sf_dir, "feed_pages"))
+
+
 def _bronze_lake(spark: SparkSession, sf_dir: str) -> Lake:
     lake = Lake.temporary(spark)
     lake.bronze.write(across_cores(load_table(spark, sf_dir, "bronze_postings"), "source", "landing_date"))
