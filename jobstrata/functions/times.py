@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 RUN_TIME_OF_DAY = time(6, tzinfo=UTC)
 
 _DAY_SECONDS = 86_400
-_ISO_SHAPE = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))"
-    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-)
+_CLOCK = r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))"
+_ANY_OFFSET = _CLOCK + r"(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+_FULL_OFFSET = _CLOCK + r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 _ZERO_FILL = "0000-00-00T00:00:00.000000"
 
 # Epoch seconds of 0001-01-01 and of 10000-01-01.
@@ -20,25 +19,27 @@ _FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """The instant of an ISO date or date-time ('T' or space). Without an offset it is UTC."""
-    tail = F.substring(text, -6, 6)
-    sign = F.when(tail.like("+__:__"), 1).when(tail.like("-__:__"), -1)
-    minutes = tail.substr(2, 2).try_cast("int") * 60 + tail.substr(5, 2).try_cast("int")
-    offset_micros = F.when(sign.isNotNull(), (sign * minutes).cast("bigint") * 60_000_000).otherwise(0)
-    as_if_utc = F.try_to_timestamp(F.concat(_wall_clock(text), F.lit("Z")))
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_micros)
+    """The instant of an ISO date or date-time ('T' or space). Without an offset it is UTC.
+
+    Spark's cast alone would take '2024' or a bare time of day, and refuse an offset that follows the minutes.
+    """
+    offset = F.regexp_extract(F.substring(text, -9, 9), r"[:.\d]{3}([+-][:\d]+)\z", 1)
+    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").try_cast("bigint")
+    offset_minutes = (hhmm / 100).cast("bigint") * 60 + hhmm % 100
+    as_if_utc = F.try_to_timestamp(F.concat(_wall_clock(text, _ANY_OFFSET), F.lit("Z")))
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * 60_000_000)
 
 
 def normalize_iso(text: Column | str) -> Column:
-    """One spelling for a valid ISO text: `YYYY-MM-DDTHH:MM:SS[.ffffff][+HH:MM]`, offset unconverted."""
-    clock = F.replace(F.translate(_wall_clock(text), " ", "T"), F.lit(".000000"))
-    offset = F.replace(F.regexp_extract(text, _ISO_SHAPE, 2), F.lit("Z"), F.lit("+00:00"))
+    """One spelling, `YYYY-MM-DDTHH:MM:SS[.ffffff][+HH:MM]`, for a valid ISO text with no or a full offset."""
+    clock = F.replace(F.translate(_wall_clock(text, _FULL_OFFSET), " ", "T"), F.lit(".000000"))
+    offset = F.replace(F.regexp_extract(text, _FULL_OFFSET, 2), F.lit("Z"), F.lit("+00:00"))
     return F.when(F.try_to_timestamp(clock).isNotNull(), F.concat(clock, offset))
 
 
-def _wall_clock(text: Column | str) -> Column:
+def _wall_clock(text: Column | str, shape: str) -> Column:
     """Date and time without the offset, filled or cut to microseconds. Other shapes give no real date."""
-    given = F.regexp_extract(text, _ISO_SHAPE, 1)
+    given = F.regexp_extract(text, shape, 1)
     return F.substring(F.overlay(F.lit(_ZERO_FILL), given, 1), 1, len(_ZERO_FILL))
 
 

@@ -70,6 +70,8 @@ class _Mart:
             else:
                 return
             changes.new_tables.append(self.name)
+        else:
+            self._check_location()
 
         known = {column.lower() for column in self.spark.table(self.table).columns}
         added = StructType([column for column in stored if column.name.lower() not in known])
@@ -86,6 +88,11 @@ class _Mart:
         samples = [sample for folder in folders if (sample := files.any_parquet_file(self.spark, folder))]
         return self.spark.read.parquet(*samples, mergeSchema=True).schema if samples else StructType()
 
+    def _check_location(self) -> None:
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
+        if files.qualified(self.spark, details["Location"]) != self.path:
+            raise ValueError(f"{self.table} already points to {details['Location']}, not to {self.path}")
+
     def _create(self, columns: str, layout: str) -> None:
         statement = f"CREATE TABLE {self.table} ({columns}) USING parquet {layout} LOCATION {{path}}"
         self.spark.sql(statement, path=self.path)

@@ -13,9 +13,13 @@ from jobstrata.functions.keys import POSTING, dedup_hash, has_id, job_id
 from jobstrata.functions.text import key_form, or_empty
 from jobstrata.functions.times import utc_date, utc_midnight
 from jobstrata.operators.lexicon import Lexicon
+from jobstrata.sources import files
 from jobstrata.sources.keyed_table import KeyedTable
 from jobstrata.sources.lake import Lake
-from jobstrata.streaming.sinks import first_arrivals, upsert_into
+from jobstrata.sources.tables import no_rows
+from jobstrata.streaming.sinks import append_to, first_arrivals, upsert_into
+
+_ALERTS = "live/role_alerts"
 
 
 def fetch_health(lake: Lake) -> KeyedTable:
@@ -38,19 +42,20 @@ def monitor_fetches(lake: Lake, pages: DataFrame, lateness: str | None = None) -
     return upsert_into(fetch_health(lake), hours.withColumns(derived))
 
 
-def role_alerts(lake: Lake) -> KeyedTable:
-    """One alert per role and job, each appended by the batch that first showed it and never changed."""
-    schema = "role string, dedup_hash string, title_key string, job_id string, arrived_at timestamp"
-    return KeyedTable(lake.spark, lake.path("live/role_alerts"), schema, ("role", "dedup_hash"))
+def role_alerts(lake: Lake) -> DataFrame:
+    """The alerts raised so far, one per role and job, each under the `batch` that first showed it."""
+    schema = "role string, dedup_hash string, title_key string, job_id string, arrived_at timestamp, batch bigint"
+    if not files.exists(lake.spark, lake.path(_ALERTS)):
+        return no_rows(lake.spark, schema)
+    return lake.spark.read.schema(schema).parquet(lake.path(_ALERTS))
 
 
 def raise_role_alerts(lake: Lake, bronze: DataFrame, roles: Lexicon) -> DataStreamWriter:
-    """Add to `role_alerts` for each new job. Repeats and copies on other boards raise no second alert."""
+    """Append to `role_alerts` for each new job. Repeats and copies on other boards raise no second alert."""
     matched = roles.per_match(bronze.where(has_id()), "title", "role").withColumns(
         {"job_id": job_id(), "dedup_hash": dedup_hash(), "title_key": key_form("title")}
     )
-    table = role_alerts(lake)
-    return upsert_into(table, first_arrivals(matched, table.keys, carry=["job_id", "title_key"]))
+    return append_to(lake.path(_ALERTS), first_arrivals(matched, ["role", "dedup_hash"], ["job_id", "title_key"]))
 
 
 def rolling_demand(lake: Lake) -> KeyedTable:

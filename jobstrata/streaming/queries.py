@@ -43,7 +43,7 @@ def stream_role_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert per role for each new job, however often and wherever it lands."""
     lake, roles = Lake.temporary(spark), role_taxonomy(load_table(spark, sf_dir, "role_patterns"))
     replay(_records(spark, sf_dir), lambda bronze: monitors.raise_role_alerts(lake, bronze, roles))
-    return monitors.role_alerts(lake).read().drop("arrived_at")
+    return monitors.role_alerts(lake).drop("arrived_at", "batch")
 
 
 def stream_role_demand(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,8 +25,17 @@ def upsert_into(
             # The state store only advances if the batch is evaluated.
             batch.write.format("noop").mode("overwrite").save()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
-    return writer.foreachBatch(apply)
+    return _each_update(stream, table.path, apply)
+
+
+def append_to(path: str, stream: DataFrame) -> DataStreamWriter:
+    """A writer that adds each micro-batch to a Parquet folder as `batch=N`. A replayed batch replaces itself."""
+
+    def apply(batch: DataFrame, number: int) -> None:
+        writer = batch.withColumn("batch", F.lit(number)).write.partitionBy("batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    return _each_update(stream, path, apply)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], carry: Sequence[str] = ()) -> DataFrame:
@@ -41,3 +50,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], carry: Seque
     stamped = stream.withColumn("arrived_at", batch_time)
     earliest = stamped.groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"), *carried)
     return earliest.where(F.col("arrived_at") == batch_time)
+
+
+def _each_update(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_checkpoint")
+    return writer.foreachBatch(apply)

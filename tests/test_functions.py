@@ -100,6 +100,12 @@ def test_iso_texts_equal_the_standard_library(spark):
     check(spark, times.parse_timestamp, instants | invalid)
 
 
+def test_stored_dates_may_have_short_offsets(spark):
+    texts = ["2024-03-01T10:00+01", "2024-03-01 10:00:00.5-0530", "2024-03-01T10:00:00-00"]
+    check(spark, times.parse_timestamp, {given: datetime.fromisoformat(given) for given in texts})
+    check(spark, times.normalize_iso, dict.fromkeys(texts))
+
+
 def test_epochs_stay_within_the_calendar(spark):
     cases = {
         0: "1970-01-01T00:00:00+00:00",

@@ -184,4 +184,4 @@ def test_command_line_runs_a_stream_with_its_state_on_disk(spark, lake, tmp_path
         record.write.mode("append").parquet(str(tmp_path / "inbox"))
     with settings(spark, STATE_ON_DISK):
         assert main(["stream", lake.root, "role_alerts", str(tmp_path / "inbox"), "--batch-files", "1"], spark) == 0
-    assert (role_alerts(lake).read().count(), role_alerts(lake).last_commit()) == (2, 2)
+    assert bag(role_alerts(lake), "batch") == [(0,), (2,)]

@@ -47,6 +47,15 @@ def test_bronze_tolerates_bad_lines_and_stray_folders(lake):
     assert lake.bronze.landing_dates() == [day(1)]
 
 
+def test_a_line_cut_off_anywhere_gives_no_posting(lake):
+    line = json.dumps({"source_job_id": "7", "title": "A\nB", "remote": True, "extra": {"a": [1]}, "company": 12})
+    folder = Path(lake.bronze.path, "source=lever/date=2025-03-01")
+    folder.mkdir(parents=True)
+    (folder / "jobs.json").write_text("\n".join(line[:end] for end in range(len(line) + 1)))
+    identified = lake.bronze.read().where("source_job_id IS NOT NULL")
+    assert identified.count() == len(bag(identified)) == 1
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, lake):
     folder = Path(lake.bronze.path, "source=lever/date=2025-03-01")
     folder.mkdir(parents=True)
@@ -95,6 +104,16 @@ def test_catalog_follows_the_gold_folders(spark, lake, database, tmp_path):
     assert spark.sql(f"SHOW PARTITIONS {database}.demand_by_role").count() == 2
 
 
+def test_catalog_refuses_a_database_of_another_lake(spark, lake, database, tmp_path):
+    other = replace(lake, root=str(tmp_path / "another lake"))
+    for each in (lake, other):
+        each.demand.write(demand(spark, ("A", 1, day(1))))
+    register_marts(other, database)
+    assert register_marts(other, database) == CatalogChanges()
+    with pytest.raises(ValueError, match="already points to"):
+        register_marts(lake, database)
+
+
 def test_csv_reads_back_intact_and_does_not_double(spark, tmp_path):
     texts = ["a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", " a "]
     texts += ["#x", "null", "text", "東京 🚀", "\x00", "", None]

@@ -53,9 +53,7 @@ def test_an_alert_is_written_only_by_the_batch_that_first_shows_it(spark, lake,
     deliver = inbox(schemas.BRONZE, lambda stream: monitors.raise_role_alerts(lake, stream, roles))
     deliver(bronze(spark, sighting(9), sighting(9, "2")))
     deliver(bronze(spark, sighting(1, "0", source="ashby"), sighting(400, title="Lead Data Engineer")))
-    folder = monitors.role_alerts(lake).path
-    assert bag(spark.read.parquet(f"{folder}/base"), "title_key") == [("data engineer",)]
-    assert bag(spark.read.parquet(f"{folder}/changes"), "title_key") == [("lead data engineer",)]
+    assert bag(monitors.role_alerts(lake), "batch", "title_key") == [(0, "data engineer"), (1, "lead data engineer")]
 
 
 @pytest.mark.parametrize("stored_before_crash", [False, True])
