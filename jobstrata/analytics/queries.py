@@ -10,7 +10,7 @@ from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.ranking import latest_snapshot
 from jobstrata.sources.csv_results import export_result, read_result
 from jobstrata.sources.lake import Lake
-from jobstrata.sources.tables import across_cores, load_table
+from jobstrata.sources.tables import load_table
 
 
 def role_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,8 +111,8 @@ def region_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which skills the descriptions ask for, per role and snapshot."""
-    silver = across_cores(load_table(spark, sf_dir, "silver_jobs"))
-    return skills.skill_demand(skills.jobs_with_skills(silver, _skills(spark, sf_dir)), _taxonomy(spark, sf_dir))
+    silver = load_table(spark, sf_dir, "silver_jobs")
+    return skills.skill_demand(silver, _taxonomy(spark, sf_dir), _skills(spark, sf_dir))
 
 
 def skill_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:

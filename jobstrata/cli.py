@@ -139,6 +139,11 @@ def _archive(lake: Lake, args: argparse.Namespace) -> None:
     retention.archive_bronze(lake, _landings(lake, args), args.name)
 
 
+def _restore(lake: Lake, args: argparse.Namespace) -> None:
+    """Write the records of an archive back into their Bronze folders, for example before a backfill."""
+    lake.bronze.write(retention.restore_records(retention.read_archive(lake, args.name)))
+
+
 def _rejects(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """List the Bronze lines that cannot reach Silver, and keep them in the quarantine."""
     return lake.save("quarantine/bronze_lines", rejected_lines(parse_lines(lake.bronze.read_lines())))
@@ -150,9 +155,14 @@ def _check(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder, resuming from its checkpoint."""
+    """Run a streaming job on what has arrived since its checkpoint: in the lake's Bronze, or in an inbox."""
     schema, job = STREAMS[args.job]
-    arrivals = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", args.batch_files).parquet(args.inbox)
+    if args.inbox:
+        arrivals = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", args.batch_files).load(args.inbox)
+    elif schema == schemas.BRONZE:
+        arrivals = lake.bronze.read_stream(args.batch_files)
+    else:
+        raise SystemExit(f"the {args.job} stream does not read Bronze and needs --inbox")
     needs_roles = args.job in ("role_alerts", "role_demand")
     writers = job(lake, arrivals, _roles(lake, args)) if needs_roles else job(lake, arrivals)
     run_available(writers)
@@ -201,9 +211,8 @@ def _parser() -> argparse.ArgumentParser:
         "report": dict(choices=REPORTS),
         "query": dict(choices=named_queries(), metavar="query", help="one of: %(choices)s"),
         "job": dict(choices=STREAMS),
-        "inbox": dict(help="the folder in which new Parquet files arrive"),
         "statement": dict(help="a SQL statement"),
-        "name": dict(help="the folder to write under archive/"),
+        "name": dict(help="the archive's folder under archive/"),
         "--registry": dict(required=True, help='a JSON document {"boards": [{"source", "token", "company"}]}'),
         "--limit": dict(type=int, help="take only the first entries of the registry"),
         "--max-pages": dict(type=int, default=MAX_PAGES, help="pages to read of the aggregator"),
@@ -218,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         "--roles": dict(help="a CSV file with the header role,pattern to use instead of the built-in roles"),
         "--only-boards": dict(help="a registry; postings of other boards are left out"),
         "--database": dict(default="jobs_gold", help="the SQL database of the Gold tables"),
+        "--inbox": dict(help="a folder in which the stream's input arrives as Parquet files"),
         "--batch-files": dict(type=int, default=1_000, help="files per micro-batch"),
         "--phrase": dict(default="data engineer", help="what search_postings looks for in titles"),
         "--output": dict(help="save the whole result to this folder as CSV"),
@@ -235,9 +245,10 @@ def _parser() -> argparse.ArgumentParser:
         _backfill: "--start --end --retention-days --roles",
         _track: "--start --end",
         _archive: "name --start --end",
+        _restore: "name",
         _rejects: "--output",
         _check: "--snapshot-date --output",
-        _stream: "job inbox --roles --batch-files",
+        _stream: "job --inbox --roles --batch-files",
         _report: "report --phrase --output",
         _sql: "statement --database --output",
         _query: "query --output",

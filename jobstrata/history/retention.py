@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobstrata.functions.keys import POSTING, has_id
 from jobstrata.layers.bronze import RETENTION_DAYS, is_retained
 from jobstrata.operators.ranking import latest
-from jobstrata.schemas import RECORD_FIELDS
+from jobstrata.schemas import RECORD, RECORD_FIELDS
 from jobstrata.sources.lake import Lake
 
 
@@ -71,9 +71,8 @@ def archive_bronze(lake: Lake, bronze: DataFrame, name: str) -> DataFrame:
 
     An archive may be the only copy of expired records, so an existing one is never replaced.
     """
-    records, path = compact_records(bronze), lake.path(f"archive/{name}")
-    records.write.partitionBy("source").parquet(path)
-    stored = lake.spark.read.schema(records.schema).parquet(path).fillna({"source": ""})
+    compact_records(bronze).write.partitionBy("source").parquet(lake.path(f"archive/{name}"))
+    stored = read_archive(lake, name)
     archived = stored.select(F.inline("landings")).agg(F.sum("copies")).first()[0] or 0
     expected = bronze.count()
     if archived != expected:
@@ -81,6 +80,12 @@ def archive_bronze(lake: Lake, bronze: DataFrame, name: str) -> DataFrame:
     return stored
 
 
+def read_archive(lake: Lake, name: str) -> DataFrame:
+    """The compacted records of a stored archive."""
+    schema = f"{RECORD}, landings array<struct<landing_date: date, copies: bigint>>"
+    return lake.spark.read.schema(schema).parquet(lake.path(f"archive/{name}")).fillna({"source": ""})
+
+
 def archive_listing(archive: DataFrame) -> DataFrame:
     """An archive in flat form: each record with its number of copies and every landing date spelled out."""
     spelled = F.transform(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.sets import jaccard
 from jobstrata.functions.text import phrases
-from jobstrata.operators.joins import fan_out_join, salted_join
-from jobstrata.operators.ranking import top_per_key
+from jobstrata.operators.components import connected_components
+from jobstrata.operators.joins import fan_out_join, lookup_join, salted_join
+from jobstrata.operators.ranking import first_per_key, top_per_key
 from jobstrata.sources.scratch import materialize
 
 PHRASE_WORDS = 3
@@ -25,27 +26,39 @@ _BANDS = 28
 _HASHES_PER_BAND = 7
 
 
-def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """Pairs `text_a` < `text_b` of ids whose exact Jaccard `similarity` is at least `MIN_SIMILARITY`.
+def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE, spanning: bool = False) -> DataFrame:
+    """Pairs `a` < `b` of ids whose exact Jaccard `similarity` is at least `MIN_SIMILARITY`.
 
-    `texts` has a unique `text_id` and a `text` of at least `PHRASE_WORDS` words in key form.
+    `texts` has a unique `text_id` and a `text` of at least `PHRASE_WORDS` words in key form. With
+    `spanning`, the pairs only have to connect the same texts as all pairs would, and may repeat. A crowd
+    of near copies then costs one comparison with its leader per member.
     """
     hashes = F.transform(phrases("text", PHRASE_WORDS), lambda phrase: F.xxhash64(phrase))
     texts = materialize(texts.select("text_id", "text", _band_buckets(hashes).alias("buckets")))
     entries = texts.select("text_id", F.explode("buckets").alias("bucket"))
 
     # One member more than a small bucket may have is enough to tell that a bucket is crowded.
-    sampled = top_per_key(entries, ["bucket"], ["text_id"], crowded_above + 1)
-    buckets = sampled.groupBy("bucket").agg(F.collect_list("text_id").alias("members"))
+    heads = top_per_key(entries, ["bucket"], ["text_id"], crowded_above + 1)
+    buckets = heads.groupBy("bucket").agg(F.collect_list("text_id").alias("members"))
     buckets = materialize(buckets.where(F.size("members") > 1))
     is_crowded = F.size("members") > crowded_above
 
-    small = buckets.where(~is_crowded).withColumn("text_a", F.explode("members"))
-    candidates = small.select("text_a", F.explode("members").alias("text_b"))
-    if not buckets.where(is_crowded).isEmpty():
-        crowd = entries.join(buckets.where(is_crowded), "bucket", "left_semi").select("text_id").distinct()
-        candidates = candidates.unionByName(_sharing_a_rare_phrase(texts.join(crowd, "text_id", "left_semi")))
-    return _verified(candidates.where(F.col("text_a") < F.col("text_b")).distinct(), texts)
+    small = buckets.where(~is_crowded).withColumn("a", F.explode("members"))
+    candidates = small.select("a", F.explode("members").alias("b"))
+    leaders = buckets.where(is_crowded).select("bucket", F.array_min("members").alias("leader"))
+    if leaders.isEmpty():
+        return _verified(candidates, texts)
+
+    followers = lookup_join(entries, leaders, ["bucket"], spread_by=["text_id"]).select("leader", "text_id")
+    followers = materialize(followers.distinct())
+    crowd = texts.join(followers, "text_id", "left_semi")
+    if not spanning:
+        return _verified(candidates.union(_sharing_a_rare_phrase(crowd.withColumn("chain", F.col("text_id")))), texts)
+
+    spokes = materialize(_verified(followers.toDF("a", "b"), texts))
+    chained = crowd.join(connected_components(spokes).toDF("text_id", "chain"), "text_id", "left")
+    across_chains = _sharing_a_rare_phrase(chained.withColumn("chain", F.coalesce("chain", "text_id")))
+    return spokes.union(_verified(candidates.union(across_chains), texts))
 
 
 def _band_buckets(phrase_hashes: Column) -> Column:
@@ -68,24 +81,34 @@ def _band_buckets(phrase_hashes: Column) -> Column:
 
 
 def _sharing_a_rare_phrase(texts: DataFrame) -> DataFrame:
-    """Candidates by prefix filtering: similar texts must share one of the rarest fifth of their phrases."""
-    occurrences = materialize(texts.select("text_id", F.explode(phrases("text", PHRASE_WORDS)).alias("phrase")))
+    """Candidates in different chains: similar texts must share one of the rarest fifth of their phrases."""
+    occurrences = texts.select("text_id", "chain", F.explode(phrases("text", PHRASE_WORDS)).alias("phrase"))
+    occurrences = materialize(occurrences)
     counted = salted_join(occurrences, occurrences.groupBy("phrase").count(), ["phrase"], spread_by=["text_id"])
     text = Window.partitionBy("text_id")
     size, place = F.count("*").over(text), F.row_number().over(text.orderBy("count", "phrase"))
-    prefixes = counted.withColumn("in_prefix", (size - place + 1) / size >= MIN_SIMILARITY)
-    shared = materialize(prefixes.where(F.col("in_prefix") & (F.col("count") > 1)).select("phrase", "text_id"))
-    pairs = fan_out_join(shared.toDF("phrase", "text_a"), shared.toDF("phrase", "text_b"), ["phrase"], ["text_a"])
-    return pairs.drop("phrase")
+    ranked = counted.withColumn("is_rare", (size - place + 1) / size >= MIN_SIMILARITY)
+    holders = materialize(ranked.where(F.col("is_rare") & (F.col("count") > 1)).select("phrase", "text_id", "chain"))
+
+    # Of two texts in different chains, at least one is outside the phrase's largest chain.
+    largest = first_per_key(holders.groupBy("phrase", "chain").count(), ["phrase"], [F.desc("count"), "chain"])
+    outsiders = salted_join(holders, largest, ["phrase", "chain"], spread_by=["text_id"], how="left_anti")
+    others = outsiders.select("phrase", F.col("text_id").alias("b"), F.col("chain").alias("other_chain"))
+    pairs = fan_out_join(holders, others, ["phrase"], spread_by=["text_id"])
+    return pairs.where(F.col("chain") != F.col("other_chain")).select(F.col("text_id").alias("a"), "b")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    for side in "ab":
-        wording = texts.select("text_id", "text").toDF(f"text_{side}", side)
-        candidates = candidates.join(wording.hint("merge"), f"text_{side}")
-    sets = F.array(F.struct(*(phrases(side, PHRASE_WORDS).alias(side) for side in "ab")))
+    """The distinct qualifying pairs among candidates (a, b) that come in either order."""
+    ordered = candidates.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    wording = texts.select("text_id", "text")
+
+    # A leader has the smallest id of its crowd, so it is side a that can be hot.
+    pairs = salted_join(ordered.toDF("a", "b").distinct(), wording.toDF("a", "text_a"), ["a"], spread_by=["b"])
+    pairs = pairs.join(wording.toDF("b", "text_b").hint("merge"), "b")
+    sets = F.array(F.struct(*(phrases(f"text_{side}", PHRASE_WORDS).alias(side) for side in "ab")))
 
     # Filtering inside the generator keeps Spark from computing the similarity once more as a join condition.
     similarities = F.transform(sets, lambda pair: jaccard(pair["a"], pair["b"]))
     qualifying = F.filter(similarities, lambda similarity: similarity >= MIN_SIMILARITY)
-    return candidates.select("text_a", "text_b", F.explode(qualifying).alias("similarity"))
+    return pairs.select("a", "b", F.explode(qualifying).alias("similarity"))

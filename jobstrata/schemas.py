@@ -28,10 +28,12 @@ RECORD_FIELDS = (
 # Stored records are read as text first, so that one mistyped field cannot spoil the others.
 RECORD_AS_TEXT = ", ".join(f"{field} string" for field in RECORD_FIELDS)
 
-BRONZE = """
+RECORD = """
     source string, board_token string, source_job_id string, company string, title string,
     location string, remote boolean, description string, apply_url string, posted_at string,
-    raw_json string, landing_date date"""
+    raw_json string"""
+
+BRONZE = f"{RECORD}, landing_date date"
 
 SILVER = """
     job_id string, source string, source_job_id string, board_token string, company string,

@@ -14,6 +14,7 @@ from jobstrata.sources import files
 from jobstrata.sources.scratch import materialize
 
 _FOLDER_COLUMNS = ("source", "date")
+_STORED = f"{schemas.RECORD_AS_TEXT}, date string"
 
 
 @dataclass(frozen=True)
@@ -32,14 +33,12 @@ class BronzeStore:
 
         A malformed line becomes a record without an id, and an unreadable `remote` becomes null.
         """
-        stored = self.spark.read.schema(f"{schemas.RECORD_AS_TEXT}, date string").json(self.path)
-        return stored.withColumns(
-            {
-                "source": or_empty("source"),
-                "remote": F.col("remote").try_cast("boolean"),
-                "landing_date": F.col("date").try_cast("date"),
-            }
-        ).select(*schemas.RECORD_FIELDS, "landing_date")
+        return _as_records(self.spark.read.schema(_STORED).json(self.path))
+
+    def read_stream(self, batch_files: int) -> DataFrame:
+        """Like `read`, as a stream of the files that get added. A folder that is landed again arrives again."""
+        reader = self.spark.readStream.schema(_STORED).option("maxFilesPerTrigger", batch_files)
+        return _as_records(reader.json(self.path))
 
     def read_lines(self) -> DataFrame:
         """Every unparsed `line` with its `file_path` and its `line_no`, counted from 1.
@@ -83,6 +82,15 @@ class BronzeStore:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
 
+def _as_records(stored: DataFrame) -> DataFrame:
+    typed = {
+        "source": or_empty("source"),
+        "remote": F.col("remote").try_cast("boolean"),
+        "landing_date": F.col("date").try_cast("date"),
+    }
+    return stored.withColumns(typed).select(*schemas.RECORD_FIELDS, "landing_date")
+
+
 def _as_lines(records: DataFrame) -> DataFrame:
     """Serialize here rather than in the JSON sink, which would leave `source` out of each line."""
     line = F.to_json(F.struct(*schemas.RECORD_FIELDS), {"ignoreNullFields": "false"})

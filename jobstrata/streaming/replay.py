@@ -1,6 +1,7 @@
 """Playing a stored table through a streaming job, to bootstrap the job or to rehearse it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,22 @@ def replay(table: DataFrame, job: Callable[[DataFrame], Writers], deliveries: in
     dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
     writers = job(spark.readStream.schema(table.schema).parquet(f"{folder}/arrived/*"))
     pending = files.partition_values(spark, f"{folder}/pending", "delivery")
-    if not pending:
-        run_available(writers)
-    for delivery in pending:
-        files.move(spark, f"{folder}/pending/delivery={delivery}", f"{folder}/arrived/{delivery}")
-        run_available(writers)
+    with _state_partitions_for(table):
+        if not pending:
+            run_available(writers)
+        for delivery in pending:
+            files.move(spark, f"{folder}/pending/delivery={delivery}", f"{folder}/arrived/{delivery}")
+            run_available(writers)
+
+
+@contextmanager
+def _state_partitions_for(table: DataFrame) -> Iterator[None]:
+    """Use no more partitions than the table has splits or the cluster cores: state stores are never merged."""
+    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    useful = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, min(configured, useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

@@ -30,9 +30,10 @@ def groups(labelled):
 
 def components(edges):
     component = {}
-    for edge in edges:
-        merged = frozenset().union(*(component.get(node, {node}) for node in edge))
-        component |= dict.fromkeys(merged, merged)
+    for a, b in edges:
+        if b not in component.get(a, ()):
+            merged = frozenset({a, b, *component.get(a, ()), *component.get(b, ())})
+            component |= dict.fromkeys(merged, merged)
     return set(component.values())
 
 

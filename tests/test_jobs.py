@@ -11,6 +11,7 @@ from jobstrata.cli import REPORTS, main
 from jobstrata.functions.times import run_time_on
 from jobstrata.history.current import current_table
 from jobstrata.history.versions import history_table
+from jobstrata.layers.silver import latest_per_job
 from jobstrata.plans.backfill import backfill
 from jobstrata.plans.inventory import snapshot_inventory
 from jobstrata.plans.landing import NothingToLand, land_bronze
@@ -20,8 +21,9 @@ from jobstrata.session import STATE_ON_DISK
 from jobstrata.sources.csv_results import read_result
 from jobstrata.sources.lake import Lake
 from jobstrata.sources.tables import load_table
+from jobstrata.streaming.layers import live_silver
 from jobstrata.streaming.monitors import role_alerts
-from tests.builders import bag, boards, bronze, day, feed_pages, rows, settings, stored_files
+from tests.builders import bag, boards, bronze, day, feed_pages, rows, settings, sha256, stored_files
 
 COLUMNS = ("source", "source_job_id", "company", "title", "location", "remote", "posted_at", "landing_date")
 POSTINGS = [
@@ -153,7 +155,7 @@ def test_command_line_from_landing_to_answers(spark, filled, database, tmp_path,
     assert run("backfill", "--end", day(1)) == 0
     assert run("refresh", "--snapshot-date", day(4), "--database", database) == 0
     assert filled.fact.dates() == [day(1), day(3), day(4)]
-    for command in (["restart"], ["dimensions"], ["check"], ["rejects"], ["track"], ["archive", "march"]):
+    for command in (["restart"], ["dimensions"], ["check"], ["rejects"], ["track"]):
         assert run(*command) == 0
     assert (current_table(filled).read().count(), history_table(filled).read().count()) == (6, 7)
     assert all(run("report", name) == 0 for name in REPORTS)
@@ -178,10 +180,26 @@ def test_command_line_runs_from_feeds_to_marts(spark, lake, database, tmp_path):
     assert rows(spark.table(f"{database}.demand_by_role"), "role", "job_count") == [("DevOps Engineer", 1)]
 
 
-def test_command_line_runs_a_stream_with_its_state_on_disk(spark, lake, tmp_path):
-    for company in ("Acme", "ACME", "Bolt"):
-        record = bronze(spark, {"source_job_id": company, "company": company, "title": "SRE"})
-        record.write.mode("append").parquet(str(tmp_path / "inbox"))
+def test_command_line_chains_streams_with_their_state_on_disk(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
     with settings(spark, STATE_ON_DISK):
-        assert main(["stream", lake.root, "role_alerts", str(tmp_path / "inbox"), "--batch-files", "1"], spark) == 0
-    assert bag(role_alerts(lake), "batch") == [(0,), (2,)]
+        for company in ("Acme", "ACME", "Bolt"):
+            page = {"company": company, "payload": json.dumps([{"id": company, "text": "SRE"}])}
+            feed_pages(spark, page).write.mode("append").parquet(inbox)
+            assert main(["stream", lake.root, "land_bronze", "--inbox", inbox], spark) == 0
+            assert main(["stream", lake.root, "role_alerts"], spark) == 0
+    assert bag(role_alerts(lake), "batch", "job_id") == [(0, sha256("lever|Acme")), (2, sha256("lever|Bolt"))]
+
+
+def test_a_stream_reads_batch_landings(spark, filled):
+    assert main(["stream", filled.root, "silver", "--batch-files", "3"], spark) == 0
+    live = live_silver(filled).read()
+    assert bag(live) == bag(latest_per_job(filled.bronze.read()), *live.columns)
+
+
+def test_command_line_restores_an_archive(spark, filled):
+    before = bag(filled.bronze.read())
+    assert main(["archive", filled.root, "march"], spark) == 0
+    filled.bronze.write(bronze(spark, {"source": "greenhouse", "title": "Landed by mistake"}))
+    assert main(["restore", filled.root, "march"], spark) == 0
+    assert bag(filled.bronze.read()) == before

@@ -88,7 +88,17 @@ def test_similar_texts_under_shared_boilerplate(spark, crowded_above):
         own = [f"w{rng.randrange(500)}" for _ in range(12)]
         texts |= {" ".join(boilerplate + own[: rng.randint(6, 12)] + ["end"] * rng.randint(0, 3)) for _ in range(4)}
     table = frame(spark, "text_id string, text string", [(text, text) for text in texts])
-    assert set(rows(similar_texts(table, crowded_above))) == brute_force.similar_pairs({text: text for text in texts})
+    assert bag(similar_texts(table, crowded_above)) == sorted(brute_force.similar_pairs({text: text for text in texts}))
+
+
+def test_spanning_pairs_connect_a_drifting_crowd_with_few_comparisons(spark):
+    words = [f"w{n}" for n in range(150)]
+    texts = {f"copy{n}": " ".join([*words[:60], f"own{n}"]) for n in range(600)}
+    texts |= {f"drift{n}": " ".join(words[n : n + 60]) for n in [*range(1, 40, 2), 60, 62]}
+    expected = brute_force.similar_pairs(texts)
+    found = rows(similar_texts(frame(spark, "text_id string, text string", texts.items()), 2, spanning=True))
+    assert set(found) <= expected and len(found) < 5 * len(texts)
+    assert brute_force.components(pair[:2] for pair in found) == brute_force.components(pair[:2] for pair in expected)
 
 
 @pytest.mark.parametrize("wide_above", [0, 4, 10])
