@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobstrata.feeds.formats import AGGREGATOR, FEEDS, NEXT_LINK, by_source
 from jobstrata.feeds.pages import posting_array, with_body
 from jobstrata.feeds.transport import Transport
+from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.json_values import child, is_object, json_string
 from jobstrata.sources.scratch import materialize
 
@@ -116,7 +117,7 @@ def _first_requests(chosen: DataFrame) -> DataFrame:
 
 def _next_requests(answers: DataFrame) -> DataFrame:
     paged = with_body(answers.where(F.col("source") == AGGREGATOR))
-    requests = _requests(paged, page=F.col("page") + 1, url=_next_link(), fetch_id=F.col("fetch_id"))
+    requests = _requests(paged, page=F.col("page") + 1, url=pinned(_next_link()), fetch_id=F.col("fetch_id"))
     return requests.where(F.col("url").isNotNull())
 
 

@@ -29,10 +29,9 @@ def normalize_postings(pages: DataFrame) -> DataFrame:
     Pages of all sources go through one scan without a shuffle. Only the columns that a caller goes on to
     use are computed.
     """
-    # The generator acts as a filter on the id; Spark would compute the id a second time for a real one.
     postings = (
         explode_postings(pages.withColumnRenamed("company", "registry_name"))
-        .withColumn("source_job_id", F.explode(F.when(has_id(), F.array("source_job_id"))))
+        .where(has_id())
         .withColumns({field: feed_field("posting", field) for field in _READERS})
         .withColumns({field: reader(field) for field, reader in _READERS.items()})
         .withColumns({"board_token": board_token("token"), "posted": _posted_as_sent()})

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.feeds.formats import FEEDS, by_source, feed_field
+from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.json_values import elements, json_id, parse_json
 from jobstrata.functions.text import or_empty
 from jobstrata.functions.times import utc_date
-from jobstrata.operators.joins import salted_join
+from jobstrata.operators.joins import lookup_join, salted_join
 
 
 def with_body(pages: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def explode_postings(pages: DataFrame) -> DataFrame:
     """One row per entry of every page: its `position`, the `posting` itself and its id, if it has one."""
     carried = [column for column in pages.columns if column not in ("payload", "error")]
     entries = with_body(pages).select(*carried, F.posexplode(posting_array()).alias("position", "posting"))
-    return entries.withColumn("id", feed_field("posting", "id")).withColumn("source_job_id", json_id("id")).drop("id")
+    entries = entries.withColumn("source_job_id", feed_field("posting", "id"))
+    return entries.withColumn("source_job_id", pinned(json_id("source_job_id")))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
@@ -57,8 +59,8 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 def drop_failed_fetches(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Leave out every page of a fetch in which any page failed, so that no board lands in part."""
-    failed = outcomes.where(F.col("failure").isNotNull()).select("fetch_id")
-    return pages.join(failed, "fetch_id", "left_anti")
+    failed = outcomes.where(F.col("failure").isNotNull()).select("fetch_id").distinct()
+    return lookup_join(pages, failed, ["fetch_id"], spread_by=["page"], how="left_anti")
 
 
 def failed_fetches(outcomes: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The hand-kept list of boards to fetch."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.feeds.formats import AGGREGATOR, FEEDS, board_token
 from jobstrata.functions.text import or_empty, percent_encode, strip_space
+from jobstrata.operators.joins import lookup_join
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +47,14 @@ def report_skipped(boards: DataFrame, limit: int | None = None) -> None:
         log.warning("skipping unknown source %r: %d entries, the first at position %d", source, entries, first)
 
 
-def on_chosen_boards(rows: DataFrame, chosen: DataFrame, token: str) -> DataFrame:
+def on_chosen_boards(rows: DataFrame, chosen: DataFrame, token: str, row_id: Sequence[str]) -> DataFrame:
     """The rows whose source and `token` column name a chosen board; any token will do for the aggregator.
 
-    The registry side is not deduplicated: a semi-join needs no unique keys, and with a plain shuffle on
-    both sides Spark can split a hot board's partition if the registry is too large to broadcast.
+    If the registry is too large to broadcast, a big board's rows are spread over tasks by `row_id`.
     """
-    boards = chosen.select("source", board_token("token").alias("_board"))
+    boards = chosen.select("source", board_token("token").alias("_board")).distinct()
     keyed = rows.withColumn("_board", board_token(token))
-    return keyed.join(boards, ["source", "_board"], "left_semi").select(*rows.columns)
+    return lookup_join(keyed, boards, ["source", "_board"], row_id, "left_semi").select(*rows.columns)
 
 
 def _entries(boards: DataFrame, limit: int | None) -> DataFrame:

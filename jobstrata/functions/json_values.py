@@ -7,6 +7,8 @@ types often enough that a mistyped value has to count as missing instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobstrata.functions.evaluation import once
+
 _END_MARK = "end of json text"
 
 
@@ -22,7 +24,7 @@ def parse_json(text: Column | str) -> Column:
         ends_there = (F.try_variant_get(pair, "$[1]", "string") == _END_MARK) & child(pair, "$[2]").isNull()
         return F.when(ends_there, child(pair, "$[0]"))
 
-    return F.transform(F.array(wrapped), sole_value)[0]
+    return once(wrapped, sole_value)
 
 
 def child(value: Column | str, path: str) -> Column:

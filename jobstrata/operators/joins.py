@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1_024
-BROADCAST_ROWS = 10_000
+BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 * 2**20
 
 

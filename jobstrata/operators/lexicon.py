@@ -2,12 +2,13 @@
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobstrata.functions.evaluation import once, pinned
 from jobstrata.functions.text import ALPHANUMERIC
 from jobstrata.operators.joins import salted_join
 
@@ -66,7 +67,7 @@ class Lexicon:
 
     def per_label(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """One row per input row and label found, with the label in `name`."""
-        return self.with_labels(rows, text, "_labels").select(*rows.columns, _each("_labels").alias(name))
+        return self.with_labels(rows, text, name).withColumn(name, pinned(name)).withColumn(name, F.explode(name))
 
     def per_match(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Like `per_label`, but once per matching phrase. This form also takes streams."""
@@ -76,9 +77,9 @@ class Lexicon:
 
     def _inline_matches(self, text: str) -> Column:
         if self.whole_words:
-            return _once(F.lower(text), self._standing_alone)
+            return once(F.lower(text), self._standing_alone)
         entries = _constant([{"label": label, "phrase": phrase} for label, phrase in self.entries], _ENTRIES)
-        return _once(F.lower(text), lambda lowered: F.filter(entries, lambda e: lowered.contains(e["phrase"])))
+        return once(F.lower(text), lambda lowered: F.filter(entries, lambda e: lowered.contains(e["phrase"])))
 
     def _standing_alone(self, lowered: Column) -> Column:
         """Split the text once, and search it only for the longer phrases whose longest word it has."""
@@ -89,7 +90,7 @@ class Lexicon:
             return F.filter(possible, lambda p: p["regex"].isNull() | F.regexp_like(lowered, p["regex"]))["entry"]
 
         words = F.regexp_extract_all(lowered, F.lit(f"{_WORD_CHARACTER}+"), 0)
-        return _once(F.array_intersect(words, probes["anchor"]), found_among)
+        return once(F.array_intersect(words, probes["anchor"]), found_among)
 
     def _joined_matches(self, rows: DataFrame, text: str) -> DataFrame:
         """Each text offers a substring once, among hundreds of others, so no join key can dominate."""
@@ -108,19 +109,6 @@ class Lexicon:
         return candidates.drop("_lowered").join(self.entries.hint("merge"), "phrase")
 
 
-def _each(array: str) -> Column:
-    """`explode` that computes its array only once.
-
-    Exploding a bare column makes Spark add a non-empty filter that repeats the column's expression.
-    """
-    return F.explode(F.concat(array))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once per row. Used directly inside an array function, it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _constant(items: list[dict], schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(items)), schema)
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobstrata.functions.evaluation import once, pinned
 from jobstrata.functions.sets import jaccard
 from jobstrata.functions.text import phrases
 from jobstrata.operators.components import connected_components
@@ -106,9 +107,6 @@ def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     # A leader has the smallest id of its crowd, so it is side a that can be hot.
     pairs = salted_join(ordered.toDF("a", "b").distinct(), wording.toDF("a", "text_a"), ["a"], spread_by=["b"])
     pairs = pairs.join(wording.toDF("b", "text_b").hint("merge"), "b")
-    sets = F.array(F.struct(*(phrases(f"text_{side}", PHRASE_WORDS).alias(side) for side in "ab")))
-
-    # Filtering inside the generator keeps Spark from computing the similarity once more as a join condition.
-    similarities = F.transform(sets, lambda pair: jaccard(pair["a"], pair["b"]))
-    qualifying = F.filter(similarities, lambda similarity: similarity >= MIN_SIMILARITY)
-    return pairs.select("a", "b", F.explode(qualifying).alias("similarity"))
+    sets = F.struct(*(phrases(f"text_{side}", PHRASE_WORDS).alias(side) for side in "ab"))
+    scored = pairs.withColumn("similarity", pinned(once(sets, lambda pair: jaccard(pair["a"], pair["b"]))))
+    return scored.where(F.col("similarity") >= MIN_SIMILARITY).select("a", "b", "similarity")

@@ -27,16 +27,15 @@ class NothingToLand(RuntimeError):
 
 @dataclass(frozen=True)
 class Landing:
-    """The reports of one landing, which are kept in the lake under `folder`."""
+    """The reports of one landing, which are kept in the lake under `reports/landings`."""
 
-    folder: str
     counts: DataFrame
     failed_pages: DataFrame
 
 
 def screen_pages(boards: DataFrame, pages: DataFrame, limit: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The pages that may land, and the `page_outcomes` of all pages of the chosen boards."""
-    registered = on_chosen_boards(pages, select_boards(boards, limit), "token")
+    registered = on_chosen_boards(pages, select_boards(boards, limit), "token", row_id=["fetch_id", "page"])
     outcomes = materialize(page_outcomes(registered))
     return drop_failed_fetches(registered, outcomes), outcomes
 
@@ -53,14 +52,15 @@ def land_bronze(lake: Lake, boards: DataFrame, pages: DataFrame, limit: int | No
     failed = outcomes.where(F.col("failure").isNotNull()).drop("postings")
     for source, failure, count in failed.groupBy("source", "failure").count().collect():
         log.warning("%s: %d pages failed with %s; their fetches are dropped", source, count, failure)
-    if drop_failed_fetches(outcomes, outcomes).where(F.col("postings") > 0).isEmpty():
+    counts = materialize(landing_report(outcomes))
+    totals = sorted(counts.where(F.col("level") != "board").collect())
+    if not any(total.postings for total in totals):
         raise NothingToLand(failed)
 
     lake.bronze.write(normalize_postings(sound_pages))
 
     folder = f"reports/landings/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    counts = lake.save(f"{folder}/counts", landing_report(outcomes))
-    for row in sorted(counts.where(F.col("level") != "board").collect()):
-        log.info("%s %s: %d postings from %d boards", row.landing_date, row.source, row.postings, row.boards)
+    for total in totals:
+        log.info("%s %s: %d postings from %d boards", total.landing_date, total.source, total.postings, total.boards)
     log.info("the counts per board and each failed page are in %s", lake.path(folder))
-    return Landing(lake.path(folder), counts, lake.save(f"{folder}/failed_pages", failed))
+    return Landing(lake.save(f"{folder}/counts", counts), lake.save(f"{folder}/failed_pages", failed))

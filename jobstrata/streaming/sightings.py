@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobstrata.feeds.formats import AGGREGATOR
 from jobstrata.functions.keys import POSTING, dedup_hash, has_id, job_id
-from jobstrata.operators.joins import salted_join
+from jobstrata.operators.joins import lookup_join, salted_join
 from jobstrata.sources.keyed_table import KeyedTable
 from jobstrata.sources.lake import Lake
 from jobstrata.streaming.sinks import upsert_into
@@ -59,7 +59,8 @@ def match_aggregator(lake: Lake, bronze: DataFrame, max_days: int = 3) -> DataSt
     def new_matches(batch: DataFrame, number: int) -> DataFrame:
         numbered = batch.distinct().withColumn("batch", F.lit(number).cast("bigint"))
         seen = lake.save("live/sightings", numbered, partition_by=("batch",))
-        touched = seen.join(seen.where(F.col("batch") == number).select("dedup_hash"), "dedup_hash", "left_semi")
+        hashes = seen.where(F.col("batch") == number).select("dedup_hash").distinct()
+        touched = lookup_join(seen, hashes, ["dedup_hash"], spread_by=["job_id"], how="left_semi")
         touched = lake.save("live/touched_sightings", touched)
         on_boards = (
             touched.where(F.col("other_source").isNotNull())

@@ -8,6 +8,7 @@ import pytest
 
 from jobstrata import crosscheck
 from jobstrata.named_queries import named_queries
+from jobstrata.operators import joins, lexicon
 from jobstrata.plans.landing import NothingToLand
 from tests.builders import rows, run_statement
 
@@ -51,6 +52,10 @@ def comparable(value):
     return value
 
 
+def comparable_row(row):
+    return tuple(map(comparable, row))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_equals_its_statement(request, outcomes, name, tables):
@@ -59,9 +64,7 @@ def test_query_equals_its_statement(request, outcomes, name, tables):
     arrange = list if name in ORDERED else Counter
     assert columns == expected_columns
     assert expected
-    assert arrange(tuple(map(comparable, row)) for row in actual) == arrange(
-        tuple(map(comparable, row)) for row in expected
-    )
+    assert arrange(map(comparable_row, actual)) == arrange(map(comparable_row, expected))
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
@@ -71,3 +74,13 @@ def test_query_on_empty_tables(outcomes, name, tables):
         assert isinstance(outcomes[name, tables].exception(), NothingToLand)
     else:
         assert outcomes[name, tables].result()[1] == []
+
+
+@pytest.mark.parametrize(
+    "name", ["reland_same_day", "posting_lifecycle", "feed_schema_drift", "demand_cube", "skill_demand"]
+)
+def test_query_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lexicon, "INLINE_ENTRIES", 0)
+    actual, expected = rows(QUERIES[name](spark, awkward_dir)), run_statement(name, awkward_dir)[1]
+    assert Counter(map(comparable_row, actual)) == Counter(map(comparable_row, expected))

@@ -15,7 +15,7 @@ from tests import brute_force
 from tests.builders import bag, frame, rows
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", [None, "BROADCAST_ROWS", "BROADCAST_BYTES"])
 def test_lookup_join_broadcasts_only_what_measures_small(spark, monkeypatch, how, limit):
     if limit:

@@ -9,7 +9,7 @@ from jobstrata.analytics import queries as analytics
 from jobstrata.feeds import queries as feeds
 from jobstrata.functions.times import run_time_on
 from jobstrata.history import queries as history
-from jobstrata.layers.bronze import retention_window
+from jobstrata.layers.bronze import parse_lines, rejected_lines, retention_window
 from jobstrata.layers.gold import build_fact
 from jobstrata.layers.silver import build_silver
 from jobstrata.operators.joins import salted_join
@@ -54,6 +54,10 @@ def test_pages_are_parsed_once_without_a_shuffle(spark, sample_dir):
     assert "EvalPython" not in plan_of(feeds.feed_posted_times(spark, sample_dir))
 
 
+def test_filtering_on_a_status_does_not_parse_lines_again(spark, sample_dir):
+    assert plan_of(rejected_lines(parse_lines(load_table(spark, sample_dir, "bronze_lines")))).count("parseJson") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
