@@ -54,14 +54,39 @@ def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE, spanning
     followers = materialize(followers.distinct())
     crowd = texts.join(followers, "text_id", "left_semi")
     if not spanning:
-        return _verified(candidates.union(_sharing_a_rare_phrase(crowd.withColumn("chain", F.col("text_id")))), texts)
+        return _verified(candidates.union(prefix_candidates(crowd.withColumn("chain", F.col("text_id")))), texts)
 
     spokes = materialize(_verified(followers.toDF("a", "b"), texts))
     chained = crowd.join(connected_components(spokes).toDF("text_id", "chain"), "text_id", "left")
-    across_chains = _sharing_a_rare_phrase(chained.withColumn("chain", F.coalesce("chain", "text_id")))
+    across_chains = prefix_candidates(chained.withColumn("chain", F.coalesce("chain", "text_id")))
     return spokes.union(_verified(candidates.union(across_chains), texts))
 
 
+def prefix_candidates(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that include every similar pair with different values of `chain` (PPJoin, Xiao et al. 2008).
+
+    With phrases ordered rarest first, two texts share at most what is left of either from their first common
+    phrase on. That bound depends only on sizes and positions, so it is tested once per pair of such shapes,
+    and texts are paired only where it holds.
+    """
+    holders = materialize(_rare_phrases(texts))
+
+    # Of two texts in different chains, at least one is outside the phrase's largest chain.
+    largest = first_per_key(holders.groupBy("phrase", "chain").count(), ["phrase"], [F.desc("count"), "chain"])
+    outsiders = salted_join(holders, largest, ["phrase", "chain"], spread_by=["text_id"], how="left_anti")
+    others = outsiders.withColumnsRenamed({name: f"other_{name}" for name in ("text_id", "chain", "size", "rest")})
+
+    shape, other_shape = ["phrase", "size", "rest"], ["phrase", "other_size", "other_rest"]
+    shapes = holders.select(*shape).distinct()
+    at_most = F.least("rest", "other_rest")
+    promising = fan_out_join(shapes, shapes.toDF(*other_shape), ["phrase"], spread_by=["size", "rest"]).where(
+        at_most / (F.col("size") + F.col("other_size") - at_most) >= MIN_SIMILARITY
+    )
+    wanted = materialize(fan_out_join(holders, promising, shape, spread_by=["text_id"]))
+    pairs = fan_out_join(wanted, others, other_shape, spread_by=["text_id"])
+    return pairs.where(F.col("chain") != F.col("other_chain")).select("text_id", "other_text_id").toDF("a", "b")
+
+
 def _band_buckets(phrase_hashes: Column) -> Column:
     """One bucket id per MinHash band. Each hash function is a multiplication modulo 2^64."""
     shape = (_BANDS, _HASHES_PER_BAND)
@@ -81,22 +106,16 @@ def _band_buckets(phrase_hashes: Column) -> Column:
     return band_buckets(phrase_hashes)
 
 
-def _sharing_a_rare_phrase(texts: DataFrame) -> DataFrame:
-    """Candidates in different chains: similar texts must share one of the rarest fifth of their phrases."""
+def _rare_phrases(texts: DataFrame) -> DataFrame:
+    """The rarest fifth of each text's `size` phrases. `rest` counts a phrase and the commoner ones after it."""
     occurrences = texts.select("text_id", "chain", F.explode(phrases("text", PHRASE_WORDS)).alias("phrase"))
     occurrences = materialize(occurrences)
     counted = salted_join(occurrences, occurrences.groupBy("phrase").count(), ["phrase"], spread_by=["text_id"])
     text = Window.partitionBy("text_id")
-    size, place = F.count("*").over(text), F.row_number().over(text.orderBy("count", "phrase"))
-    ranked = counted.withColumn("is_rare", (size - place + 1) / size >= MIN_SIMILARITY)
-    holders = materialize(ranked.where(F.col("is_rare") & (F.col("count") > 1)).select("phrase", "text_id", "chain"))
-
-    # Of two texts in different chains, at least one is outside the phrase's largest chain.
-    largest = first_per_key(holders.groupBy("phrase", "chain").count(), ["phrase"], [F.desc("count"), "chain"])
-    outsiders = salted_join(holders, largest, ["phrase", "chain"], spread_by=["text_id"], how="left_anti")
-    others = outsiders.select("phrase", F.col("text_id").alias("b"), F.col("chain").alias("other_chain"))
-    pairs = fan_out_join(holders, others, ["phrase"], spread_by=["text_id"])
-    return pairs.where(F.col("chain") != F.col("other_chain")).select(F.col("text_id").alias("a"), "b")
+    ranked = counted.withColumns(
+        {"size": F.count("*").over(text), "rest": F.row_number().over(text.orderBy(F.desc("count"), "phrase"))}
+    )
+    return ranked.where((F.col("rest") / F.col("size") >= MIN_SIMILARITY) & (F.col("count") > 1)).drop("count")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobstrata.operators import joins, lexicon
 from jobstrata.operators.components import connected_components
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.nearest_sets import nearest_sets
 from jobstrata.operators.quantiles import exact_quantiles
-from jobstrata.operators.similar_texts import similar_texts
+from jobstrata.operators.similar_texts import prefix_candidates, similar_texts
 from tests import brute_force
 from tests.builders import bag, frame, rows
 
@@ -91,6 +92,15 @@ def test_similar_texts_under_shared_boilerplate(spark, crowded_above):
     assert bag(similar_texts(table, crowded_above)) == sorted(brute_force.similar_pairs({text: text for text in texts}))
 
 
+def test_a_crowd_just_below_the_threshold_is_not_paired_up(spark):
+    boilerplate = [f"common{n}" for n in range(67)]
+    texts = {str(n): " ".join(boilerplate + [f"own{n}x{k}" for k in range(9 + n % 6)]) for n in range(300)}
+    texts["short"] = " ".join([*boilerplate, "one", "two", "three", "four", "five", "six", "seven"])
+    table = frame(spark, "text_id string, text string", texts.items()).withColumn("chain", F.col("text_id"))
+    candidates = {tuple(sorted(pair)) for pair in rows(prefix_candidates(table))}
+    assert candidates == {pair[:2] for pair in brute_force.similar_pairs(texts)} != set()
+
+
 def test_spanning_pairs_connect_a_drifting_crowd_with_few_comparisons(spark):
     words = [f"w{n}" for n in range(150)]
     texts = {f"copy{n}": " ".join([*words[:60], f"own{n}"]) for n in range(600)}
