@@ -5,20 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from jobstrata.analytics import companies, demand, estimates, locations, market, salaries, search, skills
 from jobstrata.feeds.originals import salary_ranges
 from jobstrata.layers.gold import build_demand, dedup_by_content, latest_active
-from jobstrata.layers.roles import match_roles, role_taxonomy
+from jobstrata.layers.roles import role_taxonomy
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.ranking import latest_snapshot
 from jobstrata.sources.csv_results import export_result, read_result
 from jobstrata.sources.lake import Lake
+from jobstrata.sources.scratch import materialize
 from jobstrata.sources.tables import load_table
 
 
 def role_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The built-in roles by demand, in the latest snapshot in which any of them is wanted."""
-    jobs = _latest_jobs(spark, sf_dir)
-    if match_roles(jobs).isEmpty():
-        return market.role_leaderboard(latest_snapshot(build_demand(_jobs(spark, sf_dir))))
-    return market.role_leaderboard(build_demand(jobs))
+    newest = materialize(build_demand(_latest_jobs(spark, sf_dir)))
+    if newest.isEmpty():
+        newest = latest_snapshot(build_demand(_jobs(spark, sf_dir)))
+    return market.role_leaderboard(newest)
 
 
 def remote_split(spark: SparkSession, sf_dir: str) -> DataFrame:

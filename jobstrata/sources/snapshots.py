@@ -47,9 +47,10 @@ class SnapshotTable:
         writer = rows.write.partitionBy("snapshot_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-        # Every write names its files anew, so a folder that kept a file, or still has none, got no rows.
+        # Every write names its files anew, so a folder that kept a file got no rows.
         for folder, old_file in zip(folders, before):
-            if files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder):
+            is_stale = old_file is not None and files.exists(self.spark, old_file)
+            if is_stale or not files.exists(self.spark, folder):
                 rows.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(folder)
 
     def _folders(self, dates: Collection[date]) -> list[str]:
