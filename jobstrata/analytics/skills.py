@@ -57,12 +57,12 @@ def skill_bundles(jobs: DataFrame, min_percent: int = 1, min_postings: int = 2)
 
     # FP-growth takes the ceiling of support times rows; half a row less keeps float error out of that.
     miner = FPGrowth(itemsCol="skills", minSupport=min(1.0, (needed - 0.5) / total))
-    frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+    frequent = miner.fit(baskets).freqItemsets.where((F.col("freq") >= needed) & (F.size("items") > 1))
     members = frequent.select(F.sort_array("items").alias("bundle"), "freq", F.explode("items").alias("skill"))
-    is_single = F.size("bundle") == 1
-    shares = members.where(is_single).select("skill", (F.col("freq") / total).alias("share"))
+    mentions = baskets.select(F.explode("skills").alias("skill"))
+    shares = mentions.groupBy("skill").agg((F.count("*") / total).alias("share"))
     bundles = (
-        lookup_join(members.where(~is_single), shares, ["skill"], spread_by=["bundle"])
+        lookup_join(members, shares, ["skill"], spread_by=["bundle"])
         .groupBy("bundle", "freq")
         .agg(F.product("share").alias("expected_share"))
     )

@@ -11,11 +11,11 @@ from jobstrata.models.training import with_probability
 from jobstrata.operators.ranking import latest
 
 
-def predict_early_close(bronze: DataFrame, days: int = 14) -> DataFrame:
+def predict_early_close(bronze: DataFrame, days: int = 14, with_recent: bool = False) -> DataFrame:
     """The `risk` that a posting is last seen less than `days` after its first sighting, from that sighting alone.
 
-    Only postings with a known outcome are used: those that appeared after the first landing, and at
-    least `days` before the last one.
+    It is learned from postings with a known outcome: those that appeared after the first landing, and at
+    least `days` before the last one. `with_recent` also scores the younger ones, whose `closed_early` is null.
     """
     sightings = bronze.where(has_id())
     sighting = F.struct(F.col("landing_date").alias("first_seen"), "title", "board_token", "remote", "raw_json")
@@ -24,10 +24,10 @@ def predict_early_close(bronze: DataFrame, days: int = 14) -> DataFrame:
     first_seen = F.col("first_seen")
     is_new = first_seen > sightings.agg(F.min("landing_date")).scalar()
     had_time = F.datediff(latest(sightings, "landing_date"), first_seen) >= days
-    observed = postings.select(*POSTING, "first.*", "last_seen").where(is_new & had_time)
+    observed = postings.select(*POSTING, "first.*", "last_seen").where(is_new & (had_time | with_recent))
     described = observed.withColumn("posting", parse_json("raw_json")).withColumns(
         {
-            "closed_early": F.datediff("last_seen", first_seen) < days,
+            "closed_early": F.when(had_time, F.datediff("last_seen", first_seen) < days),
             "held_out": is_held_out(job_id()),
             "department": json_string(feed_field("posting", "department")),
             "employment_type": json_string(feed_field("posting", "employment_type")),

@@ -12,7 +12,10 @@ from jobstrata.operators.joins import salted_join
 
 
 def match_duplicates(silver: DataFrame, pair_labels: DataFrame) -> DataFrame:
-    """A `score` from 0 to 1 for each judged pair of known postings, learned from the pairs not `held_out`."""
+    """A `score` from 0 to 1 for each pair of known postings, learned from the judged pairs not `held_out`.
+
+    To score new candidates, such as near duplicates, add them to `pair_labels` with a null `same_job`.
+    """
     details = F.struct("source", "company", "title", "location", "description", "apply_url", "is_remote")
     postings = latest_rows(silver).select("job_id", details.alias("posting"))
     ends = pair_labels.select("pair_id", "same_job", F.explode(F.array("job_id_a", "job_id_b")).alias("job_id"))

@@ -11,10 +11,12 @@ from jobstrata.sources.scratch import materialize
 def with_probability(examples: DataFrame, label: str, name: str, regularization: float) -> DataFrame:
     """Replace `features` by `name`: the probability of the boolean `label`, from a logistic regression.
 
-    If the training rows do not show both outcomes, every row gets their smoothed base rate instead.
+    Rows with a null label are scored but not learned from. If the training rows do not show both
+    outcomes, every row gets their smoothed base rate instead.
     """
     stored = materialize(examples)
-    training = stored.where(~F.col("held_out")).select("features", F.col(label).cast("double").alias("label"))
+    known = stored.where(~F.col("held_out") & F.col(label).isNotNull())
+    training = known.select("features", F.col(label).cast("double").alias("label"))
     rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((positives + 1) / (rows + 2))
     if 0 < positives < rows:

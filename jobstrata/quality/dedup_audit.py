@@ -52,27 +52,27 @@ def job_id_collisions(bronze: DataFrame) -> DataFrame:
 
     `shared_dates` counts the days on which two boards listed the id at once, ruling out a mere move.
     """
-    sightings = bronze.where(has_id() & F.col("board_token").isNotNull())
-    shared_ids = (
-        sightings.select(*POSTING, "board_token")
-        .distinct()
-        .groupBy(*POSTING)
-        .agg(
-            F.count("*").alias("boards"),
-            F.min("board_token").alias("first_board"),
-            F.max("board_token").alias("last_board"),
-        )
-        .where(F.col("boards") > 1)
+    board_days = (
+        bronze.where(has_id() & F.col("board_token").isNotNull())
+        .groupBy(*POSTING, "board_token")
+        .agg(F.sort_array(F.collect_set("landing_date")).alias("days"))
+        .select(*POSTING, "board_token", F.posexplode("days").alias("index", "day"))
     )
-    shared_days = (
-        sightings.groupBy(*POSTING, "landing_date")
-        .agg((F.min("board_token") != F.max("board_token")).alias("is_shared"))
-        .where("is_shared")
-        .groupBy(*POSTING)
-        .agg(F.count("*").alias("shared_dates"))
+
+    # Each board is counted on its first day only, so the days add up to the distinct boards.
+    days = board_days.groupBy(*POSTING, "day").agg(
+        F.count_if(F.col("index") == 0).alias("boards"),
+        F.min("board_token").alias("first_board"),
+        F.max("board_token").alias("last_board"),
+    )
+    ids = days.groupBy(*POSTING).agg(
+        job_id().alias("job_id"),
+        F.sum("boards").alias("boards"),
+        F.min("first_board").alias("first_board"),
+        F.max("last_board").alias("last_board"),
+        F.count_if(F.col("first_board") != F.col("last_board")).alias("shared_dates"),
     )
-    collisions = shared_ids.join(shared_days, list(POSTING), "left").fillna(0)
-    return collisions.select(*POSTING, job_id().alias("job_id"), "boards", "first_board", "last_board", "shared_dates")
+    return ids.where(F.col("boards") > 1)
 
 
 def source_overlap(silver: DataFrame) -> DataFrame:

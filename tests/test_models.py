@@ -87,6 +87,19 @@ def test_every_posting_with_a_known_outcome_gets_a_risk(spark, awkward_dir):
     assert all(0 <= row[-1] <= 1 for row in risks)
 
 
+def test_rows_without_an_outcome_are_scored_and_teach_nothing(spark, awkward_dir):
+    records = load_table(spark, awkward_dir, "bronze_postings")
+    risks = predict_early_close(records, with_recent=True)
+    settled = [row[-1] for row in bag(risks.where("closed_early IS NOT NULL"))]
+    assert settled == pytest.approx([row[-1] for row in bag(predict_early_close(records))])
+    assert risks.where("closed_early IS NULL AND risk BETWEEN 0 AND 1").count() > 0
+
+    postings, pairs = (load_table(spark, awkward_dir, name) for name in ("silver_jobs", "pair_labels"))
+    unjudged = pairs.withColumns({"pair_id": -1 - pairs.pair_id, "same_job": F.lit(None)})
+    scores = dict(rows(match_duplicates(postings, pairs.union(unjudged)), "pair_id", "score"))
+    assert all(score == scores[-1 - pair_id] for pair_id, score in scores.items())
+
+
 def test_next_to_nothing_to_learn_from(spark, awkward_dir):
     blank = silver(spark, {"job_id": "a0"}, {"job_id": "af"})
     labels = frame(spark, "job_id string, role string, labeled_at timestamp", [("a0", "X", NOON), ("af", "Y", NOON)])
