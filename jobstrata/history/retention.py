@@ -9,6 +9,8 @@ from jobstrata.operators.ranking import latest
 from jobstrata.schemas import RECORD, RECORD_FIELDS
 from jobstrata.sources.lake import Lake
 
+_BLOCK = 10_000
+
 
 class ArchiveMismatch(RuntimeError):
     """The written archive does not account for every input record."""
@@ -57,12 +59,16 @@ def compact_records(bronze: DataFrame) -> DataFrame:
 
 
 def restore_records(archive: DataFrame) -> DataFrame:
-    """The Bronze rows that `compact_records` was given. Copies are unrolled in blocks to bound memory."""
-    block_size = 10_000
-    blocks = archive.select(*RECORD_FIELDS, F.inline("landings")).withColumn(
-        "block", F.explode(F.sequence(F.lit(1), "copies", F.lit(block_size)))
-    )
-    copies = F.sequence("block", F.least(F.col("block") + block_size - 1, "copies"))
+    """The Bronze rows that `compact_records` was given.
+
+    Copies are unrolled in blocks. Only the further blocks of a much-copied record are shuffled, to share them out.
+    """
+    landings = archive.select(*RECORD_FIELDS, F.inline("landings"))
+    further = F.sequence(F.lit(_BLOCK + 1), "copies", F.lit(_BLOCK))
+    overflow = landings.where(F.col("copies") > _BLOCK).withColumn("first", F.explode(further))
+    tasks = archive.sparkSession.sparkContext.defaultParallelism
+    blocks = landings.withColumn("first", F.lit(1)).union(overflow.repartition(tasks, "first"))
+    copies = F.sequence("first", F.least(F.col("first") + _BLOCK - 1, "copies"))
     return blocks.withColumn("copy", F.explode(copies)).select(*RECORD_FIELDS, "landing_date")
 
 

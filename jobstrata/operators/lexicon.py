@@ -95,18 +95,10 @@ class Lexicon:
     def _joined_matches(self, rows: DataFrame, text: str) -> DataFrame:
         """Each text offers a substring once, among hundreds of others, so no join key can dominate."""
         lengths = self.entries.agg(F.collect_set(F.length("phrase"))).first()[0]
-        lowered = F.col("_lowered")
-
-        def substrings(length: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length(lowered) - length + 1, F.lit(1)))
-            if self.whole_words:
-                starts = F.filter(starts, lambda start: _has_word_edges(lowered, start, length))
-            cut = F.transform(starts, lambda start: lowered.substr(start, length))
-            return F.array_distinct(cut)
-
-        offered = F.array_distinct(F.flatten(F.transform(F.lit(lengths), substrings)))
-        candidates = rows.withColumn("_lowered", F.lower(text)).withColumn("phrase", F.explode(offered))
-        return candidates.drop("_lowered").join(self.entries.hint("merge"), "phrase")
+        patterns = F.lit([_substrings_of(length, self.whole_words) for length in lengths])
+        offered = F.flatten(F.transform(patterns, lambda pattern: F.regexp_extract_all(F.lower(text), pattern, 1)))
+        candidates = rows.withColumn("phrase", F.explode(F.array_distinct(offered)))
+        return candidates.join(self.entries.hint("merge"), "phrase")
 
 
 def _constant(items: list[dict], schema: str) -> Column:
@@ -121,6 +113,7 @@ def _probe(label: str, phrase: str) -> dict:
     return {"entry": {"label": label, "phrase": phrase}, "anchor": anchor, "regex": None if anchor == phrase else regex}
 
 
-def _has_word_edges(text: Column, start: Column, length: Column) -> Column:
-    before = F.when(start > 1, text.substr(start - 1, F.lit(1)))
-    return ~F.concat_ws("", before, text.substr(start + length, F.lit(1))).rlike(_WORD_CHARACTER)
+def _substrings_of(length: int, whole_words: bool) -> str:
+    """A pattern that captures all overlapping substrings of a length, never starting inside a surrogate pair."""
+    before, after = (f"(?<!{_WORD_CHARACTER})", f"(?!{_WORD_CHARACTER})") if whole_words else ("", "")
+    return rf"(?s){before}(?!\p{{Cs}})(?=(.{{{length}}}){after})"

@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each key, numbered from 1 in `place`.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "place"
+) -> DataFrame:
+    """The first `count` rows of each key, numbered from 1 in the column `name`.
 
     Spark applies the limit in each task before the shuffle (a partial WindowGroupLimit), so even a
     huge group sends only `count` rows per task. Keep the filter directly on the window for that.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each key."""
-    return top_per_key(rows, keys, order, 1).drop("place")
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def latest_snapshot(table: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def test_lexicon_equals_brute_force(spark, monkeypatch, whole_words, inline_entr
     rng = random.Random(3)
 
     def scribble(longest):
-        return "".join(rng.choices("abB+  .\\é🚀%\n", k=rng.randint(1, longest)))
+        return "".join(rng.choices("abB+  .\\é🚀%?\n", k=rng.randint(1, longest)))
 
     entries = [(rng.choice("XYZ"), scribble(3)) for _ in range(80)] * 2
     texts = [None, "", *(scribble(14) for _ in range(150))] * 2
