@@ -29,7 +29,7 @@ def first_non_empty(*texts: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """The text without leading and trailing white space of any kind."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def key_form(text: Column | str) -> Column:

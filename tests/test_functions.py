@@ -36,6 +36,11 @@ def test_html_to_text(spark):
     check(spark, text.html_to_text, cases)
 
 
+def test_strip_space_leaves_long_inner_gaps(spark):
+    gap = "x" + " " * 200_000 + "y"
+    check(spark, text.strip_space, {"\t a b\u00a0\n": "a b", " ": "", None: None, f" {gap} ": gap})
+
+
 def test_key_forms(spark):
     cases = {"Acme, Inc.": "acme inc", "München": "m nchen", "C++ Dev": "c dev", "東京": "", None: ""}
     check(spark, text.key_form, cases)
