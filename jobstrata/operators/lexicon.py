@@ -1,5 +1,6 @@
 """Looking for a list of labelled phrases in text, without comparing rows with each other."""
 
+import hashlib
 import json
 import re
 from collections.abc import Iterable, Mapping
@@ -47,6 +48,13 @@ class Lexicon:
             return cls(entries.distinct(), whole_words)
         return cls(tuple(sorted(set(map(tuple, head)))), whole_words)
 
+    def fingerprint(self) -> str:
+        """A short text that changes when the entries do."""
+        content = self.entries
+        if isinstance(content, DataFrame):
+            content = content.agg(F.bit_xor(F.xxhash64("label", "phrase"))).first()
+        return hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]
+
     def with_matches(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add `name`: the sorted array of the (label, phrase) entries found in the column `text`."""
         nothing = F.array().cast(_ENTRIES)

@@ -22,12 +22,13 @@ _JOURNAL = "runs/refresh"
 
 @dataclass(frozen=True)
 class Run:
-    """One refresh as the journal records it. `completed` maps each finished stage to the rows it wrote."""
+    """One refresh as the journal records it. `completed` maps each finished stage to its rows or new snapshots."""
 
     run_date: date
     run_time: datetime
     database: str
     retention_days: int | None
+    roles_fingerprint: str
     status: str = "running"
     completed: dict[str, int] = field(default_factory=dict)
     failed_stage: str | None = None
@@ -57,18 +58,23 @@ def refresh(
     example to hold back Gold after a failed quality check.
     """
     run_time = (run_time or datetime.now(UTC)).astimezone(UTC)
-    return _execute(lake, Run(run_date or run_time.date(), run_time, database, retention_days), roles, before_stage)
+    run = Run(run_date or run_time.date(), run_time, database, retention_days, roles.fingerprint())
+    return _execute(lake, run, roles, before_stage)
 
 
 def restart(lake: Lake, roles: Lexicon = BUILT_IN_ROLES) -> Run:
     """Finish the most recent refresh with its own date and time, skipping the stages it completed.
 
-    The journal does not keep a taxonomy, so pass the `roles` that the stopped run had.
+    `roles` must be those of the stopped run, or the restart would publish a different demand.
     """
     run = last_run(lake)
     if run is None:
         raise LookupError(f"no refresh has been started in {lake.root}")
-    return run if run.status == "succeeded" else _execute(lake, run, roles, None)
+    if run.status == "succeeded":
+        return run
+    if roles.fingerprint() != run.roles_fingerprint:
+        raise ValueError(f"the refresh of {run.run_date} was started with other roles")
+    return _execute(lake, run, roles, None)
 
 
 def last_run(lake: Lake) -> Run | None:

@@ -12,6 +12,7 @@ from jobstrata.functions.times import run_time_on
 from jobstrata.history.current import current_table
 from jobstrata.history.versions import history_table
 from jobstrata.layers.silver import latest_per_job
+from jobstrata.operators.lexicon import Lexicon
 from jobstrata.plans.backfill import backfill
 from jobstrata.plans.inventory import snapshot_inventory
 from jobstrata.plans.landing import NothingToLand, land_bronze
@@ -23,7 +24,7 @@ from jobstrata.sources.lake import Lake
 from jobstrata.sources.tables import load_table
 from jobstrata.streaming.layers import live_silver
 from jobstrata.streaming.monitors import role_alerts
-from tests.builders import bag, boards, bronze, day, feed_pages, rows, settings, sha256, stored_files
+from tests.builders import bag, boards, bronze, day, feed_pages, frame, rows, settings, sha256, stored_files
 
 COLUMNS = ("source", "source_job_id", "company", "title", "location", "remote", "posted_at", "landing_date")
 POSTINGS = [
@@ -100,6 +101,9 @@ def test_a_stopped_refresh_names_its_stage_and_restarts_as_itself(spark, filled,
     assert (last_run(filled).status, last_run(filled).failed_stage) == ("failed", "demand")
     assert set(rows(spark.table(f"{database}.fact_job_posting"), "snapshot_date")) == {(day(1),)}
 
+    with pytest.raises(ValueError, match="other roles"):
+        restart(filled, Lexicon(frame(spark, "label string, phrase string", [("Ops", "sre")])))
+
     written = stored_files(filled.root)
     Path(filled.path("runs/refresh/00000500.json")).touch()
     run = restart(Lake(spark, filled.root))
