@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobstrata.operators.joins import salted_join
 from jobstrata.sources.scratch import materialize
 
 CHUNK_EDGES = 500_000
@@ -26,15 +27,18 @@ def linked_groups(links: DataFrame, item: str, key: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """For every `node` of the text edges (a, b), one arbitrary node of its `component`."""
-    stars = materialize(_as_stars(edges.dropna(), 0, chunk_edges))
-    moves = []
-    while True:
-        move = stars.groupBy("node").agg(F.min(F.struct("rank", "centre"))["centre"].alias("component"))
-        moves.append(move)
-        stars = materialize(_as_stars(_contract(stars, move), len(moves), chunk_edges))
-        if stars.isEmpty():
-            return reduce(_after, reversed(moves))
+    """For every `node` of the edges (a, b), one arbitrary node of its `component`.
+
+    Contraction ends when the edges that are left fit one chunk, whose stars are then whole components.
+    """
+    remaining, moves = materialize(edges.dropna()), []
+    while remaining.count() > chunk_edges:
+        stars = materialize(_as_stars(remaining, len(moves), chunk_edges))
+        lowest = F.min(F.struct("rank", "centre"))["centre"]
+        moves.append(materialize(stars.groupBy("node").agg(lowest.alias("component"))))
+        remaining = materialize(_contract(stars, moves[-1]))
+    last = _as_stars(remaining.coalesce(1), len(moves), chunk_edges).select("node", F.col("centre").alias("component"))
+    return reduce(_after, reversed(moves), materialize(last))
 
 
 def _as_stars(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
@@ -70,7 +74,8 @@ def _as_stars(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             yield stars_of(pa.Table.from_batches(held))
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-    return ranked.mapInArrow(combine, "node string, centre string, rank bigint")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(combine, f"node {node_type}, centre {node_type}, rank bigint")
 
 
 def _contract(stars: DataFrame, move: DataFrame) -> DataFrame:
@@ -82,5 +87,5 @@ def _contract(stars: DataFrame, move: DataFrame) -> DataFrame:
 
 def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Where the nodes of an earlier pass end up after the later ones."""
-    onward = earlier.join(later.toDF("component", "final"), "component", "left")
+    onward = salted_join(earlier, later.toDF("component", "final"), ["component"], spread_by=["node"], how="left")
     return onward.select("node", F.coalesce("final", "component").alias("component"))

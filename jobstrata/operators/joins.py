@@ -7,12 +7,15 @@ also rule out automatic broadcasts, because Spark's size estimates ignore what `
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobstrata.sources.scratch import materialize
+
 SALTS = 1_024
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 * 2**20
+FILTER_WORDS = 2**20
 
 
 def salted_join(
@@ -23,33 +26,68 @@ def salted_join(
     A table row is copied only to the salts at which its key occurs, so rare keys cost one copy and
     a hot key costs at most `SALTS`. `rows` is read twice: materialize it if it is costly.
     """
-    salted, copies = _with_salts(rows, table, keys, spread_by)
+    salted = rows.withColumn("_salt", _salt(spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner `salted_join` whose output is far larger than its input.
+    """An inner join in which a key may be hot on both sides, so that the output is far larger than the input.
 
-    Adaptive execution sizes tasks by their input and would fold such a join into a few. This keeps them all.
+    `rows` is dealt into lanes by `spread_by`. The table is spread by its own row hash first, and only then
+    copied to the lanes of its key. Adaptive execution sizes tasks by their input and would fold such a join
+    into a few; this keeps them all. Both sides are read twice.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted, copies = (side.repartition(tasks, *keys, "_salt") for side in _with_salts(rows, table, keys, spread_by))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    dealt = rows.withColumn("_lane", _salt(spread_by))
+    lanes = dealt.groupBy(*keys).agg(F.collect_set("_lane").alias("_lanes"))
+    copies = salted_join(table, lanes, keys, table.columns).withColumn("_lane", F.explode("_lanes")).drop("_lanes")
+    left, right = (side.repartition(tasks, *keys, "_lane") for side in (dealt, copies))
+    return left.join(right.hint("merge"), [*keys, "_lane"]).drop("_lane")
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a `table` that is expected to be small: broadcast if it measures so, else `salted_join`."""
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return salted_join(rows, table, keys, spread_by, how)
-    measured = rows.sparkSession.createDataFrame(head, table.schema)
-    return rows.join(F.broadcast(measured), list(keys), how)
-
-
-def _with_salts(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    return salted, salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
+    """Join to a `table` that is expected to be small: broadcast if it measures so, else `salted_join`.
+
+    The table is computed once and measured on the executors, before any of its rows is collected.
+    """
+    stored = materialize(table)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, spread_by, how)
+
+
+def sparse_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, semi or anti `lookup_join` of wide `rows`, few of which have a match.
+
+    Where the table is too large to broadcast, a Bloom filter of `FILTER_WORDS` words takes its place. Only the
+    filter's hits are shuffled for the exact join; all other rows are decided straight from the scan.
+    """
+    stored = materialize(table)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
+    bits = _hashed_bit(keys, 1).bitwiseOR(_hashed_bit(keys, 2)).bitwiseOR(_hashed_bit(keys, 3))
+    bloom = F.broadcast(materialize(stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    hit = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    joined = salted_join(rows.join(bloom, hit, "left_semi"), stored, keys, spread_by, how)
+    return joined.unionByName(rows.join(bloom, hit, "left_anti")) if how == "left_anti" else joined
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within `BROADCAST_ROWS` and, written as JSON, within `BROADCAST_BYTES`."""
+    count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
+def _salt(columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+
+
+def _hashed_bit(keys: Sequence[str], seed: int) -> Column:
+    place = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -80,10 +80,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
+    create_file(spark, path, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
     storage, location = _locate(spark, path)
     stream = storage.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
