@@ -11,7 +11,7 @@ import numpy as np
 from jobstrata.llm.arrays import in_lockstep
 
 WINDOW = (-3, -2, -1, 0, 1, 2)
-NO_FEATURE = 0
+BEYOND_SEQUENCE = 0
 _REACH = max(map(abs, WINDOW))
 
 
@@ -19,11 +19,11 @@ class Sequences:
     """Sequences of tokens in lockstep order.
 
     Tokens of one type have the same features: `features` has a row of feature numbers per type, `types` the type of
-    each token, and `bounds` tells where each sequence begins. A window sees no features beyond its sequence.
+    each token, and `bounds` tells where each sequence begins. Past either end, a window sees `BEYOND_SEQUENCE`.
     """
 
     def __init__(self, features: np.ndarray, types: np.ndarray, bounds: np.ndarray):
-        self.features = np.vstack([features, np.full(features.shape[1], NO_FEATURE)])
+        self.features = np.vstack([features, np.full(features.shape[1], BEYOND_SEQUENCE)])
         self.order, self.steps = in_lockstep(bounds)
         padded = np.insert(types, np.repeat(bounds, _REACH), len(features))
         places = self.order + _REACH * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))[self.order]
@@ -49,8 +49,8 @@ class ChainModel:
         tags: np.ndarray,
         tag_count: int,
         penalty: float = 0.03,
-        iterations: int = 60,
-        rate: float = 0.4,
+        iterations: int = 100,
+        rate: float = 0.2,
     ) -> "ChainModel":
         """Maximise the conditional likelihood of `tags`, less a squared `penalty` on all weights, with Adam."""
         shape = (len(WINDOW), sequences.features.max() + 1, tag_count)

@@ -91,8 +91,9 @@ HARMLESS = [
     f"{{x:2-6}}. {_NAME}{{.|,|}} {_NAME}",
     f"{_NAME}. {_NAME} {_NAME} {_NAME}",
     "{(|[|'}{x:2-9}{)|]|'}",
+    "{x:2-6}.{x:2-4} {x:2-6}.{x:2-4} {x:2-6}{.|-|'|/|_}{x:2-4}",
 ]
-_COMMON_WORDS = "{the|of|and|to|in|a|is|at|on|for|my|with|de|la|le|et|el|en|der|die|und}"
+_COMMON_WORDS = "{the|of|and|to|in|a|is|at|on|for|my|dot|with|de|la|le|et|el|en|der|die|und}"
 _FILLERS = ["{x:1-12}"] * 6 + [_COMMON_WORDS] * 3 + [_NAME, _NAME, _COMMON_WORDS.title(), "{X:1-10}", "{9:1-16}"]
 _FIELD = re.compile(r"\{(?:(\w):(\d+)(?:-(\d+))?|([^{}]*))\}")
 

@@ -13,13 +13,14 @@ import numpy as np
 import pandas as pd
 
 from jobstrata.llm.arrays import differs_from_previous
-from jobstrata.llm.crf import NO_FEATURE, ChainModel, Sequences
+from jobstrata.llm.crf import BEYOND_SEQUENCE, ChainModel, Sequences
 from jobstrata.llm.texts import code_points, cut_at
 
 # Signs that keep a word together when they stand between two of its letters or digits.
 JOINERS = "._-@+/:'"
 LONG_WORD = 16
 MIN_FEATURE_COUNT = 3
+_UNKNOWN_SHAPE, _UNKNOWN_CUE = BEYOND_SEQUENCE + 1, BEYOND_SEQUENCE + 2
 _SIGN, _SPACE, _WORD, _JOINER = range(4)
 _PART = re.compile(r"[^\W_]+")
 _HEX_GROUPS = re.compile(r"[0-9a-fA-F]{1,4}(:[0-9a-fA-F]{1,4}){3,}")
@@ -75,8 +76,8 @@ class SpanTagger:
                 first, stop = tokens.starts.searchsorted(offset + np.clip([start, end], 0, len(text)))
                 tags[first:stop] = 2 * kinds.index(kind) + 1 + (np.arange(first, stop) > first)
         words = [tokens.spellings[number] for number in tokens.spelling_numbers]
-        shapes = _numbered(Counter(map(word_shape, words)), NO_FEATURE + 1)
-        cues = _numbered(Counter(map(word_cue, words)), NO_FEATURE + 1 + len(shapes))
+        shapes = _numbered(Counter(map(word_shape, words)), _UNKNOWN_CUE + 1)
+        cues = _numbered(Counter(map(word_cue, words)), _UNKNOWN_CUE + 1 + len(shapes))
         return cls(kinds, shapes, cues, ChainModel.fit(_sequences(tokens, shapes, cues), tags, 2 * len(kinds) + 1))
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
@@ -107,6 +108,8 @@ def word_shape(word: str) -> str:
 
 def word_cue(word: str) -> str:
     """What a token says: a long one by its first letters, as keys have a maker's prefix, another by its last part."""
+    if word.isdigit():
+        return _part_shape(word).upper()
     if not word.isalnum():
         last = word.rpartition("_")[2].rpartition("-")[2].rpartition(".")[2]
         word = last if last.isalpha() and len(last) < LONG_WORD else word
@@ -131,7 +134,7 @@ def _part_shape(part: str) -> str:
 
 def _sequences(tokens: Tokens, shapes: dict[str, int], cues: dict[str, int]) -> Sequences:
     pairs = [
-        shapes.get(word_shape(word), NO_FEATURE) << 32 | cues.get(word_cue(word), NO_FEATURE)
+        shapes.get(word_shape(word), _UNKNOWN_SHAPE) << 32 | cues.get(word_cue(word), _UNKNOWN_CUE)
         for word in tokens.spellings
     ]
     types, distinct = pd.factorize(np.array(pairs, np.int64))
