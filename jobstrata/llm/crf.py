@@ -47,13 +47,14 @@ class ChainModel:
         cls,
         sequences: Sequences,
         tags: np.ndarray,
+        feature_count: int,
         tag_count: int,
         penalty: float = 0.03,
         iterations: int = 100,
         rate: float = 0.2,
     ) -> "ChainModel":
         """Maximise the conditional likelihood of `tags`, less a squared `penalty` on all weights, with Adam."""
-        shape = (len(WINDOW), sequences.features.max() + 1, tag_count)
+        shape = (len(WINDOW), feature_count, tag_count)
         model = cls(np.zeros(shape, np.float32), np.zeros((tag_count, tag_count), np.float32))
         parameters = (model.weights, model.transitions)
         moments = [np.zeros((2, *values.shape)) for values in parameters]

@@ -39,13 +39,13 @@ def mix_sources(
     source that repeat a key draw the same count. Texts are not looked at, and no rows give no rows.
     """
     rates = materialize(repetition_rates(docs, weights, temperature, epochs, size, source))
+    carried = [f"column_{number}" for number in range(len(docs.columns))]
     # An array compares equal to itself even if it holds a null.
-    rows = docs.select(F.array(source).alias("source"), F.col(key).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(F.array(source), key, "*").toDF("source", "key", *carried)
     drawing = lookup_join(rows, _poisson_tables(rates), ["source"], spread_by=["key"])
     draw = uniform("copies", seed, "key")
-    counted = drawing.select(
-        "key", "row", (F.col("fewest") + F.size(F.filter("cumulative", lambda share: share < draw))).alias("copies")
-    ).where("copies > 0")
+    count = F.col("fewest") + F.size(F.filter("cumulative", lambda share: share < draw))
+    counted = drawing.select("key", *carried, count.alias("copies")).where("copies > 0")
 
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_RUN))))
     if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():
@@ -53,11 +53,11 @@ def mix_sources(
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         runs = runs.where(~many).union(runs.where(many).repartition(tasks, "key", "first"))
     last = F.least(F.col("first") + COPIES_PER_RUN, "copies") - 1
-    copies = runs.select("key", "row", F.explode(F.sequence("first", last)).alias("copy"))
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
 
-    place = F.xxhash64(F.lit("order"), F.lit(seed), "key", "copy")
-    numbered = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", place)
-    return copies.select(numbered.alias("row")).select("row.*").orderBy("shuffle_key")
+    added = {"copy": F.col("copy"), "shuffle_key": F.xxhash64(F.lit("order"), F.lit(seed), "key", "copy")}
+    columns = dict(zip(docs.columns, map(F.col, carried))) | added
+    return copies.select(*columns.values()).toDF(*columns).orderBy("shuffle_key")
 
 
 def repetition_rates(

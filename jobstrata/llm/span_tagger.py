@@ -20,7 +20,7 @@ from jobstrata.llm.texts import code_points, cut_at
 JOINERS = "._-@+/:'"
 LONG_WORD = 16
 MIN_FEATURE_COUNT = 3
-_UNKNOWN_SHAPE, _UNKNOWN_CUE = BEYOND_SEQUENCE + 1, BEYOND_SEQUENCE + 2
+_UNKNOWN_SHAPE, _UNKNOWN_CUE, _FIRST_FEATURE = range(BEYOND_SEQUENCE + 1, BEYOND_SEQUENCE + 4)
 _SIGN, _SPACE, _WORD, _JOINER = range(4)
 _PART = re.compile(r"[^\W_]+")
 _HEX_GROUPS = re.compile(r"[0-9a-fA-F]{1,4}(:[0-9a-fA-F]{1,4}){3,}")
@@ -76,9 +76,11 @@ class SpanTagger:
                 first, stop = tokens.starts.searchsorted(offset + np.clip([start, end], 0, len(text)))
                 tags[first:stop] = 2 * kinds.index(kind) + 1 + (np.arange(first, stop) > first)
         words = [tokens.spellings[number] for number in tokens.spelling_numbers]
-        shapes = _numbered(Counter(map(word_shape, words)), _UNKNOWN_CUE + 1)
-        cues = _numbered(Counter(map(word_cue, words)), _UNKNOWN_CUE + 1 + len(shapes))
-        return cls(kinds, shapes, cues, ChainModel.fit(_sequences(tokens, shapes, cues), tags, 2 * len(kinds) + 1))
+        shapes = _numbered(Counter(map(word_shape, words)), _FIRST_FEATURE)
+        cues = _numbered(Counter(map(word_cue, words)), _FIRST_FEATURE + len(shapes))
+        features = _FIRST_FEATURE + len(shapes) + len(cues)
+        model = ChainModel.fit(_sequences(tokens, shapes, cues), tags, features, 2 * len(kinds) + 1)
+        return cls(kinds, shapes, cues, model)
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, from left to right."""
