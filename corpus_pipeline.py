@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input ta
 the stage before it kept. All but the last return the columns they were given.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and blank texts go, and repeated rows share their fate. Without usable labels all other rows stay.
     """
     model = fit_importance(docs, good_documents(spark, sf_dir))
-    return resample(_beside_row(docs, "doc_id", "text"), model).where("selected").select("row.*")
+    return _choose_rows(docs, lambda rows: resample(rows, model).where("selected"), "doc_id", "text")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Documents come any number of times, under their own id, whatever their text. Null is a source of its own.
     """
-    return mix_sources(_beside_row(docs, "doc_id", "source")).select("row.*")
+    return _choose_rows(docs, mix_sources, "doc_id", "source")
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """The columns an operator needs beside the whole `row`, which is then safe from the columns that it adds."""
-    return docs.select(*columns, F.struct("*").alias("row"))
+def _choose_rows(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *inputs: str) -> DataFrame:
+    """The rows that an operator returns, as they were. Under other names, their columns are safe from those it adds."""
+    own = [f"own_{number}" for number in range(len(docs.columns))]
+    return operator(docs.select(*inputs, "*").toDF(*inputs, *own)).select(*own).toDF(*docs.columns)
