@@ -114,7 +114,9 @@ class PieceModel:
         unknown = (pieces < 0) | (pieces >= self.size)
         pieces = np.append(np.where(unknown, self.size, pieces), self.size)
         data, piece_bounds = utf8_bytes(self._spellings.take(pieces))
-        starts = piece_bounds[bounds[:-1]] + (self._leading_space & self._opens_with_space[pieces[bounds[:-1]]])
+        starts = piece_bounds[bounds[:-1]]
+        first_spelled = pieces[piece_bounds[:-1].searchsorted(starts, side="right") - 1]
+        starts += self._leading_space & self._opens_with_space[first_spelled]
         sound = sequences.is_valid().to_numpy(zero_copy_only=False) & (sums_between(unknown, bounds, np.int32) == 0)
         return [
             data[start:stop].tobytes().decode(errors="replace") if is_sound else None

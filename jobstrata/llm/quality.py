@@ -63,7 +63,8 @@ def fit_importance(
 
     Null, repeated and unknown keys in `good` are ignored. Without any target words all weights are 1.
     """
-    listed = good.select(F.col(key).alias("key")).dropna().distinct().orderBy(F.xxhash64("key"), "key").limit(max_labels)
+    listed = good.select(F.col(key).alias("key")).dropna().distinct()
+    listed = listed.orderBy(F.xxhash64("key"), "key").limit(max_labels)
     roles = F.broadcast(materialize(listed.withColumn("is_target", uniform("held out", 0, "key") > HELD_OUT_SHARE)))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(roles, "key", "left").drop("key")
 
@@ -78,7 +79,7 @@ def fit_importance(
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
     model = ImportanceModel(np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)))
-    low = model.weigh(texts.where(~F.col("is_target"))).approxQuantile("log_weight", [1 - keep_share], 0.0)
+    low = model.weigh(texts.where(~F.col("is_target"))).approxQuantile("log_weight", [1 - keep_share], 1e-5)
     return replace(model, pass_mark=min([0.0, *low]))
 
 

@@ -135,8 +135,9 @@ def test_pieces_depend_only_on_key_text_and_seed(spark):
 
 def test_decoding_what_no_encoder_wrote(spark, processor):
     lists = [None, [], [None], [-1], [10**6], [processor.eos_id()], [processor.piece_to_id("<0xFF>")]]
+    lists.append(processor.encode("framed", add_bos=True, add_eos=True))
     decoded = decode_pieces(frame(spark, "n int, piece_ids array<int>", enumerate(lists)), installed(PIECE_MODEL))
-    assert bag(decoded, "n", "decoded") == list(enumerate([None, "", None, None, None, "", "�"]))
+    assert bag(decoded, "n", "decoded") == list(enumerate([None, "", None, None, None, "", "�", "framed"]))
 
 
 def test_the_piece_query_is_lossless(spark, sample_dir):
