@@ -7,12 +7,13 @@ so it reads little of clustered data and as much as it must of evenly spread dat
 """
 
 import math
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobstrata.llm.arrays import differs_from_previous, ranges
 from jobstrata.llm.vectors import has_direction, same_sign_chance, sign_bits, unit_rows
@@ -31,7 +32,7 @@ def nearest_neighbours(
     recall: float = 0.95,
     trees: int = 64,
     shard_rows: int = 32_768,
-    block_queries: int = 8_192,
+    block_queries: int = 32_768,
     seed: int = 0,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -40,7 +41,7 @@ def nearest_neighbours(
 
     The score is the exact cosine, ties go to the smaller key, and each true neighbour is found with probability
     `recall` or more. Every row is indexed, in forests of about `shard_rows`, which the queries visit in blocks
-    of about `block_queries`. Shards are dealt by key, so copies of one vector cannot crowd a task.
+    of about `block_queries`, one block at a time. Shards are dealt by key, so copies of a vector crowd no task.
 
     Null keys and vectors that are null, empty, zero or hold null or non-finite components take no part. Only
     vectors of equal length are compared. A repeated key counts once, with its smallest vector. A query with fewer
@@ -49,15 +50,17 @@ def nearest_neighbours(
     ship_package(rows.sparkSession)
     rows, queries = (materialize(_usable(side, key, vector)) for side in (rows, queries))
     shards, blocks = math.ceil(rows.count() / shard_rows) or 1, math.ceil(queries.count() / block_queries) or 1
-    indexed = rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asking = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
-
-    tile = ["dimensions", "shard", "block"]
-    search = partial(_search_shard, k=k, recall=recall, trees=trees, seed=seed)
-    found = indexed.groupBy(*tile).cogroup(asking.groupBy(*tile)).applyInArrow(
-        lambda shard, block: search(shard, block), "query_id bigint, id bigint, score double"
-    )
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k, recall, trees, seed)
+
+    def answer(block: int) -> DataFrame:
+        indexed = rows.withColumn("shard", _one_of(shards)).groupBy("dimensions", "shard")
+        asking = queries.where(_one_of(blocks) == block).withColumn("shard", _each_of(shards))
+        found = indexed.cogroup(asking.groupBy("dimensions", "shard")).applyInArrow(search, from_arrow_schema(_FOUND))
+        return materialize(top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank"))
+
+    best = reduce(lambda earlier, later: earlier.union(later), map(answer, range(blocks)))
     return best.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
