@@ -15,7 +15,7 @@ from jobstrata.llm.span_tagger import Span, is_card_number
 LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 # In a form, {a|b} is a choice, {9:4} is four characters of an alphabet below ({9:2-6}: two to six), {card} is a
-# number that passes the card check, and «...» marks the span.
+# long number that passes the card check and {serial} one that fails it, and «...» marks the span.
 ALPHABETS = {
     "9": string.digits,
     "x": string.ascii_lowercase,
@@ -72,7 +72,8 @@ HARMLESS = [
     "{x:16-30}",
     "{X:1}{x:15-24}",
     "{h:8}-{h:4}-{h:4}-{h:4}-{h:12}",
-    "{order |invoice |no. ||}{9:1-19}",
+    "{order |invoice |no. ||}{9:1-12}",
+    "{order |invoice |no. ||}{serial}",
     "{9:4} {9:4} {9:4} {9:4}",
     "{version |Version |v|}{9:1}.{9:1-2}{|.|.0|-beta}",
     "{9:1-3}.{9:1-3}.{9:1-3}.{9:1-3}",
@@ -94,7 +95,7 @@ HARMLESS = [
     "{x:2-6}.{x:2-4} {x:2-6}.{x:2-4} {x:2-6}{.|-|'|/|_}{x:2-4}",
 ]
 _COMMON_WORDS = "{the|of|and|to|in|a|is|at|on|for|my|dot|with|de|la|le|et|el|en|der|die|und}"
-_FILLERS = ["{x:1-12}"] * 6 + [_COMMON_WORDS] * 3 + [_NAME, _NAME, _COMMON_WORDS.title(), "{X:1-10}", "{9:1-16}"]
+_FILLERS = ["{x:1-12}"] * 6 + [_COMMON_WORDS] * 3 + [_NAME, _NAME, _COMMON_WORDS.title(), "{X:1-10}", "{9:1-12}"]
 _FIELD = re.compile(r"\{(?:(\w):(\d+)(?:-(\d+))?|([^{}]*))\}")
 
 
@@ -109,7 +110,8 @@ def example_lines(lines: int, seed: int) -> list[tuple[str, list[Span]]]:
     forms = [(kind, form) for kind in FORMS for form in FORMS[kind]] + [("", form) for form in HARMLESS]
     examples = []
     for number in range(lines):
-        chosen = [forms[number % len(forms)], *rng.sample(forms, rng.random() < 0.3)]
+        first = forms[number % len(forms)]
+        chosen = rng.choices([[first], [first, first], [first, rng.choice(forms)]], [6, 1, 3])[0]
         values = [_fill_in(form, rng) + _punctuation(rng) for _, form in chosen]
         line, spans = " ".join([*_filler(rng), *values, *_filler(rng)]), []
         for kind in (kind for kind, _ in chosen if kind):
@@ -135,8 +137,9 @@ def _punctuation(rng: random.Random) -> str:
 def _fill_in(form: str, rng: random.Random) -> str:
     def value(field: re.Match) -> str:
         alphabet, shortest, longest, choices = field.groups()
-        if choices == "card":
-            return next(filter(is_card_number, iter(lambda: _fill_in("{9:13-19}", rng), None)))
+        if choices in ("card", "serial"):
+            numbers = iter(lambda: _fill_in("{9:13-19}", rng), None)
+            return next(number for number in numbers if is_card_number(number) == (choices == "card"))
         if not alphabet:
             return rng.choice(choices.split("|"))
         return "".join(rng.choices(ALPHABETS[alphabet], k=rng.randint(int(shortest), int(longest or shortest))))

@@ -38,7 +38,9 @@ def test_probabilities_equal_the_definition_of_kneser_ney(spark):
     def chance(gram):
         lower = chance(gram[1:]) if gram[1:] else 2**-16
         siblings = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
-        return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(siblings) * lower) / sum(siblings) if siblings else lower
+        if not siblings:
+            return lower
+        return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(siblings) * lower) / sum(siblings)
 
     identifier = fit_languages(documents(spark, [{"text": text, "lang": "x"} for text in texts]))
     (bits,) = identifier.bits(character_ngrams(["..Then,  HIS 7 zoo!"])[0])

@@ -33,7 +33,7 @@ def test_rows_and_order_depend_on_the_seed_and_not_on_partitioning(skewed):
 
 
 def test_default_shares_follow_the_square_root_of_the_size(spark):
-    docs = documents(spark, [{"source": "a", "n_chars": n} for n in (900, None, -5)] + [{"n_chars": 100}, {"source": "b"}])
+    docs = frame(spark, "source string, n_chars bigint", [("a", 900), ("a", None), ("a", -5), (None, 100), ("b", None)])
     assert bag(repetition_rates(docs, size=F.col("n_chars"))) == [
         ("a", 900, pytest.approx(0.75), pytest.approx(750 / 900)),
         (None, 100, pytest.approx(0.25), pytest.approx(2.5)),

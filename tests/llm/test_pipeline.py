@@ -26,9 +26,11 @@ def stages(spark, tmp_path_factory):
     """The rows after each stage."""
     texts = {n: prose(n, 120) for n in range(200)}
     texts |= {200 + n: prose(n, 90).replace(" ", "### ") for n in range(60)}
-    texts |= {300: texts[5], 301: f"{texts[6]} Anon.", 302: None, 303: "", 304: prose("long", 6_000), None: prose("x", 99)}
+    texts |= {300: texts[5], 301: f"{texts[6]} Anon.", 302: None, 303: ""}
+    texts |= {304: prose("long", 6_000), None: prose("x", 99)}
     texts[7] += " ann@example.org password=4be1f09c77d2a6e35b"
-    docs = [{"doc_id": n, "text": text, "source": ["hot", "hot", "rare", None][(n or 0) % 4]} for n, text in texts.items()]
+    sources = ["hot", "hot", "rare", None]
+    docs = [{"doc_id": n, "text": text, "source": sources[(n or 0) % 4]} for n, text in texts.items()]
     labels = [{"doc_id": n, "quality": int(n < 200)} for n in range(0, 260, 2)] + [{"doc_id": 1}, {"quality": 1}]
     folder = write_tables(tmp_path_factory.mktemp("corpus"), documents=[*docs, docs[8]], labels=labels)
 

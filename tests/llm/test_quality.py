@@ -18,8 +18,8 @@ def test_documents_with_unseen_labels_are_told_apart(spark, large_sample_dir):
     model = fit_importance(docs, good_documents(spark, large_sample_dir).where("doc_id % 2 = 0"))
     selected = dict(rows(resample(docs, model), "doc_id", "selected"))
     unseen = [row for row in read_table(large_sample_dir, "labels") if row["doc_id"] % 2]
-    kept = {quality: np.mean([selected[row["doc_id"]] for row in unseen if row["quality"] == quality]) for quality in (0, 1)}
-    assert kept[1] > 0.98 and kept[0] < 0.1
+    junk, good = ([selected[row["doc_id"]] for row in unseen if row["quality"] == quality] for quality in (0, 1))
+    assert np.mean(good) > 0.98 and np.mean(junk) < 0.1
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
@@ -49,7 +49,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_without_labels_every_text_stays_and_no_rows_give_no_rows(spark):
     docs, nothing = texts_table(spark, ODD_TEXTS), texts_table(spark, [])
-    assert bag(resample(docs, fit_importance(docs, nothing)).where("NOT selected"), "doc_id") == [(0,), (1,), (2,), (3,)]
+    drawn = resample(docs, fit_importance(docs, nothing))
+    assert bag(drawn.where("NOT selected"), "doc_id") == [(0,), (1,), (2,), (3,)]
     assert rows(resample(nothing, fit_importance(nothing, docs))) == []
 
 

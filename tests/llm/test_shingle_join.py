@@ -28,7 +28,8 @@ def brute_force(records, width, threshold):
 
     def linked(a, b):
         small, large = sorted((sets[a], sets[b]), key=len)
-        return small and whole * len(small) >= part * len(large) and whole * len(small & large) >= part * len(small | large)
+        sizes_fit = small and whole * len(small) >= part * len(large)
+        return sizes_fit and whole * len(small & large) >= part * len(small | large)
 
     found = linked_rows(ids, linked)
     return Counter((key, len(own), least, links) for key, own, (links, least) in zip(ids, sets, found))

@@ -35,7 +35,8 @@ def test_records_inside_payloads_are_not_read(spark, tmp_path, compress, split_b
 
 def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path):
     sound, packed = record(b"x" * 90), gzip.compress(record(b"y"))
-    archives = {"a": sound * 2 + sound[:-9], "b": sound + b"junk" + sound, "c": b"junk", "d": packed + packed[:-3], "e": b""}
+    archives = {"a": sound * 2 + sound[:-9], "b": sound + b"junk" + sound, "c": b"junk", "d": packed + packed[:-3]}
+    (tmp_path / "empty").touch()
     for name, content in archives.items():
         (tmp_path / name).write_bytes(content)
     found = read_warc(spark, str(tmp_path), 120).withColumn("file", F.right("file", F.lit(1)))
@@ -49,7 +50,8 @@ def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path):
 @pytest.mark.parametrize("min_bytes, broadcast_rows", [(0, 1_000), (5, 0)])
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, monkeypatch, min_bytes, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    bodies = [None, "", "é🚀\x00\r\n\r\n", record(b"x").decode(), "long " * 300_000, "tiny", "tiny", *["<p>hot</p>"] * 30]
+    bodies = [None, "", "é🚀\x00\r\n\r\n", record(b"x").decode(), "long " * 300_000, "tiny", "tiny"]
+    bodies += ["<p>hot</p>"] * 30
     urls = [None, "", "http://example.org/a b\r\nContent-Length: 1", "http://example.org/é"]
     pages = [(n - 3, urls[n % 4], html) for n, html in enumerate(bodies)]
     pages += [pages[-1], pages[-2], (None, None, "<p>hot</p>")]
