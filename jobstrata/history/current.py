@@ -3,60 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.functions.keys import has_id
+from jobstrata.functions.keys import POSTING, dedup_hash, job_id
 from jobstrata.functions.times import run_instant
-from jobstrata.layers.silver import latest_per_job
+from jobstrata.history.timelines import revise_days
+from jobstrata.layers.silver import best_per_day
 from jobstrata.operators.ranking import latest, latest_snapshot
 from jobstrata.sources.keyed_table import KeyedTable
 from jobstrata.sources.lake import Lake
 
-_CONTENT = ("source", "source_job_id", "company", "title", "location", "is_remote", "posted_at", "dedup_hash")
+_FIELDS = ("company", "title", "location", "is_remote", "posted_at")
+_SEEDED = (*_FIELDS, "dedup_hash", "first_seen_at", "last_seen_at", "snapshot_date")
 
-_SCHEMA = """
-    job_id string, action string, source string, source_job_id string, company string, title string,
-    location string, is_remote boolean, posted_at timestamp, dedup_hash string, first_seen_at timestamp,
-    last_seen_at timestamp, is_active boolean, as_of date"""
+_STATE = "company string, title string, location string, is_remote boolean, posted_at timestamp"
+_SEEN = "dedup_hash string, first_seen_at timestamp, last_seen_at timestamp"
+_DAYS = f"array<struct<landing_date date, state struct<{_STATE}>>>"
+_SCHEMA = f"""
+    job_id string, action string, source string, source_job_id string, {_STATE}, {_SEEN}, is_active boolean,
+    seed struct<{_STATE}, {_SEEN}, snapshot_date date>, days {_DAYS}"""
 
 
 def current_table(lake: Lake) -> KeyedTable:
-    """One row per posting ever seen. `action` is what the merge of `as_of` did to it."""
-    return KeyedTable(lake.spark, lake.path("silver/current"), _SCHEMA, ("job_id",))
+    """One row per posting, beside what it is derived from: its `seed` in a snapshot, if any, and its later `days`."""
+    return KeyedTable(lake.spark, lake.path("silver/current_postings"), _SCHEMA, ("job_id",))
+
+
+def read_postings(current: KeyedTable) -> DataFrame:
+    """Every posting ever seen, but for those whose only folders were landed again without them."""
+    return current.read().where(F.col("action").isNotNull()).drop("seed", "days")
 
 
 def start_from_snapshot(current: KeyedTable, silver: DataFrame) -> None:
-    """Fill a new table from the latest Silver snapshot."""
-    seed = latest_snapshot(silver).withColumns({"action": F.lit("absent"), "as_of": F.col("snapshot_date")})
-    current.upsert(seed, commit=0)
+    """Fill a new table from the latest Silver snapshot, which then stands for all landings up to its date."""
+    unmerged = {"action": F.lit("absent"), "seed": F.struct(*_SEEDED), "days": F.array().cast(_DAYS)}
+    current.upsert(latest_snapshot(silver).withColumns(unmerged), commit=0)
 
 
 def merge_landings(current: KeyedTable, bronze: DataFrame) -> None:
-    """Merge the records that landed after the table's newest `as_of`. Merging them again changes nothing.
+    """Merge whole Bronze folders, whether new, late or replaced, writing only the postings that they change.
 
-    A posting is 'inserted', 'updated' or 'absent', and is active only if the newest landing has it.
-    Nothing is deleted, and postings that were already gone are not written again.
+    Compared with the seed, a posting is 'inserted', 'updated' or 'absent'. It is active only if the newest landing
+    has it. In any order, the table equals one merged from all folders at once, and a repeat changes nothing.
     """
     stored = current.read()
-    merged_through = stored.agg(F.max("as_of")).first()[0]
-    landed = bronze.where(has_id())
-    if merged_through is not None:
-        landed = landed.where(F.col("landing_date") > merged_through)
-
-    changes = latest_per_job(landed, long_fields=False)
-    joined = stored.alias("old").join(changes.alias("new"), "job_id", "full")
-    joined = joined.withColumn("newest_landing", latest(landed, "landing_date"))
-    is_stored, has_landed = F.col("old.as_of").isNotNull(), F.col("new.last_landed").isNotNull()
-    affected = joined.where(has_landed | F.col("old.is_active"))
-    if current.last_commit() > 0:
-        # Without new landings, what an earlier merge found to be active still stands.
-        affected = affected.where(F.col("newest_landing").isNotNull())
-    current.upsert(
-        affected.select(
-            "job_id",
-            F.when(~has_landed, "absent").when(is_stored, "updated").otherwise("inserted").alias("action"),
-            *(F.when(has_landed, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in _CONTENT),
-            F.coalesce("old.first_seen_at", run_instant("new.first_landed")).alias("first_seen_at"),
-            F.coalesce(run_instant("new.last_landed"), "old.last_seen_at").alias("last_seen_at"),
-            (has_landed & (F.col("new.last_landed") == F.col("newest_landing"))).alias("is_active"),
-            F.coalesce("newest_landing", "old.as_of").alias("as_of"),
-        )
-    )
+    seeded_through = stored.agg(F.max("seed.snapshot_date")).first()[0]
+    if seeded_through is not None:
+        bronze = bronze.where(F.col("landing_date") > seeded_through)
+    state = F.struct(*(F.col("record")[field].alias(field) for field in _FIELDS))
+    daily = best_per_day(bronze, long_fields=False).withColumns({"job_id": job_id(), "state": state})
+    revised = revise_days(stored, daily, bronze, ["job_id", *POSTING])
+    revised = revised.withColumn("last_landed", F.array_max("days.landing_date"))
+
+    in_newest = F.coalesce(F.col("last_landed") == latest(revised, "last_landed"), F.lit(False))
+    affected = revised.where(F.col("changed") | (F.col("is_active") != in_newest)).withColumn("is_active", in_newest)
+    current.upsert(_derived(affected))
+
+
+def _derived(postings: DataFrame) -> DataFrame:
+    """The day with the latest `posted_at` gives a posting's content, and of those the last; without days, its seed."""
+    ranked = F.transform("days", lambda day: F.struct(day["state"]["posted_at"].alias("posted_at"), day.alias("day")))
+    has_landed, is_seeded, seed = F.col("last_landed").isNotNull(), F.col("seed").isNotNull(), F.col("seed")
+    content = {field: F.when(has_landed, F.col("winner")[field]).otherwise(seed[field]) for field in _FIELDS}
+    seen = {
+        "action": F.when(has_landed & is_seeded, "updated").when(has_landed, "inserted").when(is_seeded, "absent"),
+        "dedup_hash": F.when(has_landed, dedup_hash()).otherwise(seed["dedup_hash"]),
+        "first_seen_at": F.coalesce(seed["first_seen_at"], run_instant(F.array_min("days.landing_date"))),
+        "last_seen_at": F.coalesce(run_instant("last_landed"), seed["last_seen_at"]),
+    }
+    return postings.withColumn("winner", F.array_max(ranked)["day"]["state"]).withColumns(content).withColumns(seen)

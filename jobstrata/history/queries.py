@@ -14,7 +14,7 @@ def silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = current.current_table(Lake.temporary(spark))
     current.start_from_snapshot(table, load_table(spark, sf_dir, "silver_jobs"))
     current.merge_landings(table, load_table(spark, sf_dir, "bronze_postings"))
-    return table.read().drop("as_of")
+    return current.read_postings(table)
 
 
 def posting_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def posting_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     is_latest = F.col("landing_date") == latest(bronze, "landing_date")
     versions.extend_history(table, bronze.where(~is_latest))
     versions.extend_history(table, bronze.where(is_latest))
-    return table.read().drop("last_landed")
+    return versions.read_versions(table)
 
 
 def posting_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """A slowly changing history of each posting's title, location and remote flag."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.functions.keys import POSTING, has_id
+from jobstrata.history.timelines import revise_days
 from jobstrata.layers.bronze import type_postings
 from jobstrata.operators.ranking import first_per_key
 from jobstrata.sources.keyed_table import KeyedTable
@@ -11,60 +12,49 @@ from jobstrata.sources.lake import Lake
 
 TRACKED = ("title", "location", "is_remote")
 
-_SCHEMA = """
-    source string, source_job_id string, version int, title string, location string, is_remote boolean,
-    valid_from date, valid_to date, days_landed bigint, last_landed date"""
+_STATE = "title: string, location: string, is_remote: boolean"
+_SCHEMA = f"""
+    source string, source_job_id string,
+    versions array<struct<version: int, {_STATE}, valid_from: date, valid_to: date, days_landed: bigint>>,
+    days array<struct<landing_date: date, state: struct<{_STATE}>>>"""
 
 
 def history_table(lake: Lake) -> KeyedTable:
-    """The stored versions. `valid_to` is the next version's `valid_from`, and null for the current one."""
-    return KeyedTable(lake.spark, lake.path("silver/posting_history"), _SCHEMA, (*POSTING, "version"))
+    """A posting's versions share one row, so that a late day can split or join them in a single upsert."""
+    return KeyedTable(lake.spark, lake.path("silver/posting_versions"), _SCHEMA, POSTING)
+
+
+def read_versions(history: KeyedTable) -> DataFrame:
+    """One row per version. `valid_to` is the next version's `valid_from`, and null for the current one."""
+    return history.read().select(*POSTING, F.inline("versions"))
 
 
 def extend_history(history: KeyedTable, bronze: DataFrame) -> None:
-    """Close and add versions for later landings, writing only the versions that change.
+    """Take in whole Bronze folders, whether new, late or replaced, writing only the postings that they change.
 
-    Fed whole days in order, the table equals one built from all days at once. Days that a posting's
-    history already reaches are ignored, so feeding a day again changes nothing.
+    In any order, the table equals one built from all folders at once. Feeding a folder again changes nothing.
     """
-    history.upsert(changed_versions(history.read().where(F.col("valid_to").isNull()), bronze))
+    sightings = type_postings(bronze.where(has_id()))
+    daily = first_per_key(sightings, [*POSTING, "landing_date"], [F.asc_nulls_last(field) for field in TRACKED])
+    revised = revise_days(history.read(), daily.withColumn("state", F.struct(*TRACKED)), bronze, POSTING)
+    history.upsert(_with_versions(revised.where("changed")))
 
 
-def changed_versions(open_versions: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The versions that `bronze` adds to, lengthens or closes among `open_versions`.
+def _with_versions(postings: DataFrame) -> DataFrame:
+    """A version starts on a posting's first day, and on each day whose state differs from the one before."""
 
-    Each posting is first reduced to one state per day, so its window is bounded by the calendar.
-    """
-    sightings = type_postings(bronze.where(has_id()))
-    days = first_per_key(sightings, [*POSTING, "landing_date"], [F.asc_nulls_last(field) for field in TRACKED]).select(
-        *POSTING,
-        *TRACKED,
-        F.col("landing_date").alias("valid_from"),
-        F.col("landing_date").alias("last_landed"),
-        F.lit(1).alias("days_landed"),
-    )
-
-    # The open version heads its posting's timeline, as one entry that stands for all its days.
-    posting = Window.partitionBy(*POSTING)
-    is_stored = F.col("version").isNotNull()
-    reached = F.max(F.when(is_stored, F.col("last_landed"))).over(posting)
-    entries = (
-        open_versions.unionByName(days, allowMissingColumns=True)
-        .withColumn("is_new", F.coalesce(F.col("valid_from") > reached, F.lit(True)))
-        .where(is_stored | F.col("is_new"))
-    )
-
-    timeline = posting.orderBy("valid_from")
-    state = F.struct(*TRACKED)
-    step = F.coalesce("version", (~state.eqNullSafe(F.lag(state).over(timeline))).cast("int"))
-    numbered = (
-        entries.withColumns({"step": step, "has_news": F.max("is_new").over(posting)})
-        .where("has_news")
-        .withColumn("version", F.sum("step").over(timeline).cast("int"))
-    )
-    versions = numbered.groupBy(*POSTING, "version", *TRACKED).agg(
-        F.min("valid_from").alias("valid_from"),
-        F.sum("days_landed").alias("days_landed"),
-        F.max("last_landed").alias("last_landed"),
-    )
-    return versions.withColumn("valid_to", F.lead("valid_from").over(timeline))
+    def if_start(day: Column, index: Column) -> Column:
+        return F.when(~day["state"].eqNullSafe(F.get("days", index - 1)["state"]), index)
+
+    def version(start: Column, index: Column) -> Column:
+        first, end = F.get("days", start), F.coalesce(F.get("starts", index + 1), F.size("days"))
+        return F.struct(
+            (index + 1).alias("version"),
+            *(first["state"][field].alias(field) for field in TRACKED),
+            first["landing_date"].alias("valid_from"),
+            F.get("days", end)["landing_date"].alias("valid_to"),
+            (end - start).cast("bigint").alias("days_landed"),
+        )
+
+    started = postings.withColumn("starts", F.array_compact(F.transform("days", if_start)))
+    return started.withColumn("versions", F.transform("starts", version))

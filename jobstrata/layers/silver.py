@@ -43,25 +43,40 @@ def build_silver(bronze: DataFrame, snapshot_date: date, run_time: datetime) ->
     return _stamp(latest_per_job(bronze).withColumn("snapshot_date", F.lit(snapshot_date)), F.lit(run_time))
 
 
+def best_per_day(bronze: DataFrame, long_fields: bool = True) -> DataFrame:
+    """The `record` that stands for each posting on each `landing_date`. Records sort in the order of preference."""
+    record = _ranked_record(_SHORT_FIELDS + _LONG_FIELDS if long_fields else _SHORT_FIELDS)
+    return type_postings(bronze.where(has_id())).groupBy(*POSTING, "landing_date").agg(F.min(record).alias("record"))
+
+
 def build_silver_history(bronze: DataFrame, dates: Sequence[date], days: int = RETENTION_DAYS) -> DataFrame:
     """A Silver snapshot for each of `dates`, each from only the records retained on that date.
 
     Bronze is read once. A posting is reduced to its best record per landing day, a list bounded by the
-    calendar, and each snapshot picks from that list, so no record is shuffled once per snapshot.
+    calendar. The snapshots pick their winning days from the dates alone, and only then is each winner
+    unfolded, so no record is shuffled or copied for a snapshot that it does not stand in.
     """
-    fields = _SHORT_FIELDS + _LONG_FIELDS
     reach = retention_window(bronze, max(dates), days + (max(dates) - min(dates)).days)
-    postings = (
-        type_postings(reach.where(has_id()))
-        .groupBy(*POSTING, "landing_date")
-        .agg(F.min(_ranked_record(fields)).alias("record"))
+    best_first = F.sort_array(F.collect_list(F.struct("record", "landing_date"))).alias("best_first")
+
+    def pick(snapshot: Column) -> Column:
+        visible = F.filter("landed", lambda day: is_retained(day, snapshot, days))
+        return F.struct(snapshot.alias("snapshot"), F.get(visible, 0).alias("winner"))
+
+    def with_wins(day: Column) -> Column:
+        wins = F.filter("picks", lambda choice: choice["winner"] == day["landing_date"])
+        return F.struct(day["record"].alias("record"), wins["snapshot"].alias("snapshots"))
+
+    winners = (
+        best_per_day(reach)
         .groupBy(*POSTING)
-        .agg(F.sort_array(F.collect_list(F.struct("record", "landing_date"))).alias("best_first"))
-        .withColumn("snapshot_date", F.explode(F.lit(sorted(set(dates)))))
+        .agg(best_first)
+        .withColumn("landed", F.col("best_first.landing_date"))
+        .withColumn("picks", F.transform(F.lit(sorted(set(dates))), pick))
+        .select(*POSTING, F.inline(F.transform("best_first", with_wins)))
+        .select(*POSTING, "record", F.explode("snapshots").alias("snapshot_date"))
     )
-    visible = F.filter("best_first", lambda day: is_retained(day["landing_date"], F.col("snapshot_date"), days))
-    winners = postings.select(*POSTING, "snapshot_date", F.inline(F.slice(visible, 1, 1)))
-    return _stamp(_unpack(winners, fields), run_instant("snapshot_date"))
+    return _stamp(_unpack(winners, _SHORT_FIELDS + _LONG_FIELDS), run_instant("snapshot_date"))
 
 
 def _ranked_record(fields: Sequence[str]) -> Column:

@@ -1,22 +1,48 @@
 """Tables that are kept up over many runs must not depend on how the days were split between runs."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from jobstrata.cli import main
 from jobstrata.functions.times import run_time_on
-from jobstrata.history import current, retention, versions
+from jobstrata.history import current, queries, retention, versions
 from jobstrata.quality.rules import check_silver, quarantine_table
 from jobstrata.sources.tables import load_table
 from tests.builders import NOON, bag, bronze, day, run_statement, sha256, silver
 
 
-def test_history_in_overlapping_steps_equals_a_full_build(spark, lake, awkward_dir):
-    records, table = load_table(spark, awkward_dir, "bronze_postings"), versions.history_table(lake)
-    for first, last in [(1, 2), (1, 16), (17, 31), (17, 31), (30, 46)]:
-        versions.extend_history(table, records.where(F.col("landing_date").between(day(first), day(last))))
-    stored = bag(table.read().drop("last_landed"))
-    assert sorted(stored, key=repr) == sorted(run_statement("posting_history", awkward_dir)[1], key=repr)
+def test_late_partial_and_replaced_folders_end_as_a_full_build(spark, lake, awkward_dir):
+    records, date = load_table(spark, awkward_dir, "bronze_postings"), F.col("landing_date")
+    history, running = versions.history_table(lake), current.current_table(lake)
+    current.start_from_snapshot(running, load_table(spark, awkward_dir, "silver_jobs"))
+    mistaken = records.withColumn("title", F.lit("Landed by mistake"))
+    steps = [
+        mistaken.union(mistaken.withColumn("source_job_id", F.lit("phantom"))).where(date > day(16)),
+        records.where((date > day(30)) & (F.col("source") == "lever")),
+        records.where(date <= day(2)),
+        records.where((date > day(30)) & (F.col("source") != "lever")),
+        records.where(date.between(day(2), day(30))),
+    ]
+    for folders in steps:
+        versions.extend_history(history, folders)
+        current.merge_landings(running, folders)
+    assert Counter(bag(versions.read_versions(history))) == Counter(run_statement("posting_history", awkward_dir)[1])
+    assert bag(current.read_postings(running)) == bag(queries.silver_upsert(spark, awkward_dir))
+
+
+def test_tracking_a_new_lake_twice_changes_nothing_and_a_late_day_splits_a_version(spark, lake):
+    def track(*days):
+        lake.bronze.write(bronze(spark, *({"source_job_id": "1", "title": t, "landing_date": day(n)} for n, t in days)))
+        assert main(["track", lake.root], spark) == 0
+        assert bag(current.read_postings(current.current_table(lake)), "action", "is_active") == [("inserted", True)]
+        return bag(versions.read_versions(versions.history_table(lake)), "version", "title", "days_landed")
+
+    assert track((1, "A"), (3, "A")) == track() == [(1, "A", 2)]
+    assert spark.read.parquet(f"{current.current_table(lake).path}/changes").isEmpty()
+    assert track((2, "B")) == [(1, "A", 1), (2, "B", 1), (3, "A", 1)]
 
 
 def test_merges_keep_true_sightings_and_can_be_repeated(spark, lake):
@@ -27,7 +53,8 @@ def test_merges_keep_true_sightings_and_can_be_repeated(spark, lake):
     landed = bronze(spark, *({"source_job_id": name, "landing_date": day(number)} for name, number in sightings))
     for _ in range(2):
         current.merge_landings(table, landed)
-        assert bag(table.read(), "source_job_id", "action", "title", "first_seen_at", "last_seen_at", "is_active") == [
+        postings = current.read_postings(table)
+        assert bag(postings, "source_job_id", "action", "title", "first_seen_at", "last_seen_at", "is_active") == [
             ("brief", "inserted", None, run_time_on(day(2)), run_time_on(day(2)), False),
             ("gone", "absent", "Old", NOON, NOON, False),
             ("kept", "updated", None, NOON, run_time_on(day(3)), True),
