@@ -4,6 +4,8 @@ Spark's own accessors convert between types, reading "true" as true and 12 as '1
 types often enough that a mistyped value has to count as missing instead.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,16 +71,22 @@ def json_number(value: Column | str) -> Column:
 
 
 def json_id(value: Column | str) -> Column:
-    """An id as text: a non-empty string as it is, a number in plain digits (12.0 is '12'), else null."""
+    """An id as text: a non-empty string as it is, a number in plain digits (12.0 is '12'), else null.
+
+    Numbers of up to 38 digits are exact. Longer ones, and those written with an exponent, are parsed as doubles:
+    they keep 15 to 17 significant digits, so ids that differ only after those become equal.
+    """
     kind = F.schema_of_variant(value)
-    number = F.try_variant_get(value, "$", "double")
-    without_exponent = F.when(number % 1 == 0, F.format_string("%.0f", number + 0.0)).otherwise(
-        F.regexp_replace(number.try_cast("decimal(38,22)").cast("string"), "0+$", "")
-    )
-    return F.when(kind == "DOUBLE", without_exponent).when(
+    return F.when(kind == "DOUBLE", _without_exponent(F.try_variant_get(value, "$", "double"))).when(
         kind.rlike("^(STRING|BIGINT|DECIMAL)"), F.nullif(F.try_variant_get(value, "$", "string"), F.lit(""))
     )
 
 
+def _without_exponent(number: Column) -> Column:
+    """The JVM prints just the digits that identify a double and pads with zeros; 340 places reach the smallest."""
+    padded = F.format_string("%.340f", number + 0.0)
+    return F.when(F.abs(number) < math.inf, F.regexp_replace(padded, r"\.0*+$|(?<=[1-9])0++$", ""))
+
+
 def _only(value: Column | str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(value, "$", sql_type))

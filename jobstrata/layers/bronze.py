@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata import schemas
-from jobstrata.functions.evaluation import pinned
-from jobstrata.functions.json_values import parse_json
 from jobstrata.functions.keys import has_id
 from jobstrata.functions.text import strip_space
 from jobstrata.functions.times import parse_timestamp
+from jobstrata.sources.bronze import parse_record
 
 RETENTION_DAYS = 30
 
@@ -36,8 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line is malformed unless it is exactly one JSON object. `landing_date` comes from the file's path.
     """
-    record = F.try_variant_get(parse_json("line"), "$", f"struct<{schemas.RECORD_AS_TEXT}>")
-    fields = lines.withColumn("record", pinned(record)).select("*", "record.*")
+    fields = lines.withColumn("record", parse_record("line")).select("*", "record.*")
     malformed = F.col("record").isNull()
     folder_date = F.regexp_extract("file_path", r"(?:^|/)date=(\d{4}-\d\d-\d\d)/", 1)
     return type_postings(fields.withColumn("remote", strip_space("remote"))).select(

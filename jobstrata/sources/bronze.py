@@ -3,18 +3,24 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobstrata import schemas
-from jobstrata.functions.text import or_empty
+from jobstrata.functions.evaluation import pinned
+from jobstrata.functions.json_values import parse_json
+from jobstrata.functions.text import or_empty, strip_space
 from jobstrata.operators.joins import lookup_join
+from jobstrata.session import prepare
 from jobstrata.sources import files
 from jobstrata.sources.scratch import materialize
+from jobstrata.sources.tables import no_rows
 
 _FOLDER_COLUMNS = ("source", "date")
-_STORED = f"{schemas.RECORD_AS_TEXT}, date string"
+_STORED = "value string, source string, date string"
+# Spark names all files of one write after that write's random id.
+_WRITE_ID = r"^part-\d+-([0-9a-f-]{36})"
 
 
 @dataclass(frozen=True)
@@ -33,12 +39,19 @@ class BronzeStore:
 
         A malformed line becomes a record without an id, and an unreadable `remote` becomes null.
         """
-        return _as_records(self.spark.read.schema(_STORED).json(self.path))
+        stored = self.spark.read.schema(_STORED).text(self.path)
+        # Without a file there are no folder columns, and a text scan cannot supply them.
+        return _as_records(no_rows(self.spark, _STORED) if stored.select("value").isEmpty() else stored)
 
     def read_stream(self, batch_files: int) -> DataFrame:
-        """Like `read`, as a stream of the files that get added. A folder that is landed again arrives again."""
-        reader = self.spark.readStream.schema(_STORED).option("maxFilesPerTrigger", batch_files)
-        return _as_records(reader.json(self.path))
+        """Like `read`, as a stream of the files that get added.
+
+        A folder that is landed again arrives again, under another `landing`, so that a job that counts can
+        replace what it had. Files that only add to their folder, as a stream's do, have an empty `landing`.
+        """
+        reader = self.spark.readStream.schema(_STORED).options(maxFilesPerTrigger=batch_files, ignoreMissingFiles=True)
+        landing = F.lit("") if self._is_streamed() else F.regexp_extract("_metadata.file_name", _WRITE_ID, 1)
+        return _as_records(reader.text(self.path).withColumn("landing", landing), "landing")
 
     def read_lines(self) -> DataFrame:
         """Every unparsed `line` with its `file_path` and its `line_no`, counted from 1.
@@ -82,13 +95,22 @@ class BronzeStore:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
 
-def _as_records(stored: DataFrame) -> DataFrame:
-    typed = {
+def parse_record(line: str) -> Column:
+    """For `withColumn`: a line's fields as text if it is exactly one JSON object, else null.
+
+    Both the records and the quarantine come from this, so a line is in one of them and never in both.
+    """
+    return pinned(F.try_variant_get(parse_json(line), "$", f"struct<{schemas.RECORD_AS_TEXT}>"))
+
+
+def _as_records(stored: DataFrame, *carried: str) -> DataFrame:
+    fields = {field: F.col("record")[field] for field in schemas.RECORD_FIELDS} | {
         "source": or_empty("source"),
-        "remote": F.col("remote").try_cast("boolean"),
+        "remote": strip_space("record.remote").try_cast("boolean"),
         "landing_date": F.col("date").try_cast("date"),
     }
-    return stored.withColumns(typed).select(*schemas.RECORD_FIELDS, "landing_date")
+    prepare(stored.sparkSession)
+    return stored.withColumn("record", parse_record("value")).withColumns(fields).select(*fields, *carried)
 
 
 def _as_lines(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobstrata import schemas
+from jobstrata.layers.bronze import parse_lines, rejected_lines
 from jobstrata.sources.catalog import CatalogChanges, register_marts
 from jobstrata.sources.csv_results import export_result, read_result
 from jobstrata.sources.keyed_table import KeyedTable
@@ -56,6 +57,16 @@ def test_a_line_cut_off_anywhere_gives_no_posting(lake):
     assert identified.count() == len(bag(identified)) == 1
 
 
+def test_a_line_reaches_silver_or_the_quarantine_and_never_both(lake):
+    line = '{"source_job_id": 12.0, "title": "a", "title": "b"}'
+    damaged = [f"{line} junk", f"[{line}, {line}]", line.replace('"', "'")]
+    folder = Path(lake.bronze.path, "source=lever/date=2025-03-01")
+    folder.mkdir(parents=True)
+    (folder / "jobs.json").write_text("\n".join([line, *damaged]))
+    assert bag(lake.bronze.read().dropna(subset="source_job_id"), "source_job_id", "title") == [("12", "b")]
+    assert bag(rejected_lines(parse_lines(lake.bronze.read_lines())), "line_no", "line") == list(enumerate(damaged, 2))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, lake):
     folder = Path(lake.bronze.path, "source=lever/date=2025-03-01")
     folder.mkdir(parents=True)
