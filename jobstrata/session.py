@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state grows with the number of postings, so production streams keep it off the heap.
+# Streaming state grows with the number of postings, so streams keep it off the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -17,7 +17,7 @@ from jobstrata.sources import files
 from jobstrata.sources.keyed_table import KeyedTable
 from jobstrata.sources.lake import Lake
 from jobstrata.sources.tables import no_rows
-from jobstrata.streaming.sinks import append_to, first_arrivals, upsert_into
+from jobstrata.streaming.sinks import append_to, thin_out, upsert_into
 
 _ALERTS = "live/role_alerts"
 
@@ -52,10 +52,12 @@ def role_alerts(lake: Lake) -> DataFrame:
 
 def raise_role_alerts(lake: Lake, bronze: DataFrame, roles: Lexicon) -> DataStreamWriter:
     """Append to `role_alerts` for each new job. Repeats and copies on other boards raise no second alert."""
-    matched = roles.per_match(bronze.where(has_id()), "title", "role").withColumns(
-        {"job_id": job_id(), "dedup_hash": dedup_hash(), "title_key": key_form("title")}
+    matched = roles.per_match(bronze.where(has_id()), "title", "role").select(
+        "role", dedup_hash().alias("dedup_hash"), key_form("title").alias("title_key"), job_id().alias("job_id")
     )
-    return append_to(lake.path(_ALERTS), first_arrivals(matched, ["role", "dedup_hash"], ["job_id", "title_key"]))
+    job = ["role", "dedup_hash"]
+    firsts = thin_out(matched, job).dropDuplicates(job)
+    return append_to(lake.path(_ALERTS), firsts.withColumn("arrived_at", F.current_timestamp()))
 
 
 def rolling_demand(lake: Lake) -> KeyedTable:
@@ -73,9 +75,10 @@ def maintain_rolling_demand(
     postings that are new to a window onto the stored counts.
     """
     table = rolling_demand(lake)
-    matched = roles.per_match(bronze.where(has_id()), "title", "role").withColumn("at", utc_midnight("landing_date"))
-    timed = matched.withWatermark("at", lateness) if lateness else matched
-    newcomers = first_arrivals(timed, [F.window("at", f"{days} days", "1 day"), "role", *POSTING])
+    matched = roles.per_match(bronze.where(has_id()), "title", "role").select("role", *POSTING, "landing_date")
+    sightings = thin_out(matched, matched.columns).withColumn("at", utc_midnight("landing_date"))
+    timed = sightings.withWatermark("at", lateness) if lateness else sightings
+    newcomers = timed.select(F.window("at", f"{days} days", "1 day"), "role", *POSTING).dropDuplicates()
 
     def add_to_counts(batch: DataFrame, _: int) -> DataFrame:
         bounds = (utc_date(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))

@@ -64,7 +64,7 @@ def stream_aggregator_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Jobs seen both on the aggregator and on a company board within three days."""
     lake = Lake.temporary(spark)
     replay(_records(spark, sf_dir), lambda bronze: sightings.match_aggregator(lake, bronze))
-    return sightings.aggregator_matches(lake).read()
+    return sightings.aggregator_matches(lake)
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:

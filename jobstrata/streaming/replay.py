@@ -1,12 +1,12 @@
 """Playing a stored table through a streaming job, to bootstrap the job or to rehearse it."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobstrata.session import STATE_ON_DISK
 from jobstrata.sources import files
 from jobstrata.sources.scratch import scratch_folder
 
@@ -26,34 +26,36 @@ def run_available(writers: Writers) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, job: Callable[[DataFrame], Writers], deliveries: int = 3) -> None:
-    """Hand all rows of a table, unchanged, to a job as a file stream.
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session of a stream's own, with the caller's settings and with state in RocksDB, off the heap.
+
+    A checkpoint keeps its number of `state_partitions` for good, so choose it for the size that the state
+    will reach. By default there is one per core of the cluster.
+    """
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if session.conf.get(name, None) != value}
+    partitions = {"spark.sql.shuffle.partitions": state_partitions or spark.sparkContext.defaultParallelism}
+    for name, value in (inherited | STATE_ON_DISK | partitions).items():
+        session.conf.set(name, value)
+    return session
+
+
+def replay(
+    table: DataFrame, job: Callable[[DataFrame], Writers], deliveries: int = 3, state_partitions: int | None = None
+) -> None:
+    """Hand all rows of a table, unchanged, to a job as a file stream in a `stream_session`.
 
     Rows are dealt to the deliveries regardless of their dates. The job stops after each delivery and
     resumes from its checkpoint for the next.
     """
-    spark = table.sparkSession
+    spark = stream_session(table.sparkSession, state_partitions)
     folder = scratch_folder(spark)
     dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
     writers = job(spark.readStream.schema(table.schema).parquet(f"{folder}/arrived/*"))
     pending = files.partition_values(spark, f"{folder}/pending", "delivery")
-    with _state_partitions_for(table):
-        if not pending:
-            run_available(writers)
-        for delivery in pending:
-            files.move(spark, f"{folder}/pending/delivery={delivery}", f"{folder}/arrived/{delivery}")
-            run_available(writers)
-
-
-@contextmanager
-def _state_partitions_for(table: DataFrame) -> Iterator[None]:
-    """Use no more partitions than the table has splits or the cluster cores: state stores are never merged."""
-    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
-    useful = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    spark.conf.set(setting, min(configured, useful))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    if not pending:
+        run_available(writers)
+    for delivery in pending:
+        files.move(spark, f"{folder}/pending/delivery={delivery}", f"{folder}/arrived/{delivery}")
+        run_available(writers)

@@ -1,7 +1,8 @@
 """Relating each arriving record to earlier ones: spells of being online, and jobs seen on two feeds.
 
-Both jobs must honour rows however late they come. They keep their memory in tables rather than in
-the state store, and reduce each batch before it meets them, so neither age nor a hot key is a burden.
+Both jobs must honour rows however late they come. Each keeps one small row per key in the state store, combined
+before the shuffle, and stores only the rows that a batch touches. Spells and matches are views of those rows,
+so no batch reads what earlier ones stored, and a hot id or job never meets in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,86 +17,71 @@ from jobstrata.sources.lake import Lake
 from jobstrata.streaming.sinks import upsert_into
 
 
-def listing_spells(lake: Lake) -> DataFrame:
-    """One row per spell of each posting, with its first and last landing date and its sightings."""
-    return _spell_table(lake).read().select(*POSTING, F.inline("spells"))
+def track_spells(lake: Lake, bronze: DataFrame) -> DataStreamWriter:
+    """Keep the counts behind `listing_spells` current: the sightings of each posting per day and landing.
 
+    Records without a `landing`, unlike those of `BronzeStore.read_stream`, only ever add to the counts.
+    """
+    table = _daily_sightings(lake)
+    named = bronze if "landing" in bronze.columns else bronze.withColumn("landing", F.lit(""))
+    counts = named.where(has_id()).groupBy(*table.keys).agg(F.count("*").alias("sightings"))
+    return upsert_into(table, counts, lambda batch, number: batch.withColumn("batch", F.lit(number).cast("bigint")))
 
-def track_spells(lake: Lake, bronze: DataFrame, max_gap_days: int = 7) -> DataStreamWriter:
-    """Keep `listing_spells` current. A longer gap than `max_gap_days` splits a spell; a late row can mend it."""
-    table = _spell_table(lake)
 
-    def merge(batch: DataFrame, _: int) -> DataFrame:
-        days = batch.groupBy(*POSTING, F.col("landing_date").alias("spell_start")).agg(
-            F.max("landing_date").alias("spell_end"), F.count("*").alias("sightings")
-        )
-        known = table.read().join(days, list(POSTING), "left_semi").select(*POSTING, F.inline("spells"))
-        return _merge_spells(known.unionByName(days), max_gap_days)
+def listing_spells(lake: Lake, max_gap_days: int = 7) -> DataFrame:
+    """One row per spell of each posting, with its first and last landing date and its sightings.
 
-    return upsert_into(table, bronze.where(has_id()).select(*POSTING, "landing_date"), merge)
+    A gap of more than `max_gap_days` splits a spell, and a late row can mend it. Once a folder has been landed
+    again, what arrived of it in earlier batches no longer counts.
+    """
+    days, folder = _daily_sightings(lake).read(), ["source", "landing_date"]
+    arrivals = days.where(F.col("landing") != "").groupBy(*folder, "landing").agg(F.min("batch").alias("since"))
+    newest = arrivals.groupBy(*folder).agg(F.max("since").alias("since"))
+    standing = lookup_join(days, newest, folder, ["source_job_id"], "left").where("since IS NULL OR batch >= since")
+
+    timeline = Window.partitionBy(*POSTING).orderBy("landing_date")
+    gap = F.datediff("landing_date", F.lag("landing_date").over(timeline))
+    return (
+        standing.withColumn("after_gap", gap > max_gap_days)
+        .withColumn("spell", F.count_if("after_gap").over(timeline))
+        .groupBy(*POSTING, "spell")
+        .agg(
+            F.min("landing_date").alias("spell_start"),
+            F.max("landing_date").alias("spell_end"),
+            F.sum("sightings").alias("sightings"),
+        )
+        .drop("spell")
+    )
 
 
-def aggregator_matches(lake: Lake) -> KeyedTable:
-    """The aggregator's postings whose job was also seen on a company board of `other_source`."""
-    schema = "job_id string, dedup_hash string, other_source string"
-    keys = ("job_id", "dedup_hash", "other_source")
-    return KeyedTable(lake.spark, lake.path("live/aggregator_matches"), schema, keys)
+def match_aggregator(lake: Lake, bronze: DataFrame) -> DataStreamWriter:
+    """Keep the days behind `aggregator_matches` current, from the aggregator's stream and the boards'.
 
+    The aggregator's days are kept per posting and the boards' per source, so copies of a job multiply nothing.
+    """
+    table = _days_per_job(lake)
+    records = bronze.where(has_id()).withColumn("dedup_hash", dedup_hash())
+    sides = records.withColumn("job_id", F.when(F.col("source") == AGGREGATOR, job_id()).otherwise(""))
+    return upsert_into(table, sides.groupBy(*table.keys).agg(F.collect_set("landing_date").alias("days")))
 
-def match_aggregator(lake: Lake, bronze: DataFrame, max_days: int = 3) -> DataStreamWriter:
-    """Join the aggregator's stream with the boards' on content, at most `max_days` apart, into `aggregator_matches`.
 
-    Each batch stores its distinct sightings, then pairs the new ones of either side with all of the other.
-    Board sightings are kept per source and day, not per posting, so copies of a job multiply nothing.
-    """
+def aggregator_matches(lake: Lake, max_days: int = 3) -> DataFrame:
+    """The aggregator's postings whose job was seen on a company board of `other_source` at most `max_days` apart."""
+    seen, on_aggregator = _days_per_job(lake).read(), F.col("source") == AGGREGATOR
+    boards = seen.where(~on_aggregator).selectExpr("dedup_hash", "source AS other_source", "days AS board_days")
 
-    def sightings(side: Column, identity: Column) -> DataFrame:
-        return bronze.where(side & has_id()).select(dedup_hash().alias("dedup_hash"), "landing_date", identity)
-
-    aggregator = sightings(F.col("source") == AGGREGATOR, job_id().alias("job_id"))
-    boards = sightings(F.col("source") != AGGREGATOR, F.col("source").alias("other_source"))
-    both = aggregator.unionByName(boards, allowMissingColumns=True)
-
-    def new_matches(batch: DataFrame, number: int) -> DataFrame:
-        numbered = batch.distinct().withColumn("batch", F.lit(number).cast("bigint"))
-        seen = lake.save("live/sightings", numbered, partition_by=("batch",))
-        hashes = seen.where(F.col("batch") == number).select("dedup_hash").distinct()
-        touched = lookup_join(seen, hashes, ["dedup_hash"], spread_by=["job_id"], how="left_semi")
-        touched = lake.save("live/touched_sightings", touched)
-        on_boards = (
-            touched.where(F.col("other_source").isNotNull())
-            .groupBy("dedup_hash", "other_source")
-            .agg(F.collect_set("landing_date").alias("days"), F.max("batch").alias("board_batch"))
-        )
-        listed = touched.where(F.col("job_id").isNotNull()).drop("other_source")
-        is_new = F.greatest("batch", "board_batch") == number
-        is_near = F.exists("days", lambda day: F.abs(F.datediff(day, "landing_date")) <= max_days)
-        met = salted_join(listed, on_boards, ["dedup_hash"], spread_by=["job_id"]).where(is_new & is_near)
-        return met.select("job_id", "dedup_hash", "other_source").distinct()
+    def near_a_board_day(day: Column) -> Column:
+        return F.exists("board_days", lambda other: F.abs(F.datediff(day, other)) <= max_days)
 
-    return upsert_into(aggregator_matches(lake), both, new_matches)
+    met = salted_join(seen.where(on_aggregator), boards, ["dedup_hash"], spread_by=["job_id"])
+    return met.where(F.exists("days", near_a_board_day)).select("job_id", "dedup_hash", "other_source")
 
 
-def _spell_table(lake: Lake) -> KeyedTable:
-    """A posting's spells share one row, so that two spells joining is an upsert and not a delete."""
-    schema = """
-        source string, source_job_id string,
-        spells array<struct<spell_start: date, spell_end: date, sightings: bigint>>"""
-    return KeyedTable(lake.spark, lake.path("live/listing_spells"), schema, POSTING)
+def _daily_sightings(lake: Lake) -> KeyedTable:
+    schema = "source string, source_job_id string, landing_date date, landing string, sightings bigint, batch bigint"
+    return KeyedTable(lake.spark, lake.path("live/daily_sightings"), schema, (*POSTING, "landing_date", "landing"))
 
 
-def _merge_spells(spans: DataFrame, max_gap_days: int) -> DataFrame:
-    timeline = Window.partitionBy(*POSTING).orderBy("spell_start", "spell_end")
-    reached = F.max("spell_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    spells = (
-        spans.withColumn("after_gap", F.datediff("spell_start", reached) > max_gap_days)
-        .withColumn("spell", F.count_if("after_gap").over(timeline))
-        .groupBy(*POSTING, "spell")
-        .agg(
-            F.min("spell_start").alias("spell_start"),
-            F.max("spell_end").alias("spell_end"),
-            F.sum("sightings").alias("sightings"),
-        )
-    )
-    spell = F.struct("spell_start", "spell_end", "sightings")
-    return spells.groupBy(*POSTING).agg(F.collect_list(spell).alias("spells"))
+def _days_per_job(lake: Lake) -> KeyedTable:
+    schema = "dedup_hash string, source string, job_id string, days array<date>"
+    return KeyedTable(lake.spark, lake.path("live/days_per_job"), schema, ("dedup_hash", "source", "job_id"))

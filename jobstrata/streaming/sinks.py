@@ -1,8 +1,10 @@
 """Exactly-once output of micro-batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,18 +40,19 @@ def append_to(path: str, stream: DataFrame) -> DataStreamWriter:
     return _each_update(stream, path, apply)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], carry: Sequence[str] = ()) -> DataFrame:
-    """Each key once, in the micro-batch that first shows it, with `arrived_at` and one row's `carry` columns.
+def thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch, without state or a shuffle.
 
-    This is `dropDuplicates` written as an aggregation for update mode. Unlike that, it combines rows
-    before the shuffle, so a key that floods a batch does not flood one task. Batches are told apart by
-    their start time, which the checkpoint keeps for replays; the clock must not run backwards between them.
+    `dropDuplicates` does not combine rows before its shuffle. After this, a key that floods a stream
+    no longer floods one of its tasks.
     """
-    batch_time = F.current_timestamp()
-    carried = (F.min(F.struct(*carry))[column].alias(column) for column in carry)
-    stamped = stream.withColumn("arrived_at", batch_time)
-    earliest = stamped.groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"), *carried)
-    return earliest.where(F.col("arrived_at") == batch_time)
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    return stream.mapInArrow(first_rows, stream.schema)
 
 
 def _each_update(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

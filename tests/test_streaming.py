@@ -1,16 +1,19 @@
 """Streams batch by batch: late rows, restarts and replayed batches."""
 
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobstrata import schemas
 from jobstrata.layers.roles import BUILT_IN_ROLES, role_taxonomy
 from jobstrata.operators import lexicon
+from jobstrata.session import STATE_ON_DISK
 from jobstrata.sources.keyed_table import KeyedTable
 from jobstrata.streaming import layers, monitors, queries, sightings
-from jobstrata.streaming.replay import run_available
+from jobstrata.streaming.replay import replay, run_available
 from tests import brute_force
 from tests.builders import bag, bronze, day, feed_pages, frame, read_table, rows, sha256, silver
 
@@ -91,6 +94,49 @@ def test_a_late_row_joins_two_spells(spark, lake, inbox):
     assert bag(sightings.listing_spells(lake), "spell_end", "sightings") == [(day(22), 6), (day(30), 1)]
 
 
+def test_a_folder_that_is_landed_again_replaces_its_sightings(spark, lake):
+    def land(*records):
+        lake.bronze.write(bronze(spark, *records).repartition(2))
+        run_available(sightings.track_spells(lake, lake.bronze.read_stream(batch_files=1)))
+        return bag(sightings.listing_spells(lake), "source_job_id", "spell_end", "sightings")
+
+    assert land(sighting(1), sighting(2, "gone")) == [("1", day(1), 1), ("gone", day(2), 1)]
+    assert land(sighting(2), sighting(2)) == [("1", day(2), 3)]
+    assert land(sighting(2)) == [("1", day(2), 2)]
+
+
+@pytest.mark.parametrize("job", [sightings.track_spells, sightings.match_aggregator])
+def test_a_batch_reads_nothing_stored_and_writes_only_what_it_touches(spark, lake, inbox, monkeypatch, job):
+    monkeypatch.delattr(KeyedTable, "read")
+    deliver = inbox(schemas.BRONZE, partial(job, lake))
+    deliver(bronze(spark, *(sighting(1, name, company=name) for name in "abc")))
+    deliver(bronze(spark, *[sighting(2, "a", company="a")] * 50))
+    assert spark.read.parquet(lake.path("live/*/changes/commit=1")).count() == 1
+
+
+def test_a_replay_keeps_its_state_on_disk_and_leaves_the_callers_session_alone(spark, lake):
+    before, seen = spark.conf.getAll, []
+
+    def job(stream):
+        def note(batch, _):
+            seen.append((spark.conf.getAll, batch.sparkSession.conf.getAll))
+
+        return stream.writeStream.option("checkpointLocation", lake.root).foreachBatch(note)
+
+    replay(bronze(spark, sighting(1)), job, state_partitions=2)
+    ((callers, streams),) = seen
+    own = STATE_ON_DISK | {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "America/St_Johns"}
+    assert callers == before and own.items() <= streams.items()
+
+
+def test_an_alert_is_not_repeated_when_the_clock_has_run_backwards(spark, lake, inbox, monkeypatch):
+    deliver = inbox(schemas.BRONZE, partial(monitors.raise_role_alerts, lake, roles=BUILT_IN_ROLES))
+    for year in (2031, 2030):
+        monkeypatch.setattr(F, "current_timestamp", partial(F.lit, datetime(year, 1, 1, tzinfo=UTC)))
+        deliver(bronze(spark, sighting(1)))
+    assert rows(monitors.role_alerts(lake), "batch") == [(0,)]
+
+
 def test_a_smaller_id_replaces_the_published_representative(spark, lake, inbox):
     deliver = inbox(schemas.SILVER, lambda stream: layers.maintain_fact(lake, stream))
     deliver(silver(spark, {"job_id": "m", "dedup_hash": "H", "title": "First"}))
