@@ -7,13 +7,3 @@ from pyspark.sql import functions as F
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The members that both sets have over those that either has; 0 for two empty sets."""
     return F.size(F.array_intersect(left, right)) / F.greatest(F.size(F.array_union(left, right)), F.lit(1))
-
-
-def non_empty_subsets(members: Column | str) -> Column:
-    """All 2^n - 1 non-empty subsets, each in the order of `members`."""
-
-    def with_and_without(subsets: Column, member: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda subset: F.concat(subset, F.array(member))))
-
-    subsets = F.aggregate(members, F.array(F.slice(members, 1, 0)), with_and_without)
-    return F.filter(subsets, lambda subset: F.size(subset) > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobstrata.functions.text import key_form
 from jobstrata.operators.components import connected_components
 from jobstrata.operators.joins import fan_out_join, salted_join
-from jobstrata.operators.similar_texts import PHRASE_WORDS, similar_texts
+from jobstrata.operators.similar_texts import PHRASE_WORDS, similar_texts, spanning_pairs
 from jobstrata.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def near_duplicate_pairs(jobs: DataFrame) -> DataFrame:
     copies, texts = _distinct_texts(jobs)
     repeated = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
     matches = materialize(similar_texts(texts).union(repeated).toDF("text_a", "text_b", "similarity"))
-    halves = salted_join(copies.toDF("a", "text_a"), matches, ["text_a"], spread_by=["a"])
+    halves = materialize(fan_out_join(copies.toDF("a", "text_a"), matches, ["text_a"], spread_by=["a"]))
     pairs = fan_out_join(halves, copies.toDF("b", "text_b"), ["text_b"], spread_by=["a"])
     return pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("job_id_a"), F.greatest("a", "b").alias("job_id_b"), "similarity"
@@ -29,7 +29,7 @@ def near_duplicate_pairs(jobs: DataFrame) -> DataFrame:
 def near_duplicate_groups(jobs: DataFrame) -> DataFrame:
     """One row per job that has a near duplicate: the smallest id of its chain of them, and the chain's size."""
     copies, texts = _distinct_texts(jobs)
-    chains = connected_components(similar_texts(texts, spanning=True))
+    chains = connected_components(spanning_pairs(texts))
     chained = salted_join(copies, chains.toDF("text_id", "chain"), ["text_id"], spread_by=["job_id"], how="left")
     members = materialize(chained.select("job_id", F.coalesce("chain", "text_id").alias("group")))
     groups = members.groupBy("group").agg(F.min("job_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -1,9 +1,9 @@
-"""Exact nearest neighbours by Jaccard similarity among small sets, such as the skills of postings.
+"""Nearest neighbours by Jaccard similarity among sets such as the skills of postings, in linear time.
 
-Among the items that contain a given subset, the smallest are the most similar to anyone who shares
-exactly that subset with them. So every subset keeps a short list of its smallest items, and a set
-finds its true nearest neighbours by reading the lists of its own subsets. No two items are compared
-merely because they have a popular member in common, and equal sets are handled once.
+Each distinct set joins a bounded number of buckets: one per member, one for itself, and one for each of its MinHash
+sketches, which are its first few members in a number of random orders. Short sketches find distant neighbours in
+sparse data and long ones near neighbours in dense data. Every bucket keeps a short list of its smallest items, as
+those have least besides what it shares, and a set is scored exactly against the lists of its own buckets.
 """
 
 from collections.abc import Sequence
@@ -11,34 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.functions.sets import jaccard, non_empty_subsets
-from jobstrata.operators.joins import fan_out_join, salted_join
+from jobstrata.functions.evaluation import once
+from jobstrata.functions.sets import jaccard
+from jobstrata.operators.joins import salted_join
 from jobstrata.operators.ranking import top_per_key
 from jobstrata.sources.scratch import materialize
 
-WIDE_ABOVE = 10
+ORDERS = 32
+SKETCH_LENGTHS = (2, 3, 4, 5, 6, 8, 11, 16)
 
 
-def nearest_sets(items: DataFrame, count: int, wide_above: int = WIDE_ABOVE) -> DataFrame:
-    """For each item, the `count` most similar items of other owners that share a member with it.
+def nearest_sets(items: DataFrame, count: int, orders: int = ORDERS) -> DataFrame:
+    """For each item, `count` very similar items of other owners that share a member with it, or all if fewer do.
 
-    `items` has a unique `item`, a non-null `owner` and sorted, distinct `members`. The result has `item`,
-    `place`, `neighbour` and `similarity`. Sets of more than `wide_above` members have too many subsets
-    to list, and are compared with the distinct sets that share a member with them instead.
+    `items` has a unique `item`, a non-null `owner` and sorted, distinct `members`. The result has `item`, `place`,
+    `neighbour` and the exact `similarity`. The neighbours are the nearest or close to it; more `orders` get closer.
     """
     items = materialize(items.select("item", "owner", "members")).where(F.size("members") > 0)
-    delegates = materialize(_shortlist(items, ["members"], ["item"], count))
-    askers = delegates.where(F.col("place") == 1).select("members")
-    offers = delegates.drop("place").toDF("neighbour", "owner", "offered")
-    asks_wide, offers_wide = F.size("members") > wide_above, F.size("offered") > wide_above
-
-    candidates = _meet_at_subsets(askers.where(~asks_wide), offers.where(~offers_wide), count)
-    if not askers.where(asks_wide).isEmpty():
-        candidates = candidates.unionByName(
-            _meet_at_members(offers, "offered", askers.where(asks_wide), "members")
-        ).unionByName(_meet_at_members(askers.where(~asks_wide), "members", offers.where(offers_wide), "offered"))
-
-    scored = candidates.withColumn("distance", -jaccard("members", "offered"))
+    scored = candidates(items, count, orders).withColumn("distance", -jaccard("members", "offered"))
     nearest = (
         _shortlist(scored.drop("offered"), ["members"], ["distance", "neighbour"], count)
         .groupBy("members")
@@ -57,22 +47,41 @@ def nearest_sets(items: DataFrame, count: int, wide_above: int = WIDE_ABOVE) ->
     )
 
 
+def candidates(items: DataFrame, count: int, orders: int = ORDERS) -> DataFrame:
+    """Each distinct set of `members` with every `neighbour` on the lists of its buckets, its `owner` and `offered` set.
+
+    Buckets hold only row numbers. The sets are joined back once the repeated pairs are gone.
+    """
+    delegates = _shortlist(items, ["members"], ["item"], count)
+    delegates = materialize(delegates.withColumn("number", F.monotonically_increasing_id()))
+    hashed = delegates.withColumns({name: F.xxhash64(name) for name in ("item", "owner")} | {"size": F.size("members")})
+    entries = materialize(hashed.withColumn("bucket", F.explode(_buckets(orders))).drop("members"))
+    lists = _shortlist(entries, ["bucket"], ["size", F.xxhash64("bucket", "item")], count)
+    lists = lists.groupBy("bucket").agg(F.collect_list("number").alias("listed"))
+
+    met = salted_join(entries.where("place = 1").select("bucket", "number"), lists, ["bucket"], spread_by=["number"])
+    offers = met.groupBy("number").agg(F.array_distinct(F.flatten(F.collect_list("listed"))).alias("offers"))
+    pairs = offers.join(delegates.hint("merge"), "number").select("members", F.explode("offers").alias("number"))
+    offered = delegates.selectExpr("number", "item AS neighbour", "owner", "members AS offered")
+    return salted_join(materialize(pairs), offered, ["number"], spread_by=["members"]).drop("number")
+
+
 def _shortlist(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The rows of each key that can be among its first `count` after any one owner is excluded."""
     return top_per_key(top_per_key(rows, [*keys, "owner"], order, count), keys, order, 2 * count)
 
 
-def _meet_at_subsets(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
-    """A pair is kept only at the subset that is its whole intersection, so it comes up once."""
-    listed = offers.withColumn("subset", F.explode(non_empty_subsets("offered")))
-    smallest = _shortlist(listed, ["subset"], [F.size("offered"), "neighbour"], count).drop("place")
-    probes = askers.withColumn("subset", F.explode(non_empty_subsets("members")))
-    met = fan_out_join(probes, smallest, ["subset"], spread_by=["members"])
-    return met.where(F.size(F.array_intersect("members", "offered")) == F.size("subset")).drop("subset")
+def _buckets(orders: int) -> Column:
+    """A bucket is named by its subset, whichever order drew it, so a small set has few."""
 
+    def sketches(order: Column) -> Column:
+        ranked = F.transform("members", lambda member: F.struct(F.xxhash64(order, member), member.alias("member")))
+        lengths = F.filter(F.lit(list(SKETCH_LENGTHS)), lambda length: length < F.size("members"))
+        return once(
+            F.sort_array(ranked)["member"],
+            lambda drawn: F.transform(lengths, lambda length: F.xxhash64(F.sort_array(F.slice(drawn, 1, length)))),
+        )
 
-def _meet_at_members(many: DataFrame, many_set: str, wide: DataFrame, wide_set: str) -> DataFrame:
-    """A pair is kept only at its first common member, so it comes up once."""
-    left, right = many.withColumn("member", F.explode(many_set)), wide.withColumn("member", F.explode(wide_set))
-    met = fan_out_join(left, right, ["member"], spread_by=[many_set])
-    return met.where(F.col("member") == F.array_min(F.array_intersect(many_set, wide_set))).drop("member")
+    alone = F.transform("members", lambda member: F.xxhash64(F.array(member)))
+    sketched = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(orders)), sketches))
+    return F.array_distinct(F.concat(alone, sketched, F.array(F.xxhash64("members"))))

@@ -27,16 +27,12 @@ _BANDS = 28
 _HASHES_PER_BAND = 7
 
 
-def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE, spanning: bool = False) -> DataFrame:
-    """Pairs `a` < `b` of ids whose exact Jaccard `similarity` is at least `MIN_SIMILARITY`.
+def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+    """Pairs `a` < `b` of ids whose exact Jaccard `similarity` is at least `MIN_SIMILARITY`. A few may be missed.
 
-    `texts` has a unique `text_id` and a `text` of at least `PHRASE_WORDS` words in key form. With
-    `spanning`, the pairs only have to connect the same texts as all pairs would, and may repeat. A crowd
-    of near copies then costs one comparison with its leader per member.
+    `texts` has a unique `text_id` and a `text` of at least `PHRASE_WORDS` words in key form.
     """
-    hashes = F.transform(phrases("text", PHRASE_WORDS), lambda phrase: F.xxhash64(phrase))
-    texts = materialize(texts.select("text_id", "text", _band_buckets(hashes).alias("buckets")))
-    entries = texts.select("text_id", F.explode("buckets").alias("bucket"))
+    texts, entries = _bucketed(texts)
 
     # One member more than a small bucket may have is enough to tell that a bucket is crowded.
     heads = top_per_key(entries, ["bucket"], ["text_id"], crowded_above + 1)
@@ -46,20 +42,26 @@ def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE, spanning
 
     small = buckets.where(~is_crowded).withColumn("a", F.explode("members"))
     candidates = small.select("a", F.explode("members").alias("b"))
-    leaders = buckets.where(is_crowded).select("bucket", F.array_min("members").alias("leader"))
-    if leaders.isEmpty():
+    crowded = buckets.where(is_crowded).select("bucket")
+    if crowded.isEmpty():
         return _verified(candidates, texts)
+    crowd = texts.join(lookup_join(entries, crowded, ["bucket"], spread_by=["text_id"]), "text_id", "left_semi")
+    return _verified(candidates.union(prefix_candidates(crowd.withColumn("chain", F.col("text_id")))), texts)
+
 
-    followers = lookup_join(entries, leaders, ["bucket"], spread_by=["text_id"]).select("leader", "text_id")
-    followers = materialize(followers.distinct())
-    crowd = texts.join(followers, "text_id", "left_semi")
-    if not spanning:
-        return _verified(candidates.union(prefix_candidates(crowd.withColumn("chain", F.col("text_id")))), texts)
+def spanning_pairs(texts: DataFrame) -> DataFrame:
+    """Similar pairs, some repeated, that connect exactly the texts that all similar pairs would.
 
-    spokes = materialize(_verified(followers.toDF("a", "b"), texts))
-    chained = crowd.join(connected_components(spokes).toDF("text_id", "chain"), "text_id", "left")
+    Each text is first chained to the leaders of its buckets, which settles a crowd of near copies with a few
+    comparisons per member. The exact prefix filter then finds every similar pair across chains, among all texts.
+    """
+    texts, entries = _bucketed(texts)
+    leaders = entries.groupBy("bucket").agg(F.min("text_id").alias("a"), F.count("*").alias("size")).where("size > 1")
+    followers = lookup_join(entries.toDF("b", "bucket"), leaders, ["bucket"], spread_by=["b"])
+    spokes = materialize(_verified(followers, texts))
+    chained = texts.join(connected_components(spokes).toDF("text_id", "chain"), "text_id", "left")
     across_chains = prefix_candidates(chained.withColumn("chain", F.coalesce("chain", "text_id")))
-    return spokes.union(_verified(candidates.union(across_chains), texts))
+    return spokes.union(_verified(across_chains, texts))
 
 
 def prefix_candidates(texts: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def prefix_candidates(texts: DataFrame) -> DataFrame:
 
     # Of two texts in different chains, at least one is outside the phrase's largest chain.
     largest = first_per_key(holders.groupBy("phrase", "chain").count(), ["phrase"], [F.desc("count"), "chain"])
-    outsiders = salted_join(holders, largest, ["phrase", "chain"], spread_by=["text_id"], how="left_anti")
+    outsiders = materialize(salted_join(holders, largest, ["phrase", "chain"], spread_by=["text_id"], how="left_anti"))
     others = outsiders.withColumnsRenamed({name: f"other_{name}" for name in ("text_id", "chain", "size", "rest")})
 
     shape, other_shape = ["phrase", "size", "rest"], ["phrase", "other_size", "other_rest"]
@@ -82,11 +84,18 @@ def prefix_candidates(texts: DataFrame) -> DataFrame:
     promising = fan_out_join(shapes, shapes.toDF(*other_shape), ["phrase"], spread_by=["size", "rest"]).where(
         at_most / (F.col("size") + F.col("other_size") - at_most) >= MIN_SIMILARITY
     )
-    wanted = materialize(fan_out_join(holders, promising, shape, spread_by=["text_id"]))
+    wanted = materialize(fan_out_join(holders, materialize(promising), shape, spread_by=["text_id"]))
     pairs = fan_out_join(wanted, others, other_shape, spread_by=["text_id"])
     return pairs.where(F.col("chain") != F.col("other_chain")).select("text_id", "other_text_id").toDF("a", "b")
 
 
+def _bucketed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts, stored, and one row per `text_id` and MinHash `bucket`."""
+    hashes = F.transform(phrases("text", PHRASE_WORDS), lambda phrase: F.xxhash64(phrase))
+    stored = materialize(texts.select("text_id", "text", _band_buckets(hashes).alias("buckets")))
+    return stored, stored.select("text_id", F.explode("buckets").alias("bucket"))
+
+
 def _band_buckets(phrase_hashes: Column) -> Column:
     """One bucket id per MinHash band. Each hash function is a multiplication modulo 2^64."""
     shape = (_BANDS, _HASHES_PER_BAND)
@@ -124,7 +133,8 @@ def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     wording = texts.select("text_id", "text")
 
     # A leader has the smallest id of its crowd, so it is side a that can be hot.
-    pairs = salted_join(ordered.toDF("a", "b").distinct(), wording.toDF("a", "text_a"), ["a"], spread_by=["b"])
+    pairs = materialize(ordered.toDF("a", "b").distinct())
+    pairs = salted_join(pairs, wording.toDF("a", "text_a"), ["a"], spread_by=["b"])
     pairs = pairs.join(wording.toDF("b", "text_b").hint("merge"), "b")
     sets = F.struct(*(phrases(f"text_{side}", PHRASE_WORDS).alias(side) for side in "ab"))
     scored = pairs.withColumn("similarity", pinned(once(sets, lambda pair: jaccard(pair["a"], pair["b"]))))

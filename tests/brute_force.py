@@ -45,10 +45,10 @@ def similar_pairs(texts):
     return {pair for pair in scored if pair[2] >= 0.8}
 
 
-def assert_nearest(found, items, count):
-    """`found` must hold valid neighbours, in order, whose similarities are the best possible."""
+def assert_nearest(found, items, count, share):
+    """`found` must hold enough valid neighbours, in order, with at least `share` of the best possible similarity."""
     known = {item: (owner, set(members)) for item, owner, members in items}
-    listed = defaultdict(list)
+    listed, best = defaultdict(list), 0
     for item, place, neighbour, similarity in sorted(found):
         assert place == len(listed[item]) + 1
         listed[item].append((-similarity, neighbour))
@@ -59,4 +59,6 @@ def assert_nearest(found, items, count):
             if other_owner != owner and members & offered
         }
         assert listed[item] == sorted(possible.intersection(listed[item]))
-        assert [distance for distance, _ in listed[item]] == [distance for distance, _ in sorted(possible)[:count]]
+        assert len(listed[item]) == min(count, len(possible))
+        best -= sum(distance for distance, _ in sorted(possible)[:count])
+    assert sum(similarity for *_, similarity in found) >= share * best - 1e-9

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobstrata.analytics.market import percentage
-from jobstrata.functions import json_values, keys, sets, text, times
+from jobstrata.functions import json_values, keys, text, times
 from tests.builders import apply, bronze, frame, rows, sha256
 
 
@@ -144,6 +144,7 @@ def test_json_must_be_one_whole_value(spark):
         (json_values.json_number, {"5": 5.0, "5.5": 5.5, "1e2": 100.0, '"5"': None, "true": None}),
         (json_values.json_id, {"12.0": "12", "1e3": "1000", "0": "0", "-0e0": "0", "12.50": "12.5", '" "': " "}),
         (json_values.json_id, {"4.0010719885e9": "4001071988.5", "1" * 30: "1" * 30, "1e22": str(10**22)}),
+        (json_values.json_id, {"1e-30": f"0.{'0' * 29}1", "-1.25e-3": "-0.00125", "1e300": str(10**300)}),
         (json_values.json_id, dict.fromkeys(['""', "true", "null", "[1]", '{"a": 1}', "1e999", None])),
     ],
 )
@@ -163,10 +164,6 @@ def test_keys(spark):
     ]
 
 
-def test_subsets_keep_their_order(spark):
-    assert apply(spark, sets.non_empty_subsets, [["a", "b"], []], "array<string>") == [[["a"], ["b"], ["a", "b"]], []]
-
-
 def test_percentage_takes_exact_halves_up(spark):
     counts = frame(spark, "part bigint, total bigint", [(1, 16), (23, 2000), (1, 3), (10**15, 10**15)])
     assert rows(counts.select(percentage(counts.part, counts.total))) == [(6.3,), (1.2,), (33.3,), (100.0,)]

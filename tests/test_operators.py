@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from jobstrata.operators import joins, lexicon
 from jobstrata.operators.components import connected_components
 from jobstrata.operators.lexicon import Lexicon
-from jobstrata.operators.nearest_sets import nearest_sets
+from jobstrata.operators.nearest_sets import candidates, nearest_sets
 from jobstrata.operators.quantiles import exact_quantiles
-from jobstrata.operators.similar_texts import prefix_candidates, similar_texts
+from jobstrata.operators.similar_texts import prefix_candidates, similar_texts, spanning_pairs
 from tests import brute_force
 from tests.builders import bag, frame, rows
 
+ITEMS = "item string, owner string, members array<string>"
+
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", [None, "BROADCAST_ROWS", "BROADCAST_BYTES"])
@@ -23,11 +25,22 @@ def test_lookup_join_broadcasts_only_what_measures_small(spark, monkeypatch, how
         monkeypatch.setattr(joins, limit, 1)
     many = frame(spark, "id int, key string", enumerate(["hot"] * 300 + ["rare", "unknown", None]))
     table = frame(spark, "key string, value int", [("hot", 1), ("rare", 2), ("unused", 3), (None, 4)])
-    joined = joins.lookup_join(many, table, ["key"], ["id"], how)
+    with monkeypatch.context() as patched:
+        patched.delattr(type(table), "toArrow")
+        joined = joins.lookup_join(many, table, ["key"], ["id"], how)
     assert bag(joined) == bag(many.join(table, "key", how))
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == (limit is None)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_sparse_join_is_exact_behind_a_filter_full_of_false_hits(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    many = frame(spark, "key int, id int", [(key, n) for n, key in enumerate([None, *range(400), *[7] * 200])])
+    table = frame(spark, "key int, value int", [(key, 1) for key in [None, *range(0, 500, 7)]])
+    assert bag(joins.sparse_join(many, table, ["key"], ["id"], how)) == bag(many.join(table, "key", how))
+
+
 @pytest.mark.parametrize("whole_words", [False, True])
 @pytest.mark.parametrize("inline_entries", [0, 1000])
 def test_lexicon_equals_brute_force(spark, monkeypatch, whole_words, inline_entries):
@@ -106,16 +119,31 @@ def test_spanning_pairs_connect_a_drifting_crowd_with_few_comparisons(spark):
     texts = {f"copy{n}": " ".join([*words[:60], f"own{n}"]) for n in range(600)}
     texts |= {f"drift{n}": " ".join(words[n : n + 60]) for n in [*range(1, 40, 2), 60, 62]}
     expected = brute_force.similar_pairs(texts)
-    found = rows(similar_texts(frame(spark, "text_id string, text string", texts.items()), 2, spanning=True))
+    found = rows(spanning_pairs(frame(spark, "text_id string, text string", texts.items())))
     assert set(found) <= expected and len(found) < 5 * len(texts)
     assert brute_force.components(pair[:2] for pair in found) == brute_force.components(pair[:2] for pair in expected)
 
 
-@pytest.mark.parametrize("wide_above", [0, 4, 10])
-def test_nearest_sets_are_exact(spark, wide_above):
+def test_small_sets_get_their_nearest(spark):
     rng = random.Random(13)
     owners = ["big", "big", "big", "", *"abc"]
     items = [(f"item{n:03}", rng.choice(owners), sorted(rng.sample("stuvwxyz", rng.randint(0, 7)))) for n in range(200)]
     items += [(f"copy{n:03}", "big", ["s", "t"]) for n in range(100)] + [("far", "a", ["q"]), ("near", "b", ["q", "r"])]
-    table = frame(spark, "item string, owner string, members array<string>", items)
-    brute_force.assert_nearest(rows(nearest_sets(table, 3, wide_above)), items, 3)
+    brute_force.assert_nearest(rows(nearest_sets(frame(spark, ITEMS, items), 3)), items, 3, share=0.99)
+
+
+def random_items(count, sizes):
+    rng, skills = random.Random(17), [f"skill{n}" for n in range(45)]
+    owners = ["big"] * 50 + [f"small{n}" for n in range(100)]
+    return [(f"item{n}", rng.choice(owners), sorted(rng.sample(skills, rng.choice(sizes)))) for n in range(count)]
+
+
+@pytest.mark.parametrize("sizes", [range(3, 31), [11]])
+def test_sets_of_any_size_get_nearly_their_nearest(spark, sizes):
+    items = random_items(1_000, sizes)
+    brute_force.assert_nearest(rows(nearest_sets(frame(spark, ITEMS, items), 5)), items, 5, share=0.95)
+
+
+def test_twice_the_sets_give_about_twice_the_candidates(spark):
+    few, many = (candidates(frame(spark, ITEMS, random_items(n, [11])), 2, orders=8).count() for n in (3_000, 6_000))
+    assert many < 2.4 * few
