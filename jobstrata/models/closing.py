@@ -8,22 +8,22 @@ from jobstrata.functions.json_values import json_string, parse_json
 from jobstrata.functions.keys import POSTING, has_id, job_id
 from jobstrata.models.features import is_held_out, value_tokens, with_features, word_tokens
 from jobstrata.models.training import with_probability
-from jobstrata.operators.ranking import latest
 
 
-def predict_early_close(bronze: DataFrame, days: int = 14, with_recent: bool = False) -> DataFrame:
+def predict_early_close(bronze: DataFrame, days: int = 14, with_recent: bool = False, width: int = 2**15) -> DataFrame:
     """The `risk` that a posting is last seen less than `days` after its first sighting, from that sighting alone.
 
     It is learned from postings with a known outcome: those that appeared after the first landing, and at
     least `days` before the last one. `with_recent` also scores the younger ones, whose `closed_early` is null.
+    All tokens are hashed into `width` features; keep that a few times the number of boards and title words.
     """
     sightings = bronze.where(has_id())
     sighting = F.struct(F.col("landing_date").alias("first_seen"), "title", "board_token", "remote", "raw_json")
     postings = sightings.groupBy(*POSTING).agg(F.min(sighting).alias("first"), F.max("landing_date").alias("last_seen"))
 
     first_seen = F.col("first_seen")
-    is_new = first_seen > sightings.agg(F.min("landing_date")).scalar()
-    had_time = F.datediff(latest(sightings, "landing_date"), first_seen) >= days
+    first_landing, last_landing = sightings.agg(F.min("landing_date"), F.max("landing_date")).first()
+    is_new, had_time = first_seen > F.lit(first_landing), F.datediff(F.lit(last_landing), first_seen) >= days
     observed = postings.select(*POSTING, "first.*", "last_seen").where(is_new & (had_time | with_recent))
     described = observed.withColumn("posting", parse_json("raw_json")).withColumns(
         {
@@ -36,6 +36,6 @@ def predict_early_close(bronze: DataFrame, days: int = 14, with_recent: bool = F
     tokens = F.concat(
         word_tokens("title"), value_tokens("source", "board_token", "remote", "department", "employment_type")
     )
-    examples = with_features(described, tokens, 2**15)
+    examples = with_features(described, tokens, width)
     examples = examples.select(*POSTING, "first_seen", "closed_early", "held_out", "features")
     return with_probability(examples, label="closed_early", name="risk", regularization=0.001)

@@ -34,7 +34,7 @@ def value_tokens(*columns: str) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}="), unicode_key_form(F.col(name).cast("string"))) for name in columns))
 
 
-def with_features(rows: DataFrame, tokens: Column, size: int) -> DataFrame:
-    """Hash tokens into `features`. The vector's size, and so the model's, does not grow with the data."""
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=size)
+def with_features(rows: DataFrame, tokens: Column, width: int) -> DataFrame:
+    """Hash all tokens into `width` `features`, so that a model does not grow with the data."""
+    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=width)
     return hasher.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")

@@ -12,11 +12,12 @@ from jobstrata.operators.ranking import first_per_key
 from jobstrata.sources.scratch import materialize
 
 
-def predict_pay(ranges: DataFrame) -> DataFrame:
+def predict_pay(ranges: DataFrame, width: int = 2**15) -> DataFrame:
     """Each posting's advertised `pay` beside the `predicted_pay` of such a job, in the same currency.
 
     A ridge regression on log pay makes role, level, place, employer and currency act as factors.
-    It learns from the first valid range of the postings that are not `held_out`.
+    It learns from the first valid range of the postings that are not `held_out`. All tokens are hashed
+    into `width` features; keep that a few times the number of boards and title words.
     """
     offers = first_per_key(ranges.where("valid"), POSTING, ["position"]).withColumns(
         {field: json_string(feed_field("posting", field)) for field in ("location", "department", "employment_type")}
@@ -26,7 +27,7 @@ def predict_pay(ranges: DataFrame) -> DataFrame:
         word_tokens("location"),
         value_tokens("currency", "department", "employment_type", "board_token"),
     )
-    examples = with_features(offers, tokens, 2**15).withColumn("held_out", is_held_out(job_id()))
+    examples = with_features(offers, tokens, width).withColumn("held_out", is_held_out(job_id()))
     reported = ("source_job_id", "currency", "pay", "held_out")
     examples = materialize(examples.select(*reported, "features"))
 

@@ -1,9 +1,12 @@
 """Roles learned from the wording of postings, with labels and without."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +16,24 @@ from jobstrata.sources.scratch import materialize
 
 # A description is mostly about the employer, so unweighted it would drown what the title says of the role.
 TITLE_WEIGHT = 3
+WIDTH = 2**18
 
 
-def classify_roles(silver: DataFrame, role_labels: DataFrame) -> DataFrame:
+def classify_roles(silver: DataFrame, role_labels: DataFrame, width: int = WIDTH) -> DataFrame:
     """A `predicted_role` for every posting, also where no title pattern fits, beside its hand `label`.
 
     Multinomial naive Bayes trains in one aggregation and shrugs off a few wrong labels. It learns from
-    the labelled postings that are not `held_out`; with none, the prediction is null.
+    the labelled postings that are not `held_out`; with none, the prediction is null. Every word
+    counts, hashed into one of `width` buckets.
     """
-    labelled = _wording(silver).join(latest_labels(role_labels), "job_id", "left")
+    labelled = _wording(silver, width).join(latest_labels(role_labels), "job_id", "left")
     postings = materialize(labelled.withColumn("held_out", is_held_out("job_id")))
     training = postings.where(F.col("label").isNotNull() & ~F.col("held_out"))
     predicted = F.lit(None).cast("string")
     if not training.isEmpty():
         steps = [
             StringIndexer(inputCol="label", outputCol="role_number", handleInvalid="keep"),
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**16),
+            _bucket_counter("features", width),
             NaiveBayes(labelCol="role_number", smoothing=0.2),
         ]
         model = Pipeline(stages=steps).fit(training)
@@ -37,25 +42,38 @@ def classify_roles(silver: DataFrame, role_labels: DataFrame) -> DataFrame:
     return postings.select("job_id", "label", "held_out", predicted.alias("predicted_role"))
 
 
-def discover_families(silver: DataFrame, families: int = 20, seed: int = 7) -> DataFrame:
-    """A `family` number for every posting, by k-means on unit-length TF-IDF vectors of its wording alone.
+def discover_families(silver: DataFrame, families: int = 20, seed: int = 7, width: int = WIDTH) -> DataFrame:
+    """A `family` number for every posting, by k-means on the `word_vectors` of its wording alone."""
+    if silver.isEmpty():
+        return silver.select("job_id", F.lit(0).alias("family"))
+    postings = word_vectors(silver, width)
+    model = KMeans(predictionCol="family", k=families, maxIter=10, seed=seed).fit(postings)
+    return model.transform(postings).select("job_id", "family")
+
 
-    Words of less than 1% of the postings are left out: they name companies and products, not families.
+def word_vectors(silver: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Each posting's words, all of them, hashed into `width` buckets and weighted into unit-length `features`.
+
+    A word weighs by its rarity times the logarithm of its number of postings. So neither the words that everyone
+    uses nor the name of a single product count for much, and the words of a rare role count most.
     """
-    postings = materialize(_wording(silver))
-    if postings.isEmpty():
-        return postings.select("job_id", F.lit(0).alias("family"))
-    steps = [
-        CountVectorizer(inputCol="tokens", outputCol="counts", minDF=0.01, vocabSize=2**13),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(predictionCol="family", k=families, maxIter=10, seed=seed),
-    ]
-    return Pipeline(stages=steps).fit(postings).transform(postings).select("job_id", "family")
-
-
-def _wording(silver: DataFrame) -> DataFrame:
-    """Each posting's `tokens`. One token is always there, so that a vocabulary is never empty."""
+    postings = materialize(_wording(silver, width))
+    counted = _bucket_counter("counts", width).fit(postings).transform(postings)
+    rarity = IDF(inputCol="counts", outputCol="weighted").fit(counted)
+    idf = rarity.idf.toArray()
+    weights = Vectors.dense(idf * (math.log(rarity.numDocs + 1) - idf))
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(counted)
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighted).select("job_id", "features")
+
+
+def _wording(silver: DataFrame, width: int) -> DataFrame:
+    """The hash `buckets` of each posting's words. One is always there, so that no model is without features."""
     title = F.flatten(F.array_repeat(word_tokens("title"), TITLE_WEIGHT))
     tokens = F.concat(title, F.array_distinct(words("description", ANY_SCRIPT)), F.lit(["posting:"]))
-    return latest_rows(silver).select("job_id", tokens.alias("tokens"))
+    buckets = F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(width)).cast("string"))
+    return latest_rows(silver).select("job_id", buckets.alias("buckets"))
+
+
+def _bucket_counter(output: str, width: int) -> CountVectorizer:
+    """One feature for every bucket that occurs. Empty buckets would only dilute the smoothing."""
+    return CountVectorizer(inputCol="buckets", outputCol=output, vocabSize=width)

@@ -12,7 +12,7 @@ from jobstrata.models.closing import predict_early_close
 from jobstrata.models.duplicates import match_duplicates
 from jobstrata.models.features import is_held_out
 from jobstrata.models.pay import predict_pay
-from jobstrata.models.roles import classify_roles, discover_families
+from jobstrata.models.roles import classify_roles, discover_families, word_vectors
 from jobstrata.sources.tables import load_table
 from tests.builders import NOON, bag, frame, rows, run_statement, silver
 
@@ -30,6 +30,14 @@ def test_families_follow_the_roles(spark, sample_dir):
     assert (pure - labelled.label.value_counts().max()) / len(labelled) >= 0.2
 
 
+def test_a_role_of_under_one_percent_keeps_its_words_and_is_found(spark):
+    titles = ["Sales Manager", "Sales Lead"] * 300 + ["MLOps Engineer", "Android Engineer"] * 3
+    postings = silver(spark, *({"job_id": f"{title} {n}", "title": title} for n, title in enumerate(titles)))
+    assert {row.features.numNonzeros() for row in word_vectors(postings).collect()} == {2}
+    families = {(name.rsplit(" ", 1)[0], family) for name, family in rows(discover_families(postings))}
+    assert len(families) == len({family for _, family in families}) == 4
+
+
 def test_duplicates_are_recognized_among_held_out_pairs(spark, large_sample_dir):
     pairs = queries.duplicate_matcher(spark, large_sample_dir).where("held_out").toPandas()
     assert 2 * (pairs.same_job & pairs.predicted).sum() / (pairs.same_job.sum() + pairs.predicted.sum()) >= 0.87
