@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from jobstrata import schemas
 from jobstrata.analytics import market
-from jobstrata.feeds.fetch import MAX_PAGES, TIMEOUT_SECONDS, fetch_pages
-from jobstrata.feeds.registry import read_boards, select_boards
+from jobstrata.feeds.fetch import TIMEOUT_SECONDS, fetch_pages
+from jobstrata.feeds.registry import read_boards, select_boards, starter_boards
 from jobstrata.feeds.transport import HttpTransport
 from jobstrata.history import current, retention, versions
 from jobstrata.layers.bronze import RETENTION_DAYS, parse_lines, rejected_lines
@@ -23,12 +23,12 @@ from jobstrata.plans.landing import NothingToLand, land_bronze
 from jobstrata.plans.publish import publish_dimensions, publish_gold, publish_silver
 from jobstrata.plans.refresh import RefreshFailed, refresh, restart
 from jobstrata.quality.rules import check_silver
-from jobstrata.session import STATE_ON_DISK, get_session
+from jobstrata.session import get_session
 from jobstrata.sources.catalog import register_marts
 from jobstrata.sources.csv_results import export_result
 from jobstrata.sources.lake import Lake
 from jobstrata.streaming import layers, monitors, sightings
-from jobstrata.streaming.replay import run_available
+from jobstrata.streaming.replay import run_available, stream_session
 
 log = logging.getLogger("jobstrata")
 
@@ -62,22 +62,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = args.command(Lake(spark or get_session(settings=STATE_ON_DISK), args.root), args)
+        result = args.command(Lake(spark or get_session(), args.root), args)
     except (NothingToLand, RefreshFailed, retention.ArchiveMismatch) as failure:
         log.error("%s", failure)
         if isinstance(failure, NothingToLand):
-            failure.failed_pages.show(SHOWN_ROWS, truncate=60)
+            _present(failure.failed_pages, args.output)
         return 1
-    if result is not None and args.output:
-        log.info("saved to %s", export_result(result, args.output))
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=60)
+    if result is not None:
+        _present(result, args.output)
     return 0
 
 
+def _present(table: DataFrame, output: str | None) -> None:
+    if output:
+        log.info("saved to %s", export_result(table, output))
+    else:
+        table.show(SHOWN_ROWS, truncate=60)
+
+
 def _land(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Fetch the registered boards and land their postings in Bronze."""
-    boards = read_boards(lake.spark, args.registry)
+    boards = read_boards(lake.spark, args.registry) if args.registry else starter_boards(lake.spark)
     if args.saved_pages:
         pages = lake.spark.read.schema(schemas.FEED_PAGES).parquet(args.saved_pages)
     else:
@@ -129,7 +134,7 @@ def _backfill(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _track(lake: Lake, args: argparse.Namespace) -> None:
-    """Merge the landings of a date range into the running Silver table and the version history."""
+    """Merge the new, late and replaced landings of a date range into the running Silver table and the history."""
     current.merge_landings(current.current_table(lake), _landings(lake, args))
     versions.extend_history(versions.history_table(lake), _landings(lake, args))
 
@@ -157,6 +162,7 @@ def _check(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Run a streaming job on what has arrived since its checkpoint: in the lake's Bronze, or in an inbox."""
     schema, job = STREAMS[args.job]
+    lake = Lake(stream_session(lake.spark, args.state_partitions), lake.root)
     if args.inbox:
         arrivals = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", args.batch_files).load(args.inbox)
     elif schema == schemas.BRONZE:
@@ -213,9 +219,9 @@ def _parser() -> argparse.ArgumentParser:
         "job": dict(choices=STREAMS),
         "statement": dict(help="a SQL statement"),
         "name": dict(help="the archive's folder under archive/"),
-        "--registry": dict(required=True, help='a JSON document {"boards": [{"source", "token", "company"}]}'),
+        "--registry": dict(help="a JSON document like examples/boards.json; by default just the aggregator"),
         "--limit": dict(type=int, help="take only the first entries of the registry"),
-        "--max-pages": dict(type=int, default=MAX_PAGES, help="pages to read of the aggregator"),
+        "--max-pages": dict(type=int, help="pages to read of the aggregator; by default all"),
         "--timeout": dict(type=float, default=TIMEOUT_SECONDS, help="seconds to wait for an answer"),
         "--connections": dict(type=int, default=HttpTransport.connections, help="requests at a time"),
         "--saved-pages": dict(help="land this Parquet table of feed pages instead of fetching"),
@@ -229,13 +235,14 @@ def _parser() -> argparse.ArgumentParser:
         "--database": dict(default="jobs_gold", help="the SQL database of the Gold tables"),
         "--inbox": dict(help="a folder in which the stream's input arrives as Parquet files"),
         "--batch-files": dict(type=int, default=1_000, help="files per micro-batch"),
+        "--state-partitions": dict(type=int, help="fixed at a stream's first run; by default one per core"),
         "--phrase": dict(default="data engineer", help="what search_postings looks for in titles"),
         "--output": dict(help="save the whole result to this folder as CSV"),
     }
-    fetching = "--registry --limit --max-pages --timeout --connections --saved-pages"
+    fetching = "--registry --limit --max-pages --timeout --connections --saved-pages --output"
     commands = {
         _run: f"{fetching} --retention-days --roles --database",
-        _land: f"{fetching} --output",
+        _land: fetching,
         _silver: "--snapshot-date --run-time",
         _gold: "--snapshot-date --roles --only-boards",
         _dimensions: "",
@@ -248,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
         _restore: "name",
         _rejects: "--output",
         _check: "--snapshot-date --output",
-        _stream: "job --inbox --roles --batch-files",
+        _stream: "job --inbox --roles --batch-files --state-partitions",
         _report: "report --phrase --output",
         _sql: "statement --database --output",
         _query: "query --output",

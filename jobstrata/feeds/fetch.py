@@ -1,5 +1,6 @@
 """Requesting the chosen boards' feeds and following the aggregator's pages."""
 
+import logging
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -13,8 +14,9 @@ from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.json_values import child, is_object, json_string
 from jobstrata.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TIMEOUT_SECONDS = 30.0
-MAX_PAGES = 2
 
 
 def fetch_first_pages(chosen: DataFrame, transport: Transport, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
@@ -30,23 +32,30 @@ def fetch_first_pages(chosen: DataFrame, transport: Transport, timeout: float =
 def fetch_pages(
     chosen: DataFrame,
     transport: Transport,
-    max_pages: int = MAX_PAGES,
+    max_pages: int | None = None,
     timeout: float = TIMEOUT_SECONDS,
     fetched_at: datetime | None = None,
 ) -> DataFrame:
-    """Fetch every chosen entry, following next links up to `max_pages`, into a table of feed pages.
+    """Fetch every chosen entry, following next links to their end, into a table of feed pages.
 
-    A request that goes wrong becomes a page with an `error`. All pages carry one `fetched_at`, so a
-    run that crosses midnight still lands as a single day.
+    A walk also ends at a link that it has followed before, and after `max_pages` if that is given; both
+    are logged. A request that goes wrong becomes a page with an `error`. All pages carry one `fetched_at`,
+    so a run that crosses midnight still lands as a single day.
     """
     _check_cap(max_pages)
     fetched_at = F.lit(fetched_at or datetime.now(UTC))
     levels = [transport.send(_first_requests(chosen), timeout)]
-    while len(levels) < max_pages:
-        requests = materialize(_next_requests(levels[-1]))
-        if requests.isEmpty():
+    while True:
+        requests, circles = materialize(_next_requests(levels[-1])), F.array_contains("visited", F.xxhash64("url"))
+        looping, onward = requests.agg(F.count_if(circles), F.count_if(~circles)).first()
+        if looping:
+            log.warning("%d feeds link back to an earlier page from page %d and end there", looping, len(levels))
+        if not onward:
+            break
+        if len(levels) == max_pages:
+            log.warning("%d feeds go on past the cap of %d pages; the rest of them is not fetched", onward, max_pages)
             break
-        levels.append(transport.send(requests, timeout))
+        levels.append(transport.send(requests.where(~circles), timeout))
     return reduce(DataFrame.unionByName, levels).select(
         F.xxhash64(fetched_at, "pos").alias("fetch_id"),
         "page",
@@ -59,8 +68,8 @@ def fetch_pages(
     )
 
 
-def follow_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Retrace each saved aggregator fetch along its next links and tell why the walk ended.
+def follow_pages(pages: DataFrame, max_pages: int = 2) -> DataFrame:
+    """Retrace each saved aggregator fetch along its next links and tell why a walk capped at `max_pages` ends.
 
     `stop_reason` is 'missing' or 'failed', which void the fetch, or 'not_object', 'last_page' or 'cap'.
     """
@@ -100,8 +109,8 @@ def _walk(pages_read: Column, stop: Column, entries: Column) -> Column:
     return F.struct(pages_read.alias("pages_read"), stop.alias("stop"), entries.alias("entries"))
 
 
-def _check_cap(max_pages: int) -> None:
-    if max_pages < 1:
+def _check_cap(max_pages: int | None) -> None:
+    if max_pages is not None and max_pages < 1:
         raise ValueError("max_pages must be at least 1")
 
 
@@ -112,12 +121,15 @@ def _next_link() -> Column:
 def _first_requests(chosen: DataFrame) -> DataFrame:
     address = by_source({source: F.lit(feed.address) for source, feed in FEEDS.items()})
     url = F.replace(address, F.lit("{token}"), "encoded_token")
-    return _requests(chosen, page=F.lit(1), url=url, fetch_id=F.lit(None).cast("bigint"))
+    nothing_yet = {"fetch_id": F.lit(None).cast("bigint"), "visited": F.array().cast("array<bigint>")}
+    return _requests(chosen, page=F.lit(1), url=url, **nothing_yet)
 
 
 def _next_requests(answers: DataFrame) -> DataFrame:
     paged = with_body(answers.where(F.col("source") == AGGREGATOR))
-    requests = _requests(paged, page=F.col("page") + 1, url=pinned(_next_link()), fetch_id=F.col("fetch_id"))
+    so_far = {"fetch_id": F.col("fetch_id"), "visited": F.array_append("visited", F.xxhash64("url"))}
+    linked = paged.withColumn("link", pinned(_next_link()))
+    requests = _requests(linked, page=F.col("page") + 1, url=F.col("link"), **so_far)
     return requests.where(F.col("url").isNotNull())
 
 

@@ -15,16 +15,11 @@ INTERVALS_PER_YEAR = {"year": 1, "month": 12, "hour": 2_080}
 def latest_originals(bronze: DataFrame) -> DataFrame:
     """Each posting's most recently landed original that is an intact JSON object, parsed into `posting`.
 
-    The same original lands day after day, so the days are folded before any JSON is parsed.
+    Each task keeps one original per posting before the only shuffle.
     """
-    distinct = (
-        bronze.where(has_id())
-        .groupBy(*POSTING, "board_token", "raw_json")
-        .agg(F.max("landing_date").alias("landing_date"))
-        .withColumn("is_intact", is_object(parse_json("raw_json")))
-    )
+    judged = bronze.where(has_id()).withColumn("is_intact", is_object(parse_json("raw_json")))
     preference = [F.desc("is_intact"), F.desc("landing_date"), "raw_json", F.asc_nulls_last("board_token")]
-    latest = first_per_key(distinct, POSTING, preference).where("is_intact")
+    latest = first_per_key(judged, POSTING, preference).where("is_intact")
     return latest.select(*POSTING, "board_token", "landing_date", F.try_parse_json("raw_json").alias("posting"))
 
 

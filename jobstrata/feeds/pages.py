@@ -57,10 +57,16 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def drop_failed_fetches(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Leave out every page of a fetch in which any page failed, so that no board lands in part."""
-    failed = outcomes.where(F.col("failure").isNotNull()).select("fetch_id").distinct()
-    return lookup_join(pages, failed, ["fetch_id"], spread_by=["page"], how="left_anti")
+def mark_voided(outcomes: DataFrame, failed: DataFrame) -> DataFrame:
+    """Add `is_voided`: whether any page of the same fetch is among the `failed`. No board may land in part."""
+    fetches = failed.select("fetch_id", F.lit(True).alias("is_voided")).distinct()
+    marked = lookup_join(outcomes, fetches, ["fetch_id"], spread_by=["page"], how="left")
+    return marked.withColumn("is_voided", F.col("is_voided").isNotNull())
+
+
+def sound_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The outcomes of the fetches in which no page failed."""
+    return mark_voided(outcomes, outcomes.where(F.col("failure").isNotNull())).where(~F.col("is_voided"))
 
 
 def failed_fetches(outcomes: DataFrame) -> DataFrame:
@@ -78,8 +84,7 @@ def failed_fetches(outcomes: DataFrame) -> DataFrame:
         .select("fetch_id", "first.*", "pages_lost")
     )
     board_day = ["source", "token", "landing_date"]
-    sound = drop_failed_fetches(outcomes, outcomes)
-    last_success = sound.groupBy(*board_day).agg(F.max("fetched_at").alias("succeeded_at"))
+    last_success = sound_outcomes(outcomes).groupBy(*board_day).agg(F.max("fetched_at").alias("succeeded_at"))
     return salted_join(dropped, last_success, board_day, spread_by=["fetch_id"], how="left").select(
         "fetch_id",
         "page",
@@ -92,13 +97,9 @@ def failed_fetches(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def landing_report(outcomes: DataFrame) -> DataFrame:
-    """Postings per landing date at three levels: 'board', 'source' and 'total'. Empty boards show 0."""
-    per_board = (
-        drop_failed_fetches(outcomes, outcomes)
-        .groupBy("landing_date", "source", "token")
-        .agg(F.sum("postings").alias("postings"))
-    )
+def landing_report(sound: DataFrame) -> DataFrame:
+    """The postings of `sound_outcomes` per landing date by 'board', 'source' and 'total'. Empty boards show 0."""
+    per_board = sound.groupBy("landing_date", "source", "token").agg(F.sum("postings").alias("postings"))
     levels = [["landing_date", "source", "token"], ["landing_date", "source"], ["landing_date"]]
     totals = per_board.groupingSets(levels, *levels[0]).agg(
         F.sum("postings").alias("postings"),

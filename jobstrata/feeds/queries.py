@@ -12,14 +12,14 @@ from jobstrata.sources.tables import across_cores, load_table
 
 def select_boards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The registry entries to fetch, with tokens ready for their requests. Unknown sources are logged."""
-    boards = load_table(spark, sf_dir, "boards")
+    boards = registry.load_boards(spark, sf_dir)
     registry.report_skipped(boards)
     return registry.select_boards(boards)
 
 
 def fetch_board_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each chosen board's answer or failure, with the saved responses standing in for the network."""
-    chosen = registry.select_boards(load_table(spark, sf_dir, "boards"))
+    chosen = registry.select_boards(registry.load_boards(spark, sf_dir))
     return fetch.fetch_first_pages(chosen, SavedResponses(load_table(spark, sf_dir, "feed_pages")))
 
 
@@ -35,7 +35,7 @@ def failed_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each landing day brought per board, per source and overall."""
-    return pages.landing_report(_outcomes(spark, sf_dir))
+    return pages.landing_report(pages.sound_outcomes(_outcomes(spark, sf_dir)))
 
 
 def explode_feed_postings(spark: SparkSession, sf_dir: str) -> DataFrame:

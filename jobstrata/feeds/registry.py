@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobstrata import schemas
 from jobstrata.feeds.formats import AGGREGATOR, FEEDS, board_token
 from jobstrata.functions.text import or_empty, percent_encode, strip_space
 from jobstrata.operators.joins import lookup_join
+from jobstrata.sources import files
+from jobstrata.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
+LOGGED_SOURCES = 1_000
 _DOCUMENT = "boards array<struct<source: string, token: string, company: string>>"
 
 
@@ -22,6 +26,17 @@ def read_boards(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(F.col("pos").cast("bigint"), "entry.*")
 
 
+def starter_boards(spark: SparkSession) -> DataFrame:
+    """The registry for a first run: just the aggregator, which needs no token and lists many companies."""
+    return spark.createDataFrame([(0, AGGREGATOR, None, None)], schemas.BOARDS)
+
+
+def load_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry of a folder of input tables: its document `boards.json` if it has one, else its `boards` table."""
+    document = f"{data_dir}/boards.json"
+    return read_boards(spark, document) if files.exists(spark, document) else load_table(spark, data_dir, "boards")
+
+
 def select_boards(boards: DataFrame, limit: int | None = None) -> DataFrame:
     """The entries to fetch, with a clean `source` and the token encoded for a URL.
 
@@ -41,20 +56,28 @@ def skipped_boards(boards: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def report_skipped(boards: DataFrame, limit: int | None = None) -> None:
-    """Log one warning for each unknown source, so that typos in the registry get noticed."""
-    unknown = skipped_boards(boards, limit).groupBy("source").agg(F.count("*"), F.min("pos"))
-    for source, entries, first in unknown.toLocalIterator():
+    """Log a warning for each unknown source, so that typos get noticed. Beyond `LOGGED_SOURCES`, one says so."""
+    unknown = skipped_boards(boards, limit).groupBy("source").agg(F.count("*"), F.min("pos").alias("first"))
+    listed = unknown.orderBy("first").take(LOGGED_SOURCES + 1)
+    for source, entries, first in listed[:LOGGED_SOURCES]:
         log.warning("skipping unknown source %r: %d entries, the first at position %d", source, entries, first)
+    if listed[LOGGED_SOURCES:]:
+        log.warning("skipping %d unknown sources in all; skipped_boards lists every entry", unknown.count())
 
 
-def on_chosen_boards(rows: DataFrame, chosen: DataFrame, token: str, row_id: Sequence[str]) -> DataFrame:
-    """The rows whose source and `token` column name a chosen board; any token will do for the aggregator.
+def mark_chosen(rows: DataFrame, chosen: DataFrame, token: str, row_id: Sequence[str]) -> DataFrame:
+    """Add `is_chosen`: whether source and `token` column name a chosen board. Any token will do for the aggregator.
 
     If the registry is too large to broadcast, a big board's rows are spread over tasks by `row_id`.
     """
-    boards = chosen.select("source", board_token("token").alias("_board")).distinct()
-    keyed = rows.withColumn("_board", board_token(token))
-    return lookup_join(keyed, boards, ["source", "_board"], row_id, "left_semi").select(*rows.columns)
+    boards = chosen.select("source", board_token("token").alias("_board"), F.lit(True).alias("is_chosen")).distinct()
+    marked = lookup_join(rows.withColumn("_board", board_token(token)), boards, ["source", "_board"], row_id, "left")
+    return marked.select(*rows.columns, F.col("is_chosen").isNotNull().alias("is_chosen"))
+
+
+def on_chosen_boards(rows: DataFrame, chosen: DataFrame, token: str, row_id: Sequence[str]) -> DataFrame:
+    """The rows that `mark_chosen` marks."""
+    return mark_chosen(rows, chosen, token, row_id).where("is_chosen").drop("is_chosen")
 
 
 def _entries(boards: DataFrame, limit: int | None) -> DataFrame:

@@ -1,9 +1,13 @@
 """How requests for feed pages get answered: over HTTP, or from responses saved earlier."""
 
+import gzip
+import math
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,6 +22,8 @@ from jobstrata.operators.joins import salted_join
 from jobstrata.operators.ranking import first_per_key
 from jobstrata.sources.scratch import materialize
 
+CONNECTIONS_PER_TASK = 8
+
 
 class Transport(Protocol):
     """Anything that answers a frame of requests."""
@@ -33,14 +39,16 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET requests from the executors, at most `connections` at a time. Redirects are followed."""
+    """GET requests from the executors, at most `connections` at a time. Redirects are followed and gzip is accepted."""
 
-    connections: int = 8
+    connections: int = 64
     open_url: Callable = urllib.request.urlopen
 
     def send(self, requests: DataFrame, timeout: float) -> DataFrame:
         open_url = self.open_url
-        headers = {"Accept": "application/json", "User-Agent": f"jobstrata/{__version__}"}
+        tasks = math.ceil(self.connections / CONNECTIONS_PER_TASK)
+        threads = self.connections // tasks
+        headers = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": f"jobstrata/{__version__}"}
         schema = StructType(list(requests.schema)).add("payload", StringType()).add("error", StringType())
         arrow_schema = to_arrow_schema(schema.toNullable())
 
@@ -50,18 +58,23 @@ class HttpTransport:
                 if not request["url"].lower().startswith(("https://", "http://")):
                     raise ValueError("not an HTTP address")
                 with open_url(urllib.request.Request(request["url"], headers=headers), timeout=timeout) as reply:
-                    return {"fetch_id": request["pos"], "payload": reply.read().decode("utf-8-sig")}
+                    body = reply.read()
+                # No UTF-8 text starts with gzip's two magic bytes.
+                body = gzip.decompress(body) if body.startswith(b"\x1f\x8b") else body
+                return {"fetch_id": request["pos"], "payload": body.decode("utf-8-sig")}
             except urllib.error.HTTPError as refusal:
                 return {"fetch_id": request["pos"], "error": f"HTTP {refusal.code}"}
             except Exception as failure:
                 return {"fetch_id": None, "error": f"{type(failure).__name__}: {failure}"}
 
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([request | answer(request)], arrow_schema)
+            waiting = (request for batch in batches for request in batch.to_pylist())
+            with ThreadPoolExecutor(threads) as pool:
+                while some := list(islice(waiting, 4 * threads)):
+                    for request, outcome in zip(some, pool.map(answer, some)):
+                        yield pa.RecordBatch.from_pylist([request | outcome], arrow_schema)
 
-        return materialize(requests.repartition(self.connections).mapInArrow(answer_all, schema.toNullable()))
+        return materialize(requests.repartition(tasks).mapInArrow(answer_all, schema.toNullable()))
 
 
 @dataclass(frozen=True)

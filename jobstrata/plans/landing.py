@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.feeds.normalize import normalize_postings
-from jobstrata.feeds.pages import drop_failed_fetches, landing_report, page_outcomes
-from jobstrata.feeds.registry import on_chosen_boards, report_skipped, select_boards
+from jobstrata.feeds.pages import landing_report, mark_voided, page_outcomes
+from jobstrata.feeds.registry import mark_chosen, report_skipped, select_boards
+from jobstrata.operators.joins import sparse_join
 from jobstrata.sources.lake import Lake
 from jobstrata.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+LOGGED_FAILURES = 100
+
 
 class NothingToLand(RuntimeError):
     """No board gave any posting, which points to an outage rather than to an empty market."""
@@ -34,10 +37,16 @@ class Landing:
 
 
 def screen_pages(boards: DataFrame, pages: DataFrame, limit: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The pages that may land, and the `page_outcomes` of all pages of the chosen boards."""
-    registered = on_chosen_boards(pages, select_boards(boards, limit), "token", row_id=["fetch_id", "page"])
-    outcomes = materialize(page_outcomes(registered))
-    return drop_failed_fetches(registered, outcomes), outcomes
+    """The pages that may land, and the `page_outcomes` of all pages of the chosen boards with `is_voided`.
+
+    Only the narrow outcomes meet the registry and the failures. The payloads meet one list of rejected pages,
+    and however long that is, only those that may be on it are shuffled.
+    """
+    page = ["fetch_id", "page"]
+    outcomes = materialize(mark_chosen(page_outcomes(pages), select_boards(boards, limit), "token", row_id=page))
+    marked = mark_voided(outcomes, failed=outcomes.where(F.col("is_chosen") & F.col("failure").isNotNull()))
+    rejected = marked.where(F.col("is_voided") | ~F.col("is_chosen")).select(*page)
+    return sparse_join(pages, rejected, page, page, "left_anti"), marked.where("is_chosen").drop("is_chosen")
 
 
 def land_bronze(lake: Lake, boards: DataFrame, pages: DataFrame, limit: int | None = None) -> Landing:
@@ -49,10 +58,9 @@ def land_bronze(lake: Lake, boards: DataFrame, pages: DataFrame, limit: int | No
     """
     report_skipped(boards, limit)
     sound_pages, outcomes = screen_pages(boards, pages, limit)
-    failed = outcomes.where(F.col("failure").isNotNull()).drop("postings")
-    for source, failure, count in failed.groupBy("source", "failure").count().collect():
-        log.warning("%s: %d pages failed with %s; their fetches are dropped", source, count, failure)
-    counts = materialize(landing_report(outcomes))
+    failed = outcomes.where(F.col("failure").isNotNull()).drop("postings", "is_voided")
+    _report_failures(failed)
+    counts = materialize(landing_report(outcomes.where(~F.col("is_voided"))))
     totals = sorted(counts.where(F.col("level") != "board").collect())
     if not any(total.postings for total in totals):
         raise NothingToLand(failed)
@@ -64,3 +72,11 @@ def land_bronze(lake: Lake, boards: DataFrame, pages: DataFrame, limit: int | No
         log.info("%s %s: %d postings from %d boards", total.landing_date, total.source, total.postings, total.boards)
     log.info("the counts per board and each failed page are in %s", lake.path(folder))
     return Landing(lake.save(f"{folder}/counts", counts), lake.save(f"{folder}/failed_pages", failed))
+
+
+def _report_failures(failed: DataFrame) -> None:
+    named = failed.orderBy("source", "token", "fetch_id", "page").take(LOGGED_FAILURES + 1)
+    boards = [f"{page.source}/{page.token} ({page.error or page.failure})" for page in named[:LOGGED_FAILURES]]
+    if boards:
+        more = ", and more that the table of failed pages lists" if named[LOGGED_FAILURES:] else ""
+        log.warning("dropping the failed fetches of %s%s", ", ".join(boards), more)

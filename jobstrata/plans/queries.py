@@ -1,7 +1,8 @@
 """Named queries that run whole jobs. Each loads its input tables into a temporary lake and reads the outcome back."""
 
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.feeds.fetch import fetch_pages
 from jobstrata.feeds.normalize import normalize_postings
-from jobstrata.feeds.registry import select_boards
+from jobstrata.feeds.registry import load_boards, select_boards
 from jobstrata.feeds.transport import SavedResponses
 from jobstrata.functions.times import run_time_on
 from jobstrata.layers.gold import build_fact
@@ -27,13 +28,13 @@ from jobstrata.sources.tables import across_cores, load_table
 def land_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Bronze records that the registered boards' saved responses give."""
     lake = Lake.temporary(spark)
-    landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), _pages(spark, sf_dir))
+    landing.land_bronze(lake, load_boards(spark, sf_dir), _pages(spark, sf_dir))
     return lake.bronze.read()
 
 
 def fetch_and_land(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The postings per board of one whole fetch and landing, page cap included, on the newest saved responses."""
-    boards, saved = load_table(spark, sf_dir, "boards"), SavedResponses(load_table(spark, sf_dir, "feed_pages"))
+    """The postings per board of one whole fetch and landing, to the last page, on the newest saved responses."""
+    boards, saved = load_boards(spark, sf_dir), SavedResponses(load_table(spark, sf_dir, "feed_pages"))
     pages = materialize(fetch_pages(select_boards(boards), saved))
     counts = landing.land_bronze(Lake.temporary(spark), boards, pages).counts
     return counts.where(F.col("level") == "board").select("source", "token", "postings")
@@ -42,7 +43,7 @@ def fetch_and_land(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reland_same_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What Bronze holds per board after each day is landed twice: up to noon UTC, then the rest."""
     lake = Lake.temporary(spark)
-    pages, _ = landing.screen_pages(load_table(spark, sf_dir, "boards"), _pages(spark, sf_dir))
+    pages, _ = landing.screen_pages(load_boards(spark, sf_dir), _pages(spark, sf_dir))
     before_noon = F.pmod(F.unix_seconds("fetched_at"), F.lit(24 * 3_600)) < 12 * 3_600
     for run in (before_noon, ~before_noon):
         lake.bronze.write(normalize_postings(pages.where(run)))
@@ -74,9 +75,11 @@ def silver_to_gold_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand that a refresh on the latest landing date publishes, with the sizes of its Silver and fact."""
-    lake, database = _bronze_lake(spark, sf_dir), _new_database()
-    run = _refresh_on(lake, database, _run_date(lake))
-    return spark.table(f"{database}.{DEMAND_TABLE}").select(
+    lake = _bronze_lake(spark, sf_dir)
+    with _temporary_database(spark) as database:
+        run = _refresh_on(lake, database, _run_date(lake))
+        published = materialize(spark.table(f"{database}.{DEMAND_TABLE}"))
+    return published.select(
         "snapshot_date",
         "role",
         "job_count",
@@ -87,47 +90,49 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feeds_to_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings per source after new feed pages are landed into an existing lake and it is refreshed."""
-    lake, database = _bronze_lake(spark, sf_dir), _new_database()
-    landing.land_bronze(lake, load_table(spark, sf_dir, "boards"), _pages(spark, sf_dir))
-    _refresh_on(lake, database, _run_date(lake))
-    published = spark.sql(
-        f"""SELECT snapshot_date, source, count(*) AS postings, count_if(is_remote) AS remote_postings
-            FROM {database}.{FACT_TABLE} GROUP BY snapshot_date, source"""
-    )
+    lake = _bronze_lake(spark, sf_dir)
+    landing.land_bronze(lake, load_boards(spark, sf_dir), _pages(spark, sf_dir))
+    with _temporary_database(spark) as database:
+        _refresh_on(lake, database, _run_date(lake))
+        question = f"""SELECT snapshot_date, source, count(*) AS postings, count_if(is_remote) AS remote_postings
+                       FROM {database}.{FACT_TABLE} GROUP BY snapshot_date, source"""
+        published = materialize(spark.sql(question))
     listed = lake.silver.read().groupBy("snapshot_date", "source").agg(F.count("*").alias("silver_rows"))
     return listed.join(published, ["snapshot_date", "source"], "left").fillna(0)
 
 
 def register_gold_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What SQL sees of both marts when the latest snapshot is published after they were registered."""
-    lake, database = _silver_lake(spark, sf_dir), _new_database()
+    lake = _silver_lake(spark, sf_dir)
     dates = lake.silver.dates()
-    for batch in (dates[:-1], dates[-1:]):
-        publish_gold(lake, batch)
-        register_marts(lake, database)
-    totals = (
-        f"""SELECT '{table}' AS table_name, snapshot_date, count(*) AS row_count, sum({measure}) AS measure_total
-            FROM {database}.{table} GROUP BY snapshot_date"""
-        for table, measure in ((FACT_TABLE, "posting_count"), (DEMAND_TABLE, "job_count"))
-    )
-    return spark.sql(" UNION ALL ".join(totals))
+    with _temporary_database(spark) as database:
+        for batch in (dates[:-1], dates[-1:]):
+            publish_gold(lake, batch)
+            register_marts(lake, database)
+        totals = (
+            f"""SELECT '{table}' AS table_name, snapshot_date, count(*) AS row_count, sum({measure}) AS measure_total
+                FROM {database}.{table} GROUP BY snapshot_date"""
+            for table, measure in ((FACT_TABLE, "posting_count"), (DEMAND_TABLE, "job_count"))
+        )
+        return materialize(spark.sql(" UNION ALL ".join(totals)))
 
 
 def refresh_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: the lake after the newer of two refreshes is stopped between its marts and restarted."""
-    lake, database = _bronze_lake(spark, sf_dir), _new_database()
+    lake = _bronze_lake(spark, sf_dir)
     dates = lake.bronze.landing_dates()
 
     def stop_before_demand(stage: str) -> None:
         if stage == "demand":
             raise InterruptedError("stopped for a recovery drill")
 
-    for day in dates[-2:-1]:
-        _refresh_on(lake, database, day)
-    for day in dates[-1:]:
-        with suppress(RefreshFailed):
-            refresh(lake, database, day, run_time_on(day), before_stage=stop_before_demand)
-        restart(lake)
+    with _temporary_database(spark) as database:
+        for day in dates[-2:-1]:
+            _refresh_on(lake, database, day)
+        for day in dates[-1:]:
+            with suppress(RefreshFailed):
+                refresh(lake, database, day, run_time_on(day), before_stage=stop_before_demand)
+            restart(lake)
     return snapshot_inventory(lake)
 
 
@@ -136,7 +141,7 @@ def rebuild_latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = _silver_lake(spark, sf_dir)
     dates = lake.silver.dates()
     publish_gold(lake, dates)
-    publish_gold(lake, dates[-1:], boards=load_table(spark, sf_dir, "boards"))
+    publish_gold(lake, dates[-1:], boards=load_boards(spark, sf_dir))
     matches = lake.demand.read().groupBy("snapshot_date").agg(F.sum("job_count").alias("role_matches"))
     return _rows_per_snapshot(lake.fact.read(), "fact_rows").join(matches, "snapshot_date", "left").fillna(0)
 
@@ -168,8 +173,14 @@ def _silver_lake(spark: SparkSession, sf_dir: str) -> Lake:
     return lake
 
 
-def _new_database() -> str:
-    return f"jobstrata_{uuid.uuid4().hex}"
+@contextmanager
+def _temporary_database(spark: SparkSession) -> Iterator[str]:
+    """A new name for a database of external tables, which leaves the catalog again. Their files stay."""
+    name = f"jobstrata_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
 
 
 def _run_date(lake: Lake) -> date:

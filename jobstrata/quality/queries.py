@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobstrata.feeds.registry import select_boards
+from jobstrata.feeds.registry import load_boards, select_boards
 from jobstrata.quality import boards, dedup_audit, drift, rules
 from jobstrata.sources.lake import Lake
 from jobstrata.sources.tables import across_cores, load_table
@@ -40,7 +40,7 @@ def source_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def board_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The registry reconciled with Bronze: boards that are current, stale, never landed or not registered."""
-    chosen = select_boards(load_table(spark, sf_dir, "boards"))
+    chosen = select_boards(load_boards(spark, sf_dir))
     return boards.board_coverage(chosen, load_table(spark, sf_dir, "bronze_postings"))
 
 

@@ -1,5 +1,6 @@
 """Choosing, fetching and flattening feeds. All boards, addresses and responses are made up for these tests."""
 
+import gzip
 import html
 import io
 import json
@@ -13,6 +14,7 @@ from jobstrata.feeds import fetch, queries, registry
 from jobstrata.feeds.formats import FEEDS
 from jobstrata.feeds.normalize import normalize_postings
 from jobstrata.feeds.transport import HttpTransport, SavedResponses
+from jobstrata.plans import landing
 from jobstrata.plans.queries import land_bronze
 from tests.builders import NOON, bag, boards, dicts, feed_pages, read_table, rows, run_statement
 
@@ -137,6 +139,7 @@ def test_registry_document_keeps_its_order_and_the_limit_comes_first(spark, tmp_
     assert registry.select_boards(listed, limit=0).count() == 3
     registry.report_skipped(listed)
     assert "talentquay" in caplog.text
+    assert bag(queries.select_boards(spark, str(tmp_path)), "pos") == [(1,), (3,), (4,)]
 
 
 @pytest.fixture
@@ -182,6 +185,27 @@ def test_next_links_are_followed_up_to_the_cap_and_only_over_http(spark, web, ma
     assert len(set(rows(pages, "fetch_id", "fetched_at"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("last_link", "max_pages", "landed", "logged"),
+    [(None, None, 5, ""), (None, 5, 5, ""), (None, 2, 2, "past the cap of 2"), (3, None, 5, "link back")],
+)
+def test_a_compressed_feed_of_five_pages_lands_whole_or_says_why_not(
+    spark, lake, caplog, last_link, max_pages, landed, logged
+):
+    def open_url(request, timeout):
+        assert request.get_header("Accept-encoding") == "gzip"
+        page = int(request.full_url.partition("feed.example/")[2] or 1)
+        following = page + 1 if page < 5 else last_link
+        body = {"data": [{"slug": f"p{page}"}], "links": {"next": following and f"https://feed.example/{following}"}}
+        return io.BytesIO(gzip.compress(json.dumps(body).encode()))
+
+    listed = registry.starter_boards(spark)
+    pages = fetch.fetch_pages(registry.select_boards(listed), HttpTransport(1, open_url), max_pages)
+    landing.land_bronze(lake, listed, pages)
+    assert lake.bronze.read().count() == landed
+    assert logged in caplog.text and bool(logged) == ("WARNING" in caplog.text)
+
+
 def test_saved_responses_never_mix_fetches(spark):
     linked = {"source": "arbeitnow", "payload": '{"links": {"next": "https://feed.example/2"}}'}
     saved = feed_pages(spark, linked | {"fetch_id": 1}, linked | {"fetch_id": 1, "page": 2}, linked | {"fetch_id": 2})

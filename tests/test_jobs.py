@@ -1,31 +1,35 @@
 """Whole jobs on a small made-up lake, through the Python API and the command line."""
 
 import json
+import re
+from argparse import Namespace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobstrata.analytics import market
 from jobstrata.cli import REPORTS, main
 from jobstrata.functions.times import run_time_on
 from jobstrata.history.current import current_table
-from jobstrata.history.versions import history_table
+from jobstrata.history.versions import history_table, read_versions
 from jobstrata.layers.silver import latest_per_job
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.plans.backfill import backfill
 from jobstrata.plans.inventory import snapshot_inventory
 from jobstrata.plans.landing import NothingToLand, land_bronze
 from jobstrata.plans.publish import publish_gold
+from jobstrata.plans.queries import daily_refresh
 from jobstrata.plans.refresh import RefreshFailed, last_run, refresh, restart
-from jobstrata.session import STATE_ON_DISK
 from jobstrata.sources.csv_results import read_result
 from jobstrata.sources.lake import Lake
 from jobstrata.sources.tables import load_table
 from jobstrata.streaming.layers import live_silver
 from jobstrata.streaming.monitors import role_alerts
-from tests.builders import bag, boards, bronze, day, feed_pages, frame, rows, settings, sha256, stored_files
+from tests.builders import bag, boards, bronze, day, feed_pages, frame, rows, sha256, stored_files
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
 COLUMNS = ("source", "source_job_id", "company", "title", "location", "remote", "posted_at", "landing_date")
 POSTINGS = [
     ("greenhouse", "101", "Acme, Inc.", "Data Engineer", "Remote - US", True, "2025-03-01T10:00:00Z", day(1)),
@@ -63,7 +67,7 @@ def test_the_standing_questions_after_a_refresh(filled, database):
     assert rows(market.search_postings(fact, "data_engineer")) == []
 
 
-def test_landing_reports_failures_and_replaces_only_its_own_folders(spark, filled):
+def test_landing_reports_failures_and_replaces_only_its_own_folders(spark, filled, caplog):
     registry = boards(spark, ("lever", "acme"), ("lever", "quiet"), ("arbeitnow", ""), ("unheard of", "x"))
     second_day = {"fetched_at": run_time_on(day(2))}
     pages = feed_pages(
@@ -80,6 +84,7 @@ def test_landing_reports_failures_and_replaces_only_its_own_folders(spark, fille
     assert landed == ["", "101", "101", "102", "new", "s-1", "x1"]
     assert bag(landing.counts.where("level = 'board'"), "token", "postings") == [("acme", 1), ("quiet", 0)]
     assert bag(landing.failed_pages, "fetch_id", "error") == [(9, "HTTP 503")]
+    assert "arbeitnow/acme (HTTP 503)" in caplog.text
 
 
 def test_landing_without_postings_writes_nothing_and_fails(spark, lake):
@@ -161,7 +166,7 @@ def test_command_line_from_landing_to_answers(spark, filled, database, tmp_path,
     assert filled.fact.dates() == [day(1), day(3), day(4)]
     for command in (["restart"], ["dimensions"], ["check"], ["rejects"], ["track"]):
         assert run(*command) == 0
-    assert (current_table(filled).read().count(), history_table(filled).read().count()) == (6, 7)
+    assert (current_table(filled).read().count(), read_versions(history_table(filled)).count()) == (6, 7)
     assert all(run("report", name) == 0 for name in REPORTS)
 
     capsys.readouterr()
@@ -184,14 +189,40 @@ def test_command_line_runs_from_feeds_to_marts(spark, lake, database, tmp_path):
     assert rows(spark.table(f"{database}.demand_by_role"), "role", "job_count") == [("DevOps Engineer", 1)]
 
 
+def test_a_first_run_needs_no_registry_and_an_outage_saves_its_failures(spark, lake, tmp_path):
+    pages = feed_pages(spark, {"source": "arbeitnow", "payload": '{"data": [{"slug": "s"}]}'})
+    pages.write.parquet(str(tmp_path / "up"))
+    pages.withColumn("error", F.lit("timeout")).write.parquet(str(tmp_path / "down"))
+    outage = ["--saved-pages", tmp_path / "down", "--output", tmp_path / "failed"]
+    assert main(["land", lake.root, "--registry", str(EXAMPLES / "boards.json"), *map(str, outage)], spark) == 1
+    assert rows(spark.read.csv(str(tmp_path / "failed"), header=True), "source", "error") == [("arbeitnow", "timeout")]
+    assert main(["land", lake.root, "--saved-pages", str(tmp_path / "up")], spark) == 0
+    assert rows(lake.bronze.read(), "source_job_id") == [("s",)]
+
+
+def test_the_example_statements_equal_the_reports(spark, filled, database):
+    for number in (1, 2):
+        refresh(filled, database, day(number), run_time_on(day(number)))
+    statements = dict(re.findall(r"^-- (\w+):.*\n([^;]+);", (EXAMPLES / "market_questions.sql").read_text(), re.M))
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(database)
+    for name, report in REPORTS.items():
+        assert rows(session.sql(statements[name])) == rows(report(filled, Namespace(phrase="data engineer"))) != []
+
+
+def test_a_named_query_leaves_no_database_behind(spark, awkward_dir):
+    before = set(rows(spark.sql("SHOW DATABASES")))
+    result = daily_refresh(spark, awkward_dir)
+    assert set(rows(spark.sql("SHOW DATABASES"))) == before and rows(result)
+
+
 def test_command_line_chains_streams_with_their_state_on_disk(spark, lake, tmp_path):
     inbox = str(tmp_path / "inbox")
-    with settings(spark, STATE_ON_DISK):
-        for company in ("Acme", "ACME", "Bolt"):
-            page = {"company": company, "payload": json.dumps([{"id": company, "text": "SRE"}])}
-            feed_pages(spark, page).write.mode("append").parquet(inbox)
-            assert main(["stream", lake.root, "land_bronze", "--inbox", inbox], spark) == 0
-            assert main(["stream", lake.root, "role_alerts"], spark) == 0
+    for company in ("Acme", "ACME", "Bolt"):
+        page = {"company": company, "payload": json.dumps([{"id": company, "text": "SRE"}])}
+        feed_pages(spark, page).write.mode("append").parquet(inbox)
+        assert main(["stream", lake.root, "land_bronze", "--inbox", inbox], spark) == 0
+        assert main(["stream", lake.root, "role_alerts", "--state-partitions", "2"], spark) == 0
     assert bag(role_alerts(lake), "batch", "job_id") == [(0, sha256("lever|Acme")), (2, sha256("lever|Bolt"))]
 
 
