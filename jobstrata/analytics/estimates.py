@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.functions.keys import has_id, job_id
-from jobstrata.functions.text import key_form
+from jobstrata.functions.text import key_form, or_empty
 from jobstrata.functions.times import utc_date
 from jobstrata.sources.lake import Lake
 
@@ -17,14 +17,15 @@ _QUANTILE_ACCURACY = 10_000
 def store_daily_sketches(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Store a sketch of the postings of each source and landing date in `bronze`; return all stored ones.
 
-    Sketches of other dates stay, so distinct counts remain available after Bronze has expired.
+    Sketches of other folders stay, so distinct counts remain available after Bronze has expired.
     """
     sketches = (
         bronze.where(has_id())
         .groupBy("source", "landing_date")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg(job_id(), _LOG_REGISTERS).alias("postings"))
     )
-    return lake.save("summaries/daily_postings", sketches, partition_by=("landing_date",))
+    stored = lake.save("summaries/postings_by_folder", sketches, partition_by=("landing_date", "source"))
+    return stored.withColumn("source", or_empty("source"))
 
 
 def rolling_postings(sketches: DataFrame, days: int = 30) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where the jobs are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstrata.functions.text import or_empty, unicode_key_form
@@ -12,7 +12,10 @@ _ON_SITE = r"(?:not|no|non)[\s-]+remote|on[\s-]?site|in[\s-]office"
 _HYBRID = "hybrid"
 _WORLDWIDE = "anywhere|worldwide|global"
 _REMOTE = rf"(?:100\s?%\s*|fully\s+)?remote(?:[\s-](?:first|only))?|home[\s-]?office|work from home|{_WORLDWIDE}"
-_SEPARATOR = r"[,/|;:()\[\]]|(?<!\w)[-–—]|[-–—](?!\w)"
+
+# What stands between the places of a list, and between the names of one place. 'OR' in capitals is a region's code.
+_LIST_SEPARATOR = r"(?U)[/|;•·&\r\n]|\s(?:or|and)\s"
+_NAME_SEPARATOR = r"(?U)[,:()\[\]]|(?<!\w)[-–—]|[-–—](?!\w)"
 
 
 def location_demand(fact: DataFrame) -> DataFrame:
@@ -21,39 +24,37 @@ def location_demand(fact: DataFrame) -> DataFrame:
 
 
 def resolve_locations(postings: DataFrame) -> DataFrame:
-    """One row per location text (null as '') with its `town`, `region`, `remote_scope` and number of `postings`.
+    """One row per location text (null as '') and `place` in it, with `town`, `region`, `remote_scope` and `postings`.
 
-    No gazetteer is needed: texts such as 'Town, Region' teach which names are regions and where each
-    town lies, and a name standing alone is resolved from that. Each name gets its most used spelling.
+    Places are numbered from 1, and a text without any has one row of nulls. No gazetteer is needed: entries of the
+    form 'Town, Region' teach which names are regions and where each town lies. A region that follows a town as the
+    next entry of a list belongs to that town only if such a form attests it. Each name gets its most used spelling.
     `remote_scope` is 'onsite', 'hybrid', 'unknown', or how far remote work reaches: 'town', 'region' or 'anywhere'.
     """
     texts = postings.groupBy(or_empty("location").alias("location")).agg(F.count_distinct("job_id").alias("postings"))
-    names = F.col("names")
-    texts = materialize(
-        texts.withColumn("names", _place_names("location"))
-        .withColumns({"first": F.get(names, 0), "second": F.get(names, 1)})
-        .withColumns({"first_key": _place_key("first"), "second_key": _place_key("second")})
-    )
-    places = materialize(_learn_places(texts))
-
-    def with_place(rows: DataFrame, key: str, name: str) -> DataFrame:
-        table = places.select(F.col("key").alias(key), F.struct("spelling", "is_region", "lies_in").alias(name))
-        return lookup_join(rows, table, [key], spread_by=["location"], how="left")
-
-    is_town = F.col("second_key").isNotNull() | ~F.col("place.is_region")
-    region_key = F.coalesce("second_key", F.when(is_town, F.col("place.lies_in")).otherwise(F.col("first_key")))
-    located = with_place(texts, "first_key", "place").withColumns(
-        {"town": F.when(is_town, F.col("place.spelling")), "region_key": region_key}
+    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    mentions = materialize(_mentions(texts))
+    names, pairs = _learn_names(mentions)
+    known = lookup_join(mentions, names, ["key"], spread_by=["text_id", "entry"])
+    known = lookup_join(known, pairs, ["key", "next_key"], spread_by=["text_id", "entry"], how="left")
+    name = F.struct("entry", "position", "key", "spelling", "is_region", "usual_region", "lies_in_next")
+    places = known.groupBy("text_id").agg(F.sort_array(F.collect_list(name)).alias("names"))
+    resolved = texts.join(places, "text_id", "left").select(
+        "location", "postings", F.posexplode_outer(_places("names")).alias("index", "found")
     )
-    resolved = with_place(located, "region_key", "area").withColumn("region", F.col("area.spelling"))
-    return resolved.select("location", "town", "region", _remote_scope().alias("remote_scope"), "postings")
+    resolved = resolved.select("location", (F.col("index") + 1).alias("place"), "found.*", "postings")
+    return resolved.select("location", "place", "town", "region", _remote_scope().alias("remote_scope"), "postings")
 
 
 def region_demand(fact: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Jobs, remote jobs and hiring companies per snapshot and resolved region; null collects the unplaced."""
+    """Jobs, remote jobs and hiring companies per snapshot and resolved region.
+
+    A job counts once in each region that it names. Null collects the jobs that name none.
+    """
     jobs = fact.select("snapshot_date", "job_id", "company", "is_remote", or_empty("location").alias("location"))
-    regions = resolved.select("location", "region")
-    return _demand(lookup_join(jobs, regions, ["location"], spread_by=["job_id"], how="left"), "region")
+    regions = resolved.groupBy("location").agg(F.collect_set("region").alias("regions"))
+    placed = lookup_join(jobs, regions, ["location"], spread_by=["job_id"], how="left")
+    return _demand(placed.withColumn("region", F.explode_outer("regions")), "region")
 
 
 def _demand(fact: DataFrame, place: str) -> DataFrame:
@@ -64,42 +65,63 @@ def _demand(fact: DataFrame, place: str) -> DataFrame:
     )
 
 
-def _place_names(location: str) -> Column:
-    """The names in a location text, in order, without the words on how one works."""
-    wording = rf"\b(?:(?:or|and)\s+)?(?:{_ON_SITE}|{_HYBRID}|{_REMOTE})\b(?:\s+(?:in|within|from|or|and)\s)?"
-    parts = F.split(F.regexp_replace(location, r"(?U)\s+", " "), f"(?iU){wording}|{_SEPARATOR}")
-    return F.filter(F.transform(parts, lambda part: F.trim(part)), lambda part: part.rlike(r"\p{L}"))
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per `name` in each `entry` of a text's list of places, without the words on how one works.
 
+    `next_key` is that of the following name of the text. Where an entry is just 'A, B', both are `in_comma_form`.
+    """
+    wording = rf"(?iU)\b(?:(?:or|and)\s+)?(?:{_ON_SITE}|{_HYBRID}|{_REMOTE})\b(?:\s+(?:in|within|from|or|and)\s)?"
 
-def _place_key(name: str) -> Column:
-    return F.nullif(unicode_key_form(name), F.lit(""))
+    def names(entry: Column, separator: str) -> Column:
+        parts = F.split(F.regexp_replace(entry, r"(?U)\s+", " "), separator)
+        return F.filter(F.transform(parts, lambda part: F.trim(part)), lambda part: part.rlike(r"\p{L}"))
 
+    listed = F.split(F.regexp_replace("location", wording, ":"), _LIST_SEPARATOR)
+    entries = texts.select("text_id", "postings", F.posexplode(listed).alias("entry", "words"))
+    entries = entries.withColumn("names", names(F.col("words"), _NAME_SEPARATOR))
+    in_comma_form = (F.size("names") == 2) & (F.size(names(F.col("words"), ",")) == 2)
+    each_name = F.posexplode("names").alias("position", "name")
+    mentions = entries.select("text_id", "postings", "entry", in_comma_form.alias("in_comma_form"), each_name)
+    following = F.lead("key").over(Window.partitionBy("text_id").orderBy("entry", "position"))
+    return mentions.withColumn("key", unicode_key_form("name")).withColumn("next_key", following)
 
-def _learn_places(texts: DataFrame) -> DataFrame:
-    """Per place `key`: its most used `spelling`, whether it `is_region`, and the region it mostly `lies_in`."""
 
-    def mention(which: str, lies_in: Column, vote: Column) -> Column:
-        key, spelling = F.col(f"{which}_key"), F.col(which)
-        return F.struct(key.alias("key"), spelling.alias("spelling"), lies_in.alias("lies_in"), vote.alias("vote"))
+def _learn_names(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `key` with its most used `spelling`, whether it `is_region` and its `usual_region`; and the attested pairs.
 
-    # Standing second is a vote for being a region, and standing before another name is a vote against.
-    mentions = F.array(
-        mention("first", F.col("second_key"), -F.col("second_key").isNotNull().cast("int")),
-        mention("second", F.lit(None).cast("string"), F.lit(1)),
-    )
-    usages = (
-        texts.select("postings", F.inline(mentions))
-        .where(F.col("key").isNotNull())
-        .groupBy("key", "spelling", "lies_in")
-        .agg(F.sum("postings").alias("uses"), F.sum(F.col("vote") * F.col("postings")).alias("votes"))
+    Standing second in a comma form is a vote for being a region, and standing first is a vote against.
+    """
+    vote = F.when(F.col("in_comma_form"), (2 * F.col("position") - 1) * F.col("postings")).otherwise(0)
+    usages = mentions.groupBy("key", "name").agg(F.sum("postings").alias("uses"), F.sum(vote).alias("votes"))
+    names = materialize(
+        usages.groupBy("key").agg(_most_used("name").alias("spelling"), (F.sum("votes") > 0).alias("is_region"))
     )
+    regions = names.where("is_region").selectExpr("key AS next_key", "spelling AS region")
+    forms = mentions.where("in_comma_form AND position = 0").groupBy("key", "next_key")
+    pairs = lookup_join(forms.agg(F.sum("postings").alias("uses")), regions, ["next_key"], spread_by=["key"])
+    usual = pairs.groupBy("key").agg(_most_used("region").alias("usual_region"))
+    return names.join(usual, "key", "left"), pairs.select("key", "next_key", F.lit(True).alias("lies_in_next"))
 
-    def most_used(column: str) -> Column:
-        return F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(-F.col("uses"), column))).alias(column)
 
-    return usages.groupBy("key").agg(
-        most_used("spelling"), most_used("lies_in"), (F.sum("votes") > 0).alias("is_region")
-    )
+def _most_used(column: str) -> Column:
+    return F.min_by(column, F.struct(-F.col("uses"), column))
+
+
+def _places(names: str) -> Column:
+    """The distinct (town, region) of a text's names. A region that belongs to a town is no place of its own."""
+
+    def takes_next(index: Column) -> Column:
+        town, region = F.get(names, index), F.get(names, index + 1)
+        together = (town["entry"] == region["entry"]) | town["lies_in_next"]
+        return (~town["is_region"] & region["is_region"] & together).eqNullSafe(True)
+
+    def place(name: Column, index: Column) -> Column:
+        region = F.when(takes_next(index), F.get(names, index + 1)["spelling"]).otherwise(name["usual_region"])
+        as_town = F.struct(name["spelling"].alias("town"), region.alias("region"))
+        as_region = F.struct(F.lit(None).cast("string").alias("town"), name["spelling"].alias("region"))
+        return F.when(~name["is_region"], as_town).when(~takes_next(index - 1), as_region)
+
+    return F.array_distinct(F.array_compact(F.transform(names, place)))
 
 
 def _remote_scope() -> Column:

@@ -2,24 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobstrata.analytics import companies, demand, estimates, locations, market, salaries, search, skills
+from jobstrata.analytics import (
+    companies,
+    demand,
+    estimates,
+    experience,
+    gazetteer,
+    locations,
+    market,
+    salaries,
+    search,
+    skills,
+)
 from jobstrata.feeds.originals import salary_ranges
 from jobstrata.layers.gold import build_demand, dedup_by_content, latest_active
-from jobstrata.layers.roles import role_taxonomy
+from jobstrata.layers.roles import match_roles, role_taxonomy
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.ranking import latest_snapshot
 from jobstrata.sources.csv_results import export_result, read_result
 from jobstrata.sources.lake import Lake
-from jobstrata.sources.scratch import materialize
 from jobstrata.sources.tables import load_table
 
 
 def role_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The built-in roles by demand, in the latest snapshot in which any of them is wanted."""
-    newest = materialize(build_demand(_latest_jobs(spark, sf_dir)))
-    if newest.isEmpty():
-        newest = latest_snapshot(build_demand(_jobs(spark, sf_dir)))
-    return market.role_leaderboard(newest)
+    newest = _latest_jobs(spark, sf_dir)
+    if match_roles(newest).isEmpty():
+        return market.role_leaderboard(latest_snapshot(build_demand(_jobs(spark, sf_dir))))
+    return market.role_leaderboard(build_demand(newest))
 
 
 def remote_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +111,7 @@ def location_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resolve_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every location text in Silver resolved to town, region and remote scope."""
+    """Every place of every location text in Silver, resolved to town, region and remote scope."""
     return locations.resolve_locations(load_table(spark, sf_dir, "silver_jobs"))
 
 
@@ -110,6 +120,17 @@ def region_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return locations.region_demand(_jobs(spark, sf_dir), resolve_locations(spark, sf_dir))
 
 
+def posting_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every town and region of the user's gazetteer that a job names in any of its location texts, per snapshot."""
+    further, names = (load_table(spark, sf_dir, table) for table in ("posting_locations", "place_names"))
+    return gazetteer.posting_places(_jobs(spark, sf_dir), further, names)
+
+
+def place_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The jobs in each town and region of the gazetteer per snapshot, also per 100,000 inhabitants."""
+    return gazetteer.place_demand(posting_places(spark, sf_dir), load_table(spark, sf_dir, "place_names"))
+
+
 def skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which skills the descriptions ask for, per role and snapshot."""
     silver = load_table(spark, sf_dir, "silver_jobs")
@@ -122,6 +143,11 @@ def skill_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return skills.skill_bundles(skills.jobs_with_skills(snapshot, _skills(spark, sf_dir)))
 
 
+def experience_requirements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The years of experience asked for per role and snapshot, and how much of the market each number opens."""
+    return experience.experience_requirements(load_table(spark, sf_dir, "silver_jobs"), _taxonomy(spark, sf_dir))
+
+
 def salary_by_role(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact quartiles of advertised yearly pay per role and currency."""
     ranges = salary_ranges(load_table(spark, sf_dir, "bronze_postings"))

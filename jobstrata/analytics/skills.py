@@ -19,24 +19,17 @@ def skill_lexicon(terms: DataFrame) -> Lexicon:
     return Lexicon.from_table(terms.where(F.col("term") != ""), label="skill", phrase="term", whole_words=True)
 
 
-def jobs_with_skills(snapshot: DataFrame, skills: Lexicon) -> DataFrame:
-    """The distinct jobs of a Silver snapshot with the sorted `skills` that their descriptions mention.
+def jobs_with_skills(silver: DataFrame, skills: Lexicon) -> DataFrame:
+    """The distinct jobs of Silver snapshots with the sorted `skills` that their descriptions mention.
 
     Skills are read before the content dedup, so its shuffle carries them instead of the descriptions.
     """
-    return dedup_by_content(skills.with_labels(snapshot, "description", "skills").drop("description"))
+    return dedup_by_content(skills.with_labels(silver, "description", "skills").drop("description"))
 
 
 def skill_demand(silver: DataFrame, roles: Lexicon, skills: Lexicon) -> DataFrame:
-    """Per snapshot, role and skill, the number and share of the role's jobs that mention the skill.
-
-    A posting rarely changes between snapshots, so each of its wordings is searched once for all of them.
-    """
-    wordings = silver.groupBy("job_id", "dedup_hash", "is_active", "title", "description").agg(
-        F.collect_set("snapshot_date").alias("snapshots")
-    )
-    searched = skills.with_labels(wordings, "description", "skills")
-    jobs = dedup_by_content(searched.withColumn("snapshot_date", F.explode("snapshots")))
+    """Per snapshot, role and skill, the number and share of the role's jobs that mention the skill."""
+    jobs = jobs_with_skills(silver, skills)
 
     # Each job also yields one null skill, so the same pass counts the role's jobs.
     market = ["snapshot_date", "role"]

@@ -61,6 +61,8 @@ INPUT_TABLES = {
     "skill_terms": "term string, skill string",
     "role_labels": "job_id string, role string, labeled_at timestamp",
     "pair_labels": "pair_id bigint, job_id_a string, job_id_b string, same_job boolean",
+    "posting_locations": "job_id string, location string",
+    "place_names": "name_id bigint, name string, town string, region string, population bigint",
     "pages": "page_id bigint, url string, html string",
 }
 

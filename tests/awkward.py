@@ -33,8 +33,8 @@ DESCRIPTIONS = [
     None,
     "",
     "Two words",
-    "We use Java, SQL and C++ for a data stream.",
-    "We use JavaScript; CI/CD, c# and Python python.",
+    "We use Java, SQL and C++ for a data stream. 3-5 Years.",
+    "We use JavaScript; CI/CD, c# and Python python. 2+ years, 10 years, 1.50 years, 120 years",
     "java.net or .NET, R&D and r",
     "R",
 ]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from jobstrata.analytics import demand, estimates, locations, queries
 from jobstrata.analytics.companies import company_momentum
+from jobstrata.analytics.experience import required_years
 from tests import brute_force
-from tests.builders import bag, day, frame, read_table, rows, run_statement, silver
+from tests.builders import apply, bag, bronze, day, frame, read_table, rows, run_statement, silver
 
 
 def test_rolling_postings_are_within_five_percent(spark, data_dir):
@@ -39,6 +40,19 @@ def test_sketches_outlive_bronze_and_ignore_repeats_and_order(spark, lake):
     assert first[3] == second[3] == pytest.approx(60_000, rel=0.03)
 
 
+def test_storing_one_source_keeps_the_sketches_of_the_others(spark, lake):
+    for source in ("lever", "ashby", ""):
+        sketches = estimates.store_daily_sketches(lake, bronze(spark, {"source": source, "source_job_id": "1"}))
+    counted = bag(estimates.rolling_postings(sketches), "source", "records")
+    assert counted == [("", 1), ("ALL", 3), ("ashby", 1), ("lever", 1)]
+
+
+def test_required_years(spark):
+    cases = {"3-5 Years": 3, "2+ years, better 10 years": 10, "1-2-7 years": 2, "07 yearly": 7, "0 year": 0}
+    cases |= dict.fromkeys([None, "", "100 years", "1.5 years", "3  years", "3\u00a0years", "٣ years"])
+    assert apply(spark, required_years, cases) == list(cases.values())
+
+
 def test_age_quantiles_have_nearly_the_right_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in read_table(data_dir, "silver_jobs"):
@@ -76,6 +90,7 @@ def test_locations_teach_each_other(spark):
     expected = {
         "Port Aldery, Westmark": ("Port Aldery", "Westmark", "onsite"),
         "port aldery": ("Port Aldery", "Westmark", "onsite"),
+        "Port Aldery, Eastmark": ("Port Aldery", "Eastmark", "onsite"),
         "Port Aldery / Eastmark": ("Port Aldery", "Eastmark", "onsite"),
         "Port  Aldery (not remote)": ("Port Aldery", "Westmark", "onsite"),
         "Port Aldery or Remote": ("Port Aldery", "Westmark", "town"),
@@ -91,16 +106,34 @@ def test_locations_teach_each_other(spark):
     texts = [*expected, "Port Aldery, Westmark", None]
     postings = silver(spark, *({"job_id": str(n), "location": text} for n, text in enumerate(texts)))
     resolved = rows(locations.resolve_locations(postings))
-    assert {row[0]: row[1:4] for row in resolved} == expected
-    assert sum(row[4] for row in resolved) == len(texts)
+    assert {row[0]: row[2:5] for row in resolved} == expected
+    assert sum(row[5] for row in resolved) == len(texts)
+
+
+def test_every_place_of_a_list_is_resolved_and_no_town_becomes_a_region(spark):
+    expected = {
+        "New York, NY | San Francisco, CA": [("New York", "NY"), ("San Francisco", "CA")],
+        "San Francisco, CA, New York, NY, Paris": [("San Francisco", "CA"), ("New York", "NY"), ("Paris", None)],
+        "Portland, OR or CA\nnew york (Remote)": [("Portland", "OR"), (None, "CA"), ("New York", "NY")],
+        "Berlin / Munich / berlin": [("Berlin", None), ("Munich", None)],
+        "London; Paris; Madrid": [("London", None), ("Paris", None), ("Madrid", None)],
+        "London, Paris, Madrid": [("London", None), ("Paris", None), ("Madrid", None)],
+    }
+    postings = silver(spark, *({"job_id": text, "location": text} for text in expected))
+    assert bag(locations.resolve_locations(postings), "location", "place", "town", "region") == [
+        (text, number, *place) for text in sorted(expected) for number, place in enumerate(expected[text], 1)
+    ]
 
 
 def test_region_demand_counts_each_job_under_its_resolved_region(spark, data_dir):
-    regions = dict(rows(queries.resolve_locations(spark, data_dir), "location", "region"))
+    regions = defaultdict(set)
+    for text, region in rows(queries.resolve_locations(spark, data_dir).dropna(subset="region"), "location", "region"):
+        regions[text].add(region)
     columns, fact = run_statement("fact_rows", data_dir)
     groups = defaultdict(list)
     for job in (dict(zip(columns, row)) for row in fact):
-        groups[job["snapshot_date"], regions[job["location"] or ""]].append(job)
+        for region in regions[job["location"]] or [None]:
+            groups[job["snapshot_date"], region].append(job)
     assert Counter(rows(queries.region_demand(spark, data_dir))) == Counter(
         (*key, len(jobs), sum(job["is_remote"] for job in jobs), len({job["company"] for job in jobs} - {None}))
         for key, jobs in groups.items()

@@ -12,10 +12,19 @@ from jobstrata.history import queries as history
 from jobstrata.layers.bronze import parse_lines, rejected_lines, retention_window
 from jobstrata.layers.gold import build_fact
 from jobstrata.layers.silver import build_silver
+from jobstrata.operators import joins
 from jobstrata.operators.joins import salted_join
+from jobstrata.plans import landing
+from jobstrata.sources import scratch
 from jobstrata.sources.tables import across_cores, load_table
 from tests.builders import bronze, day, rows, settings
 
+UNAIDED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def plan_of(result):
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
@@ -26,6 +35,25 @@ def columns_read(plan):
     return {name for schema in re.findall("ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
+def shuffles_of(result, column):
+    """The plan below each shuffle that carries a column."""
+    found, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            found.append(node.toString())
+    return found
+
+
+def third_on_one_key(spark, count):
+    return spark.range(count).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+
+
+def task_sizes(result):
+    return [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+
+
 def test_silver_is_one_shuffle_that_combines_first(spark, sample_dir):
     plan = plan_of(build_silver(load_table(spark, sample_dir, "bronze_postings"), day(1), run_time_on(day(1))))
     _, before_shuffle = plan.split("Exchange")
@@ -84,18 +112,44 @@ def test_the_retention_window_skips_whole_folders(spark, lake):
 
 
 def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
-    many = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    unaided = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-    }
-    with settings(spark, unaided):
-        joined = salted_join(many, many.groupBy("key").count(), ["key"], spread_by=["id"])
-        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    many = third_on_one_key(spark, 90_000)
+    with settings(spark, UNAIDED):
+        sizes = task_sizes(salted_join(many, many.groupBy("key").count(), ["key"], spread_by=["id"]))
     assert sum(sizes) == 90_000 and max(sizes) < 1.25 * 90_000 / 16
 
 
+def test_a_key_that_is_hot_on_both_sides_is_copied_and_joined_evenly(spark, monkeypatch):
+    many, copying = third_on_one_key(spark, 3_000), []
+    with settings(spark, UNAIDED), monkeypatch.context() as patched:
+        repartition = type(many).repartition
+        patched.setattr(type(many), "repartition", lambda side, *by: copying.append(side) or repartition(side, *by))
+        joined = joins.fan_out_join(many, many.toDF("other", "key"), ["key"], spread_by=["id"])
+        copied, paired = task_sizes(copying[-1]), task_sizes(joined)
+    assert sum(paired) == 1_000**2 + 2_000
+    assert max(copied) < 2 * sum(copied) / 16 and max(paired) < 2 * sum(paired) / 16
+
+
+def test_landing_past_the_broadcast_bound_shuffles_only_suspect_payloads(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    stored, materialize = [], landing.materialize
+    monkeypatch.setattr(landing, "materialize", lambda table: stored.append(table) or materialize(table))
+    sound, _ = landing.screen_pages(*(load_table(spark, sample_dir, name) for name in ("boards", "feed_pages")))
+    assert stored and not any(shuffles_of(table, "payload") for table in stored)
+    (below,) = shuffles_of(sound, "payload")
+    assert re.search("BroadcastHashJoin .* LeftSemi", below)
+
+
+def test_long_texts_are_shuffled_at_most_once(spark, sample_dir):
+    assert not shuffles_of(analytics.skill_demand(spark, sample_dir), "description")
+    assert not shuffles_of(analytics.experience_requirements(spark, sample_dir), "description")
+    assert len(shuffles_of(feeds.replay_raw_fields(spark, sample_dir), "raw_json")) == 1
+
+
+def test_the_leaderboard_needs_no_scratch_storage(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(scratch, "scratch_folder")
+    assert rows(analytics.role_leaderboard(spark, sample_dir))
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert across_cores(wide) is wide
