@@ -6,6 +6,7 @@ a window centred on the other, and only pairs with enough collisions have their
 A window holds a fixed share of whatever is sorted, so counting over a whole corpus would be quadratic. The
 vectors are therefore dealt into cells by the signs of further projections, several times over, and each cell
 counts on its own. The number of deals and the collision count are both derived from the recall asked for.
+Counting shuffles one byte per line; whole vectors travel only to the cells in which they have a pair to verify.
 """
 
 import math
@@ -20,10 +21,14 @@ from jobstrata.llm.batches import Columns, annotate
 from jobstrata.llm.links import TALLIES, LinkTally, with_components
 from jobstrata.llm.tiles import pair_parts, split_groups
 from jobstrata.llm.vectors import directions, has_direction, same_sign_chance, sign_bits, unit_rows
+from jobstrata.operators.joins import sparse_join
 from jobstrata.sources.scratch import materialize
 
 # Half the width of a window, in standard deviations of the gap between a pair that is just at the threshold.
 WINDOW_DEVIATIONS = 1.5
+_STEPS_PER_UNIT = 32
+_CELL = ["dimensions", "deal", "cell"]
+_TILE = [*_CELL, "low", "high"]
 _TALLY_LAYOUT = pa.schema({"fingerprint": pa.binary(), "connected_to": pa.binary(), "links": pa.int64()})
 
 
@@ -59,11 +64,16 @@ def near_duplicate_vectors(
     )
     counter = CollisionCounter.calibrated(contents.count() / cell_rows, threshold, recall, projections, seed)
 
-    dealt = materialize(annotate(contents.drop("id"), counter.deal, "cells array<bigint>", "vector"))
-    seated = dealt.select("*", F.size("vector").alias("dimensions"), F.posexplode("cells").alias("deal", "cell"))
-    cell = ["dimensions", "deal", "cell"]
-    tiles = pair_parts(split_groups(seated, cell, "fingerprint", 2 * cell_rows))
-    tallies = tiles.groupBy(*cell, "low", "high").applyInArrow(lambda tile: counter.link(tile), TALLIES)
+    projected = annotate(contents, counter.deal, "cells array<bigint>, points binary", "vector")
+    dealt = materialize(projected.select("fingerprint", F.size("vector").alias("dimensions"), "cells", "points"))
+    in_cells = dealt.select("fingerprint", "dimensions", "points", F.posexplode("cells").alias("deal", "cell"))
+    tiles = pair_parts(split_groups(in_cells, _CELL, "fingerprint", 2 * cell_rows)).drop("parts")
+    suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: counter.suspects(tile), tiles.schema)
+
+    seats = suspects.groupBy("fingerprint").agg(F.collect_list(F.struct(*_TILE, "part")).alias("seats"))
+    wanted = dealt.drop("dimensions").join(seats.hint("merge"), "fingerprint")
+    seated = sparse_join(contents, wanted, ["fingerprint"], ["fingerprint"]).select("*", F.inline("seats"))
+    tallies = seated.drop("id", "seats").groupBy(*_TILE).applyInArrow(lambda tile: counter.verify(tile), TALLIES)
 
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return with_components(items, contents, tallies).select(F.col("id").alias(key), "n_links", "component_id", kept)
@@ -93,47 +103,60 @@ class CollisionCounter:
         return cls(threshold, projections, int((np.cumsum(binomial) <= allowed).sum()), cell_bits, deals, seed)
 
     def deal(self, vectors: pa.Array) -> Columns:
-        """Each vector's cell in every deal."""
+        """Each vector's cell in every deal, and its points on the lines."""
         lengths = vectors.value_lengths().to_numpy()
         cells = np.empty((len(vectors), self.deals), np.int64)
+        points = np.empty((len(vectors), self.projections), np.int8)
         for length in np.unique(lengths):
             alike = lengths == length
             units = unit_rows(vectors.filter(alike))
+            points[alike] = self.project(units)
             for deal in range(self.deals):
                 cells[alike, deal] = sign_bits(units, self.cell_bits, self.seed, deal + 1)
-        return [pa.FixedSizeListArray.from_arrays(cells.ravel(), self.deals)]
+        return [pa.FixedSizeListArray.from_arrays(cells.ravel(), self.deals), [row.tobytes() for row in points]]
+
+    def project(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's point on every line, in one byte. Windows are rounded up, so this loses no collision."""
+        exact = units @ directions(units.shape[1], self.projections, self.seed, 0)
+        return np.floor(exact * _STEPS_PER_UNIT).clip(-128, 127).astype(np.int8)
 
     def count(self, queries: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-        """On how many lines each host lies in the window around each query."""
-        lines = directions(hosts.shape[1], self.projections, self.seed, 0).T
-        reach = WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
+        """On how many lines each host's point lies in the window around each query's."""
+        reach = math.ceil(_STEPS_PER_UNIT * WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold))
         rank_type = np.min_scalar_type(len(hosts))
         counts = np.zeros((len(queries), len(hosts)), np.min_scalar_type(self.projections))
-        for centres, points in zip(lines @ queries.T, lines @ hosts.T):
-            order = np.argsort(points)
-            ranks = np.argsort(order).astype(rank_type)
-            first, end = points[order].searchsorted([centres - reach, centres + reach]).astype(rank_type)[..., None]
+        for centres, points in zip(queries.T.astype(np.int16), hosts.T.astype(np.int16)):
+            order = np.argsort(points, kind="stable")
+            ranks = np.empty(len(points), rank_type)
+            ranks[order] = np.arange(len(points))
+            first, end = points[order].searchsorted([centres - reach, centres + reach + 1]).astype(rank_type)[..., None]
             # The ranks are unsigned, so those before a window wrap around and fail the same comparison.
             counts += (ranks - first < end - first).view(np.uint8)
         return counts
 
-    def link(self, tile: pa.Table) -> pa.Table:
-        """The tallies of one tile. A pair that shared a cell in an earlier deal was counted there."""
-        deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
-        guests, hosts = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
-        units = unit_rows(tile["vector"])
-        passed = self.count(units[guests], units[hosts]) >= self.collisions
-        if low == high:
-            passed = np.triu(passed, 1)
-        some_host, some_guest = passed.any(axis=1), passed.any(axis=0)
-        guests, hosts, passed = guests[some_host], hosts[some_guest], passed[some_host][:, some_guest]
+    def suspects(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that collide often enough with any other."""
+        guests, hosts, passed = self._passing(tile)
+        return tile.take(np.union1d(guests[passed.any(axis=1)], hosts[passed.any(axis=0)]))
 
+    def verify(self, tile: pa.Table) -> pa.Table:
+        """The tallies of a tile's suspects. A pair that shared a cell in an earlier deal was counted there."""
+        guests, hosts, passed = self._passing(tile)
         cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        for earlier in cells.T[:deal]:
+        for earlier in cells.T[: tile["deal"][0].as_py()]:
             passed &= earlier[guests, None] != earlier[hosts]
+        units = unit_rows(tile["vector"])
         passed &= units[guests] @ units[hosts].T >= self.threshold
 
         names, copies = tile["fingerprint"].to_numpy(), tile["copies"].to_numpy()
         tally = LinkTally(names[hosts], copies[hosts])
         found = [tally.link(names[n], copies[n], np.flatnonzero(row)) for n, row in zip(guests, passed) if row.any()]
         return pa.Table.from_struct_array(pa.array(found + tally.of_hosts(), pa.struct(_TALLY_LAYOUT)))
+
+    def _passing(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of a tile's two parts, and which of their pairs reach the collision count."""
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        guests, hosts = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+        points = np.frombuffer(b"".join(tile["points"].to_numpy()), np.int8).reshape(len(tile), -1)
+        passed = self.count(points[guests], points[hosts]) >= self.collisions
+        return guests, hosts, np.triu(passed, 1) if low == high else passed

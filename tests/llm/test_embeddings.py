@@ -53,7 +53,7 @@ def test_pairs_just_at_the_threshold_are_found_with_the_calibrated_recall():
         b = 0.95 * a + math.sqrt(1 - 0.95**2) * units(noise - (noise * a).sum(axis=1, keepdims=True) * a)
         deals = range(1, counter.deals + 1)
         met = np.any([np.equal(*(sign_bits(v, counter.cell_bits, seed, deal) for v in (a, b))) for deal in deals], 0)
-        passed = counter.count(a, b) >= counter.collisions
+        passed = counter.count(counter.project(a), counter.project(b)) >= counter.collisions
         hits += (met & passed.diagonal()).sum()
         strangers += passed.sum() - passed.trace()
     assert hits / 4_000 >= 0.95 and strangers < 20
