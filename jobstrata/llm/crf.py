@@ -5,34 +5,33 @@ of a batch advance together, one numpy step per position.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from jobstrata.llm.arrays import in_lockstep
+from jobstrata.llm.arrays import differs_from_previous, in_lockstep
 
 WINDOW = (-3, -2, -1, 0, 1, 2)
 BEYOND_SEQUENCE = 0
+_SCORED_AT_ONCE = 2**13
 _REACH = max(map(abs, WINDOW))
 
 
 class Sequences:
-    """Sequences of tokens in lockstep order.
+    """Sequences of tokens.
 
     Tokens of one type have the same features: `features` has a row of feature numbers per type, `types` the type of
     each token, and `bounds` tells where each sequence begins. Past either end, a window sees `BEYOND_SEQUENCE`.
     """
 
     def __init__(self, features: np.ndarray, types: np.ndarray, bounds: np.ndarray):
-        self.features = np.vstack([features, np.full(features.shape[1], BEYOND_SEQUENCE)])
-        self.order, self.steps = in_lockstep(bounds)
-        padded = np.insert(types, np.repeat(bounds, _REACH), len(features))
-        places = self.order + _REACH * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))[self.order]
-        self.neighbours = [padded[places + offset] for offset in WINDOW]
+        self.features, self.bounds = np.vstack([features, np.full(features.shape[1], BEYOND_SEQUENCE)]), bounds
+        self._padded = np.insert(types, np.repeat(bounds, _REACH), len(features))
+        self._places = np.flatnonzero(self._padded != len(features))
 
-    def links(self) -> list[tuple[slice, slice]]:
-        """For every step but the first, the tokens that go on into it, and its own."""
-        pairs = zip(self.steps, self.steps[1:])
-        return [(slice(before.start, before.start + step.stop - step.start), step) for before, step in pairs]
+    def neighbours(self, tokens: np.ndarray | slice) -> list[np.ndarray]:
+        """For each offset of the window, the types that stand so far from the numbered tokens."""
+        return [self._padded[self._places[tokens] + offset] for offset in WINDOW]
 
 
 @dataclass(frozen=True)
@@ -67,41 +66,48 @@ class ChainModel:
                 values -= rate * (1 - iteration / (iterations + 1)) * direction
         return model
 
-    def scores(self, sequences: Sequences) -> np.ndarray:
-        """A row of tag scores per token, in lockstep order. First tokens include their transition from tag 0."""
-        scores = np.zeros((len(sequences.order), len(self.transitions)), np.float32)
-        for weights, types in zip(self.weights, sequences.neighbours):
-            scores += weights[sequences.features].sum(axis=1).take(types, axis=0)
-        for step in sequences.steps[:1]:
-            scores[step] += self.transitions[0]
-        return scores
+    def scores(self, sequences: Sequences, tokens: np.ndarray | slice) -> np.ndarray:
+        """A row of tag scores for each of the numbered tokens."""
+        window = zip(self.weights, sequences.neighbours(tokens))
+        return sum(weights[sequences.features].sum(axis=1).take(types, axis=0) for weights, types in window)
 
     def viterbi(self, sequences: Sequences) -> np.ndarray:
-        """The best tag of every token, in the tokens' own order. Ties go to the lower tag."""
-        best = np.ascontiguousarray(self.scores(sequences).T)
-        links = sequences.links()
+        """The tags of the best path through each sequence. Ties go to the lower tag.
+
+        The path is certain to pass through tag 0 at most tokens of ordinary text. The stretches between those
+        are independent and are decoded side by side, so even a very long sequence takes few steps.
+        """
+        doubtful = self._doubtful(sequences)
+        sequence_ends = sequences.bounds[sequences.bounds.searchsorted(doubtful, side="right")]
+        opens = differs_from_previous(sequence_ends, doubtful - np.arange(len(doubtful)))
+        scores = self.scores(sequences, doubtful)
+        scores[opens] += self.transitions[0]
+        scores[np.roll(opens, -1) & (doubtful + 1 < sequence_ends)] += self.transitions[:, 0]
+
+        order, steps = in_lockstep(np.append(np.flatnonzero(opens), len(doubtful)))
+        best, links = np.ascontiguousarray(scores[order].T), _links(steps)
         for before, step in links:
-            # Only differences matter; removing the common part keeps long sequences precise.
+            # Only differences matter; removing the common part keeps long stretches precise.
             reached = best[:, before] - best[0, before]
             best[:, step] += (reached[:, None] + self.transitions[:, :, None]).max(axis=0)
-        tags = np.empty(len(sequences.order), np.intp)
         for before, step in reversed(links):
-            tags[sequences.order[step]] = chosen = best[:, step].argmax(axis=0)
-            best[:, before] += self.transitions.take(chosen, axis=1)
-        for step in sequences.steps[:1]:
-            tags[sequences.order[step]] = best[:, step].argmax(axis=0)
+            best[:, before] += self.transitions.take(best[:, step].argmax(axis=0), axis=1)
+        tags = np.zeros(sequences.bounds[-1], np.intp)
+        tags[doubtful[order]] = best.argmax(axis=0)
         return tags
 
     def gradients(self, sequences: Sequences, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the negative log likelihood for the weights and the transitions, by forward-backward."""
-        scores = self.scores(sequences).astype(np.float64)
+        order, steps = in_lockstep(sequences.bounds)
+        scores = self.scores(sequences, order).astype(np.float64)
+        scores[steps[0]] += self.transitions[0]
         local, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions, dtype=np.float64)
-        truth = np.eye(len(moves))[tags[sequences.order]]
+        truth = np.eye(len(moves))[tags[order]]
         forward, backward = _normalised(local), np.ones_like(local)
-        for before, step in sequences.links():
+        for before, step in _links(steps):
             forward[step] = _normalised(forward[before] @ moves * local[step])
         for_transitions = np.zeros_like(moves)
-        for before, step in reversed(sequences.links()):
+        for before, step in reversed(_links(steps)):
             ahead = local[step] * backward[step]
             behind = ahead @ moves.T
             backward[before] = _normalised(behind)
@@ -109,14 +115,29 @@ class ChainModel:
             for_transitions += moves * (scaled.T @ ahead) - truth[before].T @ truth[step]
 
         errors = _normalised(forward * backward) - truth
-        for_transitions[0] += errors[sequences.steps[0]].sum(axis=0)
+        for_transitions[0] += errors[steps[0]].sum(axis=0)
         for_weights = np.zeros(self.weights.shape)
         by_tag = np.ascontiguousarray(errors.T)
-        for gradient, types in zip(for_weights, sequences.neighbours):
+        for gradient, types in zip(for_weights, sequences.neighbours(order)):
             by_type = np.column_stack([np.bincount(types, column, len(sequences.features)) for column in by_tag])
             np.add.at(gradient, sequences.features, by_type[:, None])
         return for_weights, for_transitions
 
+    def _doubtful(self, sequences: Sequences) -> np.ndarray:
+        """The tokens at which another tag could beat tag 0, given the neighbouring tags that suit it most."""
+        moves = self.transitions
+        most_gained = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1)
+        contested = np.zeros(sequences.bounds[-1], bool)
+        for first in range(0, len(contested), _SCORED_AT_ONCE):
+            part = slice(first, first + _SCORED_AT_ONCE)
+            contested[part] = (self.scores(sequences, part) + most_gained).argmax(axis=1) > 0
+        return np.flatnonzero(contested)
+
+
+def _links(steps: list[slice]) -> list[tuple[slice, slice]]:
+    """For every step of a lockstep walk but the first, the tokens that go on into it, and its own."""
+    return [(slice(before.start, before.start + step.stop - step.start), step) for before, step in pairwise(steps)]
+
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

@@ -55,17 +55,18 @@ def test_the_linear_searches_equal_the_plain_patterns(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
 
-def test_viterbi_and_gradients_equal_enumeration():
-    rng = np.random.default_rng(0)
+@pytest.mark.parametrize("seed", range(8))
+def test_viterbi_and_gradients_equal_enumeration(seed):
+    rng = np.random.default_rng(seed)
     bounds, tags = np.array([0, 1, 5, 8]), rng.integers(3, size=8)
     sequences = Sequences(rng.integers(1, 5, size=(4, 2)), rng.integers(4, size=8), bounds)
     model = ChainModel(*(rng.normal(size=shape).astype(np.float32) for shape in [(len(WINDOW), 5, 3), (3, 3)]))
 
     def totals():
-        scores = model.scores(sequences)[np.argsort(sequences.order)].astype(float)
+        scores = model.scores(sequences, slice(None)).astype(float)
         for start, stop in pairwise(bounds):
             paths = product(range(3), repeat=stop - start)
-            yield {p: scores[range(start, stop), p].sum() + model.transitions[p[:-1], p[1:]].sum() for p in paths}
+            yield {p: scores[range(start, stop), p].sum() + model.transitions[(0, *p[:-1]), p].sum() for p in paths}
 
     def loss():
         truths = (tuple(tags[start:stop]) for start, stop in pairwise(bounds))
