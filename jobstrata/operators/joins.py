@@ -79,8 +79,12 @@ def sparse_join(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within `BROADCAST_ROWS` and, written as JSON, within `BROADCAST_BYTES`."""
-    count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    """Whether a table is within `BROADCAST_ROWS` and, written as JSON, within `BROADCAST_BYTES`.
+
+    One task measures it, and stops at the first row too many.
+    """
+    head = table.coalesce(1).limit(BROADCAST_ROWS + 1)
+    count, size = head.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 

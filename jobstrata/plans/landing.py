@@ -60,18 +60,19 @@ def land_bronze(lake: Lake, boards: DataFrame, pages: DataFrame, limit: int | No
     sound_pages, outcomes = screen_pages(boards, pages, limit)
     failed = outcomes.where(F.col("failure").isNotNull()).drop("postings", "is_voided")
     _report_failures(failed)
-    counts = materialize(landing_report(outcomes.where(~F.col("is_voided"))))
-    totals = sorted(counts.where(F.col("level") != "board").collect())
-    if not any(total.postings for total in totals):
+    sound = outcomes.where(~F.col("is_voided"))
+    if sound.where("postings > 0").isEmpty():
         raise NothingToLand(failed)
 
     lake.bronze.write(normalize_postings(sound_pages))
 
     folder = f"reports/landings/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    for total in totals:
-        log.info("%s %s: %d postings from %d boards", total.landing_date, total.source, total.postings, total.boards)
-    log.info("the counts per board and each failed page are in %s", lake.path(folder))
-    return Landing(lake.save(f"{folder}/counts", counts), lake.save(f"{folder}/failed_pages", failed))
+    counts = lake.save(f"{folder}/counts", landing_report(sound))
+    if log.isEnabledFor(logging.INFO):
+        for row in sorted(counts.where(F.col("level") != "board").collect()):
+            log.info("%s %s: %d postings from %d boards", row.landing_date, row.source, row.postings, row.boards)
+        log.info("the counts per board and each failed page are in %s", lake.path(folder))
+    return Landing(counts, lake.save(f"{folder}/failed_pages", failed))
 
 
 def _report_failures(failed: DataFrame) -> None:
