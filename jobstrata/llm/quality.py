@@ -27,6 +27,7 @@ from jobstrata.sources.scratch import materialize
 # Each bucket's ratio is drawn towards 1 by this many pseudo-counts, so rare n-grams say little.
 PRIOR_COUNT = 30.0
 HELD_OUT_SHARE = 0.25
+DECISIVE_ODDS = 1_000
 _PUNCTUATION = np.array([code if code < 128 and not chr(code).isalnum() else 0 for code in range(256)], np.uint64)
 
 
@@ -58,8 +59,8 @@ def fit_importance(
     """Count the raw bag over all `docs`, and the target bag over those whose `key` is listed in `good`.
 
     At most `max_labels` listed keys are used, chosen by hash. A quarter of them stay out of the target bag and
-    set the pass mark: 0, where both bags explain a text equally well, or less if that would turn away more than
-    1 - `keep_share` of them. So a corpus without junk is not halved. Spellings and shapes have `buckets` each.
+    set the pass mark: the weight that `keep_share` of them reach, at most 1, divided by `DECISIVE_ODDS`. So a corpus
+    without junk is not halved, and a text too short to judge passes. Spellings and shapes have `buckets` each.
 
     Null, repeated and unknown keys in `good` are ignored. Without any target words all weights are 1.
     """
@@ -80,7 +81,7 @@ def fit_importance(
     expected = raw * (target.sum() / max(raw.sum(), 1))
     model = ImportanceModel(np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)))
     low = model.weigh(texts.where(~F.col("is_target"))).approxQuantile("log_weight", [1 - keep_share], 1e-5)
-    return replace(model, pass_mark=min([0.0, *low]))
+    return replace(model, pass_mark=min([0.0, *low]) - math.log(DECISIVE_ODDS))
 
 
 def resample(

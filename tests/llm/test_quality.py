@@ -35,6 +35,14 @@ def test_a_corpus_without_junk_is_kept(spark):
     assert drawn.where("selected").count() > 0.98 * 2_000
 
 
+def test_short_clean_texts_are_not_lost_to_the_noise(spark):
+    # The junk is clean text corrupted for the test.
+    texts = [prose(n, 80 if n % 2 else 2) for n in range(600)] + [prose(n, 80).replace(" ", "## ") for n in range(50)]
+    docs = texts_table(spark, texts)
+    drawn = resample(docs, fit_importance(docs, docs.where("doc_id < 300")))
+    assert bag(drawn.where("selected"), "doc_id") == [(n,) for n in range(600)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     # The junk is clean text corrupted for the test.
     junk = [prose(n, 80).upper().replace(" ", "!! ") for n in range(60)]
