@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,19 +13,25 @@ from pyspark.sql.types import StructType
 from jobstrata.llm.arrays import differs_from_previous, slices_by_weight
 from jobstrata.shipping import ship_package
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _ROW_BYTES = 64
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
 def annotate(rows: DataFrame, kernel: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
-    """Add the columns of `schema`, replacing any of the same name, without a shuffle.
+    """Add the fields that a `per_row` kernel computes as columns, replacing any of the same name."""
+    result = per_row(rows.sparkSession, kernel, schema, *inputs)
+    return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
-    `kernel` gets one Arrow array per input and returns one array per new column. The first input is a text
-    or a list, and each call sees about `SLICE_BYTES` of it. The other columns stay in the JVM.
+
+def per_row(spark: SparkSession, kernel: Callable[..., Columns], schema: str, *inputs: Column | str) -> Column:
+    """A struct with the fields of `schema`, computed without a shuffle. Only the `inputs` leave the JVM.
+
+    `kernel` gets one Arrow array per input and returns one array per field. The first input is a text
+    or a list, and each call sees about `SLICE_BYTES` of it.
     """
-    ship_package(rows.sparkSession)
+    ship_package(spark)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -33,8 +39,7 @@ def annotate(rows: DataFrame, kernel: Callable[..., Columns], schema: str, *inpu
         results = (kernel(*(array[part] for array in arrays)) for part in _slices(arrays[0]))
         return pa.concat_arrays([_as_batch(columns, layout).to_struct_array() for columns in results])
 
-    result = F.arrow_udf(per_batch, fields)(*inputs)
-    return rows.withColumns({name: result[name] for name in fields.names})
+    return F.arrow_udf(per_batch, fields)(*inputs)
 
 
 def map_batches(
@@ -65,8 +70,10 @@ def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table
 
 
 def _slices(values: pa.Array) -> Iterator[slice]:
+    """Once they are done, Arrow's freed memory goes back to the system; a reused worker would keep it for good."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    return slices_by_weight(measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES, SLICE_BYTES)
+    yield from slices_by_weight(measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES, SLICE_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.llm.batches import Columns, annotate
+from jobstrata.llm.batches import Columns, annotate, per_row
 from jobstrata.llm.pii_patterns import pattern_spans
 from jobstrata.llm.span_tagger import Span, SpanTagger
 from jobstrata.llm.texts import strings
@@ -57,11 +57,11 @@ def redact_pii(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def redact(texts: pa.Array) -> Columns:
-        values = texts.to_pylist()
-        found = zip(values, *_find(shared.value, [value or "" for value in values]))
-        return [[value and _masked(value, matched + tagged) for value, matched, tagged in found]]
+        values = strings(texts)
+        found = zip(values, *_find(shared.value, values))
+        return [[_masked(value, matched + tagged) if matched or tagged else None for value, matched, tagged in found]]
 
-    return annotate(docs, redact, f"`{text}` string", text)
+    return docs.withColumn(text, F.coalesce(per_row(docs.sparkSession, redact, "masked string", text)["masked"], text))
 
 
 def _find(tagger: SpanTagger, texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
