@@ -15,7 +15,7 @@ from jobstrata.llm.pii import fit_tagger, redact_pii
 from jobstrata.llm.pii_examples import starter_examples
 from jobstrata.llm.quality import fit_importance, resample
 from jobstrata.llm.shingle_join import drop_near_duplicates
-from jobstrata.llm.tables import good_documents, load
+from jobstrata.llm.tables import good_documents, load, toxic_documents
 from jobstrata.llm.vocabularies import PIECE_MODEL, installed
 from jobstrata.sources.scratch import materialize
 
@@ -23,9 +23,10 @@ from jobstrata.sources.scratch import materialize
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling towards the well-labelled documents selects.
 
-    Null and blank texts go, and repeated rows share their fate. Without usable labels all other rows stay.
+    Null and blank texts go, as do those with the words that mark the documents labelled as toxic. Repeated rows
+    share their fate. Without usable labels all rows with words stay.
     """
-    model = fit_importance(docs, good_documents(spark, sf_dir))
+    model = fit_importance(docs, good_documents(spark, sf_dir), toxic_documents(spark, sf_dir))
     return _choose_rows(docs, lambda rows: resample(rows, model).where("selected"), "doc_id", "text")
 
 

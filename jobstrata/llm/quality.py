@@ -5,11 +5,12 @@ importance weight is its likelihood under the first over that under the second.
 weights and keeping the top k draws k documents without replacement, in proportion to their weights.
 
 The n-grams are single words and word pairs, once by spelling and once by shape. Shapes carry over to words that
-neither bag has seen, such as shouted, decorated or stuttered ones.
+neither bag has seen, such as shouted, decorated or stuttered ones. Given examples of unwanted documents, such as
+toxic ones, the target model also rules out the word `stems` that mark them, and a text with those is never drawn.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from jobstrata.llm.arrays import GOLDEN, mix, sums_between
 from jobstrata.llm.batches import Columns, annotate
 from jobstrata.llm.draws import uniform
+from jobstrata.llm.stems import hash_stems, ruled_out_stems
 from jobstrata.llm.texts import hash_words, split_words, utf8_bytes
 from jobstrata.llm.totals import kth_largest, sum_counters
 from jobstrata.sources.scratch import materialize
@@ -33,23 +35,32 @@ _PUNCTUATION = np.array([code if code < 128 and not chr(code).isalnum() else 0 f
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """The log ratio of target to raw probability per bucket, and the log weight from which a text counts as good."""
+    """The log ratio of target to raw probability per bucket, and the log weight from which a text counts as good.
+
+    No target text has more than `tolerated` words with a stem in `ruled_out`.
+    """
 
     log_ratios: np.ndarray
     pass_mark: float = 0.0
+    ruled_out: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    tolerated: int = 0
 
     def weigh(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add or replace `log_weight`, the log importance weight of the whole text. It is 0 without words."""
-        return annotate(docs, self._log_weights, "log_weight double", text)
+        """Add or replace the whole text's `log_weight` and its number of `ruled_out_words`; both 0 without words."""
+        return annotate(docs, self._weigh_batch, "log_weight double, ruled_out_words bigint", text)
 
-    def _log_weights(self, texts: pa.Array) -> Columns:
-        features, bounds = _features(texts, len(self.log_ratios) // 2)
-        return [sums_between(sum(self.log_ratios[feature] for feature in features), bounds)]
+    def _weigh_batch(self, texts: pa.Array) -> Columns:
+        words, numbers, bounds = split_words(texts)
+        features = _features(words, numbers, bounds, len(self.log_ratios) // 2)
+        log_ratios = sum(self.log_ratios[feature] for feature in features)
+        is_ruled_out = np.isin(hash_stems(words), self.ruled_out).any(axis=0)
+        return [sums_between(log_ratios, bounds), sums_between(is_ruled_out[numbers], bounds, np.int64)]
 
 
 def fit_importance(
     docs: DataFrame,
     good: DataFrame,
+    unwanted: DataFrame | None = None,
     max_labels: int = 200_000,
     keep_share: float = 0.998,
     buckets: int = 2**14,
@@ -62,26 +73,34 @@ def fit_importance(
     set the pass mark: the weight that `keep_share` of them reach, at most 1, divided by `DECISIVE_ODDS`. So a corpus
     without junk is not halved, and a text too short to judge passes. Spellings and shapes have `buckets` each.
 
-    Null, repeated and unknown keys in `good` are ignored. Without any target words all weights are 1.
+    The documents listed in `unwanted` teach the stems to rule out. As many words with such stems are tolerated as
+    it takes to keep `keep_share` of the held-out quarter, usually none.
+
+    Null, repeated and unknown keys are ignored, and a key in both lists is unwanted. Without any target words all
+    weights are 1 and nothing is ruled out.
     """
-    listed = good.select(F.col(key).alias("key")).dropna().distinct()
-    listed = listed.orderBy(F.xxhash64("key"), "key").limit(max_labels)
-    roles = F.broadcast(materialize(listed.withColumn("is_target", uniform("held out", 0, "key") > HELD_OUT_SHARE)))
+    roles = F.broadcast(materialize(_roles(good, unwanted, max_labels, key)))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(roles, "key", "left").drop("key")
 
     def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-        features, bounds = _features(batch["text"], buckets)
-        is_target = batch["is_target"].fill_null(False).to_numpy(zero_copy_only=False)
+        words, numbers, bounds = split_words(batch["text"])
+        is_target = pc.equal(batch["role"], "target").fill_null(False).to_numpy(zero_copy_only=False)
         bag = np.repeat(is_target * 2 * buckets, np.diff(bounds))
-        for feature in features:
+        for feature in _features(words, numbers, bounds, buckets):
             counters += np.bincount(bag + feature, minlength=len(counters))
 
     others, target = sum_counters(texts, count, 4 * buckets).reshape(2, -1)
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
     model = ImportanceModel(np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)))
-    low = model.weigh(texts.where(~F.col("is_target"))).approxQuantile("log_weight", [1 - keep_share], 1e-5)
-    return replace(model, pass_mark=min([0.0, *low]) - math.log(DECISIVE_ODDS))
+    labelled = materialize(texts.where("role IS NOT NULL"))
+    if unwanted is not None:
+        stems = ruled_out_stems(labelled.where("role = 'target'"), labelled.where("role = 'unwanted'"))
+        model = replace(model, ruled_out=stems)
+    held_out = model.weigh(labelled.where("role = 'held out'"))
+    weights, counts = held_out.approxQuantile(["log_weight", "ruled_out_words"], [1 - keep_share, keep_share], 1e-5)
+    pass_mark = min([0.0, *weights[:1]]) - math.log(DECISIVE_ODDS)
+    return replace(model, pass_mark=pass_mark, tolerated=int(max(counts[1:], default=0)))
 
 
 def resample(
@@ -94,25 +113,35 @@ def resample(
 ) -> DataFrame:
     """Draw `k` documents by Gumbel top-k. By default `k` is the number of documents that reach the pass mark.
 
-    Returns all rows and columns, with `log_weight`, `sampling_key` (that plus the noise) and `selected` added or
-    replaced. The texts are weighed once to find the k-th key and again when the result is read, never shuffled.
+    Returns all rows and columns, with `log_weight`, `sampling_key` (that plus the noise), `ruled_out_words` and
+    `selected` added or replaced. The texts are weighed once to find the k-th key and again when the result is read,
+    never shuffled.
 
     The noise is a function of `key` and `seed`, also for a null key. Rows that tie with the k-th are all selected,
-    so repeated rows share their fate. Null and blank texts have a null sampling key and are never selected. Long
-    texts are weighed whole, and no rows give no rows.
+    so repeated rows share their fate. Null and blank texts, and those with more ruled-out words than the model
+    tolerates, have a null sampling key and are never selected. Long texts are weighed whole, and no rows give no rows.
     """
     gumbel = -F.log(-F.log(uniform("resample", seed, key)))
-    has_words = F.col(text).rlike(r"[^\x20\x09-\x0D]")
-    keyed = model.weigh(docs, text).withColumn("sampling_key", F.when(has_words, F.col("log_weight") + gumbel))
+    possible = F.col(text).rlike(r"[^\x20\x09-\x0D]") & (F.col("ruled_out_words") <= model.tolerated)
+    keyed = model.weigh(docs, text).withColumn("sampling_key", F.when(possible, F.col("log_weight") + gumbel))
     keys = materialize(keyed.select("log_weight", "sampling_key")).dropna()
     k = keys.where(F.col("log_weight") >= model.pass_mark).count() if k is None else min(k, keys.count())
     cut = kth_largest(keys, "sampling_key", k) if k > 0 else math.inf
     return keyed.withColumn("selected", F.coalesce(F.col("sampling_key") >= cut, F.lit(False)))
 
 
-def _features(texts: pa.Array, buckets: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For every word, the buckets of its spelling and shape, alone and after the word before; and the bounds."""
-    words, numbers, bounds = split_words(texts)
+def _roles(good: DataFrame, unwanted: DataFrame | None, max_labels: int, key: str) -> DataFrame:
+    """At most `max_labels` listed keys, each with its `role`: 'target', 'held out' or 'unwanted'."""
+    listed = good.select(F.col(key).alias("key"), F.lit(False).alias("is_unwanted"))
+    if unwanted is not None:
+        listed = listed.union(unwanted.select(key, F.lit(True)))
+    if_good = F.when(uniform("held out", 0, "key") > HELD_OUT_SHARE, "target").otherwise("held out")
+    role = F.when(F.bool_or("is_unwanted"), "unwanted").otherwise(if_good)
+    return listed.dropna().groupBy("key").agg(role.alias("role")).orderBy(F.xxhash64("key"), "key").limit(max_labels)
+
+
+def _features(words: pa.Array, numbers: np.ndarray, bounds: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """For every word of `split_words`, the buckets of its spelling and shape, alone and after the word before."""
     previous = np.roll(numbers, 1)
     previous[bounds[:-1][np.diff(bounds) > 0]] = len(words)
     spellings, shapes = (np.append(hashes, np.uint64(1)) for hashes in (hash_words(words), _shapes(words)))
@@ -122,7 +151,7 @@ def _features(texts: pa.Array, buckets: int) -> tuple[list[np.ndarray], np.ndarr
         return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
     by_spelling = [bucket(spelling), bucket(spellings[previous] * GOLDEN + spelling)]
-    return [*by_spelling, buckets + bucket(shape), buckets + bucket(shapes[previous] * GOLDEN + shape)], bounds
+    return [*by_spelling, buckets + bucket(shape), buckets + bucket(shapes[previous] * GOLDEN + shape)]
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from jobstrata.llm.pii_patterns import PATTERN_KINDS
 from jobstrata.llm.prefix_forest import nearest_neighbours
 from jobstrata.llm.quality import fit_importance, resample
 from jobstrata.llm.shingle_join import jaccard_components
-from jobstrata.llm.tables import good_documents, load
+from jobstrata.llm.tables import good_documents, load, toxic_documents
 from jobstrata.llm.token_counts import count_tokens
 from jobstrata.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, installed
 from jobstrata.llm.warc_reader import read_warc
@@ -114,7 +114,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's importance weight towards the well-labelled ones, and whether resampling keeps it."""
+    """Every document's importance weight towards the good and harmless ones, and whether resampling keeps it."""
     docs = load(spark, data_dir, "documents")
-    drawn = resample(docs, fit_importance(docs, good_documents(spark, data_dir)))
-    return drawn.select("doc_id", "log_weight", "sampling_key", F.col("selected").alias("kept"))
+    drawn = resample(docs, fit_importance(docs, good_documents(spark, data_dir), toxic_documents(spark, data_dir)))
+    return drawn.select("doc_id", "log_weight", "sampling_key", F.col("selected").alias("kept"), "ruled_out_words")

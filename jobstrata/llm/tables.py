@@ -20,3 +20,8 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the documents that are labelled as of good quality, and not as toxic."""
     labels = load(spark, data_dir, "labels")
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as toxic, whatever their quality."""
+    return load(spark, data_dir, "labels").where(F.col("toxic") == 1).select("doc_id")

@@ -1,6 +1,7 @@
 """Importance resampling: held-out accuracy, the law of the draw, and odd rows."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from jobstrata.llm import totals
 from jobstrata.llm.quality import ImportanceModel, fit_importance, resample
-from jobstrata.llm.tables import good_documents, load
+from jobstrata.llm.stems import ruled_out_stems
+from jobstrata.llm.tables import good_documents, load, toxic_documents
 from tests.builders import bag, frame, read_table, rows
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table
 
@@ -22,6 +24,42 @@ def test_documents_with_unseen_labels_are_told_apart(spark, large_sample_dir):
     assert np.mean(good) > 0.98 and np.mean(junk) < 0.1
 
 
+def test_toxic_documents_with_unseen_labels_go_and_clean_ones_stay(spark, large_sample_dir):
+    docs = load(spark, large_sample_dir, "documents")
+    taught = (listed(spark, large_sample_dir).where("doc_id % 2 = 0") for listed in (good_documents, toxic_documents))
+    selected = dict(rows(resample(docs, fit_importance(docs, *taught)), "doc_id", "selected"))
+    labels = [row for row in read_table(large_sample_dir, "labels") if row["quality"]]
+    clean, toxic = ({row["doc_id"] for row in labels if row["toxic"] == label} for label in (0, 1))
+    words = {row["doc_id"]: set((row["text"] or "").split()) for row in read_table(large_sample_dir, "documents")}
+    taught_in = Counter(word for doc in toxic if doc % 2 == 0 for word in words[doc])
+    insults = {word for word, count in taught_in.items() if count >= 20}.difference(*(words[doc] for doc in clean))
+
+    def unseen_kept(ids):
+        return np.mean([selected[doc] for doc in ids if doc % 2])
+
+    assert unseen_kept(clean) > 0.995 and unseen_kept(toxic) < 0.4
+    assert unseen_kept(doc for doc in toxic if words[doc] & insults) < 0.05
+
+
+def test_one_ruled_out_word_outweighs_any_text_but_its_neighbours_stay_allowed(spark):
+    # "zorblat" stands in for an insult and "quuxify" for a rare, harmless word. Both are made up for the test.
+    clean = [prose(n, 80) for n in range(200)]
+    taught = [f"{prose(n, 40)} zorblat{ending}" for n, ending in enumerate(["", "s", "ed", "ing"] * 5)]
+    crowd = [f"{prose(0, 40)} quuxify zorblat {n}" for n in range(30)]
+    unseen = [f'{prose(1, 50_000)} "ZORBLATTERY!"', "zorblats", f"{prose(2, 80)} quuxify"]
+    docs = texts_table(spark, [*clean, *taught, *crowd, None, "", *unseen]).withColumn("role", F.lit("mine"))
+    model = fit_importance(docs, docs.where("doc_id < 205"), docs.where("doc_id BETWEEN 200 AND 251"))
+    drawn = resample(docs.withColumn("ruled_out_words", F.lit("mine")), model)
+    assert bag(drawn.where("selected"), "doc_id", "role") == [(n, "mine") for n in [*range(200), 254]]
+    assert bag(drawn.where("doc_id >= 250"), "doc_id", "ruled_out_words") == list(enumerate([0, 0, 1, 1, 0], 250))
+
+
+def test_nothing_is_ruled_out_without_examples_of_both_kinds(spark):
+    docs, nothing = texts_table(spark, ODD_TEXTS * 30), texts_table(spark, [])
+    assert len(ruled_out_stems(docs, nothing)) == len(ruled_out_stems(nothing, docs)) == 0
+    assert len(ruled_out_stems(docs, texts_table(spark, ODD_TEXTS[:4]))) == 0
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     doubling_per_word = ImportanceModel(np.full(64, math.log(2) / 4))
     drawn = resample(texts_table(spark, ["a", "a b c"] * 40_000), doubling_per_word, k=2_000)
