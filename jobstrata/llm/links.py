@@ -40,6 +40,12 @@ class LinkTally:
         return [(names[host], names[self._roots[host]], int(self._links[host])) for host in np.flatnonzero(self._links)]
 
 
+def component_labels(tallies: DataFrame) -> DataFrame:
+    """Each `fingerprint` of the tallies with a `label` that all those connected to it share."""
+    edges = tallies.select("fingerprint", "connected_to").toDF("a", "b")
+    return connected_components(edges).toDF("fingerprint", "label")
+
+
 def with_components(items: DataFrame, contents: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add `n_links`, `component_id` and, where there are links, the component's `label` to `items` (id, fingerprint).
 
@@ -47,10 +53,9 @@ def with_components(items: DataFrame, contents: DataFrame, tallies: DataFrame) -
     each other, and an item without a fingerprint links with nothing.
     """
     tallies = materialize(tallies)
-    labels = connected_components(tallies.select("fingerprint", "connected_to").toDF("a", "b"))
     degrees = tallies.groupBy("fingerprint").agg(F.sum("links").alias("links"))
     linked = materialize(
-        contents.join(degrees.join(labels.toDF("fingerprint", "label"), "fingerprint"), "fingerprint", "left")
+        contents.join(degrees.join(component_labels(tallies), "fingerprint"), "fingerprint", "left")
         .select(
             "fingerprint",
             "id",

@@ -8,6 +8,10 @@
    before it.
 
 The order and the units decide only how much work is done: any choice of them gives the same links.
+
+Counting the links in a crowd of near copies takes all its pairs, but finding its component does not. Where only
+components are wanted, each unit of a crowd first meets just its neighbour. What that connects is *settled*: it is not
+compared with itself again, and goes through step 3 as a single unit.
 """
 
 from collections.abc import Iterator
@@ -25,11 +29,11 @@ from pyspark.sql import functions as F
 
 from jobstrata.llm.arrays import differs_from_previous
 from jobstrata.llm.batches import Columns, map_batches, sliced, whole_runs
-from jobstrata.llm.links import TALLIES, LinkTally, with_components
+from jobstrata.llm.links import TALLIES, LinkTally, component_labels, with_components
 from jobstrata.llm.shingles import Jaccard, OverlapIndex, as_sets, probe_blocks, shingle_tokens
 from jobstrata.llm.tiles import in_runs, pair_parts, split_groups
 from jobstrata.llm.totals import sum_counters
-from jobstrata.operators.joins import sparse_join
+from jobstrata.operators.joins import lookup_join, sparse_join
 from jobstrata.operators.ranking import first_per_key
 from jobstrata.sources.scratch import materialize
 
@@ -49,20 +53,23 @@ def jaccard_components(
     unit_sets: int = 1_024,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of at least `threshold`.
 
     Returns, per input row, its `key`, `n_shingles`, `component_id` (the smallest key reachable by links) and
-    `n_links` (other rows linked directly). No link is lost, short of a collision of 64-bit shingle hashes.
-    A task indexes about `unit_sets` different sets at a time, and fewer if they are long.
+    `n_links` (other rows linked directly). No link is lost, short of a collision of 64-bit hashes.
+    A task indexes about `unit_sets` different sets at a time, and fewer if they are long. Without `count_links`
+    there is no `n_links`, and a crowd of near copies takes linear instead of quadratic work.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text of fewer than `width` words
     is one shingle; long texts are compared whole. Null and blank texts have none and link with nothing. Repeated
     rows are returned as often and link with each other. A null key is never the smallest of a component that
     has another. Other columns are ignored, and no rows give no rows.
     """
-    linked = _link(docs, width, Jaccard.at_least(threshold), unit_sets * SET_WEIGHT, key, text)
-    return linked.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    linked = _link(docs, width, Jaccard.at_least(threshold), unit_sets, key, text, count_links)
+    counts = ["n_links"] if count_links else []
+    return linked.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -77,8 +84,8 @@ def drop_near_duplicates(
 
     If several rows have that key, a hash of their content picks one. Rows that link with nothing all stay.
     """
-    linked = _link(docs, width, Jaccard.at_least(threshold), unit_sets * SET_WEIGHT, key, text).where("n_links > 0")
-    members = materialize(linked.select("label", "identity"))
+    linked = _link(docs, width, Jaccard.at_least(threshold), unit_sets, key, text, count_links=False)
+    members = materialize(linked.where("n_links > 0").select("label", "identity"))
     leaders = first_per_key(members, ["label"], [F.asc_nulls_last("identity.id"), "identity"]).select("identity")
 
     rows = docs.select(_identity(key, text), F.struct("*").alias("row"))
@@ -93,7 +100,11 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("identity")
 
 
-def _link(docs: DataFrame, width: int, jaccard: Jaccard, unit_weight: int, key: str, text: str) -> DataFrame:
+def _link(
+    docs: DataFrame, width: int, jaccard: Jaccard, unit_sets: int, key: str, text: str, count_links: bool
+) -> DataFrame:
+    """Without `count_links`, a row's `n_links` tells only whether it has any."""
+    unit_weight = unit_sets * SET_WEIGHT
     texts = docs.select(_identity(key, text), F.col(text).alias("text"))
     sets = materialize(_describe_sets(texts, width, jaccard)).withColumn("id", F.col("identity.id"))
     contents = materialize(
@@ -101,17 +112,26 @@ def _link(docs: DataFrame, width: int, jaccard: Jaccard, unit_weight: int, key:
         .groupBy("fingerprint")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("identity").alias("identity"))
     )
+
+    def compare(packed: DataFrame, pairs: DataFrame) -> DataFrame:
+        different = packed.select("fingerprint", "unit", "weight", "settled").distinct()
+        members = materialize(different.join(contents, "fingerprint"))
+        seats = _seat_units(pairs, members, unit_weight)
+        wanted = members.join(seats, "unit").select("identity", "fingerprint", "unit", "copies", "seats")
+        fetched = sparse_join(texts, wanted, ["identity"], spread_by=["identity"]).dropDuplicates(["fingerprint"])
+        seated = fetched.select(F.inline("seats"), "unit", "fingerprint", "copies", "text")
+        kernel = partial(_compare_tiles, width=width, jaccard=jaccard)
+        return map_batches(in_runs(seated, "tile", "role", "unit"), kernel, TALLIES)
+
     weighed = sets.where(F.col("family").isNotNull()).withColumn("weight", F.greatest("size", F.lit(SET_WEIGHT)))
-    packed = split_groups(weighed, ["family"], "fingerprint", unit_weight, F.col("weight"))
-    packed = packed.withColumn("unit", F.xxhash64("family", "part"))
-    members = materialize(packed.select("fingerprint", "unit", "weight").distinct().join(contents, "fingerprint"))
+    packed = _pack(weighed.withColumn("settled", F.lit(False)), unit_weight)
+    crowded = packed.where("parts > 1")
+    if count_links or crowded.isEmpty():
+        return with_components(sets, contents, compare(packed, _candidate_units(_entries(packed), jaccard)))
 
-    seats = _seat_units(_candidate_units(packed, jaccard), members, unit_weight)
-    wanted = members.join(seats, "unit").select("identity", "fingerprint", "unit", "copies", "seats")
-    fetched = sparse_join(texts, wanted, ["identity"], spread_by=["identity"])
-    seated = fetched.dropDuplicates(["fingerprint"]).select(F.inline("seats"), "unit", "fingerprint", "copies", "text")
-    compare = partial(_compare_tiles, width=width, jaccard=jaccard)
-    return with_components(sets, contents, map_batches(in_runs(seated, "tile", "role", "unit"), compare, TALLIES))
+    chained = materialize(compare(crowded, _neighbouring_units(crowded, jaccard)))
+    repacked = materialize(_pack(_settle(weighed, chained, unit_sets), unit_weight).drop("identity", "id"))
+    return with_components(sets, contents, chained.union(compare(repacked, _unsettled_pairs(repacked, jaccard))))
 
 
 def _describe_sets(texts: DataFrame, width: int, jaccard: Jaccard) -> DataFrame:
@@ -153,9 +173,51 @@ def _describe_set(tokens: np.ndarray, jaccard: Jaccard, seen: set[bytes]) -> tup
     return size, fingerprint, family, tokens[: jaccard.prefix_length(size)].view(np.int64)
 
 
-def _candidate_units(packed: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _pack(weighed: DataFrame, unit_weight: int) -> DataFrame:
+    """Cut each family into `parts` of about `unit_weight`, and name each `part` as a `unit`."""
+    packed = split_groups(weighed, ["family"], "fingerprint", unit_weight, F.col("weight"))
+    return packed.withColumn("unit", F.xxhash64("family", "part"))
+
+
+def _neighbouring_units(crowded: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each unit paired with the one before it in its family. A crowd's families meet through their first units."""
+    steps = crowded.where("part > 0").select(F.xxhash64("family", F.col("part") - 1), "unit").distinct()
+    return _candidate_units(_entries(crowded.where("part = 0")), jaccard).union(steps)
+
+
+def _settle(weighed: DataFrame, tallies: DataFrame, unit_sets: int) -> DataFrame:
+    """Wherever the tallies connect more than `unit_sets` sets, mark them as `settled` in a family of their own."""
+    labels = component_labels(tallies).select("fingerprint", F.xxhash64("label").alias("crowd"))
+    crowds = labels.groupBy("crowd").count().where(F.col("count") > unit_sets).select("crowd")
+    members = lookup_join(labels, crowds, ["crowd"], ["fingerprint"])
+    marked = lookup_join(weighed, members, ["fingerprint"], ["identity"], "left")
+    return marked.withColumns({"family": F.coalesce("crowd", "family"), "settled": F.col("crowd").isNotNull()})
+
+
+def _unsettled_pairs(packed: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The candidate pairs (a, b) of units, except those within one settled crowd.
+
+    A crowd enters a list once per set size, at its earliest position, which passes every probe that a later one
+    would. Whatever meets the crowd there is paired with all its units, so no link to the outside is lost.
+    """
+    crowds = packed.where("settled").withColumn("unit", F.col("family"))
+    pooled = materialize(_entries(crowds).groupBy("unit", "size", "token").agg(F.min("position").alias("position")))
+    pairs = materialize(_candidate_units(_entries(packed.where("NOT settled")).unionByName(pooled), jaccard))
+    extents = crowds.select("unit", "parts").distinct()
+    for end in "ab":
+        met = lookup_join(pairs, extents.toDF(end, "parts"), [end], ["a", "b"], "left")
+        parted = met.repartition("a", "b").withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
+        unit = F.when(F.col("part").isNull(), F.col(end)).otherwise(F.xxhash64(end, "part"))
+        pairs = parted.withColumn(end, unit).select("a", "b")
+    return pairs
+
+
+def _entries(packed: DataFrame) -> DataFrame:
+    return packed.select("unit", "size", F.posexplode("prefix").alias("position", "token"))
+
+
+def _candidate_units(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The pairs (a, b) of different units that have enough witnesses in the inverted lists."""
-    entries = packed.select("unit", "size", F.posexplode("prefix").alias("position", "token"))
     tiled = pair_parts(split_groups(entries, ["token"], "unit", LIST_ENTRIES, estimate_from=100 / LIST_ENTRIES))
     place = F.shiftleft("size", 32) + F.col("position")
     lists = tiled.select(F.xxhash64("token", "low", "high").alias("list"), place.alias("place"), "unit")
@@ -178,10 +240,11 @@ def _witness(batches: Iterator[pa.RecordBatch], jaccard: Jaccard) -> Iterator[Co
 def _seat_units(pairs: DataFrame, members: DataFrame, unit_weight: int) -> DataFrame:
     """Each `unit` with its `seats` (tile, role).
 
-    The heavier unit of a pair is its host, and a unit of several sets also hosts itself. A host meets as many
-    guests in one tile as weigh about one full unit, so it is not copied once for every light guest.
+    The heavier unit of a pair is its host, and a unit of several unsettled sets also hosts itself. A host meets as
+    many guests in one tile as weigh about one full unit, so it is not copied once for every light guest.
     """
-    units = materialize(members.groupBy("unit").agg(F.sum("weight").alias("weight"), F.count("*").alias("sets")))
+    unsettled = F.count_if(~F.col("settled"))
+    units = materialize(members.groupBy("unit").agg(F.sum("weight").alias("weight"), unsettled.alias("sets")))
     for end in "ab":
         pairs = pairs.join(units.select("unit", "weight").toDF(end, f"weight_{end}").hint("merge"), end)
     a_hosts = F.col("weight_a") >= F.col("weight_b")

@@ -66,6 +66,38 @@ def test_components_and_links_equal_brute_force(spark, monkeypatch, width, thres
     assert Counter(rows(found)) == brute_force(records, width, threshold)
 
 
+def without_links(found):
+    return Counter(row[:-1] for row in found.elements())
+
+
+def test_settling_crowds_keeps_the_components_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    story = words("story", 300)
+    # Only the windows at 15 and 35 join the first two crowds, and only that at 65 reaches the one at 85.
+    texts = [" ".join([*story[start : start + 200], f"own{n}"]) for start in (0, 50) for n in range(30)]
+    texts += [" ".join(story[start : start + 200]) for start in (15, 35, 65, 85)]
+    texts += [" ".join([*story[:175], *words("apart", 25), f"own{n}"]) for n in range(30)]
+    # Each text that starts at 40 links with a single member of the first crowd: the one with the same tail.
+    texts += [" ".join(story[start:200] + words(f"tail{n}", 15)) for start in (0, 40) for n in range(6)]
+    records = [*hard_corpus(), *enumerate(texts, 1_000)]
+    found = jaccard_components(frame(spark, "doc_id bigint, text string", records), unit_sets=8, count_links=False)
+    assert Counter(rows(found)) == without_links(brute_force(records, 5, 0.8))
+
+
+def test_dropping_a_crowd_compares_few_of_its_units(spark, monkeypatch):
+    seat_units, compared = shingle_join._seat_units, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return seat_units(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "_seat_units", counting)
+    base, units = words("crowd", 200), 200
+    texts = [" ".join([*base[: n % 200], f"own{n}", *base[n % 200 + 1 :]]) for n in range(units * 8)]
+    assert bag(drop_near_duplicates(texts_table(spark, texts), unit_sets=8), "doc_id") == [(0,)]
+    assert sum(compared) < 10 * units
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     records = [(row["doc_id"], row["text"]) for row in read_table(sample_dir, "documents")]
     assert Counter(rows(queries.shingle_duplicates(spark, sample_dir))) == brute_force(records, 3, 0.9)
