@@ -18,6 +18,7 @@ from jobstrata.llm.arrays import GOLDEN, differs_from_previous, mix
 from jobstrata.llm.batches import Columns, annotate
 from jobstrata.llm.texts import split_words, utf8_bytes
 from jobstrata.llm.totals import sum_counters
+from jobstrata.sources.scratch import materialize
 
 STEM_BYTES = (4, 5, 6, 8, 12)
 STEM_BUCKETS = 2**20
@@ -37,8 +38,10 @@ def ruled_out_stems(wanted: DataFrame, unwanted: DataFrame) -> np.ndarray:
     """
     bags = wanted.select("text", F.lit(0).alias("bag")).union(unwanted.select("text", F.lit(1)))
     evidence = _evidence(*sum_counters(bags, _count_stems, 2 * STEM_BUCKETS).reshape(2, -1))
-    ballots = annotate(unwanted, lambda texts: _most_telling(texts, evidence), "ballot array<bigint>", "text")
-    choices = ballots.select(F.xxhash64("text").alias("text"), "ballot", F.posexplode("ballot").alias("rank", "stem"))
+    voted = annotate(unwanted, lambda texts: _most_telling(texts, evidence), "ballot array<bigint>", "text")
+    # Exploded directly, the ballots would be computed again for Spark's inferred filter, in a second worker per task.
+    ballots = materialize(voted.select(F.xxhash64("text").alias("text"), "ballot"))
+    choices = ballots.select("text", "ballot", F.posexplode("ballot").alias("rank", "stem"))
     voter = F.when(F.col("rank") == 0, F.col("text")).otherwise(F.get("ballot", 0))
     votes = choices.groupBy("stem").agg(F.count_distinct(voter).alias("votes"))
     elected = votes.where(F.col("votes") >= MIN_VOTES).toArrow()["stem"].drop_null()
