@@ -4,6 +4,9 @@ Spark counts the character 4-grams of all training texts and estimates every ord
 model is then a pair of sorted hash arrays. A text gets the language under which its cross-entropy per character
 is lowest, and is rejected if held-out texts of that language almost never fit so badly.
 
+Every n-gram is kept. Models that measure small are broadcast. Larger ones stay in a table, from which each block of
+texts fetches the rows that it needs; both ways give the same results.
+
 An n-gram is one 64-bit integer of 16-bit symbols, the newest lowest. No symbol is 0, so orders never clash.
 """
 
@@ -16,14 +19,15 @@ from functools import cache, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobstrata.llm.arrays import bounds_of, find_sorted, mix, sums_between
 from jobstrata.llm.batches import Columns, annotate, map_batches, sliced
 from jobstrata.llm.draws import uniform
 from jobstrata.llm.texts import code_points, strings
-from jobstrata.llm.totals import kth_largest
 from jobstrata.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -32,9 +36,14 @@ DISCOUNT = 0.75
 MAX_LANGUAGES = 1_000
 CALIBRATION_SHARE = 0.1
 MIN_TEXTS_TO_CALIBRATE = 100
+BROADCAST_NGRAMS = 2_000_000
+BLOCK_BYTES = 2**22
+_BLOCK_LANGUAGES = 8
+_ROW_BYTES = 64
 _SYMBOL_BITS = 16
 _GAP = ord(" ")
 _LEVELS = np.linspace(0, 1, 201)
+_JUDGEMENT = "lang_pred string, score double, cross_entropy double, typicality double"
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,8 @@ class HashedValues:
 
     @classmethod
     def of(cls, grams: pd.Series, values: pd.Series) -> "HashedValues":
-        """Index the first value of each n-gram."""
+        """Index the n-grams that have a value."""
+        grams, values = grams[values.notna()], values.dropna()
         hashes, firsts = np.unique(mix(grams.to_numpy().view(np.uint64)), return_index=True)
         return cls(hashes, values.to_numpy()[firsts])
 
@@ -73,6 +83,16 @@ class LanguageIdentifier:
     models: dict[str, CharacterModel]
     held_out_entropies: dict[str, list[float]] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, estimates: pa.Table) -> "LanguageIdentifier":
+        """Index the rows of each language."""
+        return cls(
+            {
+                name: CharacterModel(HashedValues.of(own.gram, own.share), HashedValues.of(own.gram, own.backoff))
+                for name, own in estimates.to_pandas().groupby("lang")
+            }
+        )
+
     def identify(self, docs: DataFrame, reject_below: float = 0.01, text: str = "text") -> DataFrame:
         """Add or replace these columns, from the whole text and nothing else.
 
@@ -86,10 +106,7 @@ class LanguageIdentifier:
         rejected. Every row is judged by itself, so repeated rows agree and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "lang_pred string, score double, cross_entropy double, typicality double"
-        judged = annotate(docs, lambda texts: shared.value._judge(texts), schema, text)
-        untypical = F.coalesce(F.col("typicality") < reject_below, F.col("cross_entropy").isNull())
-        return judged.withColumn("rejected", untypical)
+        return _reject(annotate(docs, lambda texts: shared.value._judge(texts), _JUDGEMENT, text), reject_below)
 
     def bits(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each language in turn, minus the binary logarithm of the probability of each n-gram's last symbol."""
@@ -128,14 +145,59 @@ class LanguageIdentifier:
         ]
 
 
+@dataclass(frozen=True)
+class StoredLanguageIdentifier:
+    """Models of any size, which stay in a table of `estimates` that no single process ever holds."""
+
+    estimates: DataFrame
+    languages: int
+    held_out_entropies: dict[str, list[float]] = field(default_factory=dict)
+
+    def identify(self, docs: DataFrame, reject_below: float = 0.01, text: str = "text") -> DataFrame:
+        """The rows of `LanguageIdentifier.identify`, in any order.
+
+        Each block of texts is judged by the estimates of its own n-grams and contexts, which are all that scoring
+        looks up. `docs` is read three times: materialize it if it is costly or not repeatable.
+        """
+        whole, entropies = F.coalesce(text, F.lit("")), self.held_out_entropies
+        schema = StructType.fromDDL(f"_digest binary, {_JUDGEMENT}")
+        layout, names = to_arrow_schema(schema), schema.names[1:]
+
+        def judge(texts: pa.Table, estimates: pa.Table) -> pa.Table:
+            identifier = replace(LanguageIdentifier.of(estimates), held_out_entropies=entropies)
+            parts = ([rows["_digest"], *identifier._judge(rows["text"])] for rows in sliced(texts.to_batches()))
+            return pa.Table.from_batches([pa.record_batch(columns, schema=layout) for columns in parts], layout)
+
+        blocks = self._blocks(docs.select(whole.alias("text")))
+        wanted = blocks.groupBy("block").applyInArrow(_wanted_ngrams, "block bigint, gram bigint")
+        fetched = wanted.join(self.estimates.hint("merge"), "gram").groupBy("block")
+        named = blocks.withColumn("_digest", _digest("text")).groupBy("block")
+        judged = materialize(named.cogroup(fetched).applyInArrow(judge, schema))
+
+        # Both sides come straight from a shuffle, so adaptive execution splits the copies of a very common text.
+        judged = judged.select("_digest", F.struct(*names).alias("_judged"))
+        joined = docs.withColumn("_digest", _digest(whole)).join(judged.hint("merge"), "_digest", "left")
+        joined = joined.withColumns({name: F.col("_judged")[name] for name in names})
+        return _reject(joined.drop("_digest", "_judged"), reject_below)
+
+    def _blocks(self, texts: DataFrame) -> DataFrame:
+        """Each distinct `text` with its `block`. A block fetches rows per language, so many languages shrink it."""
+        size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        count = size * max(self.languages, _BLOCK_LANGUAGES) // (BLOCK_BYTES * _BLOCK_LANGUAGES) + 1
+        tasks = max(count, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        thinned = map_batches(texts, lambda batches: ([batch["text"].unique()] for batch in batches), "text string")
+        dealt = thinned.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(count)))
+        return dealt.repartition(tasks, "block").distinct()
+
+
 def fit_languages(
-    docs: DataFrame, max_ngrams: int = 2_000_000, text: str = "text", label: str = "lang"
-) -> LanguageIdentifier:
+    docs: DataFrame, broadcast_ngrams: int = BROADCAST_NGRAMS, text: str = "text", label: str = "lang"
+) -> LanguageIdentifier | StoredLanguageIdentifier:
     """Learn from every row that has a label and a letter. Repeated rows count as often; other columns are ignored.
 
     A language with `MIN_TEXTS_TO_CALIBRATE` different texts holds a tenth of them out to calibrate rejection.
-    The models are broadcast, so together they hold at most `max_ngrams` n-grams: beyond that, the rarest hand
-    their probability to the next lower order. More than `MAX_LANGUAGES` labels are an error.
+    Models that together hold more than `broadcast_ngrams` n-grams stay in a table, which changes the cost of
+    identifying but no result. More than `MAX_LANGUAGES` labels are an error.
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
@@ -145,13 +207,11 @@ def fit_languages(
     plentiful = [name for name, texts in sizes if texts >= MIN_TEXTS_TO_CALIBRATE]
     calibrates = F.col("lang").isin(plentiful) & (uniform("calibration", 0, "text") < CALIBRATION_SHARE)
 
-    estimates = _estimate(_adjusted_counts(labelled.where(~calibrates)), max_ngrams).toArrow().to_pandas()
-    identifier = LanguageIdentifier(
-        {
-            name: CharacterModel(HashedValues.of(own.gram, own.share), HashedValues.of(own.context, own.backoff))
-            for name, own in estimates.groupby("lang")
-        }
-    )
+    counts = _adjusted_counts(labelled.where(~calibrates))
+    if counts.count() <= broadcast_ngrams:
+        identifier = LanguageIdentifier.of(_estimate(counts).toArrow())
+    else:
+        identifier = StoredLanguageIdentifier(materialize(_estimate(counts)), len(sizes))
     judged = identifier.identify(labelled.where(calibrates))
     own_entropy = F.when(F.col("lang_pred") == F.col("lang"), F.col("cross_entropy"))
     quantiles = judged.groupBy("lang").agg(F.percentile_approx(own_entropy, _LEVELS.tolist()).alias("entropies"))
@@ -177,16 +237,15 @@ def character_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _adjusted_counts(labelled: DataFrame) -> DataFrame:
-    """Per `lang` and `gram` of any order: how often it was `seen`, and its Kneser-Ney `count`.
+    """Per `lang` and `gram` of any order, its Kneser-Ney `count`.
 
     Below the highest order, the count is the number of different symbols seen before the n-gram.
     """
     counted = map_batches(labelled, _count_ngrams, "lang string, gram bigint, seen bigint")
-    longest = materialize(counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-    orders = [longest.withColumn("count", F.col("seen"))]
+    orders = [materialize(counted.groupBy("lang", "gram").agg(F.sum("seen").alias("count")))]
     for order in range(ORDER - 1, 0, -1):
         shorter = orders[-1].groupBy("lang", F.col("gram").bitwiseAND(_mask(order)).alias("gram"))
-        orders.append(shorter.agg(F.sum("seen").alias("seen"), F.count("*").alias("count")))
+        orders.append(shorter.agg(F.count("*").alias("count")))
     return materialize(reduce(lambda longer, shorter: longer.union(shorter), orders))
 
 
@@ -202,16 +261,34 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield [pa.repeat(name, len(totals)), totals.index.to_numpy(), totals.to_numpy()]
 
 
-def _estimate(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Each stored n-gram's discounted `share` of its `context`, and the `backoff` mass that the context has left."""
-    too_rare = kth_largest(counts, "seen", max_ngrams + 1) if counts.count() > max_ngrams else 0
-    siblings = Window.partitionBy("lang", "context")
-    return (
-        counts.withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-        .withColumn("share", (F.col("count") - DISCOUNT) / F.sum("count").over(siblings))
-        .where(F.col("seen") > too_rare)
-        .select("lang", "gram", "share", "context", (1 - F.sum("share").over(siblings)).alias("backoff"))
-    )
+def _estimate(counts: DataFrame) -> DataFrame:
+    """Per `lang` and `gram`: its discounted `share` of its context, and the `backoff` mass it has left as a context.
+
+    Either is null where the n-gram was never seen in that role. The empty context is the n-gram 0.
+    """
+    context = F.shiftrightunsigned("gram", _SYMBOL_BITS)
+    share = (F.col("count") - DISCOUNT) / F.sum("count").over(Window.partitionBy("lang", context))
+    backoff = DISCOUNT * F.count("*") / F.sum("count")
+    backoffs = counts.groupBy("lang", context.alias("gram")).agg(backoff.alias("backoff"))
+    return counts.select("lang", "gram", share.alias("share")).join(backoffs, ["lang", "gram"], "full")
+
+
+def _wanted_ngrams(block: pa.Table) -> pa.Table:
+    """The distinct n-grams and contexts of every order that scoring the texts of a block looks up."""
+    parts = [pd.unique(character_ngrams(strings(rows["text"]))[0]) for rows in sliced(block.to_batches())]
+    longest = pd.unique(np.concatenate(parts))
+    grams = np.concatenate([pd.unique(longest & _mask(order)) for order in range(1, ORDER + 1)])
+    wanted = pd.unique(np.concatenate([grams, grams >> _SYMBOL_BITS]))
+    return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "gram": wanted.view(np.int64)})
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _reject(judged: DataFrame, reject_below: float) -> DataFrame:
+    untypical = F.coalesce(F.col("typicality") < reject_below, F.col("cross_entropy").isNull())
+    return judged.withColumn("rejected", untypical)
 
 
 def _mask(order: int) -> int:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobstrata.llm import queries
+from jobstrata.llm import language, queries
 from jobstrata.llm.language import DISCOUNT, ORDER, character_ngrams, fit_languages
 from tests.builders import bag, dicts, read_table, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, texts_table
@@ -47,14 +47,28 @@ def test_probabilities_equal_the_definition_of_kneser_ney(spark):
     assert bits == pytest.approx([-math.log2(chance(gram)) for gram in ngrams(asked)])
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(labelled):
-    identifier = fit_languages(labelled, max_ngrams=150)
-    assert 0 < sum(len(model.shares.hashes) for model in identifier.models.values()) <= 150
+def test_a_model_sums_to_one(labelled):
+    identifier = fit_languages(labelled)
     for gram in character_ngrams(["sken la"])[0]:
         for bits in identifier.bits(gram >> 16 << 16 | np.arange(2**16, dtype=np.uint64)):
             assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_models_too_large_to_broadcast_give_the_same_results_also_for_a_tiny_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "BLOCK_BYTES", 2_000, raising=False)
+    texts = [(prose(n, 40, NORTH), "north") for n in range(400)] + [(prose(n, 10, SOUTH), "south") for n in range(3)]
+    skewed = documents(spark, [{"text": text, "lang": lang} for text, lang in [*texts, ("한국어 글자", "south")]])
+    asked = [prose(1_000 + n, 20, syllables) for syllables in (NORTH, SOUTH, EAST) for n in range(20)]
+    docs = texts_table(spark, [*asked, *ODD_TEXTS, "한국어 글"] * 2).withColumn("score", F.lit("x"))
+    docs = docs.withColumnRenamed("text", "body")
+
+    large = fit_languages(skewed, 150)
+    stored, broadcast = large.identify(docs, 0.2, "body"), fit_languages(skewed).identify(docs, 0.2, "body")
+    assert stored.dtypes == broadcast.dtypes and sorted(rows(stored)) == sorted(rows(broadcast))
+    assert [name for _, name in sorted(rows(stored, "doc_id", "lang_pred"))[:40]] == ["north"] * 20 + ["south"] * 20
+    assert isinstance(large, language.StoredLanguageIdentifier)
+
+
 def test_known_languages_pass_and_an_unknown_one_is_rejected(spark, labelled):
     texts = [prose(1_000 + n, 40, syllables) for syllables in (NORTH, SOUTH, EAST) for n in range(100)]
     judged = rows(fit_languages(labelled).identify(texts_table(spark, texts)), "lang_pred", "rejected")
@@ -71,11 +85,13 @@ def test_odd_rows_and_a_long_text_that_changes_language(spark, labelled):
     assert all(0 <= score <= 1 and name != "mute" for name, score, _ in judged)
 
 
-def test_ties_and_empty_tables(spark):
-    twins = fit_languages(documents(spark, [{"text": "same", "lang": lang} for lang in "ba"]))
+@pytest.mark.parametrize("broadcast_ngrams", [0, 1_000])
+def test_ties_and_empty_tables(spark, broadcast_ngrams):
+    twins = fit_languages(documents(spark, [{"text": "same", "lang": lang} for lang in "ba"]), broadcast_ngrams)
+    assert bag(twins.identify(texts_table(spark, [None])), "lang_pred", "rejected") == [("und", True)]
     assert bag(twins.identify(texts_table(spark, ["some"])), "lang_pred", "score") == [("a", 0.5)]
     assert rows(twins.identify(texts_table(spark, []))) == []
-    untrained = fit_languages(documents(spark, []))
+    untrained = fit_languages(documents(spark, []), broadcast_ngrams)
     assert bag(untrained.identify(texts_table(spark, ["some"])), "lang_pred", "rejected") == [("und", True)]
 
 
