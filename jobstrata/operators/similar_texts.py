@@ -3,19 +3,24 @@
 MinHash bands put likely matches into common buckets. Members of a small bucket are compared directly.
 A crowded bucket, as shared boilerplate causes, is not paired up: its members go through prefix
 filtering instead, which is exact and looks only at each text's rarest phrases.
+
+Until a pair is known to be likely, its texts travel as a number and a sketch of a few bytes.
 """
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.functions.evaluation import once, pinned
 from jobstrata.functions.sets import jaccard
 from jobstrata.functions.text import phrases
 from jobstrata.operators.components import connected_components
-from jobstrata.operators.joins import fan_out_join, lookup_join, salted_join
-from jobstrata.operators.ranking import first_per_key, top_per_key
+from jobstrata.operators.joins import salted_join, sparse_join
+from jobstrata.operators.ranking import top_per_key
+from jobstrata.operators.set_filters import may_reach, prefix_pairs, sketch
 from jobstrata.sources.scratch import materialize
 
 PHRASE_WORDS = 3
@@ -26,6 +31,8 @@ CROWDED_ABOVE = 50
 _BANDS = 28
 _HASHES_PER_BAND = 7
 
+_LEAST = Fraction(str(MIN_SIMILARITY))
+
 
 def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Pairs `a` < `b` of ids whose exact Jaccard `similarity` is at least `MIN_SIMILARITY`. A few may be missed.
@@ -43,10 +50,10 @@ def similar_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataF
     small = buckets.where(~is_crowded).withColumn("a", F.explode("members"))
     candidates = small.select("a", F.explode("members").alias("b"))
     crowded = buckets.where(is_crowded).select("bucket")
-    if crowded.isEmpty():
-        return _verified(candidates, texts)
-    crowd = texts.join(lookup_join(entries, crowded, ["bucket"], spread_by=["text_id"]), "text_id", "left_semi")
-    return _verified(candidates.union(prefix_candidates(crowd.withColumn("chain", F.col("text_id")))), texts)
+    if not crowded.isEmpty():
+        crowd = texts.join(sparse_join(entries, crowded, ["bucket"], spread_by=["text_id"]), "text_id", "left_semi")
+        candidates = candidates.union(prefix_candidates(crowd.withColumn("chain", F.col("text_id"))))
+    return _named(_verified(candidates, texts))
 
 
 def spanning_pairs(texts: DataFrame) -> DataFrame:
@@ -57,43 +64,32 @@ def spanning_pairs(texts: DataFrame) -> DataFrame:
     """
     texts, entries = _bucketed(texts)
     leaders = entries.groupBy("bucket").agg(F.min("text_id").alias("a"), F.count("*").alias("size")).where("size > 1")
-    followers = lookup_join(entries.toDF("b", "bucket"), leaders, ["bucket"], spread_by=["b"])
+    followers = sparse_join(entries.toDF("b", "bucket"), leaders.drop("size"), ["bucket"], spread_by=["b"])
     spokes = materialize(_verified(followers, texts))
-    chained = texts.join(connected_components(spokes).toDF("text_id", "chain"), "text_id", "left")
+    chained = texts.join(connected_components(spokes.select("a", "b")).toDF("text_id", "chain"), "text_id", "left")
     across_chains = prefix_candidates(chained.withColumn("chain", F.coalesce("chain", "text_id")))
-    return spokes.union(_verified(across_chains, texts))
+    return _named(spokes.union(_verified(across_chains, texts)))
 
 
 def prefix_candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) that include every similar pair with different values of `chain` (PPJoin, Xiao et al. 2008).
+    """Pairs (a, b) that include every similar pair with different values of `chain`, and few others."""
+    sets = materialize(texts.select(F.col("text_id").alias("id"), "chain", _phrase_hashes()))
+    return prefix_pairs(sets, _LEAST)
 
-    With phrases ordered rarest first, two texts share at most what is left of either from their first common
-    phrase on. That bound depends only on sizes and positions, so it is tested once per pair of such shapes,
-    and texts are paired only where it holds.
-    """
-    holders = materialize(_rare_phrases(texts))
 
-    # Of two texts in different chains, at least one is outside the phrase's largest chain.
-    largest = first_per_key(holders.groupBy("phrase", "chain").count(), ["phrase"], [F.desc("count"), "chain"])
-    outsiders = materialize(salted_join(holders, largest, ["phrase", "chain"], spread_by=["text_id"], how="left_anti"))
-    others = outsiders.withColumnsRenamed({name: f"other_{name}" for name in ("text_id", "chain", "size", "rest")})
+def _bucketed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts, stored with their `sketch`, and one row per `text_id` and MinHash `bucket`.
 
-    shape, other_shape = ["phrase", "size", "rest"], ["phrase", "other_size", "other_rest"]
-    shapes = holders.select(*shape).distinct()
-    at_most = F.least("rest", "other_rest")
-    promising = fan_out_join(shapes, shapes.toDF(*other_shape), ["phrase"], spread_by=["size", "rest"]).where(
-        at_most / (F.col("size") + F.col("other_size") - at_most) >= MIN_SIMILARITY
-    )
-    wanted = materialize(fan_out_join(holders, materialize(promising), shape, spread_by=["text_id"]))
-    pairs = fan_out_join(wanted, others, other_shape, spread_by=["text_id"])
-    return pairs.where(F.col("chain") != F.col("other_chain")).select("text_id", "other_text_id").toDF("a", "b")
+    In both, `text_id` is a number. The given id is the text's `name`.
+    """
+    hashed = texts.select(F.col("text_id").alias("name"), "text", _phrase_hashes())
+    summed_up = hashed.withColumns({"sketch": sketch("members"), "buckets": _band_buckets(F.col("members"))})
+    stored = materialize(summed_up.drop("members").withColumn("text_id", F.monotonically_increasing_id()))
+    return stored, stored.select("text_id", F.explode("buckets").alias("bucket"))
 
 
-def _bucketed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts, stored, and one row per `text_id` and MinHash `bucket`."""
-    hashes = F.transform(phrases("text", PHRASE_WORDS), lambda phrase: F.xxhash64(phrase))
-    stored = materialize(texts.select("text_id", "text", _band_buckets(hashes).alias("buckets")))
-    return stored, stored.select("text_id", F.explode("buckets").alias("bucket"))
+def _phrase_hashes() -> Column:
+    return pinned(F.transform(phrases("text", PHRASE_WORDS), lambda phrase: F.xxhash64(phrase))).alias("members")
 
 
 def _band_buckets(phrase_hashes: Column) -> Column:
@@ -115,27 +111,24 @@ def _band_buckets(phrase_hashes: Column) -> Column:
     return band_buckets(phrase_hashes)
 
 
-def _rare_phrases(texts: DataFrame) -> DataFrame:
-    """The rarest fifth of each text's `size` phrases. `rest` counts a phrase and the commoner ones after it."""
-    occurrences = texts.select("text_id", "chain", F.explode(phrases("text", PHRASE_WORDS)).alias("phrase"))
-    occurrences = materialize(occurrences)
-    counted = salted_join(occurrences, occurrences.groupBy("phrase").count(), ["phrase"], spread_by=["text_id"])
-    text = Window.partitionBy("text_id")
-    ranked = counted.withColumns(
-        {"size": F.count("*").over(text), "rest": F.row_number().over(text.orderBy(F.desc("count"), "phrase"))}
-    )
-    return ranked.where((F.col("rest") / F.col("size") >= MIN_SIMILARITY) & (F.col("count") > 1)).drop("count")
-
-
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct qualifying pairs among candidates (a, b) that come in either order."""
+    """The distinct qualifying pairs, with their names, among candidates (a, b) that come in either order."""
     ordered = candidates.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-    wording = texts.select("text_id", "text")
+    pairs, sketches = ordered.toDF("a", "b").distinct(), texts.select("text_id", "sketch")
+    for side in "ab":
+        pairs = pairs.join(sketches.toDF(side, f"sketch_{side}").hint("merge"), side)
+    pairs = materialize(pairs.where(may_reach(F.col("sketch_a"), F.col("sketch_b"), _LEAST)).select("a", "b"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    wording = sparse_join(texts.select("text_id", "name", "text"), paired, ["text_id"], ["text_id"], "left_semi")
 
     # A leader has the smallest id of its crowd, so it is side a that can be hot.
-    pairs = materialize(ordered.toDF("a", "b").distinct())
-    pairs = salted_join(pairs, wording.toDF("a", "text_a"), ["a"], spread_by=["b"])
-    pairs = pairs.join(wording.toDF("b", "text_b").hint("merge"), "b")
+    pairs = salted_join(pairs, wording.toDF("a", "name_a", "text_a"), ["a"], spread_by=["b"])
+    pairs = pairs.join(wording.toDF("b", "name_b", "text_b").hint("merge"), "b")
     sets = F.struct(*(phrases(f"text_{side}", PHRASE_WORDS).alias(side) for side in "ab"))
     scored = pairs.withColumn("similarity", pinned(once(sets, lambda pair: jaccard(pair["a"], pair["b"]))))
-    return scored.where(F.col("similarity") >= MIN_SIMILARITY).select("a", "b", "similarity")
+    return scored.where(F.col("similarity") >= MIN_SIMILARITY).select("a", "b", "name_a", "name_b", "similarity")
+
+
+def _named(pairs: DataFrame) -> DataFrame:
+    names = ("name_a", "name_b")
+    return pairs.select(F.least(*names).alias("a"), F.greatest(*names).alias("b"), "similarity")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobstrata.operators import joins, lexicon
+from jobstrata.operators import joins, lexicon, set_filters
 from jobstrata.operators.components import connected_components
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.nearest_sets import candidates, nearest_sets
@@ -114,6 +114,33 @@ def test_a_crowd_just_below_the_threshold_is_not_paired_up(spark):
     assert candidates == {pair[:2] for pair in brute_force.similar_pairs(texts)} != set()
 
 
+def test_texts_without_a_rare_phrase_are_not_paired_up(spark):
+    rng = random.Random(19)
+    sentences = [" ".join(f"s{n}w{k}" for k in range(8)) for n in range(16)]
+    texts = {str(n): " ".join(rng.sample(sentences, 7)) for n in range(500)}
+    texts["longer"] = f"{texts['0']} and more"
+    clauses = [" ".join(f"c{n}w{k}" for k in range(8)) for n in range(400)]
+    texts |= {f"essay{n}": " ".join(rng.sample(clauses, 200)) for n in range(5)}
+    table = frame(spark, "text_id string, text string", texts.items()).withColumn("chain", F.col("text_id"))
+    candidates = [tuple(sorted(pair)) for pair in rows(prefix_candidates(table))]
+    assert set(candidates) >= {pair[:2] for pair in brute_force.similar_pairs(texts)} != set()
+    assert len(candidates) < len(texts) / 5
+
+
+@pytest.mark.parametrize("part_entries", [3, 1000])
+def test_prefix_candidates_hold_every_similar_pair_across_chains(spark, monkeypatch, part_entries):
+    monkeypatch.setattr(set_filters, "PART_ENTRIES", part_entries)
+    rng, words = random.Random(23), [f"w{n}" for n in range(400)]
+    spans = [(rng.randrange(6), rng.randint(3, 30)) for _ in range(300)]
+    spans += [(rng.randrange(20), length) for length in range(80, 230, 4)]
+    texts = {n: " ".join(words[start : start + length]) for n, (start, length) in enumerate(spans)}
+    chains = {n: rng.choice([-1, -1, -1, -2, n]) for n in texts}
+    table = frame(spark, "text_id int, text string, chain int", [(n, texts[n], chains[n]) for n in texts])
+    candidates = {tuple(sorted(pair)) for pair in rows(prefix_candidates(table))}
+    assert candidates >= {(a, b) for a, b, _ in brute_force.similar_pairs(texts) if chains[a] != chains[b]} != set()
+    assert all(chains[a] != chains[b] for a, b in candidates)
+
+
 def test_spanning_pairs_connect_a_drifting_crowd_with_few_comparisons(spark):
     words = [f"w{n}" for n in range(150)]
     texts = {f"copy{n}": " ".join([*words[:60], f"own{n}"]) for n in range(600)}
