@@ -7,13 +7,24 @@ from jobstrata import schemas
 from jobstrata.functions.keys import company_key
 from jobstrata.functions.times import utc_date
 from jobstrata.layers.roles import BUILT_IN_ROLES, match_roles
+from jobstrata.operators.joins import split_by_filter
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.ranking import first_per_key, latest_snapshot
 
 
-def dedup_by_content(silver: DataFrame) -> DataFrame:
-    """Per snapshot and content hash, the active row with the smallest `job_id`, with all its columns."""
-    return first_per_key(silver.where("is_active"), ["snapshot_date", "dedup_hash"], ["job_id"])
+def dedup_by_content(silver: DataFrame, screened: bool = False) -> DataFrame:
+    """Per snapshot and content hash, the active row with the smallest `job_id`, with all its columns.
+
+    `screened` gives the same rows, but first counts short hashes to find the rows that may have a copy, and
+    shuffles only those. It reads `silver` three times, which pays for a large stored table.
+    """
+    active, keys = silver.where("is_active"), ["snapshot_date", "dedup_hash"]
+    if not screened:
+        return first_per_key(active, keys, ["job_id"])
+    hashed = active.withColumn("_content", F.xxhash64("dedup_hash"))
+    repeated = hashed.groupBy("snapshot_date", "_content").count().where("count > 1")
+    rivals, alone = split_by_filter(hashed, repeated, ["_content"])
+    return first_per_key(rivals.drop("_content"), keys, ["job_id"]).unionByName(alone.drop("_content"))
 
 
 def latest_active(silver: DataFrame) -> DataFrame:
@@ -21,8 +32,8 @@ def latest_active(silver: DataFrame) -> DataFrame:
     return latest_snapshot(silver.where("is_active"))
 
 
-def build_fact(silver: DataFrame) -> DataFrame:
-    """The `fact_job_posting` rows of any number of Silver snapshots."""
+def build_fact(silver: DataFrame, screened: bool = False) -> DataFrame:
+    """The `fact_job_posting` rows of any number of Silver snapshots. For `screened`, see `dedup_by_content`."""
     derived = {
         "company_key": company_key(),
         "posted_date_key": utc_date(F.coalesce("posted_at", "first_seen_at")),
@@ -30,7 +41,7 @@ def build_fact(silver: DataFrame) -> DataFrame:
         "title_lower": F.lower("title"),
         "posting_count": F.lit(1),
     }
-    return dedup_by_content(silver).withColumns(derived).select(*schemas.column_names(schemas.FACT))
+    return dedup_by_content(silver, screened).withColumns(derived).select(*schemas.column_names(schemas.FACT))
 
 
 def build_demand(fact: DataFrame, roles: Lexicon = BUILT_IN_ROLES) -> DataFrame:

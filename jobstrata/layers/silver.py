@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata import schemas
+from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.keys import POSTING, dedup_hash, has_id, job_id
 from jobstrata.functions.times import run_instant
 from jobstrata.layers.bronze import RETENTION_DAYS, is_retained, retention_window, type_postings
+from jobstrata.sources.scratch import materialize
 
 # Among equally recent records, the smallest of these in turn wins. The long texts come last, so a
 # caller that does not need them gets the same winner without reading them.
@@ -52,31 +56,43 @@ def best_per_day(bronze: DataFrame, long_fields: bool = True) -> DataFrame:
 def build_silver_history(bronze: DataFrame, dates: Sequence[date], days: int = RETENTION_DAYS) -> DataFrame:
     """A Silver snapshot for each of `dates`, each from only the records retained on that date.
 
-    Bronze is read once. A posting is reduced to its best record per landing day, a list bounded by the
-    calendar. The snapshots pick their winning days from the dates alone, and only then is each winner
-    unfolded, so no record is shuffled or copied for a snapshot that it does not stand in.
+    Bronze is read and shuffled once. The landing days that the same snapshots see form a period, and a posting is
+    reduced to its best record per period, combining before the shuffle. Each different winner is then keyed and
+    stored once, with the snapshots that it stands in. A snapshot is a scan of those, so no task mixes dates.
     """
-    reach = retention_window(bronze, max(dates), days + (max(dates) - min(dates)).days)
-    best_first = F.sort_array(F.collect_list(F.struct("record", "landing_date"))).alias("best_first")
+    fields, dates = _SHORT_FIELDS + _LONG_FIELDS, sorted(set(dates))
+    reach = retention_window(bronze, dates[-1], days + (dates[-1] - dates[0]).days)
+    entry = F.struct(_ranked_record(fields).alias("record"), "landing_date").alias("entry")
+    ends = {(day - dates[0]).days for day in dates}
+    edges = sorted(ends | {end - max(days, 1) for end in ends})
+    periods = (F.date_diff("landing_date", F.lit(dates[0])).between(low + 1, high) for low, high in pairwise(edges))
+    per_period = F.array(*(F.min(F.when(in_period, F.col("entry"))) for in_period in periods))
 
     def pick(snapshot: Column) -> Column:
-        visible = F.filter("landed", lambda day: is_retained(day, snapshot, days))
-        return F.struct(snapshot.alias("snapshot"), F.get(visible, 0).alias("winner"))
+        places = F.transform("landed", lambda day, place: F.when(is_retained(day, snapshot, days), place))
+        return F.struct(snapshot.alias("snapshot"), F.get("first_alike", F.array_min(places)).alias("winner"))
 
-    def with_wins(day: Column) -> Column:
-        wins = F.filter("picks", lambda choice: choice["winner"] == day["landing_date"])
-        return F.struct(day["record"].alias("record"), wins["snapshot"].alias("snapshots"))
+    def content(best: Column) -> Column:
+        return F.struct(*(best["record"][field].alias(field) for field in (*fields, "posted_at")))
+
+    def with_wins(record: Column, place: Column) -> Column:
+        wins = F.filter("picks", lambda choice: choice["winner"] == place + 1)
+        return F.struct(record.alias("record"), wins["snapshot"].alias("snapshots"))
 
     winners = (
-        best_per_day(reach)
+        type_postings(reach.where(has_id()))
+        .select(*POSTING, "landing_date", entry)
         .groupBy(*POSTING)
-        .agg(best_first)
-        .withColumn("landed", F.col("best_first.landing_date"))
-        .withColumn("picks", F.transform(F.lit(sorted(set(dates))), pick))
-        .select(*POSTING, F.inline(F.transform("best_first", with_wins)))
-        .select(*POSTING, "record", F.explode("snapshots").alias("snapshot_date"))
+        .agg(F.sort_array(F.array_compact(per_period)).alias("best_first"))
+        .withColumns({"landed": F.col("best_first.landing_date"), "contents": F.transform("best_first", content)})
+        .withColumn("first_alike", pinned(F.transform("contents", lambda record: F.array_position("contents", record))))
+        .withColumn("picks", F.transform(F.lit(dates), pick))
+        .select(*POSTING, F.inline_outer(F.transform("contents", with_wins)))
+        .where(F.size("snapshots") > 0)
     )
-    return _stamp(_unpack(winners, _SHORT_FIELDS + _LONG_FIELDS), run_instant("snapshot_date"))
+    stored = materialize(_unpack(winners, fields))
+    dated = reduce(DataFrame.union, (stored.withColumn("snapshot_date", F.lit(day)) for day in dates))
+    return _stamp(dated.where(F.array_contains("snapshots", F.col("snapshot_date"))), run_instant("snapshot_date"))
 
 
 def _ranked_record(fields: Sequence[str]) -> Column:

@@ -70,12 +70,18 @@ def sparse_join(
     stored = materialize(table)
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
+    hits, misses = split_by_filter(rows, stored, keys)
+    joined = salted_join(hits, stored, keys, spread_by, how)
+    return joined.unionByName(misses) if how == "left_anti" else joined
+
+
+def split_by_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key may be in `table`, and those whose key is not, by a Bloom filter. Neither is shuffled."""
     word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
     bits = _hashed_bit(keys, 1).bitwiseOR(_hashed_bit(keys, 2)).bitwiseOR(_hashed_bit(keys, 3))
-    bloom = F.broadcast(materialize(stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    bloom = F.broadcast(materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
     hit = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    joined = salted_join(rows.join(bloom, hit, "left_semi"), stored, keys, spread_by, how)
-    return joined.unionByName(rows.join(bloom, hit, "left_anti")) if how == "left_anti" else joined
+    return rows.join(bloom, hit, "left_semi"), rows.join(bloom, hit, "left_anti")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 """Spark session defaults."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -35,3 +38,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the one setting that affects results: JSON may repeat a key, and the last value counts."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
+
+
+@contextmanager
+def open_writers(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep up to `count` files open, unless the session has its own limit.
+
+    By default a task first sorts all its rows by folder, and spills them if they are many. Here it sorts only the
+    rows that are left once it has reached the limit. The files hold the same rows either way.
+    """
+    if spark.conf.get(_OPEN_WRITERS, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_WRITERS, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_WRITERS)

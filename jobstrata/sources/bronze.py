@@ -12,7 +12,7 @@ from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.json_values import parse_json
 from jobstrata.functions.text import or_empty, strip_space
 from jobstrata.operators.joins import lookup_join
-from jobstrata.session import prepare
+from jobstrata.session import open_writers, prepare
 from jobstrata.sources import files
 from jobstrata.sources.scratch import materialize
 from jobstrata.sources.tables import no_rows
@@ -21,6 +21,9 @@ _FOLDER_COLUMNS = ("source", "date")
 _STORED = "value string, source string, date string"
 # Spark names all files of one write after that write's random id.
 _WRITE_ID = r"^part-\d+-([0-9a-f-]{36})"
+_OPEN_FILES = 256
+# A gzip file cannot be split, so its length bounds the work of the task that reads it.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "50000"}
 
 
 @dataclass(frozen=True)
@@ -29,10 +32,13 @@ class BronzeStore:
 
     A root is filled either by batch landings or by one stream. Spark reads a stream's output through
     its commit log alone, so files from any other writer would silently go unseen.
+
+    A `compressed` store writes gzip files. Every store reads both kinds, also side by side.
     """
 
     spark: SparkSession
     path: str
+    compressed: bool = False
 
     def read(self) -> DataFrame:
         """All records with their `landing_date`. Filters on that date skip whole folders.
@@ -72,14 +78,15 @@ class BronzeStore:
         """Replace each (source, landing date) folder that `records` has rows for; leave the others."""
         if self._is_streamed():
             raise ValueError(f"{self.path} is filled by a stream and cannot take batch landings")
-        writer = _as_lines(records).write.partitionBy(*_FOLDER_COLUMNS)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
+        writer = _as_lines(records).write.partitionBy(*_FOLDER_COLUMNS).options(**self._file_options())
+        with open_writers(records.sparkSession, _OPEN_FILES):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records exactly once."""
         if files.names_in(self.spark, self.path) and not self._is_streamed():
             raise ValueError(f"{self.path} is filled by batch landings and cannot take a stream")
-        writer = _as_lines(records).writeStream.partitionBy(*_FOLDER_COLUMNS)
+        writer = _as_lines(records).writeStream.partitionBy(*_FOLDER_COLUMNS).options(**self._file_options())
         return writer.format("text").option("path", self.path)
 
     def landing_dates(self) -> list[date]:
@@ -91,6 +98,9 @@ class BronzeStore:
         }
         return sorted(days)
 
+    def _file_options(self) -> dict[str, str]:
+        return _GZIP if self.compressed else {}
+
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 

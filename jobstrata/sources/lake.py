@@ -19,11 +19,12 @@ class Lake:
 
     spark: SparkSession
     root: str
+    compress_bronze: bool = False
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in scratch storage, kept until the application ends."""
-        return cls(spark, scratch_folder(spark))
+        """An empty lake in scratch storage, with compressed Bronze, kept until the application ends."""
+        return cls(spark, scratch_folder(spark), compress_bronze=True)
 
     def path(self, relative: str) -> str:
         """The location of a folder of the lake."""
@@ -32,7 +33,7 @@ class Lake:
     @property
     def bronze(self) -> BronzeStore:
         """Postings as each landing saw them."""
-        return BronzeStore(self.spark, self.path("bronze"))
+        return BronzeStore(self.spark, self.path("bronze"), self.compress_bronze)
 
     @property
     def silver(self) -> SnapshotTable:

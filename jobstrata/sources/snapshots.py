@@ -6,9 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobstrata.session import open_writers
 from jobstrata.sources import files
 from jobstrata.sources.tables import no_rows
 
+# Each open Parquet file buffers a row group, so a task keeps only a few.
+_OPEN_FILES = 8
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -44,8 +48,9 @@ class SnapshotTable:
         """
         folders = self._folders(dates)
         before = [files.any_parquet_file(self.spark, folder) for folder in folders]
-        writer = rows.write.partitionBy("snapshot_date")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = rows.write.partitionBy("snapshot_date").option("compression", "zstd")
+        with open_writers(rows.sparkSession, _OPEN_FILES):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         # Every write names its files anew, so a folder that kept a file got no rows.
         for folder, old_file in zip(folders, before):
