@@ -90,3 +90,10 @@ def test_bronze_is_written_without_buffering_its_lines(spark, lake, tables):
         lake.bronze.write(load_table(spark, tables, "bronze_postings"))
     assert totals["moved"] > BRONZE_BYTES and totals["buffered"] == 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_restarted_refresh_moves_less_than_its_bronze_holds(spark, tables):
+    with measured(spark) as totals:
+        found = bag(queries.refresh_restart(spark, tables), "snapshot_date", "row_count")
+    assert found == [(day(n), count) for n in (DAYS - 1, DAYS) for count in (1, POSTINGS, POSTINGS)]
+    assert 0 < totals["moved"] < BRONZE_BYTES / 2
