@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = args.command(Lake(spark or get_session(), args.root), args)
+        result = args.command(Lake(spark or get_session(), args.root, args.compress), args)
     except (NothingToLand, RefreshFailed, retention.ArchiveMismatch) as failure:
         log.error("%s", failure)
         if isinstance(failure, NothingToLand):
@@ -162,7 +163,7 @@ def _check(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Run a streaming job on what has arrived since its checkpoint: in the lake's Bronze, or in an inbox."""
     schema, job = STREAMS[args.job]
-    lake = Lake(stream_session(lake.spark, args.state_partitions), lake.root)
+    lake = replace(lake, spark=stream_session(lake.spark, args.state_partitions))
     if args.inbox:
         arrivals = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", args.batch_files).load(args.inbox)
     elif schema == schemas.BRONZE:
@@ -225,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         "--timeout": dict(type=float, default=TIMEOUT_SECONDS, help="seconds to wait for an answer"),
         "--connections": dict(type=int, default=HttpTransport.connections, help="requests at a time"),
         "--saved-pages": dict(help="land this Parquet table of feed pages instead of fetching"),
+        "--compress": dict(action="store_true", help="write Bronze as gzip files, which all commands read"),
         "--snapshot-date": dict(type=day, help="YYYY-MM-DD"),
         "--run-time": dict(type=_instant, default=datetime.now(UTC), help="ISO date-time; by default now"),
         "--retention-days": dict(type=int, default=RETENTION_DAYS, help="days of Bronze that a snapshot sees"),
@@ -239,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
         "--phrase": dict(default="data engineer", help="what search_postings looks for in titles"),
         "--output": dict(help="save the whole result to this folder as CSV"),
     }
-    fetching = "--registry --limit --max-pages --timeout --connections --saved-pages --output"
+    fetching = "--registry --limit --max-pages --timeout --connections --saved-pages --compress --output"
     commands = {
         _run: f"{fetching} --retention-days --roles --database",
         _land: fetching,
@@ -252,10 +254,10 @@ def _parser() -> argparse.ArgumentParser:
         _backfill: "--start --end --retention-days --roles",
         _track: "--start --end",
         _archive: "name --start --end",
-        _restore: "name",
+        _restore: "name --compress",
         _rejects: "--output",
         _check: "--snapshot-date --output",
-        _stream: "job --inbox --roles --batch-files --state-partitions",
+        _stream: "job --inbox --roles --batch-files --state-partitions --compress",
         _report: "report --phrase --output",
         _sql: "statement --database --output",
         _query: "query --output",
@@ -265,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, names in commands.items():
         purpose = command.__doc__
         subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, compress=False)
         for name in ("root", *names.split()):
             subparser.add_argument(name, **options[name])
     return parser

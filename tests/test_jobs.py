@@ -1,5 +1,6 @@
 """Whole jobs on a small made-up lake, through the Python API and the command line."""
 
+import gzip
 import json
 import re
 from argparse import Namespace
@@ -238,3 +239,13 @@ def test_command_line_restores_an_archive(spark, filled):
     filled.bronze.write(bronze(spark, {"source": "greenhouse", "title": "Landed by mistake"}))
     assert main(["restore", filled.root, "march"], spark) == 0
     assert bag(filled.bronze.read()) == before
+
+
+def test_a_compressed_landing_is_read_beside_plain_ones(spark, filled, tmp_path):
+    before = filled.bronze.read().count()
+    page = {"source": "arbeitnow", "payload": '{"data": [{"slug": "s", "title": "東京"}]}'}
+    feed_pages(spark, page).write.parquet(str(tmp_path / "pages"))
+    assert main(["land", filled.root, "--saved-pages", str(tmp_path / "pages"), "--compress"], spark) == 0
+    (file,) = Path(filled.bronze.path).glob("source=arbeitnow/date=2025-03-01/part-*")
+    assert json.loads(gzip.decompress(file.read_bytes()))["title"] == "東京"
+    assert filled.bronze.read().dropna(subset="title").count() == filled.bronze.read_lines().count() == before + 1

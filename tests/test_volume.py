@@ -16,7 +16,7 @@ from jobstrata.operators import joins
 from jobstrata.plans import queries
 from jobstrata.plans.publish import publish_fact
 from jobstrata.sources.tables import load_table
-from tests.builders import bag, bronze, day, rows, sha256, silver
+from tests.builders import bag, boards, bronze, day, feed_pages, rows, sha256, silver
 
 POSTINGS, DAYS, TEXT_BYTES = 500, 6, 3_000
 BRONZE_BYTES = POSTINGS * DAYS * TEXT_BYTES * 2
@@ -97,3 +97,13 @@ def test_a_restarted_refresh_moves_less_than_its_bronze_holds(spark, tables):
         found = bag(queries.refresh_restart(spark, tables), "snapshot_date", "row_count")
     assert found == [(day(n), count) for n in (DAYS - 1, DAYS) for count in (1, POSTINGS, POSTINGS)]
     assert 0 < totals["moved"] < BRONZE_BYTES / 2
+
+
+def test_landing_and_refreshing_move_less_than_bronze_holds(spark, tables):
+    boards(spark, ("lever", "acme")).write.parquet(f"{tables}/boards.parquet")
+    page = {"payload": '[{"id": "new", "text": "SRE"}]', "fetched_at": run_time_on(day(DAYS + 1))}
+    feed_pages(spark, page).write.parquet(f"{tables}/feed_pages.parquet")
+    with measured(spark) as totals:
+        found = rows(queries.feeds_to_marts(spark, tables))
+    assert found == [(day(DAYS + 1), "lever", POSTINGS + 1, POSTINGS + 1, 0)]
+    assert 0 < totals["moved"] < BRONZE_BYTES / 2
