@@ -107,3 +107,10 @@ def test_landing_and_refreshing_move_less_than_bronze_holds(spark, tables):
         found = rows(queries.feeds_to_marts(spark, tables))
     assert found == [(day(DAYS + 1), "lever", POSTINGS + 1, POSTINGS + 1, 0)]
     assert 0 < totals["moved"] < BRONZE_BYTES / 2
+
+
+def test_building_silver_moves_less_than_its_bronze_holds(spark, tables):
+    with measured(spark) as totals:
+        found = rows(queries.bronze_to_silver(spark, tables), F.length("description"))
+    assert found == [(TEXT_BYTES,)] * POSTINGS
+    assert 0 < totals["moved"] < BRONZE_BYTES / 2
