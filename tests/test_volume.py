@@ -114,3 +114,10 @@ def test_building_silver_moves_less_than_its_bronze_holds(spark, tables):
         found = rows(queries.bronze_to_silver(spark, tables), F.length("description"))
     assert found == [(TEXT_BYTES,)] * POSTINGS
     assert 0 < totals["moved"] < BRONZE_BYTES / 2
+
+
+def test_a_daily_refresh_moves_less_than_its_bronze_holds(spark, tables):
+    with measured(spark) as totals:
+        found = rows(queries.daily_refresh(spark, tables))
+    assert found == [(day(DAYS), "Data Engineer", POSTINGS, POSTINGS, POSTINGS)]
+    assert 0 < totals["moved"] < BRONZE_BYTES / 2
