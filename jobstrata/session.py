@@ -46,12 +46,15 @@ def open_writers(spark: SparkSession, count: int) -> Iterator[None]:
 
     By default a task first sorts all its rows by folder, and spills them if they are many. Here it sorts only the
     rows that are left once it has reached the limit. The files hold the same rows either way.
+
+    The limit is left at 1, which sorts like the default of 0. Going back to 0 would fail a write that another
+    thread has already planned without a sort.
     """
-    if spark.conf.get(_OPEN_WRITERS, None) is not None:
+    if spark.conf.get(_OPEN_WRITERS, None) not in (None, "1"):
         yield
         return
     spark.conf.set(_OPEN_WRITERS, str(count))
     try:
         yield
     finally:
-        spark.conf.unset(_OPEN_WRITERS)
+        spark.conf.set(_OPEN_WRITERS, "1")

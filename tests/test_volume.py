@@ -34,7 +34,9 @@ def measured(spark):
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty(60_000)
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    for stage in map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    # A long session forgets skipped stages first, and those moved nothing.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(engine.statusStore().lastStageAttempt, stages):
         totals["shuffled"] += stage.shuffleWriteBytes()
         totals["moved"] += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
         totals["buffered"] += stage.peakExecutionMemory()
@@ -89,7 +91,7 @@ def test_bronze_is_written_without_buffering_its_lines(spark, lake, tables):
     with measured(spark) as totals:
         lake.bronze.write(load_table(spark, tables, "bronze_postings"))
     assert totals["moved"] > BRONZE_BYTES and totals["buffered"] == 0
-    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "1"
 
 
 def test_a_restarted_refresh_moves_less_than_its_bronze_holds(spark, tables):
