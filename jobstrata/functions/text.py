@@ -2,7 +2,10 @@
 
 import html
 import string
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -14,6 +17,7 @@ ANY_SCRIPT = r"\p{L}\p{Nd}"
 
 # Unicode white space, no-break spaces and the ASCII separator controls included.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_SLICE_BYTES = 2**20
 
 
 def or_empty(text: Column | str) -> Column:
@@ -76,9 +80,9 @@ def html_to_text(markup: Column | str) -> Column:
     Entities are decoded once and before tags are dropped, because some feeds escape their whole markup.
     Spark has no HTML5 entity decoder, so this runs on Arrow batches. Once there, Arrow's linear-time
     kernels also drop tags and white space several times faster than Java's regular expressions would.
+    Every step copies the text, so a batch goes through them in slices of whole values of about a megabyte.
     """
 
-    @F.arrow_udf("string")
     def plain_text(batch: pa.Array) -> pa.Array:
         # Python refuses numbers of thousands of digits; eight digits are already beyond Unicode.
         decodable = pc.replace_substring_regex(batch, r"&#0*(\d{1,8})\d*", r"&#\1")
@@ -86,4 +90,11 @@ def html_to_text(markup: Column | str) -> Column:
         untagged = pc.utf8_trim_whitespace(pc.replace_substring_regex(decoded, "<[^>]+>", " "))
         return pc.binary_join(pc.utf8_split_whitespace(untagged), pa.scalar(" ", batch.type))
 
-    return plain_text(or_empty(markup))
+    @F.arrow_udf("string")
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            slices = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+            for start, stop in pairwise([*np.unique(slices, return_index=True)[1], len(batch)]):
+                yield plain_text(batch[start:stop])
+
+    return in_slices(or_empty(markup))

@@ -1,8 +1,10 @@
 """Column functions at their edges. The garbled dates, markup and JSON are made up for these tests."""
 
 from datetime import UTC, date, datetime
+from types import SimpleNamespace
 from urllib.parse import quote
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,19 @@ def test_html_to_text(spark):
     check(spark, text.html_to_text, cases)
 
 
+def test_html_to_text_copies_only_a_slice_of_a_large_batch_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(text, "html", SimpleNamespace(unescape=lambda _: str(pa.total_allocated_bytes())))
+    page = F.concat(F.col("id").cast("string"), F.repeat(F.lit("<p>ab</p> "), 1_000))
+    held = rows(spark.range(4_000, numPartitions=1).select(text.html_to_text(page).cast("bigint")))
+    assert len(held) == 4_000 and max(held)[0] < 20_000_000
+
+
+def test_html_to_text_keeps_values_whole_and_in_order_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(text, "_SLICE_BYTES", 50)
+    cases = {f"<b>é{n}</b>" * (n % 20): " ".join([f"é{n}"] * (n % 20)) for n in range(60)}
+    check(spark, text.html_to_text, cases | {None: ""})
+
+
 def test_strip_space_leaves_long_inner_gaps(spark):
     gap = "x" + " " * 200_000 + "y"
     check(spark, text.strip_space, {"\t a b\u00a0\n": "a b", " ": "", None: None, f" {gap} ": gap})
