@@ -42,6 +42,17 @@ def latest_per_job(bronze: DataFrame, long_fields: bool = True) -> DataFrame:
     return _unpack(jobs, fields)
 
 
+def winning_days(hinted: DataFrame) -> DataFrame:
+    """For `BronzeStore.read_screened`: the `landing_date` of the record that stands for each posting.
+
+    A posting lands again on every day that it is listed, and in a large lake those records seldom meet in a task.
+    Finding the day shuffles no texts, and that day's records give the same Silver row as all of them do. Each hint
+    of a posting gets its own day, so a wrong hint can only keep more records.
+    """
+    newest = F.max(F.struct("posted_at", "landing_date"))["landing_date"].alias("landing_date")
+    return type_postings(hinted.where(has_id())).groupBy(*POSTING, "id_hint").agg(newest)
+
+
 def build_silver(bronze: DataFrame, snapshot_date: date, run_time: datetime) -> DataFrame:
     """One Silver snapshot of all the given records."""
     return _stamp(latest_per_job(bronze).withColumn("snapshot_date", F.lit(snapshot_date)), F.lit(run_time))

@@ -11,7 +11,7 @@ from jobstrata.layers.bronze import retention_window
 from jobstrata.layers.dimensions import company_dimension, date_dimension
 from jobstrata.layers.gold import build_demand, build_fact
 from jobstrata.layers.roles import BUILT_IN_ROLES
-from jobstrata.layers.silver import build_silver
+from jobstrata.layers.silver import build_silver, winning_days
 from jobstrata.operators.lexicon import Lexicon
 from jobstrata.operators.ranking import latest
 from jobstrata.sources.lake import Lake
@@ -21,9 +21,11 @@ log = logging.getLogger(__name__)
 
 def publish_silver(lake: Lake, snapshot_date: date, run_time: datetime, retention_days: int | None = None) -> int:
     """Write one Silver snapshot and return its row count. Without `retention_days`, all of Bronze counts."""
-    bronze = lake.bronze.read()
-    if retention_days is not None:
-        bronze = retention_window(bronze, snapshot_date, retention_days)
+
+    def retained(records: DataFrame) -> DataFrame:
+        return records if retention_days is None else retention_window(records, snapshot_date, retention_days)
+
+    bronze = retained(lake.bronze.read_screened(lambda records: winning_days(retained(records))))
     lake.silver.write(build_silver(bronze, snapshot_date, run_time), [snapshot_date])
     rows = lake.silver.read([snapshot_date]).count()
     log.info("Silver %s: %d rows", snapshot_date, rows)

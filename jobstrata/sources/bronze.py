@@ -1,5 +1,6 @@
 """Bronze storage: newline-delimited JSON under `source=<source>/date=<landing date>/`."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,7 @@ from jobstrata import schemas
 from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.json_values import parse_json
 from jobstrata.functions.text import or_empty, strip_space
-from jobstrata.operators.joins import lookup_join
+from jobstrata.operators.joins import lookup_join, split_by_filter
 from jobstrata.session import open_writers, prepare
 from jobstrata.sources import files
 from jobstrata.sources.scratch import materialize
@@ -21,6 +22,7 @@ _FOLDER_COLUMNS = ("source", "date")
 _STORED = "value string, source string, date string"
 # Spark names all files of one write after that write's random id.
 _WRITE_ID = r"^part-\d+-([0-9a-f-]{36})"
+_ID_AS_WRITTEN = r'"source_job_id"\s*:\s*("[^"]*|[^,}]*)'
 _OPEN_FILES = 256
 # A gzip file cannot be split, so its length bounds the work of the task that reads it.
 _GZIP = {"compression": "gzip", "maxRecordsPerFile": "50000"}
@@ -45,9 +47,19 @@ class BronzeStore:
 
         A malformed line becomes a record without an id, and an unreadable `remote` becomes null.
         """
-        stored = self.spark.read.schema(_STORED).text(self.path)
-        # Without a file there are no folder columns, and a text scan cannot supply them.
-        return _as_records(no_rows(self.spark, _STORED) if stored.select("value").isEmpty() else stored)
+        return _as_records(self._stored())
+
+    def read_screened(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like `read`, but only the records that `choose` asks for, and a few more that pass their Bloom filter.
+
+        `choose` gets all records, each with an `id_hint`: what looks like the id in its unparsed line, which may be
+        empty or wrong. It returns the `source`, `landing_date` and `id_hint` of those it wants. The same files are
+        then scanned again, and the other lines are dropped before they are parsed.
+        """
+        hint = pinned(F.regexp_extract("value", _ID_AS_WRITTEN, 1))
+        lines = self._stored().withColumns(_folder_fields()).withColumn("id_hint", hint)
+        hits, _ = split_by_filter(lines, choose(_as_records(lines, "id_hint")), ["source", "landing_date", "id_hint"])
+        return _as_records(hits)
 
     def read_stream(self, batch_files: int) -> DataFrame:
         """Like `read`, as a stream of the files that get added.
@@ -98,6 +110,11 @@ class BronzeStore:
         }
         return sorted(days)
 
+    def _stored(self) -> DataFrame:
+        stored = self.spark.read.schema(_STORED).text(self.path)
+        # Without a file there are no folder columns, and a text scan cannot supply them.
+        return no_rows(self.spark, _STORED) if stored.select("value").isEmpty() else stored
+
     def _file_options(self) -> dict[str, str]:
         return _GZIP if self.compressed else {}
 
@@ -113,12 +130,13 @@ def parse_record(line: str) -> Column:
     return pinned(F.try_variant_get(parse_json(line), "$", f"struct<{schemas.RECORD_AS_TEXT}>"))
 
 
+def _folder_fields() -> dict[str, Column]:
+    return {"source": or_empty("source"), "landing_date": F.col("date").try_cast("date")}
+
+
 def _as_records(stored: DataFrame, *carried: str) -> DataFrame:
-    fields = {field: F.col("record")[field] for field in schemas.RECORD_FIELDS} | {
-        "source": or_empty("source"),
-        "remote": strip_space("record.remote").try_cast("boolean"),
-        "landing_date": F.col("date").try_cast("date"),
-    }
+    fields = {field: F.col("record")[field] for field in schemas.RECORD_FIELDS} | _folder_fields()
+    fields["remote"] = strip_space("record.remote").try_cast("boolean")
     prepare(stored.sparkSession)
     return stored.withColumn("record", parse_record("value")).withColumns(fields).select(*fields, *carried)
 

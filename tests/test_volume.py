@@ -4,6 +4,7 @@ import random
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from jobstrata.layers.gold import build_fact
 from jobstrata.layers.silver import build_silver, build_silver_history
 from jobstrata.operators import joins
 from jobstrata.plans import queries
-from jobstrata.plans.publish import publish_fact
+from jobstrata.plans.publish import publish_fact, publish_silver
 from jobstrata.sources.tables import load_table
-from tests.builders import bag, boards, bronze, day, feed_pages, rows, sha256, silver
+from tests.builders import bag, boards, bronze, day, feed_pages, rows, settings, sha256, silver
 
 POSTINGS, DAYS, TEXT_BYTES = 500, 6, 3_000
 BRONZE_BYTES = POSTINGS * DAYS * TEXT_BYTES * 2
+# As in a large lake, where the landings of a posting lie too far apart to meet in a task.
+FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "128m"}
 
 
 @contextmanager
@@ -57,6 +60,20 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def noisy_tables(spark, tmp_path_factory):
+    """Postings that land every day, with made-up texts that a shuffle cannot compress."""
+    rng, folder = random.Random(31), tmp_path_factory.mktemp("noisy")
+    postings = [
+        {"source_job_id": str(n), "title": f"Data Engineer {n}", "description": rng.randbytes(TEXT_BYTES // 2).hex()}
+        for n in range(POSTINGS)
+    ]
+    records = (posting | {"landing_date": day(n + 1)} for n in range(DAYS) for posting in postings)
+    cores = spark.sparkContext.defaultParallelism
+    bronze(spark, *records).repartition(cores).write.parquet(str(folder / "bronze_postings.parquet"))
+    return str(folder)
+
+
 def test_a_backfill_moves_less_than_its_bronze_holds(spark, tables):
     with measured(spark) as totals:
         found = bag(queries.backfill_snapshots(spark, tables))
@@ -123,3 +140,44 @@ def test_a_daily_refresh_moves_less_than_its_bronze_holds(spark, tables):
         found = rows(queries.daily_refresh(spark, tables))
     assert found == [(day(DAYS), "Data Engineer", POSTINGS, POSTINGS, POSTINGS)]
     assert 0 < totals["moved"] < BRONZE_BYTES / 2
+
+
+def test_a_restarted_refresh_shuffles_each_text_once_per_snapshot(spark, noisy_tables):
+    with settings(spark, FILE_PER_TASK), measured(spark) as totals:
+        found = bag(queries.refresh_restart(spark, noisy_tables), "snapshot_date", "row_count")
+    assert found == [(day(n), count) for n in (DAYS - 1, DAYS) for count in (1, POSTINGS, POSTINGS)]
+    assert 0 < totals["shuffled"] < 3 * POSTINGS * TEXT_BYTES
+
+
+@pytest.mark.parametrize(("filter_words", "days"), [(1, 2), (joins.FILTER_WORDS, 2), (joins.FILTER_WORDS, None)])
+def test_screening_leaves_silver_as_it_is(lake, monkeypatch, filter_words, days):
+    # Made-up lines, some of them broken or misleading on purpose.
+    folders = {
+        day(1): ['{"source_job_id": "expired"}', '{"source_job_id": "1", "posted_at": "2025-02-03", "title": "old"}'],
+        day(2): [
+            '{"source_job_id": 1, "posted_at": "2025-02-02", "title": "numeric"}',
+            '{"raw_json": {"source_job_id": "1"}, "source_job_id": "nested"}',
+            '{"source_job_id": "1", "source_job_id": "repeated"}',
+            r'{"source_job_id": "escaped"}',
+            r'{"source_job_id": "1\"quoted"}',
+            '{"source_job_id": "cut", "title": "whole"}',
+            '{"source_job_id": "dated", "posted_at": "1960-01-01"}',
+        ],
+        day(3): [
+            r'{"source_job_id": "1", "posted_at": "2025-02-01"}',
+            '{"source_job_id": "cut", "title": ',
+            '{"source_job_id": "dated", "posted_at": "soon"}',
+            '{"source_job_id": ""}',
+            *(f'{{"source_job_id": "tied", "description": "{text}"}}' for text in "baac"),
+        ],
+        day(4): ['{"source_job_id": "escaped", "title": "later"}'],
+        "unknown": ['{"source_job_id": "undated"}', '{"source_job_id": "tied", "description": ""}'],
+    }
+    for name, lines in folders.items():
+        folder = Path(lake.bronze.path, "source=lever", f"date={name}")
+        folder.mkdir(parents=True)
+        (folder / "postings.json").write_text("\n".join(lines))
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    records = retention_window(lake.bronze.read(), day(3), days) if days else lake.bronze.read()
+    assert publish_silver(lake, day(3), run_time_on(day(3)), days) == (8 if days else 10)
+    assert bag(lake.silver.read()) == bag(build_silver(records, day(3), run_time_on(day(3))))
