@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobstrata import schemas
 from jobstrata.functions.evaluation import pinned
 from jobstrata.functions.keys import POSTING, dedup_hash, has_id, job_id
-from jobstrata.functions.times import run_instant
+from jobstrata.functions.times import parse_timestamp, run_instant
 from jobstrata.layers.bronze import RETENTION_DAYS, is_retained, retention_window, type_postings
 from jobstrata.sources.scratch import materialize
 
@@ -50,7 +50,8 @@ def winning_days(hinted: DataFrame) -> DataFrame:
     of a posting gets its own day, so a wrong hint can only keep more records.
     """
     newest = F.max(F.struct("posted_at", "landing_date"))["landing_date"].alias("landing_date")
-    return type_postings(hinted.where(has_id())).groupBy(*POSTING, "id_hint").agg(newest)
+    typed = hinted.where(has_id()).withColumn("posted_at", parse_timestamp("posted_at"))
+    return typed.groupBy(*POSTING, "id_hint").agg(newest)
 
 
 def build_silver(bronze: DataFrame, snapshot_date: date, run_time: datetime) -> DataFrame:

@@ -23,6 +23,8 @@ _STORED = "value string, source string, date string"
 # Spark names all files of one write after that write's random id.
 _WRITE_ID = r"^part-\d+-([0-9a-f-]{36})"
 _ID_AS_WRITTEN = r'"source_job_id"\s*:\s*("[^"]*|[^,}]*)'
+_HINT_REACH = 256
+_SIGHTING = "source_job_id string, posted_at string"
 _OPEN_FILES = 256
 # A gzip file cannot be split, so its length bounds the work of the task that reads it.
 _GZIP = {"compression": "gzip", "maxRecordsPerFile": "50000"}
@@ -52,13 +54,16 @@ class BronzeStore:
     def read_screened(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Like `read`, but only the records that `choose` asks for, and a few more that pass their Bloom filter.
 
-        `choose` gets all records, each with an `id_hint`: what looks like the id in its unparsed line, which may be
-        empty or wrong. It returns the `source`, `landing_date` and `id_hint` of those it wants. The same files are
-        then scanned again, and the other lines are dropped before they are parsed.
+        `choose` gets each record's `source`, `landing_date`, `source_job_id` and `posted_at`, and an `id_hint`: what
+        looks like the id at the start of its unparsed line, which may be empty or wrong. It returns the `source`,
+        `landing_date` and `id_hint` of those it wants. The same files are then scanned again, and the other lines
+        are dropped before they are parsed.
         """
-        hint = pinned(F.regexp_extract("value", _ID_AS_WRITTEN, 1))
+        keys = ["source", "landing_date", "id_hint"]
+        hint = pinned(F.regexp_extract(F.substring("value", 1, _HINT_REACH), _ID_AS_WRITTEN, 1))
         lines = self._stored().withColumns(_folder_fields()).withColumn("id_hint", hint)
-        hits, _ = split_by_filter(lines, choose(_as_records(lines, "id_hint")), ["source", "landing_date", "id_hint"])
+        sightings = lines.withColumn("record", parse_record("value", _SIGHTING)).select(*keys, "record.*")
+        hits, _ = split_by_filter(lines, choose(sightings), keys)
         return _as_records(hits)
 
     def read_stream(self, batch_files: int) -> DataFrame:
@@ -122,12 +127,12 @@ class BronzeStore:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
 
-def parse_record(line: str) -> Column:
+def parse_record(line: str, fields: str = schemas.RECORD_AS_TEXT) -> Column:
     """For `withColumn`: a line's fields as text if it is exactly one JSON object, else null.
 
     Both the records and the quarantine come from this, so a line is in one of them and never in both.
     """
-    return pinned(F.try_variant_get(parse_json(line), "$", f"struct<{schemas.RECORD_AS_TEXT}>"))
+    return pinned(F.try_variant_get(parse_json(line), "$", f"struct<{fields}>"))
 
 
 def _folder_fields() -> dict[str, Column]:

@@ -181,3 +181,19 @@ def test_screening_leaves_silver_as_it_is(lake, monkeypatch, filter_words, days)
     records = retention_window(lake.bronze.read(), day(3), days) if days else lake.bronze.read()
     assert publish_silver(lake, day(3), run_time_on(day(3)), days) == (8 if days else 10)
     assert bag(lake.silver.read()) == bag(build_silver(records, day(3), run_time_on(day(3))))
+
+
+def test_building_silver_shuffles_each_text_once(spark, noisy_tables):
+    with settings(spark, FILE_PER_TASK), measured(spark) as totals:
+        found = rows(queries.bronze_to_silver(spark, noisy_tables), F.length("description"))
+    assert found == [(TEXT_BYTES,)] * POSTINGS
+    assert 0 < totals["shuffled"] < 1.5 * POSTINGS * TEXT_BYTES
+
+
+def test_ids_that_differ_only_far_into_their_lines_keep_their_own_winners(spark, lake):
+    long = "x" * 1_000
+    jobs = [{"source_job_id": f"{long}{n}"} for n in "ab"] + [{"source_job_id": n, "board_token": long} for n in "ab"]
+    landings = ((job, on) for n, job in enumerate(jobs) for on in range(1, n + 2))
+    lake.bronze.write(bronze(spark, *(job | {"landing_date": day(on), "title": str(on)} for job, on in landings)))
+    assert publish_silver(lake, day(4), run_time_on(day(4))) == 4
+    assert bag(lake.silver.read(), "title") == [("1",), ("2",), ("3",), ("4",)]
