@@ -41,7 +41,7 @@ def publish_fact(lake: Lake, dates: Collection[date], boards: DataFrame | None =
     silver = lake.silver.read(dates)
     if boards is not None:
         silver = on_chosen_boards(silver, select_boards(boards), "board_token", row_id=["job_id"])
-    lake.fact.write(build_fact(silver, screened=len(dates) > 1), dates)
+    lake.fact.write(build_fact(silver, screened=True), dates)
     rows = lake.fact.read(dates).count()
     log.info("fact: %d rows in %d snapshots", rows, len(dates))
     return rows

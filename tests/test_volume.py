@@ -158,13 +158,13 @@ def test_screening_leaves_silver_as_it_is(lake, monkeypatch, filter_words, days)
             '{"source_job_id": 1, "posted_at": "2025-02-02", "title": "numeric"}',
             '{"raw_json": {"source_job_id": "1"}, "source_job_id": "nested"}',
             '{"source_job_id": "1", "source_job_id": "repeated"}',
-            r'{"source_job_id": "escaped"}',
+            r'{"source\u005fjob_id": "escaped"}',
             r'{"source_job_id": "1\"quoted"}',
             '{"source_job_id": "cut", "title": "whole"}',
             '{"source_job_id": "dated", "posted_at": "1960-01-01"}',
         ],
         day(3): [
-            r'{"source_job_id": "1", "posted_at": "2025-02-01"}',
+            r'{"source_job_id": "\u0031", "posted_at": "2025-02-01"}',
             '{"source_job_id": "cut", "title": ',
             '{"source_job_id": "dated", "posted_at": "soon"}',
             '{"source_job_id": ""}',
@@ -197,3 +197,10 @@ def test_ids_that_differ_only_far_into_their_lines_keep_their_own_winners(spark,
     lake.bronze.write(bronze(spark, *(job | {"landing_date": day(on), "title": str(on)} for job, on in landings)))
     assert publish_silver(lake, day(4), run_time_on(day(4))) == 4
     assert bag(lake.silver.read(), "title") == [("1",), ("2",), ("3",), ("4",)]
+
+
+def test_the_fact_of_one_day_does_not_shuffle_jobs_without_a_copy(spark, lake):
+    lake.silver.write(silver(spark, *({"job_id": sha256(str(n))} for n in range(4_000))))
+    with measured(spark) as totals:
+        assert publish_fact(lake, [day(1)]) == 4_000
+    assert 0 < totals["shuffled"] < 32 * 4_000
